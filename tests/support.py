@@ -9,6 +9,7 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -97,10 +98,15 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     """The same column names, column types and rows as the statement gives."""
-    found, wanted = result.toArrow(), run_sql(data_dir, statement)
-    assert found.column_names == wanted.column_names
-    assert [_in_utc(column).type for column in found] == [_in_utc(column).type for column in wanted]
-    assert_rows(rows(found), rows(wanted), abs_tol=1e-10)
+    found, wanted = _in_fixed_order(result.toArrow()), _in_fixed_order(run_sql(data_dir, statement))
+    assert found.schema == wanted.schema
+    assert found.num_rows == wanted.num_rows
+    for name, column, wanted_column in zip(found.column_names, found, wanted):
+        if pa.types.is_floating(column.type):
+            assert column.is_null().equals(wanted_column.is_null()), f"{name} is null in other rows"
+            np.testing.assert_allclose(column, wanted_column, rtol=1e-9, atol=1e-10, err_msg=name)
+        elif not column.equals(wanted_column):
+            assert_rows(rows(found), rows(wanted))
 
 
 def plan_text(result: DataFrame) -> str:
@@ -112,6 +118,12 @@ def _in_utc(column: pa.ChunkedArray) -> pa.ChunkedArray:
     return column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column
 
 
+def _in_fixed_order(table: pa.Table) -> pa.Table:
+    plain = pa.table({name: _in_utc(table[name]) for name in table.column_names})
+    floats_last = sorted(plain.schema, key=lambda field: pa.types.is_floating(field.type))
+    return plain.sort_by([(field.name, "ascending") for field in floats_last])
+
+
 def _close(a: object, b: object, abs_tol: float) -> bool:
     if isinstance(a, float) and isinstance(b, int | float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=abs_tol) or (math.isnan(a) and math.isnan(b))

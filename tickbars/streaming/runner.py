@@ -18,6 +18,7 @@ from tickbars.sinks.tables import AppendTable, KeyedTable, plain_ddl
 # "10 seconds", and None starts each micro-batch as soon as the last one ends.
 AVAILABLE_NOW = "available-now"
 
+_ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 _RENAMING_FILE_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
 
@@ -46,9 +47,11 @@ def each_batch(rows: DataFrame, handle: Callable[[MicroBatch], None], mode: str
 
     def run(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with cached(batch):
+        # This coalesce moves no rows. It hides the sort order that a sorted aggregate leaves on its batch,
+        # which Spark 4.1 fails to carry into the cache.
+        with cached(batch.coalesce(_ANY_NUMBER_OF_PARTITIONS)) as kept:
             # Counting runs every partition, which stateful operators need even if a sink skips the batch.
-            handle(MicroBatch(batch, batch.count(), query_id, batch_id))
+            handle(MicroBatch(kept, kept.count(), query_id, batch_id))
 
     return rows.writeStream.outputMode(mode).foreachBatch(run)
 
