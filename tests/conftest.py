@@ -2,9 +2,24 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import start_session
+from tests.awkward_tables import awkward_records, write_tables
+from tests.support import data_folder, start_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     return start_session(tmp_path_factory.mktemp("scratch"))
+
+
+@pytest.fixture(scope="session")
+def folders(tmp_path_factory, spark):
+    return {
+        "sample": data_folder("sf0.01"),
+        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), awkward_records()),
+        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
+    }
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def tables(request, folders):
+    return folders[request.param]

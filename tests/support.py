@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -12,6 +13,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -96,9 +98,9 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
+def assert_matches_sql(result: pa.Table, data_dir: str, statement: str) -> None:
     """The same column names, column types and rows as the statement gives."""
-    found, wanted = _in_fixed_order(result.toArrow()), _in_fixed_order(run_sql(data_dir, statement))
+    found, wanted = _in_fixed_order(result), _in_fixed_order(run_sql(data_dir, statement))
     assert found.schema == wanted.schema
     assert found.num_rows == wanted.num_rows
     for name, column, wanted_column in zip(found.column_names, found, wanted):
@@ -109,6 +111,26 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
             assert_rows(rows(found), rows(wanted))
 
 
+def run_side_by_side(
+    request: pytest.FixtureRequest, spark: SparkSession, queries: Mapping[str, Callable], folders: Mapping[str, str]
+) -> Iterator[dict[tuple[str, str], Future]]:
+    """Start the query of each selected test with the parameters ``name`` and ``data``, several at a time.
+
+    On small tables Spark mostly waits, so this is much faster than one by one. Each future gives the
+    result and its physical plan.
+    """
+
+    def run(name: str, data: str) -> tuple[pa.Table, str]:
+        result = queries[name](spark.newSession(), folders[data])
+        return result.toArrow(), plan_text(result)
+
+    tests = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
+    cases = [(test.callspec.params["name"], test.callspec.params["data"]) for test in tests]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 def plan_text(result: DataFrame) -> str:
     """The physical plan."""
     return result._jdf.queryExecution().executedPlan().toString()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -13,7 +14,7 @@ class SharedPath:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._text = str(path).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
+        self._path = self._java("org.apache.hadoop.fs.Path")(self._text)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -38,8 +39,13 @@ class SharedPath:
     def glob(self, pattern: str) -> list[str]:
         """The paths below this one that match ``pattern``, relative to it and sorted."""
         depth = pattern.count("/") + 1
-        matches = self._fs.globStatus((self / pattern)._path) or []
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        matches = self._fs.globStatus((self / pattern)._path)
+        if not matches:
+            return []
+        # Joined in the JVM, the names come over in one call instead of three calls each.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted("/".join(path.split("/")[-depth:]) for path in listing.split("\n"))
 
     def rename(self, target: SharedPath) -> None:
         """Give this path a new name, which must be free."""
@@ -62,3 +68,6 @@ class SharedPath:
         finally:
             stream.close()
         draft.rename(self)
+
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self._spark._jvm, class_name)

@@ -7,7 +7,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickbars.functions.columns import ColumnOrName
+from tickbars.functions.columns import ColumnOrName, as_column
 from tickbars.functions.numbers import finite
 from tickbars.schemas import FLOAT_MEASURES
 
@@ -17,6 +17,7 @@ UNKNOWN_SYMBOL = "None"
 
 _FLOAT = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 _INTEGER = r"[+-]?+\d++"
+_FIELD = rf"(?:(?:{'|'.join(FLOAT_MEASURES)})={_FLOAT}|count_trades={_INTEGER}i)"
 
 
 def series_prefix(measurement: str) -> str:
@@ -47,20 +48,22 @@ def format_fields() -> Column:
     return F.concat_ws(",", *floats, count)
 
 
+def are_fields(text: ColumnOrName) -> Column:
+    """True for a list of up to five well-formed measures. They may still repeat or be out of range."""
+    return as_column(text).rlike(rf"\A{_FIELD}(?:,{_FIELD}){{0,4}}+\z")
+
+
 def parse_fields(fields: ColumnOrName) -> dict[str, Column]:
-    """Each measure's value in a field list; null where it is absent, malformed or out of range."""
-    floats = {
-        name: finite(_extract(fields, rf"(?<![^,]){name}=({_FLOAT})(?![^,])", "double"))
-        for name in FLOAT_MEASURES
-    }
-    count = _extract(fields, rf"(?<![^,])count_trades=({_INTEGER})i(?![^,])", "bigint")
-    return {**floats, "count_trades": count}
+    """Each measure's value in a list that passed :func:`are_fields`; null if absent or out of range."""
 
+    def value(name: str, ends_at: str, data_type: str) -> Column:
+        text = F.substring_index(F.substring_index(fields, f"{name}=", -1), ends_at, 1)
+        return F.when(F.contains(fields, F.lit(name)), text.try_cast(data_type))
 
-def parse_nanos(text: ColumnOrName) -> Column:
-    """The line's time; null unless it is an integer of 64 bits."""
-    return _extract(text, rf"\A({_INTEGER})\z", "bigint")
+    floats = {name: finite(value(name, ",", "double")) for name in FLOAT_MEASURES}
+    return {**floats, "count_trades": value("count_trades", "i", "bigint")}
 
 
-def _extract(text: ColumnOrName, pattern: str, data_type: str) -> Column:
-    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0).try_cast(data_type)
+def parse_nanos(text: Column) -> Column:
+    """The line's time; null unless it is an integer of 64 bits."""
+    return F.when(text.rlike(rf"\A{_INTEGER}\z"), text.try_cast("bigint"))

@@ -23,9 +23,8 @@ SYMBOL_FALLBACK_KEYS = ("target", "asset_id", "Asset_ID")
 # Epoch seconds of the years 1 to 9999. Epoch milliseconds lie outside; read as seconds, a single one
 # would push the watermark past all real data.
 _EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
-_EPOCH = r"\A *+[+-]?+\d++(?:\.\d*+)?+ *+\z"
-_SMALL_DECIMAL = r"\A-?+\d{1,7}+\."
-_ISO = r"\A *+(\d{4}-\d\d-\d\d)(?:[T ](\d\d:\d\d)(:\d\d(?:\.\d++)?+)?+(Z|[+-]\d\d(?::?\d\d)?+)?+)?+ *+\z"
+_EPOCH = r"\A[+-]?+\d++(?:\.\d*+)?+\z"
+_ISO = r"\A\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d++)?+)?+(?:Z|[+-]\d\d(?::?\d\d)?+)?+)?+\z"
 
 
 def time_candidates(members: Column, text: Column) -> dict[str, Column]:
@@ -33,7 +32,7 @@ def time_candidates(members: Column, text: Column) -> dict[str, Column]:
 
     ``text`` is the whole message. An integer or a quoted decimal is an epoch; an unquoted decimal is not.
     """
-    value = members[TIME_KEY]
+    value = F.trim(members[TIME_KEY])
     return {"epoch": _epoch_time(value, text), "iso": _iso_time(value)}
 
 
@@ -81,17 +80,18 @@ def message_digest() -> Column:
 
 
 def _epoch_time(value: Column, text: Column) -> Column:
+    seconds = F.substring_index(value, ".", 1).try_cast("bigint")
     # The decoder prints unquoted decimals from 1e7 up with an exponent, so they fail the pattern.
     # Smaller ones look like their quoted form and are told apart in the message itself.
-    unquoted = value.rlike(_SMALL_DECIMAL) & ~F.contains(text, F.concat(F.lit('"'), value, F.lit('"')))
-    seconds = F.substring_index(value, ".", 1).try_cast("bigint")
-    usable = value.rlike(_EPOCH) & ~unquoted & seconds.between(*_EPOCH_RANGE)
-    return F.when(usable, F.timestamp_seconds(seconds))
+    ambiguous = (F.instr(value, ".") > 0) & seconds.between(-9_999_999, 9_999_999)
+    unquoted = ambiguous & ~F.contains(text, F.concat(F.lit('"'), value, F.lit('"')))
+    # The pattern is tested on its own first, because every failed cast costs an exception.
+    return F.when(value.rlike(_EPOCH), F.when(seconds.between(*_EPOCH_RANGE) & ~unquoted, F.timestamp_seconds(seconds)))
 
 
 def _iso_time(value: Column) -> Column:
-    def part(group: int, default: str) -> Column:
-        return F.coalesce(F.nullif(F.regexp_extract(value, _ISO, group), F.lit("")), F.lit(default))
-
-    spelled_out = F.concat(part(1, ""), F.lit("T"), part(2, "00:00"), part(3, ":00"), part(4, "Z"))
-    return F.when(value.rlike(_ISO), spelled_out.try_cast("timestamp_ltz"))
+    """Spell out whatever the text leaves implicit, so that the cast never uses the session's time zone."""
+    to_the_minute, rest = F.rpad(value, 16, "T00:00"), F.substr(value, F.lit(17))
+    seconds = F.when(F.startswith(rest, F.lit(":")), "").otherwise(":00")
+    zone = F.when(rest.rlike("[Z+-]"), "").otherwise("Z")
+    return F.when(value.rlike(_ISO), F.concat(to_the_minute, seconds, rest, zone).try_cast("timestamp_ltz"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickbars.jobs.publish import line_quarantine
 from tickbars.operators.bars import keep_latest
-from tickbars.operators.candles import date_candles, route_candles, split_rejects
+from tickbars.operators.candles import date_candles, route_candles, split_rejects, without_raw_text
 from tickbars.operators.quality import with_candle_faults
 from tickbars.operators.returns import CANDLE_KEY
 from tickbars.schemas import CANDLE_NUMBERS_DDL, TABLES
@@ -41,7 +41,7 @@ def load_candles(
     Of lines with the same asset and time, the last in order of the ``precedence`` columns wins. Rejected
     lines and lines without a usable time are quarantined. Returns the history with each candle's ``outcome``.
     """
-    with cached(date_candles(route_candles(lines)).drop("time_cell", "target_cell")) as routed:
+    with cached(without_raw_text(date_candles(route_candles(lines)))) as routed:
         accepted, rejects = split_rejects(routed)
         line_quarantine(history.spark, quarantine).append(rejects, token)
         candles = accepted.withColumnRenamed("symbol", "asset_id").select(*history.columns, *precedence)

@@ -33,16 +33,20 @@ _RIDGE = 0.01
 def candle_anomaly_scores(history: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Per clean candle: its ``score``, whether that passes ``threshold``, and the feature most to blame.
 
-    Each of the ``unusable_features``, a sign of a feed fault, counts as much as the threshold itself. The
-    covariance is fitted twice, the second time without the candles that the first fit found anomalous.
+    The ``main_feature`` is the one that the others explain worst. Each of the ``unusable_features``, a sign
+    of a feed fault, counts as much as the threshold itself. The covariance is fitted twice, the second time
+    without the candles that the first fit found anomalous.
     """
     standardized = _standardized(history)
     complete = standardized.where("unusable_features = 0")
-    rough = _fit_contributions(complete)
-    contributions = _fit_contributions(complete.where(_squared_distance(rough) <= threshold**2))
+    rough = _fit_precision(complete)
+    precision = _fit_precision(complete.where(_squared_distance(rough) <= threshold**2))
 
-    score = F.sqrt(_squared_distance(contributions) + F.col("unusable_features") * threshold**2)
-    ranked = ", ".join(f"struct({part} as share, '{name}' as name)" for name, part in contributions.items())
+    score = F.sqrt(_squared_distance(precision) + F.col("unusable_features") * threshold**2)
+    surprises = precision / np.sqrt(np.diag(precision))[:, None]
+    ranked = ", ".join(
+        f"struct(abs({_blend(row)}) as surprise, '{name}' as name)" for name, row in zip(FEATURES, surprises)
+    )
     return standardized.withColumn("score", score).select(
         *CANDLE_KEY,
         "score",
@@ -70,16 +74,17 @@ def _standardized(history: DataFrame) -> DataFrame:
     )
 
 
-def _fit_contributions(standardized: DataFrame) -> dict[str, str]:
-    """Each feature's part of the squared Mahalanobis distance, as a SQL expression."""
-    products = standardized.selectExpr(*(f"coalesce(avg({a} * {b}), {float(a == b)}d)" for a in FEATURES for b in FEATURES))
-    covariance = np.array(products.first()).reshape(len(FEATURES), -1)
-    precision = np.linalg.inv(covariance + _RIDGE * np.eye(len(FEATURES)))
-    return {
-        name: f"{name} * (" + " + ".join(f"{weight!r}d * {other}" for other, weight in zip(FEATURES, row)) + ")"
-        for name, row in zip(FEATURES, precision.tolist())
-    }
+def _fit_precision(standardized: DataFrame) -> np.ndarray:
+    """The inverse covariance of the features, which count as independent if there are no rows."""
+    products = [f"coalesce(avg({a} * {b}), {float(a == b)}d)" for a in FEATURES for b in FEATURES]
+    covariance = np.array(standardized.selectExpr(*products).first()).reshape(len(FEATURES), -1)
+    return np.linalg.inv(covariance + _RIDGE * np.eye(len(FEATURES)))
+
+
+def _blend(weights: np.ndarray) -> str:
+    return " + ".join(f"{weight!r}d * {name}" for name, weight in zip(FEATURES, weights.tolist()))
 
 
-def _squared_distance(contributions: dict[str, str]) -> Column:
-    return F.expr(f"greatest({' + '.join(contributions.values())}, 0d)")
+def _squared_distance(precision: np.ndarray) -> Column:
+    terms = " + ".join(f"{name} * ({_blend(row)})" for name, row in zip(FEATURES, precision))
+    return F.expr(f"greatest({terms}, 0d)")

@@ -61,7 +61,9 @@ def fit_momentum_model(examples: DataFrame) -> DataFrame:
     weights = [0.0] * len(MOMENTUM_HORIZONS)
     if not labelled.isEmpty():
         # Without an intercept: the drift of a few days says nothing about the next.
-        weights = LinearRegression(solver="normal", fitIntercept=False).fit(labelled).coefficients.toArray().tolist()
+        fitted = LinearRegression(solver="normal", fitIntercept=False).fit(labelled)
+        # The last digits depend on the order in which tasks finish.
+        weights = fitted.coefficients.toArray().round(8).tolist()
     entries = F.map_from_arrays(F.lit(list(MOMENTUM_HORIZONS)), F.lit(weights))
     return examples.sparkSession.range(1, numPartitions=1).select(F.explode(entries).alias("feature", "weight"))
 

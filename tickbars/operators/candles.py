@@ -69,6 +69,12 @@ def route_candles(lines: DataFrame) -> DataFrame:
     )
 
 
+def without_raw_text(routed: DataFrame) -> DataFrame:
+    """Routed lines that keep their text only if they were rejected, which halves the size of a cache."""
+    text = F.when(F.isnotnull("reason"), F.col("line_text"))
+    return routed.withColumn("line_text", text).drop("time_cell", "target_cell")
+
+
 def split_rejects(routed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows without a ``reason``, and the rows with one."""
     return routed.where(F.isnull("reason")), routed.where(F.isnotnull("reason"))

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tickbars.functions.times import DAY, MINUTE, floor_div, floor_time, time_slot
 from tickbars.operators.bars import BAR_KEY, bar_measures
+from tickbars.operators.joins import broadcast_if_small
 from tickbars.operators.ordered import Timeline, highest, with_earlier
-from tickbars.schemas import MEASURES
+from tickbars.scratch import materialize
 
 
 def watermark_loss_sweep(
@@ -18,13 +19,13 @@ def watermark_loss_sweep(
 ) -> DataFrame:
     """Per candidate delay and symbol: the ticks a stream would drop, and the bars it would damage or lose."""
     late_ticks = [
-        F.expr(f"struct({delay} as delay_s, sum(if(overdue_s >= {delay}, tick_count, 0)) as late_ticks)")
-        for delay in sorted(set(map(int, delays_s)))
+        F.expr(f"struct({delay:d} as delay_s, count_if(overdue_s >= {delay:d}) as late_ticks)")
+        for delay in sorted(set(delays_s))
     ]
     return (
-        _arrivals(ticks, batch_s)
+        with_overdue(ticks, batch_s)
         .groupBy(*BAR_KEY)
-        .agg(F.sum("tick_count").alias("tick_count"), F.array(*late_ticks).alias("by_delay"))
+        .agg(F.count("*").alias("tick_count"), F.array(*late_ticks).alias("by_delay"))
         .select("symbol", "tick_count", F.inline("by_delay"))
         .groupBy("delay_s", "symbol")
         .agg(
@@ -38,25 +39,22 @@ def watermark_loss_sweep(
 
 def repaired_bars(ticks: DataFrame, delay_s: int = 2 * MINUTE, batch_s: int = 10) -> DataFrame:
     """Complete bars for just the minutes from which a stream dropped ticks, with their ``late_ticks``."""
-    key = F.struct(*BAR_KEY).alias("bar")
-    late = _arrivals(ticks, batch_s).where(F.col("overdue_s") >= delay_s)
-    damaged = late.groupBy(key).agg(F.sum("tick_count").alias("late_ticks"))
-    bars = ticks.withColumn("window_start", floor_time("event_ts", MINUTE)).groupBy(key).agg(*bar_measures())
-    return bars.join(damaged, "bar").select("bar.*", *MEASURES, "late_ticks")
+    late_ticks = F.count_if(F.col("overdue_s") >= delay_s).alias("late_ticks")
+    return with_overdue(ticks, batch_s).groupBy(*BAR_KEY).agg(*bar_measures(), late_ticks).where("late_ticks > 0")
 
 
-def _arrivals(ticks: DataFrame, batch_s: int) -> DataFrame:
-    """The ``tick_count`` of each bar in each micro-batch of ``batch_s`` seconds of arrivals.
+def with_overdue(ticks: DataFrame, batch_s: int) -> DataFrame:
+    """Add each tick's ``window_start`` and ``overdue_s``, given micro-batches of ``batch_s`` of arrivals.
 
-    ``overdue_s`` is how far the newest event of all earlier batches lay beyond the bar's end; those ticks
-    are late under any delay up to that. It is null in the first batch.
+    ``overdue_s`` is how far the newest event of all earlier batches lay beyond the end of the tick's bar, so
+    the tick is late under any delay up to that. It is null in the first batch. The running maximum is taken
+    over one row per batch, not over the ticks.
     """
-    batch = time_slot("arrived_at", batch_s).alias("batch")
-    newest = ticks.groupBy(batch).agg(F.max("event_ts").alias("newest"))
-    timeline = Timeline([], ["batch"], floor_div(F.col("batch"), max(1, DAY // batch_s)))
-    seen = with_earlier(newest, timeline, seen=highest("newest"))
-    counts = ticks.groupBy("symbol", floor_time("event_ts", MINUTE).alias("window_start"), batch).agg(
-        F.count("*").alias("tick_count")
+    batched = ticks.withColumns(
+        {"batch": time_slot("arrived_at", batch_s), "window_start": floor_time("event_ts", MINUTE)}
     )
-    overdue = f"unix_seconds(seen) - unix_seconds(window_start) - {MINUTE} as overdue_s"
-    return counts.join(seen, "batch").selectExpr(*BAR_KEY, "tick_count", overdue)
+    newest = batched.groupBy("batch").agg(F.max("event_ts").alias("seen"))
+    timeline = Timeline([], ["batch"], floor_div(F.col("batch"), max(1, DAY // batch_s)))
+    seen = materialize(with_earlier(newest, timeline, seen=highest("seen")), "watermarks")
+    overdue = F.unix_seconds("seen") - F.unix_seconds("window_start") - MINUTE
+    return batched.join(broadcast_if_small(seen), "batch").withColumn("overdue_s", overdue).drop("batch", "seen")

@@ -22,7 +22,7 @@ def render_lines(points: DataFrame, measurement: str = MEASUREMENT) -> DataFrame
 def parse_lines(lines: DataFrame, measurement: str = MEASUREMENT) -> DataFrame:
     """Take each ``line_text`` apart.
 
-    Adds its raw ``series_key`` and ``fields``; its ``symbol``, ``time_ns``, ``point_ts`` and measures; and
+    Adds its ``series_key`` and well-formed ``fields``; its ``symbol``, ``time_ns``, ``point_ts`` and measures; and
     a ``reason`` that is null for a valid line, else ``bad_time``, ``bad_series`` or ``bad_fields``.
     """
     prefix = line_protocol.series_prefix(measurement)
@@ -33,19 +33,19 @@ def parse_lines(lines: DataFrame, measurement: str = MEASUREMENT) -> DataFrame:
         "substring_index(tail, ' ', 1) as fields",
     )
     tag = F.when(F.startswith("series_key", F.lit(prefix)), F.substr("series_key", F.lit(len(prefix) + 1)))
-    typed = parts.withColumns(
+    typed = parts.withColumn("fields", F.when(line_protocol.are_fields("fields"), F.col("fields"))).withColumns(
         {
             "symbol": line_protocol.unescape_tag(tag),
             "time_ns": line_protocol.parse_nanos(F.substring_index("tail", " ", -1)),
             **line_protocol.parse_fields("fields"),
         }
     )
-    # An unknown, repeated or malformed field leaves fewer measures than there are fields.
+    # A repeated or out-of-range field leaves fewer measures than there are fields.
     measure_count = F.expr(" + ".join(f"int({name} is not null)" for name in MEASURES))
     reason = (
         F.when(F.isnull("time_ns"), "bad_time")
         .when(F.isnull("symbol"), "bad_series")
-        .when(measure_count != F.size(F.split("fields", ",")), "bad_fields")
+        .when(F.isnull("fields") | (measure_count != F.size(F.split("fields", ","))), "bad_fields")
     )
     point_ts = F.timestamp_micros(floor_div(F.col("time_ns"), 1000))
     return typed.withColumns({"point_ts": point_ts, "reason": reason}).drop("tail")

@@ -24,7 +24,7 @@ def ohlcv_bars(ticks: DataFrame, width_s: int = MINUTE) -> DataFrame:
         .withColumn("volume", positive("volume"))
         .groupBy("symbol", floor_time("event_ts", width_s).alias("window_start"))
         .agg(
-            *_candle_prices(),
+            *_candle_prices(F.struct(*TICK_ORDER)),
             F.coalesce(F.sum("volume"), F.lit(0.0)).alias("volume"),
             weighted_mean(F.col("close_price"), F.col("volume")).alias("vwap"),
             F.count("*").alias("trade_count"),
@@ -42,12 +42,12 @@ def turnover_bars(ticks: DataFrame, bar_size: int = 10_000, slice_s: int = 5 * M
     valued = distinct_priced_ticks(ticks, "volume").withColumn("turnover", turnover)
     timeline = Timeline(["symbol"], TICK_ORDER, time_slot("event_ts", slice_s))
     return (
-        with_earlier(valued, timeline, traded=total("turnover"))
+        with_earlier(valued, timeline, traded=total("turnover"), position=total(F.lit(1)))
         .groupBy("symbol", F.expr(f"coalesce(traded, 0) div {bar_size:d} as bar_no"))
         .agg(
             F.min("event_ts").alias("first_ts"),
             F.max("event_ts").alias("last_ts"),
-            *_candle_prices(),
+            *_candle_prices(F.zeroifnull("position")),
             F.sum("turnover").alias("turnover"),
             F.count("*").alias("tick_count"),
         )
@@ -59,36 +59,29 @@ def outlier_ticks(
 ) -> DataFrame:
     """Ticks priced more than ``factor`` times above or below the exact median of their symbol and interval.
 
-    The median is read off the running count of each group's distinct price levels, so no group's ticks
-    are ever held or sorted together.
+    Only groups whose prices span more than ``factor`` can hold one. Their medians are read off a running
+    count of distinct price levels, so no group's ticks are ever held or sorted together.
     """
     group = ["symbol", "slot"]
-    placed = distinct_priced_ticks(ticks).withColumn("slot", time_slot("event_ts", width_s))
-    levels = placed.groupBy(*group, "close_price").agg(F.count("*").alias("at_level"))
+    slotted = priced_ticks(ticks).withColumn("slot", time_slot("event_ts", width_s))
+    spans = slotted.groupBy(group).agg(F.min("close_price").alias("low"), F.max("close_price").alias("high"))
+    wide = spans.where(F.col("high") >= F.col("low") * factor)
+    suspects = distinct_priced_ticks(slotted.join(wide, group, "left_semi"), "slot")
+
     rising = Window.partitionBy(group).orderBy("close_price")
-    counts = {
-        "up_to": F.sum("at_level").over(rising),
-        "in_group": F.sum("at_level").over(rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-    }
+    whole_group = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     lower_middle = F.expr("min(close_price) filter (where 2 * up_to >= in_group)")
     upper_middle = F.expr("min(close_price) filter (where 2 * up_to > in_group)")
-
-    def far_off(low: str, high: str) -> Column:
-        median = F.col("median_price")
-        return (F.col(high) > median * factor) | (F.col(low) < median / factor)
-
-    suspects = (
-        levels.withColumns(counts)
+    medians = (
+        suspects.groupBy(*group, "close_price")
+        .count()
+        .withColumns({"up_to": F.sum("count").over(rising), "in_group": F.sum("count").over(whole_group)})
         .where(F.col("in_group") >= least_ticks)
         .groupBy(group)
-        .agg(
-            (lower_middle / 2 + upper_middle / 2).alias("median_price"),
-            F.min("close_price").alias("lowest"),
-            F.max("close_price").alias("highest"),
-        )
-        .where(far_off("lowest", "highest"))
+        .agg((lower_middle / 2 + upper_middle / 2).alias("median_price"))
     )
-    outliers = placed.join(suspects, group).where(far_off("close_price", "close_price"))
+    price, median = F.col("close_price"), F.col("median_price")
+    outliers = suspects.join(medians, group).where((price > median * factor) | (price < median / factor))
     return outliers.select("tick_id", "symbol", "event_ts", "close_price", "median_price")
 
 
@@ -160,8 +153,7 @@ def chart_points(ticks: DataFrame, bucket_s: int = 15 * MINUTE) -> DataFrame:
     )
 
 
-def _candle_prices() -> list[Column]:
-    order = F.struct(*TICK_ORDER)
+def _candle_prices(order: Column) -> list[Column]:
     return [
         F.min_by("close_price", order).alias("open_price"),
         F.max("close_price").alias("high_price"),

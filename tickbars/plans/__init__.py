@@ -4,3 +4,23 @@ A plan wires operators or jobs to the tables of :mod:`tickbars.schemas` and fixe
 that write do so in a fresh scratch folder and return what they wrote. The ``*_SQL`` constant beside a plan
 states the same result in plain DuckDB SQL, and the tests hold the plan to it.
 """
+
+from __future__ import annotations
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every plan in this package, by name."""
+    modules = [import_module(f"{__name__}.{module.name}") for module in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }

@@ -34,9 +34,9 @@ with examples as (
     from {sql.CLEAN_CANDLES} qualify isfinite(y) and a is not null and b is not null
 ), fits as (
     select d.asset_id, d.trade_date, count(*) as train_count,
-           var_pop(a) * var_pop(b) - covar_pop(a, b) ^ 2 as determinant,
-           (covar_pop(a, y) * var_pop(b) - covar_pop(b, y) * covar_pop(a, b)) / determinant as slope_a,
-           (covar_pop(b, y) * var_pop(a) - covar_pop(a, y) * covar_pop(a, b)) / determinant as slope_b,
+           nullif(var_pop(a) * var_pop(b) - covar_pop(a, b) ^ 2, 0) as det,
+           ifnull((covar_pop(a, y) * var_pop(b) - covar_pop(b, y) * covar_pop(a, b)) / det, 0) as slope_a,
+           ifnull((covar_pop(b, y) * var_pop(a) - covar_pop(a, y) * covar_pop(a, b)) / det, 0) as slope_b,
            avg(y) - slope_a * avg(a) - slope_b * avg(b) as intercept
     from (select distinct asset_id, trade_date from examples) d
     join examples e on e.asset_id = d.asset_id and e.candle_ts < d.trade_date - interval 15 minute

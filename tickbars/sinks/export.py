@@ -12,7 +12,8 @@ from urllib.request import Request, urlopen
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tickbars.functions.line_protocol import MEASUREMENT
-from tickbars.operators.point_lines import render_lines
+from tickbars.operators.point_lines import parse_lines, render_lines
+from tickbars.schemas import MEASURES
 from tickbars.sinks.tables import CommitFolder
 
 logger = logging.getLogger(__name__)
@@ -49,6 +50,10 @@ class FileExport(CommitFolder):
             return self.spark.range(0).selectExpr("string(null) as line_text")
         return self.spark.read.text(str(self.root), lineSep="\n", recursiveFileLookup=True).toDF("line_text")
 
+    def read_points(self, measurement: str = MEASUREMENT) -> DataFrame:
+        """The exported points, typed for the dashboard. Points that share a name and a time all stay."""
+        return parse_lines(self.read(), measurement).select("symbol", "point_ts", *MEASURES)
+
 
 def http_post(url: str, body: bytes) -> None:
     """Post UTF-8 text, raising on any status but success."""
