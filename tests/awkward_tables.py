@@ -54,14 +54,14 @@ class _Maker(random.Random):
     def candle_lines(self) -> list[tuple]:
         def cell() -> str:
             odd = ["", "nan", "-NaN", "+Infinity", "INF", ".5", "7.", "2E3", "1e999", "1d", "0x1p3", "1_0", "١"]
-            return self.rarely(f"{self.uniform(1, 9):.3f}", *odd, " 4　", " 5\t", '"6"', ".", "e5", "1 2")
+            return self.rarely(f"{self.uniform(1, 9):.3f}", *odd, " 4\u3000", "\u00a05\t", '"6"', ".", "e5", "1 2")
 
         def line() -> str:
             time = self.rarely(str(1_709_596_800 + 60 * self.randrange(8)), "junk", "", "1709596800000", " 60 ", "-5")
             symbol = self.rarely(self.choice(SYMBOLS), ' "Q" ', "p=q r")
             asset = ",".join([time, symbol, *(cell() for _ in range(8))])
             plain = ",".join([time, *(cell() for _ in range(5)), symbol])
-            return self.rarely(self.choice([asset, plain]), "", "  ", ",,,,,,", "1,2", asset + ",,,", plain + "\r")
+            return self.rarely(self.choice([asset, plain]), "", " \u2003", ",,,,,,", "1,2", asset + ",,,", plain + "\r")
 
         return [
             (file_id, first + 2 * step, line(), march(7, 1_000 * file_id + 97.3 * step - 500))
@@ -108,7 +108,8 @@ class _Maker(random.Random):
     def candle_history(self) -> list[tuple]:
         market = [self.gauss(0, 0.002) for _ in range(400)]
         candles = []
-        for asset, follows, noise in [("2", 1, 1), ("10", 2, 1), ("07", -1, 1), ("7", 0, 3), ("", 0, 9), ("flat", 0, 0)]:
+        assets = [("2", 1, 1), ("10", 2, 1), ("07", -1, 1), ("7", 0, 3), ("", 0, 9), ("flat", 0, 0)]
+        for asset, follows, noise in assets:
             price = self.uniform(1, 50)
             for step, move in enumerate(market):
                 price *= math.exp(follows * move + noise * self.gauss(0, 0.001))
@@ -142,10 +143,8 @@ class _Maker(random.Random):
 
     def series_points(self) -> list[tuple]:
         stretches = [march(2, 85_800), march(3, 85_800), march(4, 85_800), march(5, 21_000), march(6), march(6, 21_000)]
-        keys = {
-            (self.choice(SYMBOLS), self.choice(stretches) + timedelta(seconds=60 * self.randrange(25) + self.rarely(0, 0.5)))
-            for _ in range(900)
-        }
+        offsets = [60 * self.randrange(25) + self.rarely(0, 0.5) for _ in range(900)]
+        keys = {(self.choice(SYMBOLS), self.choice(stretches) + timedelta(seconds=offset)) for offset in offsets}
         keys |= {("ancient", EPOCH - timedelta(seconds=90)), ("too late", march(7))}
         return [(*key, *self.measures()) for key in sorted(keys)]
 

@@ -79,7 +79,8 @@ def test_gaps_are_filled_across_pages(spark):
 
 
 def test_prices_are_carried_forward_but_never_back(spark):
-    records = [("A", at(-9_000), 1.0), ("A", at(60.5), 2.0), ("A", at(120), NAN), ("B", at(180), 3.0), ("C", at(185), 4.0)]
+    records = [("A", at(-9_000), 1.0), ("A", at(60.5), 2.0), ("A", at(120), NAN)]
+    records += [("B", at(180), 3.0), ("C", at(185), 4.0)]
     filled = rows(forward_fill_prices(frame(spark, "series_points", records), at(30), at(190)))
     assert [(symbol, price) for symbol, _, price, _ in filled] == [
         *[("A", 1), ("A", 2), ("A", 2)],
@@ -101,3 +102,4 @@ def test_a_panel_s_time_range_reaches_the_scan(spark):
     assert "GreaterThanOrEqual(point_ts" in plan
     assert "LessThanOrEqual(point_ts" in plan
     assert "avg_price" not in plan
+    assert plan.count("FileScan") == 1

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import INF, NAN, ORIGIN_S, assert_rows, at, frame, plan_text, rows
 from tickbars.jobs.history import CandleHistory, load_candles, sort_out_candles
 from tickbars.jobs.publish import line_quarantine, publish_csv_folder
-from tickbars.operators.candles import data_lines, route_candles
+from tickbars.operators.candles import asset_candles, data_lines, route_candles
 from tickbars.operators.ticks import normalize_ticks
 from tickbars.session import scoped_settings
 from tickbars.sources.candle_files import read_candle_lines
@@ -19,7 +19,7 @@ from tickbars.sources.topic import read_message_snapshot
 ROUTED = {
     "1,07,40,10,12,9,11,2.5,10.5,0.01": ("asset", None, "07", 11.0, 2.5),
     "junk,7,,,,,,,,junk": ("asset", None, "7", None, None),
-    "1, 10 , 12 , 9 ,　11 , 3 , BTC\r": ("symbol", None, "BTC", 11.0, 3.0),
+    "1, 10 , 12 , 9 ,\u300011\u00a0, 3 , BTC\r": ("symbol", None, "BTC", 11.0, 3.0),
     "1,10,12,9,11,3,": ("symbol", None, "", 11.0, 3.0),
     "1,10,12,9,-NaN,+Inf,BTC": ("symbol", None, "BTC", NAN, INF),
     "1,10,12,2E3,.5,7.,BTC": ("symbol", None, "BTC", 0.5, 7.0),
@@ -42,14 +42,19 @@ def test_each_line_gets_its_layout_or_a_reason(spark):
     )
 
 
+def test_a_line_is_split_once_even_when_filtered_by_its_outcome(spark):
+    lines = spark.range(1).selectExpr("string(id) as line_text")
+    assert plan_text(asset_candles(lines)).count("split(") == 1
+
+
 def test_captured_files_lose_their_lowest_line_and_their_blank_lines(spark):
-    captured = [(1, 5, ""), (1, 6, "kept"), (1, 7, "  "), (2, 1, "header"), (2, 2, "header"), (3, 9, "alone")]
+    captured = [(1, 5, ""), (1, 6, "kept"), (1, 7, " \u2003"), (2, 1, "header"), (2, 2, "header"), (3, 9, "alone")]
     assert rows(data_lines(frame(spark, "candle_lines", captured)), "file_id", "line_no") == [(1, 6), (2, 2)]
 
 
 def test_files_lose_exactly_their_first_line(spark, tmp_path):
     (tmp_path / "blank_first.csv").write_bytes(b"\nkept\n\n \nlast")
-    (tmp_path / "repeats.csv").write_bytes("﻿same\r\nsame\r\nsame\r\n".encode())
+    (tmp_path / "repeats.csv").write_bytes("\ufeffsame\r\nsame\r\nsame\r\n".encode())
     (tmp_path / "header_only.csv").write_text("header\n")
     (tmp_path / "empty.csv").write_text("")
     lines = read_candle_lines(spark, str(tmp_path))

@@ -53,6 +53,21 @@ def test_watched_files_reach_the_archive(spark, run, tmp_path):
     assert rows(spark.read.parquet(f"{tmp_path}/ticks"), "close_price") == [(10,), (20,)]
 
 
+def test_views_and_deduplicated_bars_follow_the_topic(spark, run, tmp_path):
+    for clock in ("00:00", "00:00", "00:05"):
+        run(f"publish @csv --topic @topic --quarantine @rejects --clock 2024-01-01T{clock}")
+    subscription = "--topic @topic --starting-offsets earliest --trigger available-now"
+    run(f"follow latest_prices @board {subscription} --checkpoint @one")
+    assert rows(spark.read.parquet(f"{tmp_path}/board"), "event_ts", "close_price") == [(at(300), 20)]
+    run(f"stream {subscription} --checkpoint @two --table @bars --export @lines --audit @audit --deduplicate")
+    assert rows(spark.read.parquet(f"{tmp_path}/bars"), "count_trades") == [(2,)]
+
+
+def test_a_later_line_corrects_the_history(spark, run, tmp_path):
+    run("load-history @csv @history --quarantine @rejects")
+    assert rows(spark.read.parquet(f"{tmp_path}/history"), "asset_id", "close_price") == [("A", 20)]
+
+
 def test_the_environment_supplies_the_addresses():
     environment = {
         "KAFKA_BOOTSTRAP": "broker:9092",

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-import pytest
 
 from tests.support import as_pandas, assert_matches_sql, at, frame, rows, run_sql
 from tickbars.operators.correlation import return_correlation
@@ -58,7 +57,9 @@ def test_small_cardinalities_are_exact(spark, tables):
 
 
 def test_large_cardinalities_are_close_and_unmoved_by_repeats(spark):
-    ticks = spark.range(240_000).selectExpr("string(id div 3) as symbol", "timestamp_seconds(id % 3 * 1800) as event_ts")
+    ticks = spark.range(240_000).selectExpr(
+        "string(id div 3) as symbol", "timestamp_seconds(id % 3 * 1800) as event_ts"
+    )
     once = rows(series_cardinality(ticks), "hour_start", "symbol_count", "bar_count")
     np.testing.assert_allclose([row[1:] for row in once], [(8e4, 24e4), (8e4, 16e4), (8e4, 8e4)], rtol=0.05)
     twice = series_cardinality(ticks.union(ticks).repartition(3))
@@ -101,6 +102,8 @@ def test_pattern_search_finds_the_true_nearest_neighbours(spark, tables):
 
 
 def test_a_short_history_gives_all_the_candidates_it_has(spark):
-    records = [{"row_id": no, "asset_id": "A", "candle_ts": at(60 * no), "close_price": 1.0 + no**2} for no in range(22)]
+    records = [
+        {"row_id": no, "asset_id": "A", "candle_ts": at(60 * no), "close_price": 1.0 + no**2} for no in range(22)
+    ]
     matches = similar_patterns(frame(spark, "candle_history", records))
     assert rows(matches, "rank_no", "match_ts") == [(1, at(660)), (2, at(600))]

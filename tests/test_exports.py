@@ -73,7 +73,7 @@ def test_lines_hold_the_finite_measures_in_order(spark, tmp_path):
 
 
 def test_awkward_points_come_back_exactly(spark, tmp_path):
-    symbols = ["tail\\", "back\\ slash", " ", "=,", "币 \U0001f319", "x" * 20_000, "avg_price=1 2"]
+    symbols = ["tail\\", "back\\ slash", " ", "=,", "币\u2028\U0001f319", "x" * 20_000, "avg_price=1 2"]
     numbers = (5e-324, 1.7976931348623157e308, 2e23, 0.1 + 0.2, -(2**63))
     points = frame(spark, "series_points", [(symbol, at(-ORIGIN_S - 0.000_001), *numbers) for symbol in symbols])
     target = FileExport(spark, str(tmp_path))
@@ -125,8 +125,9 @@ def batch(spark):
 def test_a_replayed_batch_is_audited_and_exported_once(sinks, batch):
     for _ in range(2):
         sinks.deliver(batch, "job", token="job-4")
-    assert rows(sinks.audit.read()) == [("job", 4, 4, 1, 3, "A", "2024-01-01T00:00:00", False)]
     assert (sinks.table.read().count(), sinks.export.read().count()) == (4, 3)
+    sinks.deliver(batch, "job", token="by-hand")
+    assert rows(sinks.audit.read().drop("audited_at")) == [("job", 4, 4, 1, 3, "A", "2024-01-01T00:00:00", False)]
 
 
 def test_a_failed_export_is_logged_and_does_not_block_the_table(sinks, batch, caplog):
@@ -140,4 +141,4 @@ def test_a_failed_upsert_fails_the_batch_before_anything_else_is_written(sinks,
     (tmp_path / "table").write_text("a file where the table's folder should be")
     with pytest.raises(Exception, match="table"):
         sinks.deliver(batch, "job")
-    assert not sinks.export.commits() and not sinks.audit.commits()
+    assert not sinks.export.commits.folders() and not sinks.audit.commits.folders()

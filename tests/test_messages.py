@@ -12,8 +12,11 @@ from tickbars.operators.bars import price_bars
 from tickbars.operators.messages import fallback_report, field_census, first_messages, partition_audit
 from tickbars.operators.ticks import normalize_ticks
 from tickbars.session import scoped_settings
+from tickbars.sources.file_topic import FileTopic
+from tickbars.sources.kafka_topic import KafkaTopic
+from tickbars.sources.offsets import parse_starting_offsets
 from tickbars.sources.tables import load_table
-from tickbars.sources.topic import FileTopic, KafkaTopic, open_topic, parse_starting_offsets
+from tickbars.sources.topic import open_topic
 
 ARRIVAL = at(999)
 
@@ -102,6 +105,7 @@ def test_a_kafka_address_configures_the_connector(spark, tmp_path):
         "kafka.bootstrap.servers": "one:9092,two:9092",
         "subscribe": "Prices",
         "failOnDataLoss": "false",
+        "maxRecordsPerPartition": "500000",
         "maxOffsetsPerTrigger": "100",
     }
     assert topic.write_options()["kafka.retries"] == "5"

@@ -9,11 +9,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import as_pandas, assert_rows, at, frame, rows
+from tests.support import as_pandas, assert_matches_sql, assert_rows, at, frame, rows
 from tickbars.operators import indicators
 from tickbars.operators.graph import connected_groups
 from tickbars.operators.ordered import Timeline, highest, latest, total, with_decayed_sums, with_earlier, with_trailing
+from tickbars.operators.trades import outlier_ticks, turnover_bars
+from tickbars.plans import trades
 from tickbars.session import scoped_settings
+from tickbars.sources.tables import load_table
 
 SCHEMA = "key string, step bigint, value bigint"
 
@@ -69,6 +72,18 @@ def test_a_hot_key_is_spread_over_the_tasks(spark):
     assert max(per_task)[0] < 8_000
 
 
+@pytest.mark.parametrize(
+    ("operator", "statement"),
+    [(turnover_bars, trades.TURNOVER_BARS_SQL), (outlier_ticks, trades.OUTLIER_TICKS_SQL)],
+    ids=["turnover", "outliers"],
+)
+def test_crowded_groups_are_cut_by_count_with_the_same_result(spark, tables, operator, statement):
+    many_slices = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "24"}
+    with scoped_settings(spark, many_slices):
+        result = operator(load_table(spark, tables, "ticks"), max_group_rows=10).toArrow()
+    assert_matches_sql(result, tables, statement)
+
+
 def test_decayed_sums_remember_a_value_for_as_long_as_a_double_can(spark):
     decays = {"quick": 0.5, "slow": 0.9}
     impulse = spark.range(6_000).selectExpr("id", "if(id = 3, 1d, 0d) as value")

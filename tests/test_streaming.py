@@ -171,13 +171,15 @@ def test_live_tables_are_current_after_every_batch_and_late_ticks_do_not_set_the
 def test_replaced_bars_leave_no_trace_in_the_hourly_rollup(feed):
     schema = f"batch_id bigint, write_id bigint, {BAR_DDL}"
     places = {"write_log": str(feed.folder / "log"), "rollup": feed.output, "checkpoint": feed.checkpoint}
-    first = [(1, 1, None, at(0), None, 9.0, 9.0), (1, 2, None, at(60), None, 3.0, 3.0), (1, 3, "B", at(0), None, 1.0, 1.0)]
+    first = [(1, 1, None, at(0), None, 9.0, 9.0), (1, 2, None, at(60), None, 3.0, 3.0)]
+    first.append((1, 3, "B", at(0), None, 1.0, 1.0))
     correction = [(2, 4, None, at(0), None, 1.0, 1.0), (2, 5, "no start", None)]
     for writes, (mean, highest) in [(first, (6, 9)), (correction, (2, 3)), (first, (2, 3))]:
         feed.add(schema, writes)
         start_hourly_rollup(feed.stream(schema), **places, trigger=AVAILABLE_NOW).awaitTermination()
         rollup = hourly_rollup_table(feed.spark, feed.output).read()
-        assert rows(rollup, "symbol", "avg_price", "max_price", "bar_count") == [(None, mean, highest, 2), ("B", 1, 1, 1)]
+        found = rows(rollup, "symbol", "avg_price", "max_price", "bar_count")
+        assert found == [(None, mean, highest, 2), ("B", 1, 1, 1)]
 
 
 def test_every_message_is_archived_or_quarantined_once(feed):
@@ -230,5 +232,5 @@ def test_the_monitor_follows_backlog_watermark_state_and_drops_across_a_restart(
         (1, 1, 3, 0, 7),
     ]
     feed.add_messages(30)
-    figures = rows(run().where("batch_id = 3 and partition_id = 0"), "watermark", "state_rows", "dropped_rows", "backlog")
-    assert figures == [(at(500), 1, 1, 0)]
+    late_batch = run().where("batch_id = 3 and partition_id = 0")
+    assert rows(late_batch, "watermark", "state_rows", "dropped_rows", "backlog") == [(at(500), 1, 1, 0)]

@@ -44,8 +44,12 @@ def test_a_write_that_fails_midway_leaves_no_trace_and_can_be_repeated(spark, tm
         table.append(spark.range(8).selectExpr("if(id < 7, id, raise_error('disk on fire')) as id"), "second")
     assert rows(table.read()) == [(0,), (1,)]
 
-    assert [table.append(spark.range(2, 3), "second") for _ in range(2)] == [2, 2]
+    for _ in range(2):
+        table.append(spark.range(2, 3), "second")
     assert rows(table.read()) == [(0,), (1,), (2,)]
+    assert table.commits.folders() == ["commit=first", "commit=second"]
+    with pytest.raises(ValueError, match="token"):
+        table.append(spark.range(1), "../elsewhere")
 
 
 def test_compaction_changes_no_row_and_makes_earlier_commits_unnecessary(spark, tmp_path):
@@ -115,7 +119,9 @@ def test_one_width_and_day_of_the_rollups_can_be_read_alone(spark, tmp_path):
 def test_retention_rewrites_only_days_that_are_due_and_only_once(spark, tmp_path):
     prices = {0: 1.0, 60: 3.0, 120: NAN, 7_200: 5.0, 86_400: 7.0}
     table = RetainedPoints(spark, str(tmp_path))
-    points = [{"symbol": "A", "point_ts": at(time), "avg_price": price, "count_trades": 2} for time, price in prices.items()]
+    points = [
+        {"symbol": "A", "point_ts": at(time), "avg_price": price, "count_trades": 2} for time, price in prices.items()
+    ]
     table.store_days(frame(spark, "series_points", points))
     for _ in range(2):
         table.expire(at(3_600))

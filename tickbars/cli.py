@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Mapping, Sequence
@@ -14,23 +15,27 @@ from pyspark.sql import functions as F
 from tickbars.functions.line_protocol import MEASUREMENT
 from tickbars.jobs.bar_upkeep import backfill_bars
 from tickbars.jobs.end_to_end import csv_to_dashboard
+from tickbars.jobs.history import CandleHistory, load_candles
 from tickbars.jobs.publish import publish_csv_folder
 from tickbars.operators.bars import BAR_COLUMNS
 from tickbars.operators.documents import latest_bars
 from tickbars.operators.messages import first_messages
 from tickbars.operators.series import PANELS, answer_panel
+from tickbars.operators.ticks import normalize_ticks
 from tickbars.plans import all_plans
 from tickbars.schemas import POINT_DDL
 from tickbars.session import get_session
 from tickbars.sinks.bar_table import INSERTION_ORDER, BarTable
 from tickbars.sinks.export import DEFAULT_DATABASE, FileExport
 from tickbars.sources.candle_files import read_candle_lines
-from tickbars.sources.topic import DEFAULT_TOPIC, read_message_snapshot, read_message_stream
+from tickbars.sources.kafka_topic import DEFAULT_TOPIC
+from tickbars.sources.topic import read_message_snapshot, read_message_stream
 from tickbars.streaming.archive import start_tick_archive
 from tickbars.streaming.bar_job import BarJobConfig, start_bar_job
 from tickbars.streaming.csv_ingest import start_csv_ingest
 from tickbars.streaming.monitor import LagMonitor
 from tickbars.streaming.runner import AVAILABLE_NOW
+from tickbars.streaming.views import TICK_VIEWS
 from tickbars.streaming.windows import ALLOWED_DELAY, BAR_WIDTH
 
 
@@ -55,6 +60,13 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         query.awaitTermination()
 
 
+def follow(spark: SparkSession, args: Namespace) -> None:
+    """Keep a live view of the topic's ticks in a folder."""
+    messages = read_message_stream(spark, args.topic, args.checkpoint, args.starting_offsets, args.batch_limit)
+    ticks = normalize_ticks(messages, keep=[F.col("msg_offset").alias("tick_id")])
+    TICK_VIEWS[args.view].start(ticks, args.folder, args.checkpoint, args.trigger).awaitTermination()
+
+
 def archive(spark: SparkSession, args: Namespace) -> None:
     """Archive the topic as typed ticks by day."""
     messages = read_message_stream(spark, args.topic, args.checkpoint, "earliest", args.batch_limit)
@@ -66,6 +78,13 @@ def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     return backfill_bars(args.topic, BarTable(spark, args.folder)).groupBy("outcome").count()
 
 
+def load_history(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge CSV candles into the history in a folder; later file names and lines correct earlier ones."""
+    lines, history = read_candle_lines(spark, args.csv), CandleHistory(spark, args.folder)
+    merged = load_candles(lines, history, args.quarantine, ("file_path", "line_no"), args.token)
+    return merged.groupBy("outcome").count()
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Compact a keyed table in a folder, and print the subfolders that it no longer needs."""
     table = BarTable(spark, args.folder)
@@ -108,14 +127,17 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 _RANGE = ("--start", "--end", "--interval")
 _RESULT = ("--output", "--show")
-_BAR_JOB = ("--table", "--export", "--audit", "--starting-offsets", "--width", "--delay", "--measurement")
+_SUBSCRIPTION = ("--topic", "--checkpoint", "--trigger", "--batch-limit")
+_BAR_JOB = ("--table", "--export", "--audit", "--width", "--delay", "--measurement", "--deduplicate")
 
 COMMANDS: dict[Callable, Sequence[str]] = {
     publish: ("csv", "--topic", "--quarantine", "--clock", "--token"),
     watch: ("csv", "--topic", "--quarantine", "--report", "--checkpoint", "--clock", "--trigger"),
-    stream: ("--topic", "--checkpoint", *_BAR_JOB, "--trigger", "--batch-limit", "--lag-table"),
-    archive: ("--topic", "--archive", "--quarantine", "--checkpoint", "--trigger", "--batch-limit"),
+    stream: (*_SUBSCRIPTION, "--starting-offsets", *_BAR_JOB, "--lag-table"),
+    follow: ("view", "folder", *_SUBSCRIPTION, "--starting-offsets"),
+    archive: (*_SUBSCRIPTION, "--archive", "--quarantine"),
     backfill: ("folder", "--topic", *_RESULT),
+    load_history: ("csv", "folder", "--quarantine", "--token", *_RESULT),
     compact: ("folder",),
     peek: ("--topic", "--messages", *_RESULT),
     latest: ("folder", "--bars", *_RESULT),
@@ -141,6 +163,8 @@ def build_parser(environment: Mapping[str, str]) -> ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and write or show its result if it has one."""
     args = build_parser(os.environ).parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s %(levelname)s: %(message)s")
+    logging.getLogger("tickbars").setLevel(logging.INFO)
     result = args.run(SparkSession.getActiveSession() or get_session(), args)
     if result is None:
         return
@@ -163,6 +187,7 @@ def _options(environment: Mapping[str, str]) -> dict[str, dict]:
         "csv": {"help": "folder of CSV files"},
         "folder": {"help": "the folder to work on"},
         "panel": {"choices": PANELS},
+        "view": {"choices": TICK_VIEWS},
         "name": {"choices": sorted(all_plans()), "metavar": "name", "help": "one of %(choices)s"},
         "--topic": place("the message topic", "KAFKA_BOOTSTRAP", topic),
         "--table": place("the keyed table of bars", "MONGO_URI"),
@@ -177,6 +202,7 @@ def _options(environment: Mapping[str, str]) -> dict[str, dict]:
         "--width": {"default": BAR_WIDTH, "help": "length of a bar (default: %(default)s)"},
         "--delay": {"default": ALLOWED_DELAY, "help": "allowed lateness (default: %(default)s)"},
         "--measurement": {"default": MEASUREMENT, "help": "name of the time series (default: %(default)s)"},
+        "--deduplicate": {"action": "store_true", "help": "count resent messages once"},
         "--trigger": {"help": f"an interval such as '10 seconds', or {AVAILABLE_NOW} to catch up and stop"},
         "--batch-limit": {"type": int, "help": "most messages (Kafka) or files (folder) per micro-batch"},
         "--clock": {"type": _instant, "help": "the time to stamp on the messages (default: now)"},

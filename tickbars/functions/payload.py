@@ -23,6 +23,9 @@ SYMBOL_FALLBACK_KEYS = ("target", "asset_id", "Asset_ID")
 # Epoch seconds of the years 1 to 9999. Epoch milliseconds lie outside; read as seconds, a single one
 # would push the watermark past all real data.
 _EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
+
+# A failed cast costs an exception, so each cast is tried only on text that passed its pattern.
+_MAY_BE_NUMBER = r"\d|(?i:nan|inf)"
 _EPOCH = r"\A[+-]?+\d++(?:\.\d*+)?+\z"
 _ISO = r"\A\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d++)?+)?+(?:Z|[+-]\d\d(?::?\d\d)?+)?+)?+\z"
 
@@ -38,7 +41,7 @@ def time_candidates(members: Column, text: Column) -> dict[str, Column]:
 
 def number_candidates(members: Column, keys: Sequence[str]) -> dict[str, Column]:
     """Each of the named members as a double; null where it is absent or no number."""
-    return {key: F.try_element_at(members, F.lit(key)).try_cast("double") for key in keys}
+    return {key: _number(F.try_element_at(members, F.lit(key))) for key in keys}
 
 
 def symbol_candidates(members: Column, message_key: Column) -> dict[str, Column]:
@@ -79,13 +82,16 @@ def message_digest() -> Column:
     return F.struct("msg_key", F.unhex(F.sha2("msg_value", 256)).alias("value_hash")).alias("digest")
 
 
+def _number(value: Column) -> Column:
+    return F.when(F.rlike(value, F.lit(_MAY_BE_NUMBER)), value.try_cast("double"))
+
+
 def _epoch_time(value: Column, text: Column) -> Column:
     seconds = F.substring_index(value, ".", 1).try_cast("bigint")
     # The decoder prints unquoted decimals from 1e7 up with an exponent, so they fail the pattern.
     # Smaller ones look like their quoted form and are told apart in the message itself.
     ambiguous = (F.instr(value, ".") > 0) & seconds.between(-9_999_999, 9_999_999)
     unquoted = ambiguous & ~F.contains(text, F.concat(F.lit('"'), value, F.lit('"')))
-    # The pattern is tested on its own first, because every failed cast costs an exception.
     return F.when(value.rlike(_EPOCH), F.when(seconds.between(*_EPOCH_RANGE) & ~unquoted, F.timestamp_seconds(seconds)))
 
 

@@ -28,7 +28,7 @@ def backfill_bars(source: str, table: BarTable) -> DataFrame:
     There is no watermark and no checkpoint, so late ticks count and a running stream is not disturbed.
     Returns the table with each bar's ``outcome``.
     """
-    ticks = normalize_ticks(read_message_snapshot(table.spark, source))
+    ticks = normalize_ticks(read_message_snapshot(table.spark, source, spread=True))
     commit = table.upsert(bar_documents(price_bars(ticks)))
     return table.read_with_outcome(commit).select(*BAR_COLUMNS, "outcome")
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickbars.jobs.publish import line_quarantine
 from tickbars.operators.bars import keep_latest
-from tickbars.operators.candles import date_candles, route_candles, split_rejects, without_raw_text
+from tickbars.operators.candles import route_dated_candles
+from tickbars.operators.filters import split_rejects, without_accepted_text
 from tickbars.operators.quality import with_candle_faults
 from tickbars.operators.returns import CANDLE_KEY
 from tickbars.schemas import CANDLE_NUMBERS_DDL, TABLES
@@ -41,7 +42,7 @@ def load_candles(
     Of lines with the same asset and time, the last in order of the ``precedence`` columns wins. Rejected
     lines and lines without a usable time are quarantined. Returns the history with each candle's ``outcome``.
     """
-    with cached(without_raw_text(date_candles(route_candles(lines)))) as routed:
+    with cached(without_accepted_text(route_dated_candles(lines))) as routed:
         accepted, rejects = split_rejects(routed)
         line_quarantine(history.spark, quarantine).append(rejects, token)
         candles = accepted.withColumnRenamed("symbol", "asset_id").select(*history.columns, *precedence)
@@ -49,7 +50,9 @@ def load_candles(
     return history.read_with_outcome(commit)
 
 
-def sort_out_candles(rows: DataFrame, clean: str, quarantine: str, token: str | None = None) -> tuple[DataFrame, DataFrame]:
+def sort_out_candles(
+    rows: DataFrame, clean: str, quarantine: str, token: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Write sound rows to the ``clean`` table and the others, with their ``faults``, to the quarantine.
 
     Returns both tables read back.

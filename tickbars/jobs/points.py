@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.functions.times import DAY, HOUR, MINUTE, floor_time, utc_date
-from tickbars.operators.candles import split_rejects, without_raw_text
+from tickbars.operators.filters import split_rejects, without_accepted_text
 from tickbars.operators.point_lines import merge_posted_points, parse_lines
 from tickbars.operators.series import coarser_measures, rollup_points
 from tickbars.schemas import MEASURES, MEASURES_DDL, POINT_DDL
@@ -25,11 +25,11 @@ def import_points(lines: DataFrame, path: str, quarantine: str, token: str | Non
     """
     spark = lines.sparkSession
     table = KeyedTable(spark, path, f"{POINT_DDL}, time_ns bigint", key=("symbol", "point_ts", "time_ns"))
-    with cached(without_raw_text(parse_lines(lines)).drop("series_key", "fields")) as parsed:
+    with cached(without_accepted_text(parse_lines(lines)).drop("series_key", "fields")) as parsed:
         valid, invalid = split_rejects(parsed)
         AppendTable(spark, quarantine, "line_id bigint, line_text string, reason string").append(invalid, token)
         points = merge_posted_points(valid)
-        if table.commits():
+        if table.commits.folders():
             stored = table.read().select(*table.key, F.struct(*MEASURES).alias("stored"))
             completed = {name: F.coalesce(name, f"stored.{name}") for name in MEASURES}
             points = points.join(stored, table.key, "left").withColumns(completed)

@@ -4,13 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tickbars.operators.candles import (
-    encode_messages,
-    route_candles,
-    split_rejects,
-    stamp_ingest_time,
-    without_raw_text,
-)
+from tickbars.operators.candles import encode_messages, route_candles, stamp_ingest_time
+from tickbars.operators.filters import split_rejects, without_accepted_text
 from tickbars.scratch import cached
 from tickbars.sinks.tables import AppendTable
 from tickbars.sources.candle_files import read_candle_lines
@@ -37,7 +32,7 @@ def publish_lines(
     lines: DataFrame, topic: str, quarantine: str, clock: Column | None = None, token: str | None = None
 ) -> None:
     """Like :func:`publish_csv_folder`, for data lines that have already been read."""
-    with cached(without_raw_text(route_candles(lines))) as routed:
+    with cached(without_accepted_text(route_candles(lines))) as routed:
         publish_routed(routed, topic, quarantine, clock, token)
 
 

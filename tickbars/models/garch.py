@@ -55,9 +55,8 @@ def garch_volatility(returns: DataFrame, least_returns: int = 50, slice_s: int =
     slices = materialize(squares, "squares").groupBy(_SLICE)
 
     effects = slices.applyInPandas(_slice_effect, f"{_SLICE_DDL}, length bigint, total double, effect array<double>")
-    starts = effects.groupBy("asset_id").applyInPandas(
-        _chain_slices, f"{_SLICE_DDL}, position bigint, inherited array<double>, return_count bigint, mean_square double"
-    )
+    start_ddl = f"{_SLICE_DDL}, position bigint, inherited array<double>, return_count bigint, mean_square double"
+    starts = effects.groupBy("asset_id").applyInPandas(_chain_slices, start_ddl)
     starts = materialize(starts.where(f"return_count >= {least_returns:d} and mean_square > 0"), "starts")
 
     bin_ddl = "asset_id string, beta_no bigint, bin bigint, " + ", ".join(f"{name} double" for name in _BIN_SUMS)

@@ -51,7 +51,7 @@ def forecast_volume(points: DataFrame, cutoff: datetime, hours: int = 24) -> Dat
     actual = hourly_volumes(points.where(F.col("point_ts") >= cutoff))
     return (
         symbols.withColumn("hour", F.expr(f"explode(sequence({first_hour}L, {first_hour + hours - 1}L))"))
-        .withColumns({"hour_start": F.expr(f"timestamp_seconds(hour * {HOUR})"), "hour_of_day": F.expr("int(pmod(hour, 24))")})
+        .selectExpr("*", f"timestamp_seconds(hour * {HOUR}) as hour_start", "int(pmod(hour, 24)) as hour_of_day")
         .join(F.broadcast(market), "hour_of_day", "left")
         .join(actual, ["symbol", "hour_start"], "left")
         .selectExpr(

@@ -14,7 +14,10 @@ def top_movers(points: DataFrame, k: int = 5) -> DataFrame:
     moves = (
         points.where(is_positive("avg_price"))
         .groupBy(utc_date("point_ts").alias("trade_date"), "symbol")
-        .agg(F.min_by("avg_price", "point_ts").alias("first_price"), F.max_by("avg_price", "point_ts").alias("last_price"))
+        .agg(
+            F.min_by("avg_price", "point_ts").alias("first_price"),
+            F.max_by("avg_price", "point_ts").alias("last_price"),
+        )
         .withColumn("price_change", F.expr("last_price / first_price - 1"))
         .where("price_change != 0")
         .withColumn("direction", F.expr("if(price_change > 0, 'gainer', 'loser')"))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.functions.cells import all_numeric, cell_number, strip
 from tickbars.functions.numbers import finite
+from tickbars.operators.filters import filter_in_place
 from tickbars.operators.joins import broadcast_if_small
 from tickbars.schemas import CANDLE_NUMBERS
 
@@ -47,12 +50,12 @@ def data_lines(captured: DataFrame) -> DataFrame:
     return body.where(strip("line_text") != "")
 
 
-def route_candles(lines: DataFrame) -> DataFrame:
+def route_candles(lines: DataFrame, keep_cells: Sequence[str] = ()) -> DataFrame:
     """Add ``layout``, ``reason``, ``symbol`` and the candle's numbers to each ``line_text``.
 
     ``reason`` is null for an accepted line, ``bad_length`` if no layout has its cell count, and
-    ``bad_number`` if any numeric cell is malformed; rejected lines get no symbol or numbers. The time and
-    target cells are passed on unchecked as ``time_cell`` and ``target_cell``.
+    ``bad_number`` if any numeric cell is malformed; rejected lines get no symbol or numbers. The ``time``
+    and ``target`` cells are never checked, but ``keep_cells`` can pass them on as text.
     """
     by_count = " ".join(f"when {len(cells)} then '{layout}'" for layout, cells in LAYOUTS.items())
     # One piece more than the widest layout is enough to tell that a line has too many cells.
@@ -62,43 +65,36 @@ def route_candles(lines: DataFrame) -> DataFrame:
     return (
         lines.withColumn("cells", F.split("line_text", ",", pieces))
         .withColumn("layout", F.expr(f"case size(cells) {by_count} end"))
-        .withColumns({name: _cell(name) for name in typed})
-        .withColumns({"reason": reason, "time_cell": _cell("time"), "target_cell": _cell("target")})
+        .withColumns({name: _cell(name) for name in (*typed, *keep_cells)})
+        .withColumn("reason", reason)
         .withColumns({name: F.when(F.isnull("reason"), value) for name, value in typed.items()})
         .drop("cells")
     )
 
 
-def without_raw_text(routed: DataFrame) -> DataFrame:
-    """Routed lines that keep their text only if they were rejected, which halves the size of a cache."""
-    text = F.when(F.isnotnull("reason"), F.col("line_text"))
-    return routed.withColumn("line_text", text).drop("time_cell", "target_cell")
-
-
-def split_rejects(routed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows without a ``reason``, and the rows with one."""
-    return routed.where(F.isnull("reason")), routed.where(F.isnotnull("reason"))
-
-
 def asset_candles(lines: DataFrame) -> DataFrame:
     """The accepted ten-cell lines, whose asset id serves as the symbol."""
-    return route_candles(lines).where("layout = 'asset' and reason is null")
+    return filter_in_place(route_candles(lines), "layout = 'asset' and reason is null")
 
 
 def symbol_candles(lines: DataFrame) -> DataFrame:
     """The accepted seven-cell lines."""
-    return route_candles(lines).where("layout = 'symbol' and reason is null")
+    return filter_in_place(route_candles(lines), "layout = 'symbol' and reason is null")
 
 
-def date_candles(routed: DataFrame) -> DataFrame:
-    """Give routed lines their own ``candle_ts`` and ``target``.
+def route_dated_candles(lines: DataFrame) -> DataFrame:
+    """Like :func:`route_candles`, with each line's own ``candle_ts`` and its ``target`` if that is a number.
 
     A line whose time cell is not one to ten digits of epoch seconds gets the reason ``bad_time``.
     """
-    seconds = F.when(F.col("time_cell").rlike(r"\A\d{1,10}\z"), F.col("time_cell").try_cast("bigint"))
-    target = F.when(all_numeric("target_cell"), cell_number("target_cell"))
-    dated = routed.withColumns({"candle_ts": F.timestamp_seconds(seconds), "target": target})
-    return dated.withColumn("reason", F.coalesce("reason", F.when(F.isnull("candle_ts"), "bad_time")))
+    seconds = F.when(F.col("time").rlike(r"\A\d{1,10}\z"), F.col("time").try_cast("bigint"))
+    target = F.when(all_numeric("target"), cell_number("target"))
+    return (
+        route_candles(lines, keep_cells=["time", "target"])
+        .withColumns({"candle_ts": F.timestamp_seconds(seconds), "target": target})
+        .withColumn("reason", F.coalesce("reason", F.when(F.isnull("candle_ts"), "bad_time")))
+        .drop("time")
+    )
 
 
 def stamp_ingest_time(candles: DataFrame, clock: Column | None = None) -> DataFrame:

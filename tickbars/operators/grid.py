@@ -1,7 +1,7 @@
 """Putting sparse series on a regular time grid.
 
 The grid is never built and joined. Each observed row expands into the slots up to the next one, so only
-observed rows are shuffled. A series is cut into pages, each opened by a marker row, which bounds both the
+observed rows are shuffled. A long range is cut into pages, each opened by a marker row, which bounds both the
 window partitions and the expansion of any one row.
 """
 
@@ -18,28 +18,36 @@ from tickbars.functions.times import MICROS_PER_SECOND, MINUTE, floor_div, time_
 
 PAGE_SLOTS = 1_024
 
+_PAGE = f"(slot - first_slot) div {PAGE_SLOTS}"
+_PAGE_START = f"first_slot + page * {PAGE_SLOTS}"
+
 
 def fill_time_gaps(
-    series: DataFrame,
-    start: datetime | Column,
-    end: datetime | Column,
-    interval_s: int | Column,
-    keys: Sequence[str] = (),
+    series: DataFrame, start: datetime, end: datetime, interval_s: int, keys: Sequence[str] = ()
 ) -> DataFrame:
     """Give every series a row for each ``bucket`` from the one holding ``start`` to the one holding ``end``.
 
     ``series`` has at most one row per key and bucket, and added rows have null measures. A series without
-    any row in range stays absent. The range and interval may be expressions over ``keys``.
+    any row in range stays absent.
+    """
+    bucket_count = int(end.timestamp() // interval_s - start.timestamp() // interval_s) + 1
+    return fill_own_ranges(series, F.lit(start), F.lit(end), F.lit(interval_s), keys, bucket_count)
+
+
+def fill_own_ranges(
+    series: DataFrame, start: Column, end: Column, interval_s: Column, keys: Sequence[str], most_buckets: int
+) -> DataFrame:
+    """Like :func:`fill_time_gaps`, where each series' range and interval are expressions over its ``keys``.
+
+    ``most_buckets`` is the length of the longest range. If that is a single page, ``series`` is read once.
     """
-    first, last = (time_slot(F.lit(bound), interval_s) for bound in (start, end))
     columns = series.columns
-    observed = series.withColumn("slot", time_slot("bucket", interval_s)).where(F.col("slot").between(first, last))
-    markers = _page_markers(observed.select(*keys).distinct(), first, last)
-    grid = _expand(observed, markers, keys, last)
-    own_slot = F.col("grid_slot") == F.col("slot")
-    measures = {name: F.when(own_slot, F.col(name)) for name in columns if name not in ("bucket", *keys)}
-    bucket = F.timestamp_seconds(F.col("grid_slot") * interval_s)
-    return grid.withColumns({"bucket": bucket, **measures}).select(columns)
+    bounds = {"first_slot": time_slot(start, interval_s), "last_slot": time_slot(end, interval_s)}
+    observed = series.withColumns({"slot": time_slot("bucket", interval_s), **bounds})
+    observed = observed.where("slot between first_slot and last_slot")
+    grid = _expand(observed, _page_markers(observed, keys) if most_buckets > PAGE_SLOTS else None, keys)
+    shown = {name: F.expr(f"if(grid_slot = slot, {name}, null)") for name in columns if name not in keys}
+    return grid.withColumns({**shown, "bucket": F.timestamp_seconds(interval_s * F.col("grid_slot"))}).select(columns)
 
 
 def forward_fill_prices(points: DataFrame, start: datetime, end: datetime, step_s: int = MINUTE) -> DataFrame:
@@ -47,49 +55,48 @@ def forward_fill_prices(points: DataFrame, start: datetime, end: datetime, step_
 
     Points before the range count, however old. Both values are null before a symbol's first point.
     """
-    first, last = _slot_at_or_after(F.lit(start), step_s), time_slot(F.lit(end), step_s)
-    usable = points.where(is_finite("avg_price") & (F.col("point_ts") <= F.lit(end))).select(
-        "symbol",
-        F.greatest(_slot_at_or_after(F.col("point_ts"), step_s), first).alias("slot"),
-        F.col("avg_price").alias("price"),
-        F.col("point_ts").alias("source_ts"),
+
+    def slot_at_or_after(time: Column) -> Column:
+        return floor_div(F.unix_micros(time) - 1, step_s * MICROS_PER_SECOND) + 1
+
+    usable = (
+        points.where(is_finite("avg_price") & (F.col("point_ts") <= end))
+        .withColumns({"first_slot": slot_at_or_after(F.lit(start)), "last_slot": time_slot(F.lit(end), step_s)})
+        .withColumn("slot", F.greatest(slot_at_or_after(F.col("point_ts")), "first_slot"))
     )
-    newest = [F.max_by("price", "source_ts").alias("price"), F.max("source_ts").alias("source_ts")]
-    observed = usable.groupBy("symbol", "slot").agg(*newest)
-    page_ends = usable.groupBy("symbol", _page().alias("page")).agg(*newest)
+    newest = [F.expr("max_by(avg_price, point_ts) as price"), F.expr("max(point_ts) as source_ts")]
+    observed = usable.groupBy("symbol", "first_slot", "last_slot", "slot").agg(*newest)
+    page_ends = usable.groupBy("symbol", F.expr(f"{_PAGE} as page")).agg(*newest)
 
     earlier_pages = Window.partitionBy("symbol").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
-    markers = (
-        _page_markers(page_ends.select("symbol").distinct(), first, last)
-        .join(page_ends, ["symbol", "page"], "left")
-        .withColumns({name: F.last(name, ignorenulls=True).over(earlier_pages) for name in ("price", "source_ts")})
+    carried = {name: F.last(name, ignorenulls=True).over(earlier_pages) for name in ("price", "source_ts")}
+    markers = _page_markers(usable, ["symbol"]).join(page_ends, ["symbol", "page"], "left").withColumns(carried)
+    return _expand(observed, markers, ["symbol"]).selectExpr(
+        "symbol", f"timestamp_seconds(grid_slot * {step_s:d}) as grid_ts", "price", "source_ts"
     )
-    grid_ts = F.timestamp_seconds(F.col("grid_slot") * step_s)
-    return _expand(observed, markers, ["symbol"], last).select("symbol", grid_ts.alias("grid_ts"), "price", "source_ts")
-
-
-def _slot_at_or_after(time: Column, step_s: int) -> Column:
-    return floor_div(F.unix_micros(time) - 1, step_s * MICROS_PER_SECOND) + 1
-
 
-def _page() -> Column:
-    return floor_div(F.col("slot"), PAGE_SLOTS)
 
+def _page_markers(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per series and page, at the page's first slot."""
+    series = rows.select(*keys, "first_slot", "last_slot").distinct().where("first_slot <= last_slot")
+    pages = series.selectExpr("*", f"explode(sequence(0, (last_slot - first_slot) div {PAGE_SLOTS})) as page")
+    return pages.selectExpr("*", f"{_PAGE_START} as slot")
 
-def _page_markers(series_keys: DataFrame, first: Column, last: Column) -> DataFrame:
-    """One row per series and page, at the page's first slot in range."""
-    pages = F.when(first <= last, F.sequence(floor_div(first, PAGE_SLOTS), floor_div(last, PAGE_SLOTS)))
-    paged = series_keys.withColumn("page", F.explode(pages))
-    return paged.withColumn("slot", F.greatest(F.col("page") * PAGE_SLOTS, first))
 
-
-def _expand(observed: DataFrame, markers: DataFrame, keys: Sequence[str], last: Column) -> DataFrame:
-    """Repeat each row for every ``grid_slot`` from its own to just before the next row of its page."""
-    rows = observed.withColumns({"page": _page(), "observed": F.lit(True)}).unionByName(
-        markers, allowMissingColumns=True
-    )
+def _expand(observed: DataFrame, markers: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    """Repeat each row for every ``grid_slot`` before the next row; a page's first row also covers its start."""
+    rows = observed.selectExpr("*", f"{_PAGE} as page", "true as observed")
+    if markers is not None:
+        rows = rows.unionByName(markers, allowMissingColumns=True)
     # A marker sorts before an observed row of the same slot, and so expands to nothing.
     in_page = Window.partitionBy(*keys, "page").orderBy("slot", "observed")
-    following = F.least(F.lead("slot").over(in_page), (F.col("page") + 1) * PAGE_SLOTS, last + 1)
-    spans = rows.withColumn("following", following).where("slot < following")
-    return spans.withColumn("grid_slot", F.expr("explode(sequence(slot, following - 1))"))
+    return (
+        rows.withColumns({"slot_before": F.lag("slot").over(in_page), "slot_after": F.lead("slot").over(in_page)})
+        .selectExpr(
+            "*",
+            f"if(slot_before is null, {_PAGE_START}, slot) as from_slot",
+            f"least(slot_after - 1, {_PAGE_START} + {PAGE_SLOTS - 1}, last_slot) as to_slot",
+        )
+        .where("from_slot <= to_slot")
+        .selectExpr("*", "explode(sequence(from_slot, to_slot)) as grid_slot")
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickbars.functions.numbers import clamp
 from tickbars.functions.times import DAY, time_slot
+from tickbars.operators.joins import join_summary
 from tickbars.operators.ordered import (
     Timeline,
     highest,
@@ -80,7 +81,7 @@ def max_drawdown(candles: DataFrame) -> DataFrame:
         )
     )
     return (
-        candles.join(deepest, "asset_id")
+        join_summary(candles, deepest, ["asset_id"], spread_by="candle_ts")
         .groupBy("asset_id")
         .agg(
             F.expr("max(max_drawdown) as max_drawdown"),

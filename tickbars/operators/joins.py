@@ -1,11 +1,14 @@
-"""Choosing a join strategy by measured size."""
+"""Joins that stay safe when one side outgrows a broadcast or one key outgrows a task."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 500_000
+SALTS = 32
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -15,3 +18,14 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
     large side its shuffle where that is safe, and prevents a broadcast where it is not.
     """
     return F.broadcast(rows) if rows.count() <= max_rows else rows.hint("merge")
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, key: Sequence[str], spread_by: str) -> DataFrame:
+    """Give each row the columns of its key's ``summary`` row, dividing a hot key's rows among tasks.
+
+    Rows are salted by their ``spread_by`` column and the summary is repeated once per salt. Spark splits
+    skewed joins by itself too, but not when an aggregate on the same key follows.
+    """
+    salted = rows.withColumn("_salt", F.expr(f"pmod(hash({spread_by}), {SALTS})"))
+    repeated = summary.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
+    return salted.join(repeated, [*key, "_salt"]).drop("_salt")

@@ -103,7 +103,8 @@ def traced_ticks(messages: DataFrame) -> DataFrame:
         "volume_source": payload.winning_candidate(payload.number_candidates(members, payload.VOLUME_KEYS)),
         "symbol_source": payload.winning_candidate(payload.symbol_candidates(members, F.col("key_text"))),
     }
-    return normalize_ticks(messages, keep=[*MESSAGE_ID, "arrived_at", *(trace.alias(name) for name, trace in traces.items())])
+    named = [trace.alias(name) for name, trace in traces.items()]
+    return normalize_ticks(messages, keep=[*MESSAGE_ID, "arrived_at", *named])
 
 
 def fallback_report(messages: DataFrame) -> DataFrame:

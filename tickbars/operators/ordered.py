@@ -17,6 +17,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickbars.functions.columns import ColumnOrName, as_column
+from tickbars.scratch import materialize
+
+# The most rows that one task should have to sort or hold for a single group.
+MAX_GROUP_ROWS = 1_000_000
 
 _SLICE = "_slice"
 # Null in real rows; in inherited rows, their order at the front of the slice.
@@ -37,6 +41,21 @@ class Timeline:
     slice: Column
 
 
+def has_crowded_group(rows: DataFrame, group: Sequence[ColumnOrName], max_rows: int = MAX_GROUP_ROWS) -> bool:
+    """True if any group has more than ``max_rows`` rows. This scans just the group's columns."""
+    return not rows.groupBy(*group).count().where(F.col("count") > max_rows).isEmpty()
+
+
+def in_even_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, Timeline]:
+    """The rows and a timeline of evenly filled slices, however tightly the rows cluster in ``order``.
+
+    This costs a shuffle more than slicing by time. The ranges come from a sample, so they are written down
+    once; a retried task could not draw them again.
+    """
+    ranged = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
+    return materialize(ranged, "slices"), Timeline(keys, order, F.col(_SLICE))
+
+
 @dataclass(frozen=True)
 class Fold:
     """An associative aggregate of ``value`` that skips nulls."""

@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.functions.numbers import finite, is_finite
-from tickbars.functions.times import DAY, HOUR, MINUTE, floor_time, time_slot
+from tickbars.functions.times import DAY, HOUR, MINUTE, floor_time
 from tickbars.operators.bars import finite_measures
 from tickbars.operators.grid import fill_time_gaps
-from tickbars.operators.joins import broadcast_if_small
 
 
 def time_range(points: DataFrame, start: datetime, end: datetime) -> DataFrame:
@@ -77,50 +76,6 @@ def answer_all_panels(points: DataFrame, start: datetime, end: datetime, interva
     return fill_time_gaps(by_symbol, start, end, interval_s, ["symbol"]).join(market, "bucket", "left")
 
 
-def answer_requests(points: DataFrame, requests: DataFrame) -> DataFrame:
-    """Answer many panel requests, each with its own range and interval, together.
-
-    Requests with an unknown panel, a backward range or no positive interval give no rows. A point meets
-    only the requests that overlap its hour, so the range condition runs as an equi-join.
-    """
-    valid = requests.where(F.col("panel").isin(*PANELS)).where("range_start <= range_end and interval_s > 0")
-    # Clipping to the points' extent keeps an open-ended request from listing hours that hold nothing.
-    first = time_slot(F.greatest("range_start", points.agg(F.min("point_ts")).scalar()), HOUR)
-    last = time_slot(F.least("range_end", F.coalesce(points.agg(F.max("point_ts")).scalar(), "range_start")), HOUR)
-    hours = (
-        valid.withColumns({"first": first, "last": last})
-        .withColumn("hour", F.expr("explode(if(first <= last, sequence(first, last), null))"))
-        .drop("first", "last")
-    )
-
-    def shown(panel: str, measure: str) -> Column:
-        return F.when(F.col("panel") == panel, finite(measure))
-
-    measures = {
-        "avg_price": shown("mean_price", "avg_price"),
-        "sum_volume": shown("volume", "sum_volume"),
-        "min_price": shown("price_range", "min_price"),
-        "max_price": shown("price_range", "max_price"),
-    }
-    request = ["request_id", "range_start", "range_end", "interval_s"]
-    series = (
-        points.withColumn("hour", time_slot("point_ts", HOUR))
-        .join(broadcast_if_small(hours), "hour")
-        .where("point_ts between range_start and range_end")
-        .withColumns({"symbol": F.expr("if(panel = 'price_range', null, symbol)"), **measures})
-        .where(F.isnotnull(F.coalesce(*measures)))
-        .groupBy(*request, _bucket(F.col("interval_s")), "symbol")
-        .agg(
-            F.avg("avg_price").alias("mean_price"),
-            F.sum("sum_volume").alias("sum_volume"),
-            F.min("min_price").alias("min_price"),
-            F.max("max_price").alias("max_price"),
-        )
-    )
-    filled = fill_time_gaps(series, *map(F.col, request[1:]), keys=[*request, "symbol"])
-    return filled.drop(*request[1:])
-
-
 def coarser_measures() -> list[Column]:
     """Aggregates that merge minute bars as the dashboard shows them, skipping non-finite values."""
     return [

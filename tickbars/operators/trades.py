@@ -8,14 +8,19 @@ from pyspark.sql import functions as F
 from tickbars.functions.columns import names_where
 from tickbars.functions.numbers import positive, weighted_mean
 from tickbars.functions.times import MICROS_PER_SECOND, MINUTE, floor_time, time_slot
-from tickbars.operators.ordered import Timeline, total, with_earlier
+from tickbars.operators.filters import filter_in_place
+from tickbars.operators.joins import join_summary
+from tickbars.operators.ordered import MAX_GROUP_ROWS, Timeline, has_crowded_group, in_even_slices, total, with_earlier
 from tickbars.operators.ticks import distinct_priced_ticks, priced_ticks
+from tickbars.scratch import materialize
 
 TICK_ORDER = ("event_ts", "tick_id")
 
 # A single trade worth this much or more is a feed error and adds no turnover.
 IMPLAUSIBLE_TURNOVER = 1e12
 
+_SLICE_S = 10 * MINUTE
+
 
 def ohlcv_bars(ticks: DataFrame, width_s: int = MINUTE) -> DataFrame:
     """True candles: open, high, low, close, volume, volume-weighted price and number of trades."""
@@ -32,15 +37,17 @@ def ohlcv_bars(ticks: DataFrame, width_s: int = MINUTE) -> DataFrame:
     )
 
 
-def turnover_bars(ticks: DataFrame, bar_size: int = 10_000, slice_s: int = 5 * MINUTE) -> DataFrame:
+def turnover_bars(ticks: DataFrame, bar_size: int = 10_000, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Bars of equal traded value. A tick's bar is its symbol's earlier turnover divided by ``bar_size``.
 
-    ``slice_s`` only sets how finely a symbol's ticks are divided among tasks.
+    A symbol's ticks are divided among tasks by time, or by count if a burst would crowd a slice of time.
     """
     value = "close_price * volume"
     turnover = F.expr(f"if({value} > 0 and {value} < {IMPLAUSIBLE_TURNOVER}d, floor({value}), 0)")
-    valued = distinct_priced_ticks(ticks, "volume").withColumn("turnover", turnover)
-    timeline = Timeline(["symbol"], TICK_ORDER, time_slot("event_ts", slice_s))
+    valued = distinct_priced_ticks(ticks.withColumn("turnover", turnover), "turnover")
+    timeline = Timeline(["symbol"], TICK_ORDER, time_slot("event_ts", _SLICE_S))
+    if has_crowded_group(ticks, ["symbol", timeline.slice], max_group_rows):
+        valued, timeline = in_even_slices(valued, ["symbol"], TICK_ORDER)
     return (
         with_earlier(valued, timeline, traded=total("turnover"), position=total(F.lit(1)))
         .groupBy("symbol", F.expr(f"coalesce(traded, 0) div {bar_size:d} as bar_no"))
@@ -55,33 +62,33 @@ def turnover_bars(ticks: DataFrame, bar_size: int = 10_000, slice_s: int = 5 * M
 
 
 def outlier_ticks(
-    ticks: DataFrame, factor: float = 2.0, width_s: int = 5 * MINUTE, least_ticks: int = 5
+    ticks: DataFrame,
+    factor: float = 2.0,
+    width_s: int = 5 * MINUTE,
+    least_ticks: int = 5,
+    max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """Ticks priced more than ``factor`` times above or below the exact median of their symbol and interval.
 
-    Only groups whose prices span more than ``factor`` can hold one. Their medians are read off a running
-    count of distinct price levels, so no group's ticks are ever held or sorted together.
+    Only groups whose prices span ``factor`` can hold one, so only those need a median. If a burst crowds
+    one of them, the medians are found by rank across many tasks instead of within one.
     """
     group = ["symbol", "slot"]
     slotted = priced_ticks(ticks).withColumn("slot", time_slot("event_ts", width_s))
-    spans = slotted.groupBy(group).agg(F.min("close_price").alias("low"), F.max("close_price").alias("high"))
-    wide = spans.where(F.col("high") >= F.col("low") * factor)
-    suspects = distinct_priced_ticks(slotted.join(wide, group, "left_semi"), "slot")
-
-    rising = Window.partitionBy(group).orderBy("close_price")
-    whole_group = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    lower_middle = F.expr("min(close_price) filter (where 2 * up_to >= in_group)")
-    upper_middle = F.expr("min(close_price) filter (where 2 * up_to > in_group)")
-    medians = (
-        suspects.groupBy(*group, "close_price")
-        .count()
-        .withColumns({"up_to": F.sum("count").over(rising), "in_group": F.sum("count").over(whole_group)})
-        .where(F.col("in_group") >= least_ticks)
-        .groupBy(group)
-        .agg((lower_middle / 2 + upper_middle / 2).alias("median_price"))
-    )
+    is_wide = F.max("close_price") >= F.min("close_price") * factor
+    groups = slotted.groupBy(group).agg(is_wide.alias("is_wide"), F.count("*").alias("row_count"))
+    wide = materialize(groups.where("is_wide"), "wide-groups")
+    suspects = slotted.join(wide, group, "left_semi")
+
+    if wide.where(F.col("row_count") > max_group_rows).isEmpty():
+        whole = Window.partitionBy(group)
+        judged = distinct_priced_ticks(suspects.repartition(*group), "slot").withColumns(
+            {"median_price": F.median("close_price").over(whole), "tick_count": F.count("*").over(whole)}
+        )
+    else:
+        judged = _with_medians_by_rank(distinct_priced_ticks(suspects, "slot"), group)
     price, median = F.col("close_price"), F.col("median_price")
-    outliers = suspects.join(medians, group).where((price > median * factor) | (price < median / factor))
+    outliers = judged.where((F.col("tick_count") >= least_ticks) & ~price.between(median / factor, median * factor))
     return outliers.select("tick_id", "symbol", "event_ts", "close_price", "median_price")
 
 
@@ -113,18 +120,15 @@ def cross_rates(ticks: DataFrame, max_age_s: int = MINUTE) -> DataFrame:
         .where("slices_ahead = 0")
         .where(f"unix_micros(event_ts) - unix_micros(quote.event_ts) <= {max_age_s * MICROS_PER_SECOND:d}")
     )
-    return (
-        used.withColumn("base_symbol", base)
-        .where("symbol != base_symbol")
-        .join(matches, "event_ts", "left")
-        .selectExpr(
-            "tick_id",
-            "symbol",
-            "event_ts",
-            "base_symbol",
-            "quote.tick_id as base_tick_id",
-            "close_price / quote.close_price as rate",
-        )
+    # Filtered in place, these ticks come from the same shuffle that served to choose the base.
+    others = filter_in_place(used.withColumn("base_symbol", base), "symbol != base_symbol")
+    return others.join(matches, "event_ts", "left").selectExpr(
+        "tick_id",
+        "symbol",
+        "event_ts",
+        "base_symbol",
+        "quote.tick_id as base_tick_id",
+        "close_price / quote.close_price as rate",
     )
 
 
@@ -153,6 +157,21 @@ def chart_points(ticks: DataFrame, bucket_s: int = 15 * MINUTE) -> DataFrame:
     )
 
 
+def _with_medians_by_rank(ticks: DataFrame, group: list[str]) -> DataFrame:
+    """Add each group's ``tick_count`` and exact ``median_price``, for groups of any size."""
+    ticks, by_price = in_even_slices(ticks, group, ["close_price", "tick_id"])
+    sizes = ticks.groupBy(group).agg(F.count("*").alias("tick_count"))
+    middles = sizes.withColumn("cheaper", F.expr("explode(array((tick_count - 1) div 2, tick_count div 2))"))
+    medians = (
+        with_earlier(ticks, by_price, cheaper=total(F.lit(1)))
+        .fillna({"cheaper": 0})
+        .join(middles, [*group, "cheaper"])
+        .groupBy(*group, "tick_count")
+        .agg(F.avg("close_price").alias("median_price"))
+    )
+    return join_summary(ticks, medians, group, spread_by="tick_id")
+
+
 def _candle_prices(order: Column) -> list[Column]:
     return [
         F.min_by("close_price", order).alias("open_price"),

@@ -113,7 +113,7 @@ def fan_out_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     sinks = BarSinks.open(spark, f"{folder}/table", f"{folder}/export", f"{folder}/audit")
     with cached(_writes(spark, data_dir).distinct()) as writes:
         sinks.deliver(writes, writer="catch-up", write_order=["write_id"])
-    return sinks.audit.read().drop("writer", "export_failed")
+    return sinks.audit.read().drop("writer", "export_failed", "audited_at")
 
 
 FAN_OUT_AUDIT_SQL = _audit_of(f"(select distinct * from {sql.WRITES})")

@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tickbars.functions.times import MINUTE, floor_time
-from tickbars.operators import grid, series
+from tickbars.operators import grid, requests, series
 from tickbars.plans import sql_parts as sql
 from tickbars.sources.tables import load_table
 
@@ -110,7 +110,7 @@ from ({_with_empty_buckets(f"select *, true as market from ({PRICE_RANGE_SERIES_
 
 def dashboard_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to all stored panel requests."""
-    return series.answer_requests(_points(spark, data_dir), load_table(spark, data_dir, "panel_requests"))
+    return requests.answer_requests(_points(spark, data_dir), load_table(spark, data_dir, "panel_requests"))
 
 
 REQUEST_ANSWERS_SQL = f"""

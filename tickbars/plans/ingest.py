@@ -12,6 +12,7 @@ from tickbars.jobs.end_to_end import csv_to_dashboard
 from tickbars.jobs.history import CandleHistory, load_candles
 from tickbars.jobs.publish import publish_lines
 from tickbars.operators import candles
+from tickbars.operators.filters import split_rejects
 from tickbars.operators.messages import published_candles
 from tickbars.plans import sql_parts as sql
 from tickbars.schemas import CANDLE_NUMBERS
@@ -91,7 +92,7 @@ from {ROUTED_LINES} where layout = 'symbol' and reason is null
 
 def stamp_ingest_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The epoch second at which each accepted line was read, which replaces the file's own time."""
-    accepted, _ = candles.split_rejects(candles.route_candles(_data_lines(spark, data_dir)))
+    accepted, _ = split_rejects(candles.route_candles(_data_lines(spark, data_dir)))
     return candles.stamp_ingest_time(accepted, F.col("read_at")).select(*_LINE_ID, "symbol", "ingest_s")
 
 

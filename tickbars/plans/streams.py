@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickbars.operators.bars import BAR_COLUMNS, BAR_KEY
+from tickbars.operators.bars import BAR_COLUMNS
 from tickbars.operators.messages import partition_totals
 from tickbars.plans import sql_parts as sql
 from tickbars.plans.topic import TOPIC_TICKS, as_hex
 from tickbars.scratch import scratch_folder
 from tickbars.sinks.bar_table import BarTable
-from tickbars.sinks.tables import KeyedTable, plain_ddl
 from tickbars.sources import topic
 from tickbars.sources.tables import stream_table, table_path
-from tickbars.streaming import windows
 from tickbars.streaming.bar_job import BarJobConfig, start_bar_job
-from tickbars.streaming.runner import AVAILABLE_NOW, start_appending, start_upserting
+from tickbars.streaming.runner import AVAILABLE_NOW
+from tickbars.streaming.views import TICK_VIEWS, View
+from tickbars.streaming.windows import deduplicated_bars
 
 STARTING_OFFSETS = '{"0": 1050, "1": -1, "2": 5, "3": -2}'
 
@@ -42,15 +42,12 @@ select * from {sql.as_documents(sql.closed_bars("topic_ticks"))}
 
 def read_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribe to the topic from its earliest offsets and return what came, as hexadecimal text."""
-    folder = scratch_folder(spark, "subscription")
-    return _appended(as_hex(_subscribe(spark, data_dir, folder, "earliest")), folder)
+    return _over_topic(View(as_hex), spark, data_dir, "earliest")
 
 
 def stream_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribe from chosen offsets per partition and report what was read from each."""
-    folder = scratch_folder(spark, "offsets")
-    totals = partition_totals(_subscribe(spark, data_dir, folder, STARTING_OFFSETS))
-    return _upserted(totals, folder, key=("partition_id",))
+    return _over_topic(View(partition_totals, key=["partition_id"]), spark, data_dir, STARTING_OFFSETS)
 
 
 READ_FROM_OFFSETS_SQL = """
@@ -64,7 +61,7 @@ group by partition_id
 
 def stream_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-minute bars that the watermark closes in the tick archive."""
-    return _appended(windows.stream_bars(stream_table(spark, data_dir, "ticks")), scratch_folder(spark, "bars"))
+    return _over_ticks("bars", spark, data_dir)
 
 
 CLOSED_BARS_SQL = f"select * from {sql.closed_bars(sql.TICKS)}"
@@ -72,9 +69,7 @@ CLOSED_BARS_SQL = f"select * from {sql.closed_bars(sql.TICKS)}"
 
 def stream_dedup_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's closed bars, with resent messages counted once."""
-    folder = scratch_folder(spark, "dedup")
-    bars = windows.deduplicated_bars(_subscribe(spark, data_dir, folder, "earliest"))
-    return _appended(bars.drop("window_end"), folder)
+    return _over_topic(View(deduplicated_bars), spark, data_dir, "earliest", spread=True).drop("window_end")
 
 
 DEDUPLICATED_BARS_SQL = f"""
@@ -85,8 +80,7 @@ select * exclude (window_end) from {sql.closed_bars("once")}
 
 def stream_live_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of live bars, open minutes included."""
-    bars = windows.live_bars(stream_table(spark, data_dir, "ticks"))
-    return _upserted(bars.drop("window_end"), scratch_folder(spark, "live"), BAR_KEY)
+    return _over_ticks("live_bars", spark, data_dir).drop("window_end")
 
 
 LIVE_BARS_SQL = f"""
@@ -98,7 +92,7 @@ from {_SINCE_EPOCH} group by all
 
 def stream_sliding_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed five-minute summaries, one per symbol and minute."""
-    return _appended(windows.sliding_bars(stream_table(spark, data_dir, "ticks")), scratch_folder(spark, "sliding"))
+    return _over_ticks("sliding_bars", spark, data_dir)
 
 
 SLIDING_BARS_SQL = f"""
@@ -112,8 +106,7 @@ from placed where window_start + interval 5 minute <= {sql.watermark(sql.TICKS)}
 
 def stream_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's closed stretches of activity."""
-    sessions = windows.activity_sessions(stream_table(spark, data_dir, "ticks"))
-    return _appended(sessions, scratch_folder(spark, "sessions"))
+    return _over_ticks("sessions", spark, data_dir)
 
 
 ACTIVITY_SESSIONS_SQL = f"""
@@ -131,7 +124,7 @@ from numbered group by symbol, session_no having session_end <= {sql.watermark(s
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed minutes in which a symbol's average price moved by more than one percent."""
-    return _appended(windows.price_alerts(stream_table(spark, data_dir, "ticks")), scratch_folder(spark, "alerts"))
+    return _over_ticks("alerts", spark, data_dir)
 
 
 PRICE_ALERTS_SQL = f"""
@@ -143,17 +136,16 @@ where abs(price_change) > 0.01
 """
 
 
-def _subscribe(spark: SparkSession, data_dir: str, folder: str, starting_offsets: str) -> DataFrame:
-    source = table_path(data_dir, "topic_messages")
-    return topic.read_message_stream(spark, source, f"{folder}/checkpoint", starting_offsets)
+def _over_topic(view: View, spark: SparkSession, data_dir: str, offsets: str, spread: bool = False) -> DataFrame:
+    folder, source = scratch_folder(spark, "view"), table_path(data_dir, "topic_messages")
+    messages = topic.read_message_stream(spark, source, f"{folder}/checkpoint", offsets, spread=spread)
+    return _caught_up(view, messages, folder)
 
 
-def _appended(rows: DataFrame, folder: str) -> DataFrame:
-    start_appending(rows, f"{folder}/output", f"{folder}/checkpoint", AVAILABLE_NOW).awaitTermination()
-    return rows.sparkSession.read.schema(plain_ddl(rows)).parquet(f"{folder}/output")
+def _over_ticks(name: str, spark: SparkSession, data_dir: str) -> DataFrame:
+    return _caught_up(TICK_VIEWS[name], stream_table(spark, data_dir, "ticks"), scratch_folder(spark, "view"))
 
 
-def _upserted(rows: DataFrame, folder: str, key: tuple[str, ...]) -> DataFrame:
-    table = KeyedTable.shaped_like(rows, f"{folder}/table", key)
-    start_upserting(rows, table, f"{folder}/checkpoint", AVAILABLE_NOW).awaitTermination()
-    return table.read()
+def _caught_up(view: View, stream: DataFrame, folder: str) -> DataFrame:
+    view.start(stream, f"{folder}/output", f"{folder}/checkpoint", AVAILABLE_NOW).awaitTermination()
+    return view.read(stream, f"{folder}/output")

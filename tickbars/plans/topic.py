@@ -97,7 +97,7 @@ from topic_messages qualify rank_no <= 10
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's key as text and the names of its members, which are null if it is no JSON object."""
-    return ticks.decode_messages(_snapshot(spark, data_dir)).selectExpr(
+    return ticks.decode_messages(_snapshot(spark, data_dir, spread=True)).selectExpr(
         *MESSAGE_ID, "key_text", "array_join(map_keys(members), ',') as member_names"
     )
 
@@ -111,7 +111,7 @@ from {_DECODED}
 
 def normalize_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One tick per message."""
-    return ticks.normalize_ticks(_snapshot(spark, data_dir))
+    return ticks.normalize_ticks(_snapshot(spark, data_dir, spread=True))
 
 
 NORMALIZE_TICKS_SQL = f"select partition_id, msg_offset, event_ts, close_price, volume, symbol from {TOPIC_TICKS}"
@@ -151,7 +151,7 @@ SYMBOL_SQL = f"select partition_id, msg_offset, symbol, symbol_source from {TOPI
 
 def message_fallback_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per hour, by whether they are broken and which fallback supplied each field."""
-    return messages.fallback_report(_snapshot(spark, data_dir))
+    return messages.fallback_report(_snapshot(spark, data_dir, spread=True))
 
 
 FALLBACK_REPORT_SQL = f"""
@@ -163,7 +163,7 @@ from {TOPIC_TICKS} group by all
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members that the feeds send, to spot schema drift."""
-    return messages.field_census(_snapshot(spark, data_dir))
+    return messages.field_census(_snapshot(spark, data_dir, spread=True))
 
 
 FIELD_CENSUS_SQL = f"""
@@ -196,7 +196,7 @@ from walked group by partition_id
 
 def symbol_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which symbols, keys and asset ids name the same instrument."""
-    return messages.symbol_alias_groups(_snapshot(spark, data_dir))
+    return messages.symbol_alias_groups(_snapshot(spark, data_dir, spread=True))
 
 
 ALIAS_GROUPS_SQL = f"""
@@ -212,9 +212,9 @@ select a as alias_name, min(b) as group_name, count(*) as group_size from reach
 """
 
 
-def _snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return topic.read_message_snapshot(spark, table_path(data_dir, "topic_messages"))
+def _snapshot(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    return topic.read_message_snapshot(spark, table_path(data_dir, "topic_messages"), spread)
 
 
 def _traced(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return messages.traced_ticks(_snapshot(spark, data_dir)).select(*MESSAGE_ID, *columns)
+    return messages.traced_ticks(_snapshot(spark, data_dir, spread=True)).select(*MESSAGE_ID, *columns)

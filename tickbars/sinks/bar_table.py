@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickbars.operators.bars import BAR_KEY, keep_latest
+from tickbars.operators.bars import BAR_KEY, bar_documents, keep_latest
 from tickbars.operators.documents import net_writes
 from tickbars.schemas import DOCUMENT_DDL
 from tickbars.sinks.mongo import MongoBarTable
@@ -41,8 +41,13 @@ def open_bar_table(spark: SparkSession, address: str) -> MongoBarTable | BarTabl
 def upsert_bars(
     bars: DataFrame, table: MongoBarTable | BarTable, write_order: Sequence[str] = (), token: str | None = None
 ) -> None:
-    """Apply batches of bars in order of ``batch_id`` and then ``write_order``, as one write.
+    """Apply bars with a ``batch_id`` as one write. Each inserts its key or replaces its end and measures.
 
-    A bar inserts its key or replaces its end and measures; nothing is added up.
+    If keys can repeat, ``write_order`` names the columns that order the writes within a batch, and the last
+    one wins. Without it keys must be distinct, as in one micro-batch of an aggregate, and nothing is shuffled.
     """
-    table.upsert(net_writes(bars, write_order), token)
+    if write_order:
+        documents = net_writes(bars, write_order)
+    else:
+        documents = bar_documents(bars).selectExpr("*", "batch_id as first_batch_id", "batch_id as last_batch_id")
+    table.upsert(documents, token)

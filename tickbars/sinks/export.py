@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from tickbars.functions.line_protocol import MEASUREMENT
 from tickbars.operators.point_lines import parse_lines, render_lines
 from tickbars.schemas import MEASURES
-from tickbars.sinks.tables import CommitFolder
+from tickbars.sinks.commits import Commits
 
 logger = logging.getLogger(__name__)
 
@@ -37,18 +37,22 @@ def export_line_protocol(
     target.write(render_lines(points, measurement), token)
 
 
-class FileExport(CommitFolder):
+class FileExport:
     """Newline-separated UTF-8 text files."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.commits = Commits(spark, path)
+
     def write(self, lines: DataFrame, token: str | None = None) -> None:
         """Add ``lines``, once per token."""
-        self.commit(lines.write.text, token)
+        self.commits.add(lines.write.text, token)
 
     def read(self) -> DataFrame:
         """Every exported ``line_text``."""
-        if not self.root.exists():
+        if not self.commits.root.exists():
             return self.spark.range(0).selectExpr("string(null) as line_text")
-        return self.spark.read.text(str(self.root), lineSep="\n", recursiveFileLookup=True).toDF("line_text")
+        return self.spark.read.text(str(self.commits.root), recursiveFileLookup=True).toDF("line_text")
 
     def read_points(self, measurement: str = MEASUREMENT) -> DataFrame:
         """The exported points, typed for the dashboard. Points that share a name and a time all stay."""

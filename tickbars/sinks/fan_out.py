@@ -10,19 +10,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.functions.line_protocol import MEASUREMENT
-from tickbars.operators.bars import bar_points
+from tickbars.operators.bars import bar_points, keep_latest
 from tickbars.operators.documents import batch_audit
 from tickbars.sinks.bar_table import BarTable, open_bar_table, upsert_bars
 from tickbars.sinks.export import FileExport, HttpExport, export_line_protocol, open_export
 from tickbars.sinks.mongo import MongoBarTable
-from tickbars.sinks.tables import KeyedTable
+from tickbars.sinks.tables import AppendTable
 
 logger = logging.getLogger(__name__)
 
-AUDIT_DDL = (
-    "writer string, batch_id bigint, processed bigint, skipped bigint, exported bigint, "
-    "sample_symbol string, sample_window_start string, export_failed boolean"
-)
+
+class AuditTable(AppendTable):
+    """One row per batch. Batch ids restart with each checkpoint, so a row also names its ``writer``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        schema = (
+            "writer string, batch_id bigint, processed bigint, skipped bigint, exported bigint, "
+            "sample_symbol string, sample_window_start string, export_failed boolean, audited_at timestamp"
+        )
+        super().__init__(spark, path, schema)
+
+    def record(self, counts: DataFrame, writer: str, export_failed: bool, token: str | None) -> None:
+        """Note the ``counts`` of one or more batches."""
+        notes = {"writer": F.lit(writer), "export_failed": F.lit(export_failed), "audited_at": F.current_timestamp()}
+        self.append(counts.withColumns(notes), token)
+
+    def record_empty(self, batch_id: int, writer: str, token: str | None) -> None:
+        """Note a batch that closed no bars."""
+        nothing = self.spark.range(batch_id, batch_id + 1, numPartitions=1).selectExpr(
+            "id as batch_id", "0L as processed", "0L as skipped", "0L as exported"
+        )
+        self.record(nothing, writer, False, token)
+
+    def read(self) -> DataFrame:
+        """The latest row of each batch, should one have been delivered again under another token."""
+        return keep_latest(super().read(), ["writer", "batch_id"], ["audited_at"])
 
 
 @dataclass(frozen=True)
@@ -31,26 +53,20 @@ class BarSinks:
 
     table: MongoBarTable | BarTable
     export: HttpExport | FileExport
-    audit: KeyedTable
+    audit: AuditTable
     measurement: str = MEASUREMENT
 
     @classmethod
     def open(cls, spark: SparkSession, table: str, export: str, audit: str, measurement: str = MEASUREMENT) -> BarSinks:
-        """The sinks at three addresses. Batch ids restart with each checkpoint, so the audit names the writer."""
-        audit_table = KeyedTable(spark, audit, AUDIT_DDL, key=("writer", "batch_id"))
-        return cls(open_bar_table(spark, table), open_export(spark, export), audit_table, measurement)
-
-    def deliver(
-        self,
-        bars: DataFrame,
-        writer: str,
-        write_order: Sequence[str] = ("window_start", "symbol"),
-        token: str | None = None,
-    ) -> None:
+        """The sinks at three addresses."""
+        return cls(open_bar_table(spark, table), open_export(spark, export), AuditTable(spark, audit), measurement)
+
+    def deliver(self, bars: DataFrame, writer: str, write_order: Sequence[str] = (), token: str | None = None) -> None:
         """Write one or more batches of bars to the table, then the export, then the audit.
 
-        ``bars`` are read three times, so pass them cached. A failed upsert raises, which makes a stream
-        replay the batch. A failed export is logged and marked in the audit.
+        ``bars`` are read three times, so pass them cached. They need a ``write_order`` if keys can repeat.
+        A failed upsert raises, which makes a stream replay the batch. A failed export is logged and marked
+        in the audit.
         """
         upsert_bars(bars, self.table, write_order, token)
         export_failed = False
@@ -59,14 +75,4 @@ class BarSinks:
         except Exception:
             logger.exception("the time-series export failed; the bars are in the keyed table")
             export_failed = True
-        self._record(batch_audit(bars, write_order), writer, export_failed, token)
-
-    def note_empty_batch(self, batch_id: int, writer: str, token: str | None = None) -> None:
-        """Audit a batch that closed no bars."""
-        nothing = self.audit.spark.range(batch_id, batch_id + 1, numPartitions=1).selectExpr(
-            "id as batch_id", "0L as processed", "0L as skipped", "0L as exported"
-        )
-        self._record(nothing, writer, False, token)
-
-    def _record(self, counts: DataFrame, writer: str, export_failed: bool, token: str | None) -> None:
-        self.audit.upsert(counts.withColumns({"writer": F.lit(writer), "export_failed": F.lit(export_failed)}), token)
+        self.audit.record(batch_audit(bars, write_order or ("window_start", "symbol")), writer, export_failed, token)

@@ -1,27 +1,22 @@
 """Parquet tables that a job can write again after a failure without doubling or losing rows.
 
-Every write is one *commit*: Spark writes a hidden folder, which is then renamed to
-``commit=<number>_<token>``. Readers see a commit whole or not at all, and a write whose token is already
-there is skipped. Like a streaming checkpoint, this needs a file system with atomic renames.
-
-Nothing is overwritten or deleted. ``superseded()`` lists the folders that reads no longer need, for the
-owner's clean-up policy; the remains of failed writes lie in ``_staging``.
+Every write is one atomic commit (see :mod:`tickbars.sinks.commits`). ``superseded()`` lists the folders that
+reads no longer need, for the owner's clean-up policy.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickbars.files import SharedPath
+from tickbars.sinks.commits import NUMBER_DIGITS, Commits, NumberedCommits, commit_number
 
-_NUMBER_DIGITS = 10
-_COMPACTION = "compacted-"
+# The token of a compaction; the number of the last commit that it absorbed follows.
+_COMPACTION = "compacted-to-"
 
 
 def plain_ddl(rows: DataFrame) -> str:
@@ -29,94 +24,56 @@ def plain_ddl(rows: DataFrame) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes)
 
 
-class Commit(NamedTuple):
-    """One finished write. Numbers rise from 1 in the order of writing."""
-
-    number: int
-    token: str
-
-    @classmethod
-    def from_folder(cls, folder: str) -> Commit:
-        number, _, token = folder.removeprefix("commit=").partition("_")
-        return cls(int(number), token)
-
-    @property
-    def folder(self) -> str:
-        return f"commit={self.number:0{_NUMBER_DIGITS}d}_{self.token}"
-
-
-class CommitFolder:
-    """A folder that grows by atomic, repeatable writes of any file format."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.root = SharedPath(spark, path)
-
-    def commits(self) -> list[Commit]:
-        """The finished writes, oldest first."""
-        return [Commit.from_folder(folder) for folder in self.root.glob("commit=*")]
-
-    def last_number(self) -> int:
-        """The number of the newest commit, or 0 if there is none."""
-        return max((commit.number for commit in self.commits()), default=0)
-
-    def commit(self, write: Callable[[str], None], token: str | None = None) -> int:
-        """Publish the files that ``write(path)`` makes, unless ``token`` has been committed before.
-
-        Returns the commit's number. Without a token the write always takes place.
-        """
-        attempt = uuid.uuid4().hex
-        if token is not None:
-            for commit in self.commits():
-                if commit.token == token:
-                    return commit.number
-        staged = self.root / f"_staging/{attempt}"
-        write(str(staged))
-        commit = Commit(self.last_number() + 1, token or attempt)
-        staged.rename(self.root / commit.folder)
-        return commit.number
-
-
-class _ParquetTable(CommitFolder):
+class _ParquetTable:
     """Commits that share a schema. Columns that a write leaves out are read as null."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, commits: Commits, schema: str, partition_by: Sequence[str] = ()):
+        self.spark = spark
+        self.commits = commits
         self.schema = schema
         self.columns = StructType.fromDDL(schema).fieldNames()
         self.partition_by = list(partition_by)
 
-    def _commit_rows(self, rows: DataFrame, token: str | None) -> int:
+    def _write(self, rows: DataFrame, token: str | None = None) -> str:
         given = rows.columns
         known = rows.select([name for name in self.columns if name in given])
-        return self.commit(known.write.partitionBy(self.partition_by).parquet, token)
+        return self.commits.add(known.write.partitionBy(self.partition_by).parquet, token)
 
-    def _scan(self, folders: Sequence[str], extra_schema: str = "") -> DataFrame:
-        schema = ", ".join(filter(None, [self.schema, extra_schema, "commit string"]))
+    def _scan(self, folders: Sequence[str], *extra_columns: str) -> DataFrame:
+        schema = ", ".join([self.schema, *extra_columns, "commit string"])
         if not folders:
             return self.spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>")))
-        reader = self.spark.read.schema(schema).option("basePath", str(self.root))
-        return reader.parquet(*(f"{self.root}/{folder}" for folder in folders))
+        reader = self.spark.read.schema(schema).option("basePath", str(self.commits.root))
+        return reader.parquet(*self._paths(folders))
+
+    def _paths(self, folders: Sequence[str] | set[str]) -> list[str]:
+        return [f"{self.commits.root}/{folder}" for folder in sorted(folders)]
 
 
 class AppendTable(_ParquetTable):
-    """A table to which every commit adds rows."""
+    """A table to which every write adds rows."""
 
-    def append(self, rows: DataFrame, token: str | None = None) -> int:
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
+        super().__init__(spark, Commits(spark, path), schema, partition_by)
+
+    def append(self, rows: DataFrame, token: str | None = None) -> None:
         """Add ``rows``, once per token."""
-        return self._commit_rows(rows, token)
+        self._write(rows, token)
 
     def read(self) -> DataFrame:
         """All committed rows."""
-        return self._scan([commit.folder for commit in self.commits()]).select(self.columns)
+        return self._scan(self.commits.folders()).select(self.columns)
 
 
 class PartitionedTable(_ParquetTable):
-    """A table in which a commit replaces the partitions it has rows for and leaves the others alone."""
+    """A table in which a write replaces the partitions it has rows for and leaves the others alone."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str]):
+        super().__init__(spark, NumberedCommits(spark, path), schema, partition_by)
 
-    def replace_partitions(self, rows: DataFrame) -> int:
+    def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of their partitions, in one atomic step."""
-        return self._commit_rows(rows, None)
+        self._write(rows)
 
     def read(self) -> DataFrame:
         """The newest version of every partition. Filters on partition columns skip whole folders."""
@@ -125,10 +82,10 @@ class PartitionedTable(_ParquetTable):
     def superseded(self) -> list[str]:
         """The paths of replaced partitions."""
         folders = self._partition_folders()
-        return [f"{self.root}/{folder}" for folder in sorted(set(folders) - set(self._newest(folders)))]
+        return self._paths(set(folders) - set(self._newest(folders)))
 
     def _partition_folders(self) -> list[str]:
-        return self.root.glob("/".join(f"{name}=*" for name in ["commit", *self.partition_by]))
+        return self.commits.root.glob("/".join(f"{name}=*" for name in ["commit", *self.partition_by]))
 
     @staticmethod
     def _newest(folders: Sequence[str]) -> list[str]:
@@ -146,7 +103,7 @@ class KeyedTable(_ParquetTable):
     def __init__(
         self, spark: SparkSession, path: str, schema: str, key: Sequence[str], insert_only: Sequence[str] = ()
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, NumberedCommits(spark, path), schema)
         self.key = list(key)
         self.insert_only = list(insert_only)
 
@@ -156,8 +113,11 @@ class KeyedTable(_ParquetTable):
         return KeyedTable(rows.sparkSession, path, plain_ddl(rows), key)
 
     def upsert(self, rows: DataFrame, token: str | None = None) -> int:
-        """Insert or replace ``rows``, which must hold each key at most once. Nulls overwrite values."""
-        return self._commit_rows(rows, token)
+        """Insert or replace ``rows``, which must hold each key at most once, and return the commit's number.
+
+        Nulls overwrite values.
+        """
+        return commit_number(self._write(rows, token))
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -165,7 +125,7 @@ class KeyedTable(_ParquetTable):
 
     def read_with_commits(self) -> DataFrame:
         """Like :meth:`read`, with the numbers of the ``first_commit`` and ``last_commit`` of each key."""
-        return self._resolve(self._needed(self.commits()))
+        return self._resolve(self._needed(self.commits.folders()))
 
     def read_with_outcome(self, commit: int) -> DataFrame:
         """Like :meth:`read`, with what that commit did to each key: ``inserted``, ``replaced`` or ``kept``."""
@@ -174,30 +134,28 @@ class KeyedTable(_ParquetTable):
 
     def compact(self) -> None:
         """Store the current rows as one commit, so that reads can skip everything before it."""
-        commits = self.commits()
-        needed = self._needed(commits)
+        needed = self._needed(self.commits.folders())
         if len(needed) > 1:
-            self.commit(self._resolve(needed).write.parquet, f"{_COMPACTION}{commits[-1].number}")
+            self.commits.add(self._resolve(needed).write.parquet, f"{_COMPACTION}{commit_number(needed[-1])}")
 
     def superseded(self) -> list[str]:
         """The paths of the commits that a compaction has absorbed."""
-        commits = self.commits()
-        return [f"{self.root}/{commit.folder}" for commit in sorted(set(commits) - set(self._needed(commits)))]
+        folders = self.commits.folders()
+        return self._paths(set(folders) - set(self._needed(folders)))
 
     @staticmethod
-    def _needed(commits: Sequence[Commit]) -> list[Commit]:
-        tokens = [commit.token for commit in commits if commit.token.startswith(_COMPACTION)]
-        absorbed = max((int(token.removeprefix(_COMPACTION)) for token in tokens), default=0)
-        return [commit for commit in commits if commit.number > absorbed]
+    def _needed(folders: Sequence[str]) -> list[str]:
+        absorbed = max(map(int, re.findall(rf"_{_COMPACTION}(\d+)", " ".join(folders))), default=0)
+        return [folder for folder in folders if commit_number(folder) > absorbed]
 
-    def _resolve(self, commits: Sequence[Commit]) -> DataFrame:
+    def _resolve(self, folders: Sequence[str]) -> DataFrame:
         def stored_or_own(name: str) -> Column:
             # Only compacted rows store their commit numbers; the others take them from their folder.
-            return F.expr(f"coalesce({name}, bigint(left(commit, {_NUMBER_DIGITS}))) as {name}")
+            return F.expr(f"coalesce({name}, bigint(left(commit, {NUMBER_DIGITS}))) as {name}")
 
-        files = self._scan([commit.folder for commit in commits], "first_commit bigint, last_commit bigint")
+        files = self._scan(folders, "first_commit bigint", "last_commit bigint")
         versions = files.select(*self.columns, stored_or_own("first_commit"), stored_or_own("last_commit"))
-        if len(commits) < 2:
+        if len(folders) < 2:
             return versions
         replaced = [name for name in self.columns if name not in self.key + self.insert_only]
         resolved = versions.groupBy(self.key).agg(

@@ -6,33 +6,11 @@ Both give messages in the shape of :data:`tickbars.schemas.MESSAGE_DDL`. An addr
 
 from __future__ import annotations
 
-import json
-from collections.abc import Sequence
-from datetime import datetime
-from itertools import chain
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tickbars.files import SharedPath
-from tickbars.schemas import MESSAGE_DDL
-from tickbars.sinks.tables import CommitFolder
-from tickbars.sources.tables import stream_parquet
-
-# The topic of a Kafka address that names none, and how often a failed send is tried again.
-DEFAULT_TOPIC = "crypto-topic"
-SEND_RETRIES = 5
-
-# Kafka's placeholders among per-partition offsets.
-LATEST, EARLIEST = -1, -2
-
-BACKLOG_DDL = "batch_id bigint, partition_id bigint, next_offset bigint, backlog bigint"
-
-# monotonically_increasing_id keeps a task's row counter in this many low bits.
-_ROW_BITS = 33
-_PINNED_OFFSETS = "starting_offsets.json"
-
-StartingOffsets = str | dict[int, int]
+from tickbars.sources.file_topic import FileTopic
+from tickbars.sources.kafka_topic import DEFAULT_TOPIC, KafkaTopic
+from tickbars.sources.offsets import parse_starting_offsets
 
 
 def open_topic(spark: SparkSession, address: str) -> KafkaTopic | FileTopic:
@@ -43,9 +21,12 @@ def open_topic(spark: SparkSession, address: str) -> KafkaTopic | FileTopic:
     return FileTopic(spark, address)
 
 
-def read_message_snapshot(spark: SparkSession, source: str) -> DataFrame:
-    """Everything the topic retains, as a batch. No consumer position is read or committed."""
-    return open_topic(spark, source).snapshot()
+def read_message_snapshot(spark: SparkSession, source: str, spread: bool = False) -> DataFrame:
+    """Everything the topic retains, as a batch. No consumer position is read or committed.
+
+    ``spread`` gives every core a share even of a small topic, which pays off before decoding its JSON.
+    """
+    return open_topic(spark, source).snapshot(spread)
 
 
 def read_message_stream(
@@ -54,191 +35,12 @@ def read_message_stream(
     checkpoint: str,
     starting_offsets: str = "latest",
     batch_limit: int | None = None,
+    spread: bool = False,
 ) -> DataFrame:
     """Subscribe to the topic on behalf of the query that uses ``checkpoint``.
 
-    ``starting_offsets`` (see :func:`parse_starting_offsets`) apply to that query's first start; afterwards
+    ``starting_offsets`` (see :mod:`tickbars.sources.offsets`) apply to that query's first start; afterwards
     the checkpoint decides. Offsets that are gone do not fail the query. ``batch_limit`` bounds a
     micro-batch, in messages for Kafka and in files for a folder; the rest waits for the next one.
     """
-    return open_topic(spark, source).stream(parse_starting_offsets(starting_offsets), checkpoint, batch_limit)
-
-
-def parse_starting_offsets(text: str) -> StartingOffsets:
-    """Read ``earliest`` or ``latest`` in any letter case, or JSON with an offset per partition.
-
-    The JSON is ``{"0": 1050, "1": -1}``, or the same nested under the topic's name. -1 means latest and
-    -2 earliest.
-    """
-    word = text.strip().lower()
-    if word in ("earliest", "latest"):
-        return word
-    try:
-        offsets = json.loads(text)
-        values = list(offsets.values())
-        if len(values) == 1 and isinstance(values[0], dict):
-            offsets = values[0]
-        parsed = {int(partition): offset for partition, offset in offsets.items()}
-    except (ValueError, AttributeError) as error:
-        raise ValueError(f"starting offsets must be earliest, latest or a JSON object: {text!r}") from error
-    if not all(type(offset) is int and offset >= EARLIEST for offset in parsed.values()):
-        raise ValueError(f"starting offsets must be integers from {EARLIEST} up: {text!r}")
-    return parsed
-
-
-class KafkaTopic:
-    """A topic on a broker. Needs the ``spark-sql-kafka`` package on the class path."""
-
-    def __init__(self, spark: SparkSession, servers: str, name: str):
-        self.spark = spark
-        self.servers = servers
-        self.name = name
-
-    def read_options(self, starting_offsets: StartingOffsets, batch_limit: int | None = None) -> dict[str, str]:
-        """The connector's options for reading. It expects per-partition offsets to name every partition."""
-        if isinstance(starting_offsets, dict):
-            starting_offsets = json.dumps({self.name: starting_offsets})
-        limit = {} if batch_limit is None else {"maxOffsetsPerTrigger": str(batch_limit)}
-        return {
-            "kafka.bootstrap.servers": self.servers,
-            "subscribe": self.name,
-            "startingOffsets": starting_offsets,
-            "failOnDataLoss": "false",
-            **limit,
-        }
-
-    def write_options(self) -> dict[str, str]:
-        """The connector's options for publishing."""
-        return {"kafka.bootstrap.servers": self.servers, "topic": self.name, "kafka.retries": str(SEND_RETRIES)}
-
-    def snapshot(self) -> DataFrame:
-        options = self.read_options("earliest")
-        return self.as_messages(self.spark.read.format("kafka").options(**options).load())
-
-    def stream(self, starting_offsets: StartingOffsets, checkpoint: str, batch_limit: int | None) -> DataFrame:
-        """The connector itself records its starting offsets in the checkpoint."""
-        options = self.read_options(starting_offsets, batch_limit)
-        return self.as_messages(self.spark.readStream.format("kafka").options(**options).load())
-
-    def publish(self, messages: DataFrame, token: str | None = None) -> None:
-        """Send ``msg_key`` and ``msg_value`` at least once; a broker cannot recognise a repeated token."""
-        records = messages.selectExpr("msg_key as key", "msg_value as value")
-        records.write.format("kafka").options(**self.write_options()).save()
-
-    def backlog(self, reports: Sequence[dict], checkpoint: str) -> DataFrame:
-        """Per progress report and partition, the offsets that the broker had beyond that batch's end."""
-        rows = []
-        for report in reports:
-            source = report["sources"][0]
-            ends, newest = source["endOffset"][self.name], (source["latestOffset"] or {}).get(self.name, {})
-            rows += [(report["batchId"], int(part), end, newest.get(part, end) - end) for part, end in ends.items()]
-        return self.spark.createDataFrame(rows, BACKLOG_DDL)
-
-    @staticmethod
-    def as_messages(records: DataFrame) -> DataFrame:
-        """The connector's records under this library's column names."""
-        return records.selectExpr(
-            "bigint(partition) as partition_id",
-            "offset as msg_offset",
-            "key as msg_key",
-            "value as msg_value",
-            "timestamp as arrived_at",
-        )
-
-
-class FileTopic:
-    """A topic kept in Parquet files, for one publisher at a time and any number of readers."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def snapshot(self) -> DataFrame:
-        return self.spark.read.schema(MESSAGE_DDL).option("recursiveFileLookup", "true").parquet(self.path)
-
-    def stream(self, starting_offsets: StartingOffsets, checkpoint: str, batch_limit: int | None) -> DataFrame:
-        """Partitions that ``starting_offsets`` does not name are read from their earliest offset."""
-        location = SharedPath(self.spark, self.path)
-        if not location.exists():
-            location.make_folder()
-        pinned = SharedPath(self.spark, checkpoint) / _PINNED_OFFSETS
-        if not pinned.exists():
-            pinned.create_text(json.dumps(self._first_offsets(starting_offsets)))
-        return self._subscribed(stream_parquet(self.spark, self.path, MESSAGE_DDL, batch_limit), checkpoint)
-
-    def publish(self, messages: DataFrame, token: str | None = None) -> None:
-        """Append ``msg_key`` and ``msg_value`` atomically, once per token.
-
-        Each task writes one partition and each commit has its own range of offsets, so numbering the
-        messages needs no shuffle.
-        """
-        folder = CommitFolder(self.spark, self.path)
-        first_offset = folder.last_number() << _ROW_BITS
-        placed = messages.selectExpr(
-            "bigint(spark_partition_id()) as partition_id",
-            f"{first_offset}L + (monotonically_increasing_id() & {(1 << _ROW_BITS) - 1}L) as msg_offset",
-            "msg_key",
-            "msg_value",
-            "current_timestamp() as arrived_at",
-        )
-        folder.commit(placed.write.parquet, token)
-
-    def backlog(self, reports: Sequence[dict], checkpoint: str) -> DataFrame:
-        """Per progress report and partition, the messages that were there but unread when that batch ended."""
-
-        def location(path: str) -> Column:
-            return F.regexp_replace(path, r"^\w+:/+", "").alias("file")
-
-        log = self.spark.read.schema("path string, timestamp bigint, batchId bigint").json(f"{checkpoint}/sources/0")
-        read = log.groupBy(location("path")).agg(F.min("batchId").alias("read_in"))
-        # Files are read oldest first, so the ones older than an earlier batch's need not be opened.
-        done_until = log.where(F.col("batchId") < reports[0]["batchId"]).agg(F.max("timestamp")).first()[0] or 0
-        messages = self.snapshot().select(
-            "*", location("_metadata.file_path"), F.col("_metadata.file_modification_time").alias("written_at")
-        )
-        files = (
-            self._subscribed(messages, checkpoint)
-            .where(F.col("written_at") >= F.timestamp_millis(F.lit(done_until)))
-            .groupBy("file", "written_at", "partition_id")
-            .agg(F.count("*").alias("size"), F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last"))
-        )
-        batch_ends = ", ".join(f"{report['batchId']}L, {_end_millis(report)}L" for report in reports)
-        return (
-            files.join(read, "file", "left")
-            .selectExpr("*", f"explode(map({batch_ends})) as (batch_id, ended_at)")
-            .where("unix_millis(written_at) <= ended_at")
-            .withColumn("waiting", F.expr("read_in is null or read_in > batch_id"))
-            .groupBy("batch_id", "partition_id")
-            .agg(
-                F.expr("coalesce(min(first) filter (where waiting), max(last) + 1) as next_offset"),
-                F.expr("sum(if(waiting, size, 0)) as backlog"),
-            )
-        )
-
-    def _subscribed(self, messages: DataFrame, checkpoint: str) -> DataFrame:
-        """The messages from the offsets on that the checkpoint's query first started with."""
-        pinned = json.loads((SharedPath(self.spark, checkpoint) / _PINNED_OFFSETS).read_text())
-        if not pinned:
-            return messages
-        lookup = F.create_map(*map(F.lit, chain(*pinned.items()))).cast("map<bigint, bigint>")
-        first_offset = F.coalesce(F.try_element_at(lookup, F.col("partition_id")), "msg_offset")
-        return messages.where(F.col("msg_offset") >= first_offset)
-
-    def _first_offsets(self, starting_offsets: StartingOffsets) -> dict[int, int]:
-        """The least offset to read, for the partitions that are not read whole."""
-        if starting_offsets == "earliest":
-            return {}
-        if starting_offsets == "latest":
-            return self._end_offsets()
-        ends = self._end_offsets() if LATEST in starting_offsets.values() else {}
-        fixed = {partition: offset for partition, offset in starting_offsets.items() if offset >= 0}
-        latest = {partition: end for partition, end in ends.items() if starting_offsets.get(partition) == LATEST}
-        return fixed | latest
-
-    def _end_offsets(self) -> dict[int, int]:
-        """The offset after each partition's last message: one small row per partition."""
-        return dict(self.snapshot().groupBy("partition_id").agg(F.max("msg_offset") + 1).collect())
-
-
-def _end_millis(report: dict) -> int:
-    return round(datetime.fromisoformat(report["timestamp"]).timestamp() * 1000) + report["batchDuration"]
+    return open_topic(spark, source).stream(parse_starting_offsets(starting_offsets), checkpoint, batch_limit, spread)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,9 @@ from tickbars.operators.ticks import normalize_ticks
 from tickbars.sinks.fan_out import BarSinks
 from tickbars.sources.topic import read_message_stream
 from tickbars.streaming.runner import MicroBatch, each_batch, start_checkpointed
-from tickbars.streaming.windows import ALLOWED_DELAY, BAR_WIDTH, stream_bars
+from tickbars.streaming.windows import ALLOWED_DELAY, BAR_WIDTH, deduplicated_bars, stream_bars
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -26,6 +29,7 @@ class BarJobConfig:
         export: the time-series store, as ``http://host:8086?db=name`` or a folder.
         audit: folder for one row per micro-batch.
         starting_offsets: where the first start begins; a restart follows the checkpoint.
+        deduplicate: count resent messages once, at the cost of remembering those of the open bars.
         trigger: see :mod:`tickbars.streaming.runner`.
         batch_limit: most messages (Kafka) or files (folder) per micro-batch.
     """
@@ -39,6 +43,7 @@ class BarJobConfig:
     width: str = BAR_WIDTH
     delay: str = ALLOWED_DELAY
     measurement: str = MEASUREMENT
+    deduplicate: bool = False
     trigger: str | None = None
     batch_limit: int | None = None
 
@@ -55,8 +60,13 @@ class BarJobConfig:
 
 def start_bar_job(spark: SparkSession, config: BarJobConfig) -> StreamingQuery:
     """Start the job, or resume it from its checkpoint. Every closed bar reaches the table exactly once."""
-    messages = read_message_stream(spark, config.source, config.checkpoint, config.starting_offsets, config.batch_limit)
-    bars = stream_bars(normalize_ticks(messages, keep=()), config.width, config.delay)
+    messages = read_message_stream(
+        spark, config.source, config.checkpoint, config.starting_offsets, config.batch_limit, spread=True
+    )
+    if config.deduplicate:
+        bars = deduplicated_bars(messages, config.width, config.delay)
+    else:
+        bars = stream_bars(normalize_ticks(messages, keep=()), config.width, config.delay)
     return start_checkpointed(spark, fan_out_bars(bars, config.open_sinks(spark)), config.checkpoint, config.trigger)
 
 
@@ -67,6 +77,7 @@ def fan_out_bars(bars: DataFrame, sinks: BarSinks) -> DataStreamWriter:
         if batch.row_count:
             sinks.deliver(batch.numbered_rows, batch.query_id, token=batch.token)
         else:
-            sinks.note_empty_batch(batch.batch_id, batch.query_id, batch.token)
+            sinks.audit.record_empty(batch.batch_id, batch.query_id, batch.token)
+        logger.info("batch %d closed %d bars", batch.batch_id, batch.row_count)
 
     return each_batch(bars, deliver)

@@ -6,7 +6,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickbars.jobs.publish import publish_routed
-from tickbars.operators.candles import load_report, route_candles, without_raw_text
+from tickbars.operators.candles import load_report, route_candles
+from tickbars.operators.filters import without_accepted_text
 from tickbars.sinks.tables import AppendTable
 from tickbars.sources.candle_files import stream_candle_lines
 from tickbars.streaming.runner import MicroBatch, each_batch, start_checkpointed
@@ -40,5 +41,5 @@ def start_csv_ingest(
             publish_routed(batch.rows, topic, quarantine, clock, batch.token)
             reports.append(load_report(batch.rows, "file_path"), batch.token)
 
-    routed = without_raw_text(route_candles(stream_candle_lines(spark, watched)))
+    routed = without_accepted_text(route_candles(stream_candle_lines(spark, watched)))
     return start_checkpointed(spark, each_batch(routed, load), checkpoint, trigger)

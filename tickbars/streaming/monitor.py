@@ -46,7 +46,8 @@ class LagMonitor:
         """Record the micro-batches that have finished since the last call."""
         recent = [json.loads(progress.json) for progress in query.recentProgress]
         # An idle query also reports, but without having run a batch.
-        reports = [report for report in recent if report["batchId"] > self._recorded and "addBatch" in report["durationMs"]]
+        ran = [report for report in recent if "addBatch" in report["durationMs"]]
+        reports = [report for report in ran if report["batchId"] > self._recorded]
         if not reports:
             return
         batches = self._spark.createDataFrame(pa.Table.from_pylist(list(map(_figures, reports))), _BATCH_DDL)

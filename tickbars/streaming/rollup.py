@@ -17,6 +17,7 @@ from tickbars.schemas import MEASURES_DDL
 from tickbars.sinks.tables import AppendTable, KeyedTable
 from tickbars.streaming.runner import MicroBatch, each_batch, start_checkpointed
 
+_WRITE_ORDER = ("batch_id", "write_id")
 _LOG_DDL = f"symbol string, window_start timestamp, batch_id bigint, write_id bigint, {MEASURES_DDL}, day date"
 
 
@@ -39,11 +40,11 @@ def start_hourly_rollup(
     def refresh(batch: MicroBatch) -> None:
         if not batch.row_count:
             return
-        log.append(batch.rows, batch.token)
+        log.append(keep_latest(batch.rows, BAR_KEY, _WRITE_ORDER), batch.token)
         first_day, last_day = batch.rows.agg(F.min(F.unix_date("day")), F.max(F.unix_date("day"))).first()
         writes = log.read().where(F.unix_date("day").between(first_day, last_day)).select("*", hour)
         touched = writes.join(batch.rows.select(hour).distinct(), "hour", "left_semi")
-        current = keep_latest(touched, BAR_KEY, ["batch_id", "write_id"])
+        current = keep_latest(touched, BAR_KEY, _WRITE_ORDER)
         table.upsert(current.groupBy("hour").agg(*aggregates).select("hour.*", "*"), batch.token)
 
     dated = bars.where(F.isnotnull("window_start")).withColumn("day", utc_date("window_start"))

@@ -76,7 +76,11 @@ def activity_sessions(ticks: DataFrame, gap: str = "2 minutes", delay: str = ALL
         .agg(F.count("*").alias("tick_count"), F.sum(finite("volume")).alias("sum_volume"))
     )
     return sessions.selectExpr(
-        "symbol", "session_window.start as session_start", "session_window.end as session_end", "tick_count", "sum_volume"
+        "symbol",
+        "session_window.start as session_start",
+        "session_window.end as session_end",
+        "tick_count",
+        "sum_volume",
     )
 
 
