@@ -199,6 +199,14 @@ def test_regimes_recover_planted_turbulence(spark):
     assert found["turbulent_probability"].between(0, 1).all()
 
 
+def test_regimes_follow_volatility_rather_than_the_daily_rhythm_of_volume(spark):
+    found = as_pandas(learning.volatility_regimes(spark, data_folder("sf0.01")))
+    relative = found["volatility"] / found.groupby("asset_id")["volatility"].transform("mean")
+    by_regime = relative.groupby(found["regime"]).mean()
+    assert by_regime["turbulent"] > 1.4 * by_regime["calm"]
+    assert found["regime"].value_counts(normalize=True).min() > 0.2
+
+
 def test_a_flat_market_is_calm(spark):
     candles = pd.DataFrame({"close_price": [2.0] * 30})
     assert set(rows(regimes.volatility_regimes(history_frame(spark, candles)), "regime")) == {("calm",)}

@@ -9,20 +9,26 @@ from pyspark.sql import functions as F
 
 from tickbars.functions.columns import ColumnOrName, as_column
 
-# The characters with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
+_SPACE = r"\p{IsWhite_Space}"
+# A run of white space is tried from its start only, so that a long one costs linear time.
+_PADDING = rf"(?<![^,]){_SPACE}++|(?<!{_SPACE}){_SPACE}++(?![^,])"
 
 # Narrower than Spark's cast, which also takes 1d and 0x1p3. Possessive, so long junk fails in linear time.
 _NUMBER = r"[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:e[+-]?+\d++)?+|nan|inf(?:inity)?+)"
 _NUMBER_LIST = rf"(?i)\A(?:{_NUMBER})?+(?:,(?:{_NUMBER})?+)*+\z"
 
 
-def strip(text: ColumnOrName) -> Column:
-    """The text without Unicode white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def has_content(line: ColumnOrName) -> Column:
+    """True unless the line is empty or only Unicode white space."""
+    return as_column(line).rlike(f"[^{_SPACE}]")
+
+
+def split_cells(line: ColumnOrName, limit: int) -> Column:
+    """At most ``limit`` cells, each without Unicode white space at either end."""
+    bare = F.btrim(line, F.lit("\r"))
+    # Nearly all lines are printable ASCII without spaces, which is much quicker to see than their padding.
+    unpadded = F.when(bare.rlike(r"\A[!-~]*+\z"), bare).otherwise(F.regexp_replace(line, _PADDING, ""))
+    return F.split(unpadded, ",", limit)
 
 
 def all_numeric(*cells: ColumnOrName) -> Column:

@@ -92,7 +92,8 @@ def _epoch_time(value: Column, text: Column) -> Column:
     # Smaller ones look like their quoted form and are told apart in the message itself.
     ambiguous = (F.instr(value, ".") > 0) & seconds.between(-9_999_999, 9_999_999)
     unquoted = ambiguous & ~F.contains(text, F.concat(F.lit('"'), value, F.lit('"')))
-    return F.when(value.rlike(_EPOCH), F.when(seconds.between(*_EPOCH_RANGE) & ~unquoted, F.timestamp_seconds(seconds)))
+    in_range = F.when(seconds.between(*_EPOCH_RANGE) & ~unquoted, F.timestamp_seconds(seconds))
+    return F.when(value.rlike(_EPOCH), in_range)
 
 
 def _iso_time(value: Column) -> Column:

@@ -10,8 +10,8 @@ So the fit takes three passes over slices of the history:
 
 1. each slice's effect on ``shocks``, for a grid of betas, chained into what each slice inherits;
 2. a histogram of ``shocks`` with the squared returns in each bin, which adds up across slices and is all
-   that the search for the best parameters needs;
-3. the exact likelihood and the next variance under those parameters.
+   that the search for each beta's best ``omega`` and ``alpha`` needs;
+3. the exact likelihood and next variance of those candidates, of which the likeliest wins.
 """
 
 from __future__ import annotations
@@ -27,13 +27,13 @@ from tickbars.scratch import materialize
 MAX_PERSISTENCE = 0.999
 
 # Evenly spaced in log odds, and so dense near both ends, where the likelihood changes fastest.
-_BETAS = np.array([0.0, *(1 / (1 + np.exp(-np.linspace(-5.0, 6.6, 30)))), MAX_PERSISTENCE])
+_BETAS = np.array([0.0, *(1 / (1 + np.exp(-np.linspace(-4.5, 6.3, 38)))), MAX_PERSISTENCE])
 # Variances are in units of the asset's mean square. Bins are this wide in their logarithm.
-_BIN_WIDTH = 0.1
+_BIN_WIDTH = 0.2
 _TINY = 1e-12
 # Where each search starts, as alpha's share of the room that beta leaves it.
 _STARTING_SHARES = np.array([0.1, 0.9])
-_SEARCH_STEPS = 60
+_SEARCH_STEPS = 25
 
 _SLICE = ["asset_id", "slice"]
 _SLICE_DDL = "asset_id string, slice bigint"
@@ -60,22 +60,25 @@ def garch_volatility(returns: DataFrame, least_returns: int = 50, slice_s: int =
     starts = materialize(starts.where(f"return_count >= {least_returns:d} and mean_square > 0"), "starts")
 
     bin_ddl = "asset_id string, beta_no bigint, bin bigint, " + ", ".join(f"{name} double" for name in _BIN_SUMS)
-    parameters = (
+    candidates = (
         slices.cogroup(starts.groupBy(_SLICE))
         .applyInPandas(_slice_histogram, bin_ddl)
         .groupBy("asset_id", "beta_no", "bin")
         .agg(*(F.expr(f"sum({name}) as {name}") for name in _BIN_SUMS))
         .groupBy("asset_id")
-        .applyInPandas(_best_parameters, "asset_id string, beta_no bigint, level double, alpha double")
+        .applyInPandas(_candidates, "asset_id string, levels array<double>, alphas array<double>")
     )
 
-    fit = ["asset_id", "return_count", "omega", "alpha", "beta"]
+    fit = ["return_count", "omega", "alpha", "beta"]
     fit_ddl = "return_count bigint, omega double, alpha double, beta double, likelihood double, variance double"
     return (
-        slices.cogroup(starts.join(parameters, "asset_id").groupBy(_SLICE))
-        .applyInPandas(_slice_likelihood, f"{_SLICE_DDL}, {fit_ddl}")
-        .groupBy(fit)
+        slices.cogroup(starts.join(candidates, "asset_id").groupBy(_SLICE))
+        .applyInPandas(_slice_likelihoods, f"{_SLICE_DDL}, {fit_ddl}")
+        .groupBy("asset_id", *fit)
         .agg(F.expr("sum(likelihood) as log_likelihood"), F.expr("sqrt(max_by(variance, slice)) as next_volatility"))
+        .groupBy("asset_id")
+        .agg(F.max(F.struct("log_likelihood", *fit, "next_volatility")).alias("best"))
+        .select("asset_id", *(f"best.{name}" for name in (*fit, "log_likelihood", "next_volatility")))
     )
 
 
@@ -83,19 +86,24 @@ def _in_time_order(rows: pd.DataFrame) -> np.ndarray:
     return rows["square"].to_numpy()[np.argsort(rows["time"].to_numpy())]
 
 
-def _shocks(squares: np.ndarray, betas: np.ndarray, inherited: np.ndarray) -> np.ndarray:
+def _shocks(squares: np.ndarray, inherited: np.ndarray) -> np.ndarray:
     """The decayed sum before each return and after the last: a row per position and a column per beta."""
-    sums = np.vstack([inherited, np.repeat(squares[:, None], len(betas), axis=1)])
+    sums = np.vstack([inherited, np.repeat(squares[:, None], len(_BETAS), axis=1)])
     reach = 1
     while reach < len(sums):
-        sums[reach:] += sums[:-reach] * betas**reach
+        sums[reach:] += sums[:-reach] * _BETAS**reach
         reach *= 2
     return sums
 
 
+def _fading(position: int, length: int) -> np.ndarray:
+    """The weight that the first variance still has: a row per position and a column per beta."""
+    return _BETAS ** (position + np.arange(length))[:, None]
+
+
 def _slice_effect(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     squares = _in_time_order(rows)
-    return pd.DataFrame([(*key, len(squares), squares.sum(), _shocks(squares, _BETAS, 0 * _BETAS)[-1])])
+    return pd.DataFrame([(*key, len(squares), squares.sum(), _shocks(squares, 0 * _BETAS)[-1])])
 
 
 def _chain_slices(key: tuple, effects: pd.DataFrame) -> pd.DataFrame:
@@ -115,8 +123,8 @@ def _slice_histogram(rows: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame()
     start = starts.iloc[0]
     squares = _in_time_order(rows) / start.mean_square
-    shocks = _shocks(squares, _BETAS, start.inherited / start.mean_square)[:-1]
-    fading = _BETAS ** (start.position + np.arange(len(squares)))[:, None]
+    shocks = _shocks(squares, start.inherited / start.mean_square)[:-1]
+    fading = _fading(start.position, len(squares))
     settled = 1 - fading
 
     shock_bin = np.floor(np.log(shocks + _TINY) / _BIN_WIDTH)
@@ -129,8 +137,8 @@ def _slice_histogram(rows: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"asset_id": start.asset_id, "beta_no": beta_nos, "bin": bins, **sums})
 
 
-def _best_parameters(key: tuple, bins: pd.DataFrame) -> pd.DataFrame:
-    """The best ``level = omega / (1 - beta)`` and ``alpha`` for every beta at once, and the best of those.
+def _candidates(key: tuple, bins: pd.DataFrame) -> pd.DataFrame:
+    """The best ``level = omega / (1 - beta)`` and ``alpha`` for every beta at once.
 
     The multiplicative updates are those of Itakura-Saito factorization (Fevotte and Idier, 2011). They keep
     both parameters positive and need no step size.
@@ -157,18 +165,27 @@ def _best_parameters(key: tuple, bins: pd.DataFrame) -> pd.DataFrame:
         alpha = np.minimum(alpha * per_beta(shocks * observed) / (per_beta(shocks * expected) + _TINY), room)
     variance = variances()
     cost = per_beta(count * np.log(variance) + squares / variance)
-    best = np.unravel_index(cost.argmin(), cost.shape)
-    return pd.DataFrame([(*key, best[1], level[best], alpha[best])])
+    best_start = (cost.argmin(axis=0), np.arange(len(_BETAS)))
+    return pd.DataFrame([(*key, level[best_start], alpha[best_start])])
 
 
-def _slice_likelihood(key: tuple, rows: pd.DataFrame, fits: pd.DataFrame) -> pd.DataFrame:
-    if fits.empty:
+def _slice_likelihoods(rows: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame:
+    """Per candidate, the slice's share of the log-likelihood and the variance that follows its last return."""
+    if starts.empty:
         return pd.DataFrame()
-    fit = fits.iloc[0]
-    squares, beta = _in_time_order(rows), _BETAS[fit.beta_no]
-    shocks = _shocks(squares, _BETAS[[fit.beta_no]], fit.inherited[[fit.beta_no]])[:, 0]
-    fading = beta ** (fit.position + np.arange(len(shocks)))
-    variance = fit.mean_square * (fit.level * (1 - fading) + fading) + fit.alpha * shocks
-    likelihood = -0.5 * np.sum(np.log(2 * np.pi * variance[:-1]) + squares / variance[:-1])
-    omega = fit.level * (1 - beta) * fit.mean_square
-    return pd.DataFrame([(*key, fit.return_count, omega, fit.alpha, beta, likelihood, variance[-1])])
+    start = starts.iloc[0]
+    squares = _in_time_order(rows)
+    shocks = _shocks(squares, start.inherited)
+    fading = _fading(start.position, len(shocks))
+    variance = start.mean_square * (start.levels * (1 - fading) + fading) + start.alphas * shocks
+    densities = -0.5 * (np.log(2 * np.pi * variance[:-1]) + squares[:, None] / variance[:-1])
+    return pd.DataFrame(
+        {
+            **start[[*_SLICE, "return_count"]],
+            "omega": start.levels * (1 - _BETAS) * start.mean_square,
+            "alpha": start.alphas,
+            "beta": _BETAS,
+            "likelihood": densities.sum(axis=0),
+            "variance": variance[-1],
+        }
+    )

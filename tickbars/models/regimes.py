@@ -1,7 +1,8 @@
 """Calm and turbulent regimes, learned from recent volatility and volume.
 
-The model is a mixture of two Gaussians with a shared covariance. It is fitted to a density grid, which takes
-one pass over the candles however many iterations it needs, and applied as a logistic column expression.
+The regimes are a mixture of two Gaussians in log volatility. Volume then adds evidence as far as it differs
+between them; left to define them, it would split night from day instead. The model is fitted to a density
+grid, which takes one pass however many iterations it needs, and applied as a logistic column expression.
 """
 
 from __future__ import annotations
@@ -9,11 +10,11 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickbars.functions.numbers import positive
-from tickbars.functions.times import MINUTE
+from tickbars.functions.times import MINUTE, utc_hour_of_day
 from tickbars.models.density import density_grid
 from tickbars.operators.indicators import asset_timeline
 from tickbars.operators.ordered import with_trailing
@@ -23,17 +24,18 @@ from tickbars.scratch import materialize
 # A share of the asset's usual volatility that keeps the logarithm of a flat stretch within reach.
 _VOLATILITY_FLOOR = 0.1
 _RIDGE = 1e-3
+_SETTLED = 1e-4
 _MAX_ITERATIONS = 500
 
 
 def volatility_regimes(history: DataFrame, span: int = 15) -> DataFrame:
     """Label every clean candle ``calm`` or ``turbulent``, from it and the candles just before it.
 
-    ``volatility`` is the root mean square return of the last ``span`` candles. It and their volume are set
-    against the asset's own norm, so that one model serves all assets.
+    ``volatility`` is the root mean square return of the last ``span`` candles. It is set against the asset's own
+    norm, and their volume against the asset's norm for that hour of the day, so one model serves all assets.
     """
     features = _features(history, span)
-    (slope_x, slope_y), offset = _fit_log_odds(*density_grid(features.where(F.isnotnull("volatility"))))
+    (slope_x, slope_y), offset = _fit_log_odds(*density_grid(features.where(F.isnotnull("volatility"))), span)
     log_odds = F.col("x") * float(slope_x) + F.col("y") * float(slope_y) + offset
     return features.select(
         *CANDLE_KEY,
@@ -55,10 +57,18 @@ def _features(history: DataFrame, span: int) -> DataFrame:
     minute = F.struct(F.pow("log_return", 2).alias("square"), F.log(positive("volume")).alias("log_volume"))
     minutes = candle_returns(history, {"log_return": MINUTE}, ["volume"]).select(*CANDLE_KEY, minute.alias("minute"))
     smoothed = materialize(with_trailing(minutes, asset_timeline(), "minute", span, recent).drop("minute"), "regimes")
-    norms = smoothed.groupBy("asset_id").agg(
-        F.avg("volatility").alias("usual_volatility"), F.avg("log_volume").alias("usual_log_volume")
+    hourly = smoothed.withColumn("hour_of_day", utc_hour_of_day("candle_ts"))
+    all_hours = Window.partitionBy("asset_id")
+    norms = (
+        hourly.groupBy("asset_id", "hour_of_day")
+        .agg(
+            F.sum("volatility").alias("total"),
+            F.count("volatility").alias("count"),
+            F.avg("log_volume").alias("usual_log_volume"),
+        )
+        .withColumn("usual_volatility", F.try_divide(F.sum("total").over(all_hours), F.sum("count").over(all_hours)))
     )
-    return smoothed.join(norms, "asset_id").selectExpr(
+    return hourly.join(norms, ["asset_id", "hour_of_day"]).selectExpr(
         *CANDLE_KEY,
         "volatility",
         f"coalesce(ln(try_divide(volatility, usual_volatility) + {_VOLATILITY_FLOOR}d), 0d) as x",
@@ -66,8 +76,12 @@ def _features(history: DataFrame, span: int) -> DataFrame:
     )
 
 
-def _fit_log_odds(cells: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, float]:
-    """Expectation-maximization. Returns the slopes and offset of the log odds of the more volatile regime."""
+def _fit_log_odds(cells: np.ndarray, weights: np.ndarray, span: int) -> tuple[np.ndarray, float]:
+    """Expectation-maximization. Returns the slopes and offset of the log odds of the more volatile regime.
+
+    Within a regime, log volatility varies only by the sampling error of ``span`` normal returns. Fitting that
+    variance as well would let one wide regime absorb the other.
+    """
     if len(cells) < 2 or np.ptp(cells[:, 0]) < _RIDGE:
         return np.zeros(2), -math.inf
     weights = weights / weights.sum()
@@ -76,10 +90,10 @@ def _fit_log_odds(cells: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, f
         members = np.stack([1 - turbulent, turbulent]).clip(min=1e-12) * weights
         shares = members.sum(axis=1)
         means = members @ cells / shares[:, None]
-        covariance = (cells.T * weights) @ cells - (means.T * shares) @ means + _RIDGE * np.eye(2)
-        slopes = np.linalg.solve(covariance, means[1] - means[0])
-        offset = float(math.log(shares[1] / shares[0]) - slopes @ means.mean(axis=0))
-        before, turbulent = turbulent, (1 + np.tanh((cells @ slopes + offset) / 2)) / 2
-        if np.abs(turbulent - before).max() < 1e-6:
+        variances = (1 / (2 * span), weights @ cells[:, 1] ** 2 - shares @ means[:, 1] ** 2 + _RIDGE)
+        slopes, middles = (means[1] - means[0]) / variances, means.mean(axis=0)
+        prior = math.log(shares[1] / shares[0])
+        before, turbulent = turbulent, (1 + np.tanh((prior + slopes[0] * (cells[:, 0] - middles[0])) / 2)) / 2
+        if np.abs(turbulent - before).max() < _SETTLED:
             break
-    return (slopes, offset) if means[1, 0] >= means[0, 0] else (-slopes, -offset)
+    return slopes, float(prior - slopes @ middles)

@@ -82,7 +82,10 @@ def keep_latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Da
 
     This is an aggregation, not a window, so the copies of a hot key are thinned before the shuffle.
     """
-    columns = rows.columns
-    others = F.struct(*(name for name in columns if name not in key))
-    latest = rows.groupBy(*key).agg(F.max_by(others, F.struct(*order)).alias("latest"))
-    return latest.select(*(name if name in key else f"latest.{name}" for name in columns))
+    others = {name: data_type for name, data_type in rows.dtypes if name not in key}
+    if len(order) == 1 and set(others.values()) <= {"double", "bigint", "timestamp"}:
+        # Picked one by one, fixed-width columns stay on the hash-aggregation path, which a struct would leave.
+        latest = F.struct(*(F.max_by(name, *order).alias(name) for name in others))
+    else:
+        latest = F.max_by(F.struct(*others), F.struct(*order))
+    return rows.groupBy(*key).agg(latest.alias("latest")).select(*key, "latest.*").select(rows.columns)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.functions.cells import all_numeric, cell_number, strip
+from tickbars.functions.cells import all_numeric, cell_number, has_content, split_cells
 from tickbars.functions.numbers import finite
 from tickbars.operators.filters import filter_in_place
 from tickbars.operators.joins import broadcast_if_small
@@ -47,7 +47,7 @@ def data_lines(captured: DataFrame) -> DataFrame:
     """Captured lines without each file's lowest ``line_no`` and without lines of only white space."""
     first_lines = captured.groupBy("file_id").agg(F.min("line_no").alias("line_no"))
     body = captured.join(broadcast_if_small(first_lines), ["file_id", "line_no"], "left_anti")
-    return body.where(strip("line_text") != "")
+    return body.where(has_content("line_text"))
 
 
 def route_candles(lines: DataFrame, keep_cells: Sequence[str] = ()) -> DataFrame:
@@ -63,7 +63,7 @@ def route_candles(lines: DataFrame, keep_cells: Sequence[str] = ()) -> DataFrame
     reason = F.when(F.isnull("layout"), "bad_length").when(~all_numeric(*CANDLE_NUMBERS), "bad_number")
     typed = {"symbol": F.col("symbol"), **{name: cell_number(name) for name in CANDLE_NUMBERS}}
     return (
-        lines.withColumn("cells", F.split("line_text", ",", pieces))
+        lines.withColumn("cells", split_cells("line_text", pieces))
         .withColumn("layout", F.expr(f"case size(cells) {by_count} end"))
         .withColumns({name: _cell(name) for name in (*typed, *keep_cells)})
         .withColumn("reason", reason)
@@ -128,8 +128,8 @@ def load_report(routed: DataFrame, file_column: str) -> DataFrame:
 
 
 def _cell(name: str) -> Column:
-    """The stripped cell that holds ``name`` in the line's layout; null if the layout has none."""
+    """The cell that holds ``name`` in the line's layout; null if the layout has none."""
     branches = " ".join(
         f"when {len(cells)} then cells[{cells.index(name)}]" for cells in LAYOUTS.values() if name in cells
     )
-    return strip(F.expr(f"case size(cells) {branches} end"))
+    return F.expr(f"case size(cells) {branches} end")

@@ -58,5 +58,13 @@ def distinct_priced_ticks(ticks: DataFrame, *extra: str) -> DataFrame:
     return priced_ticks(ticks).select("tick_id", "symbol", "event_ts", "close_price", *extra).distinct()
 
 
+def tick_position() -> Column:
+    """One number that orders ticks by ``event_ts`` and then ``tick_id``.
+
+    An aggregate that picks by a struct of the two must sort its input; one that picks by this does not.
+    """
+    return F.expr(f"cast(unix_micros(event_ts) as decimal(18, 0)) * {2**64} + tick_id")
+
+
 def _utf8(name: str) -> Column:
     return F.try_validate_utf8(F.col(name).cast("string"))

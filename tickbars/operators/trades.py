@@ -11,7 +11,7 @@ from tickbars.functions.times import MICROS_PER_SECOND, MINUTE, floor_time, time
 from tickbars.operators.filters import filter_in_place
 from tickbars.operators.joins import join_summary
 from tickbars.operators.ordered import MAX_GROUP_ROWS, Timeline, has_crowded_group, in_even_slices, total, with_earlier
-from tickbars.operators.ticks import distinct_priced_ticks, priced_ticks
+from tickbars.operators.ticks import distinct_priced_ticks, priced_ticks, tick_position
 from tickbars.scratch import materialize
 
 TICK_ORDER = ("event_ts", "tick_id")
@@ -29,7 +29,7 @@ def ohlcv_bars(ticks: DataFrame, width_s: int = MINUTE) -> DataFrame:
         .withColumn("volume", positive("volume"))
         .groupBy("symbol", floor_time("event_ts", width_s).alias("window_start"))
         .agg(
-            *_candle_prices(F.struct(*TICK_ORDER)),
+            *_candle_prices(tick_position()),
             F.coalesce(F.sum("volume"), F.lit(0.0)).alias("volume"),
             weighted_mean(F.col("close_price"), F.col("volume")).alias("vwap"),
             F.count("*").alias("trade_count"),

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.functions.cells import strip
+from tickbars.functions.cells import has_content
 
 
 def read_candle_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -34,7 +34,7 @@ def _data_lines(text: DataFrame) -> DataFrame:
         "_metadata.file_path", "_metadata.file_block_start as split_start", "value as line_text"
     )
     numbered = located.mapInArrow(_number_lines, "file_path string, line_no bigint, line_text string")
-    return numbered.where((F.col("line_no") > 1) & (strip("line_text") != ""))
+    return numbered.where((F.col("line_no") > 1) & has_content("line_text"))
 
 
 def _number_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -103,9 +103,10 @@ def start_upserting(rows: DataFrame, table: KeyedTable, checkpoint: str, trigger
 def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
     # Without this, a session window sends every tick of a symbol to one task.
     settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    if runs_on_one_machine(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        # State partitions are never coalesced, and the default of 200 swamps a few cores.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    if runs_on_one_machine(spark):
+        # State partitions are never coalesced, so more of them than cores only add files to every batch.
+        partitions = "spark.sql.shuffle.partitions"
+        settings[partitions] = str(min(int(spark.conf.get(partitions)), spark.sparkContext.defaultParallelism))
     manager = "spark.sql.streaming.checkpointFileManagerClass"
     if SharedPath(spark, checkpoint).scheme == "file" and spark.conf.get(manager, None) is None:
         # A POSIX rename is atomic as it is; the default manager forks a process for each one.

@@ -13,7 +13,7 @@ from tickbars.functions.numbers import finite
 from tickbars.functions.payload import message_digest
 from tickbars.functions.times import MINUTE
 from tickbars.operators.bars import BAR_COLUMNS, bar_measures, flatten_window
-from tickbars.operators.ticks import normalize_ticks, priced_ticks
+from tickbars.operators.ticks import normalize_ticks, priced_ticks, tick_position
 
 BAR_WIDTH = "1 minute"
 ALLOWED_DELAY = "2 minutes"
@@ -49,7 +49,7 @@ def deduplicated_bars(messages: DataFrame, width: str = BAR_WIDTH, delay: str =
 
 def live_bars(ticks: DataFrame, width: str = BAR_WIDTH, delay: str = ALLOWED_DELAY) -> DataFrame:
     """Bars with their ``last_price``. In update mode each comes out whenever a tick changes it."""
-    priced_at = F.when(F.isnotnull("close_price"), F.struct("event_ts", "tick_id"))
+    priced_at = F.when(F.isnotnull("close_price"), tick_position())
     return _bars(
         bound_lateness(ticks, delay), F.window("event_ts", width), last_price=F.max_by("close_price", priced_at)
     )
@@ -60,12 +60,16 @@ def latest_prices(ticks: DataFrame) -> DataFrame:
 
     Newest is by event time, so a late tick cannot set the price back and no watermark is needed.
     """
-    board = priced_ticks(ticks).groupBy("symbol").agg(
-        F.max(F.struct("event_ts", "tick_id", "close_price")).alias("newest"),
-        F.max("close_price").alias("high_price"),
-        F.min("close_price").alias("low_price"),
+    return (
+        priced_ticks(ticks)
+        .groupBy("symbol")
+        .agg(
+            F.max(F.struct("event_ts", "tick_id", "close_price")).alias("newest"),
+            F.max("close_price").alias("high_price"),
+            F.min("close_price").alias("low_price"),
+        )
+        .select("symbol", "newest.tick_id", "newest.event_ts", "newest.close_price", "high_price", "low_price")
     )
-    return board.select("symbol", "newest.tick_id", "newest.event_ts", "newest.close_price", "high_price", "low_price")
 
 
 def activity_sessions(ticks: DataFrame, gap: str = "2 minutes", delay: str = ALLOWED_DELAY) -> DataFrame:
