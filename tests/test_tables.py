@@ -11,8 +11,9 @@ from tests.support import BAR_DDL, NAN, assert_rows, at, frame, plan_text, rows
 from tickbars.jobs.bar_upkeep import backfill_bars, repair_late_bars, write_revision_history
 from tickbars.jobs.points import RetainedPoints, import_points, write_rollups
 from tickbars.operators.documents import bars_as_of, latest_bars
-from tickbars.operators.joins import broadcast_if_small
+from tickbars.operators.joins import broadcast_if_small, join_summary
 from tickbars.scratch import scratch_folder
+from tickbars.session import scoped_settings
 from tickbars.sinks.bar_table import INSERTION_ORDER, BarTable, upsert_bars
 from tickbars.sinks.tables import AppendTable, KeyedTable
 
@@ -141,6 +142,20 @@ def test_only_a_side_of_checked_size_is_broadcast(spark):
     assert "Broadcast" not in plan_text(large.join(broadcast_if_small(side, max_rows=9), "id"))
 
 
+def test_a_hot_key_is_split_when_joined_with_its_own_aggregate(spark):
+    keyed = spark.range(60_000).selectExpr("if(id % 3 = 0, id, null) as key", "id")
+    eager_to_split = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with scoped_settings(spark, eager_to_split):
+        squared = join_summary(keyed, keyed.groupBy("key").count(), ["key"]).groupBy("key").sum("count")
+        assert rows(squared)[0] == (None, 40_000**2)
+    assert "skew=true" in plan_text(squared)
+
+
 def test_scratch_space_on_a_cluster_must_be_a_named_shared_folder():
     def cluster(settings):
         return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=str))

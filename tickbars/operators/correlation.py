@@ -10,7 +10,8 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +44,7 @@ def pair_sums(returns: DataFrame, blocks: int, slice_s: int = SLICE_S) -> DataFr
         F.expr(f"int(pmod(xxhash64(asset_id), {blocks:d})) as block"),
         F.expr(f"explode(sequence(0, {blocks - 1:d})) as partner"),
     )
-    sums = tiles.groupBy(F.least("block", "partner"), F.greatest("block", "partner"), "slice").applyInPandas(
+    sums = tiles.groupBy(F.least("block", "partner"), F.greatest("block", "partner"), "slice").applyInArrow(
         _tile_sums, _TILE_DDL
     )
     return sums.groupBy("asset_a", "asset_b").agg(
@@ -80,24 +81,17 @@ def correlation_groups(history: DataFrame, threshold: float = 0.5, least_shared:
     return connected_groups(assets, links.select("asset_a", "asset_b")).toDF("asset_id", "group_id", "group_size")
 
 
-def _tile_sums(tile: pd.DataFrame) -> pd.DataFrame:
+def _tile_sums(tile: pa.Table) -> pa.Table:
     """The sums of the pairs with one asset from each of the tile's blocks, which may be the same block."""
-    row, times = pd.factorize(tile["time"])
-    column, assets = pd.factorize(tile["asset_id"], sort=True)
+    times, assets = tile["time"].unique(), tile["asset_id"].unique().sort()
+    row, column = pc.index_in(tile["time"], times).to_numpy(), pc.index_in(tile["asset_id"], assets).to_numpy()
     values, present = np.zeros((2, len(times), len(assets)))
     values[row, column], present[row, column] = tile["log_return"], 1.0
     block, partner = np.zeros((2, len(assets)), dtype=np.int32)
     block[column], partner[column] = tile["block"], tile["partner"]
 
-    shared = present.T @ present
+    shared = (present.T @ present).astype(np.int64)
     sums, squares, products = values.T @ present, (values**2).T @ present, values.T @ values
     a, b = np.nonzero(np.triu((shared > 0) & (partner[:, None] == block), k=1))
-    moments = (sums[a, b], sums[b, a], squares[a, b], squares[b, a], products[a, b])
-    return pd.DataFrame(
-        {
-            "asset_a": assets[a],
-            "asset_b": assets[b],
-            "shared_count": shared[a, b].astype(np.int64),
-            **dict(zip(_SUMS, moments)),
-        }
-    )
+    moments = (shared[a, b], sums[a, b], sums[b, a], squares[a, b], squares[b, a], products[a, b])
+    return pa.table([assets.take(a), assets.take(b), *moments], ["asset_a", "asset_b", "shared_count", *_SUMS])

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickbars.operators.joins import join_summary
 from tickbars.scratch import materialize
 
 
@@ -26,13 +27,8 @@ def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     while not _is_star_forest(edges):
         edges = _settle(_small_star(_large_star(edges)))
     sizes = edges.groupBy(F.col("lower").alias("group")).agg((F.count("*") + 1).alias("group_size"))
-    return (
-        nodes.toDF("node")
-        .join(edges, "node", "left")
-        .selectExpr("node", "coalesce(lower, node) as group")
-        .join(sizes, "group", "left")
-        .selectExpr("node", "group", "coalesce(group_size, 1L) as group_size")
-    )
+    members = nodes.toDF("node").join(edges, "node", "left").selectExpr("node", "coalesce(lower, node) as group")
+    return join_summary(members, sizes, ["group"], "left").fillna({"group_size": 1})
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
@@ -42,12 +38,12 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's greater neighbours to its least neighbour."""
     beyond = _lowest_neighbours(edges).withColumnRenamed("node", "lower")
-    return edges.join(beyond, "lower", "left").selectExpr("node", "coalesce(lowest, lower) as lower")
+    return join_summary(edges, beyond, ["lower"], "left").selectExpr("node", "coalesce(lowest, lower) as lower")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of them."""
-    joined = edges.join(_lowest_neighbours(edges), "node")
+    joined = join_summary(edges, _lowest_neighbours(edges), ["node"])
     return joined.selectExpr("if(lower = lowest, node, lower) as node", "lowest as lower")
 
 

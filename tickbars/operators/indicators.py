@@ -81,7 +81,7 @@ def max_drawdown(candles: DataFrame) -> DataFrame:
         )
     )
     return (
-        join_summary(candles, deepest, ["asset_id"], spread_by="candle_ts")
+        join_summary(candles, deepest, ["asset_id"])
         .groupBy("asset_id")
         .agg(
             F.expr("max(max_drawdown) as max_drawdown"),

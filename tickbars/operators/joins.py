@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 500_000
-SALTS = 32
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -20,12 +19,12 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
     return F.broadcast(rows) if rows.count() <= max_rows else rows.hint("merge")
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, key: Sequence[str], spread_by: str) -> DataFrame:
-    """Give each row the columns of its key's ``summary`` row, dividing a hot key's rows among tasks.
+def join_summary(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Give each row the columns of its key's ``summary`` row, even if one key has most rows. Nulls match.
 
-    Rows are salted by their ``spread_by`` column and the summary is repeated once per salt. Spark splits
-    skewed joins by itself too, but not when an aggregate on the same key follows.
+    Adaptive execution splits a hot key among tasks only when both sides come straight from a shuffle, and
+    when nothing downstream relies on that shuffle. Aggregates on the same key spoil both. Joining on the
+    key's hash as well gives the join shuffles of its own.
     """
-    salted = rows.withColumn("_salt", F.expr(f"pmod(hash({spread_by}), {SALTS})"))
-    repeated = summary.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
-    return salted.join(repeated, [*key, "_salt"]).drop("_salt")
+    hashed = {"_hash": F.xxhash64(*key), "_key": F.struct(*key)}
+    return rows.withColumns(hashed).join(summary.withColumns(hashed).drop(*key), list(hashed), how).drop(*hashed)

@@ -9,12 +9,13 @@ tightens, so a query reads an ever smaller share of it.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbars.functions.times import MINUTE, shift_time
-from tickbars.operators.returns import CANDLE_KEY, candle_returns
+from tickbars.operators.returns import CANDLE_KEY, earlier_closes
 from tickbars.scratch import materialize
 
 # Each band is twice as long as the one before; the outer two are open-ended.
@@ -27,9 +28,9 @@ _CELL = ["signs", "band"]
 
 def price_patterns(history: DataFrame, length: int = 10) -> DataFrame:
     """Each run of ``length`` minute returns without a gap, as columns ``r0`` (the last) and up."""
-    spans = {f"over_{minutes}": minutes * MINUTE for minutes in range(1, length + 1)}
-    steps = ["over_1 as r0", *(f"over_{i + 1} - over_{i} as r{i}" for i in range(1, length))]
-    return candle_returns(history, spans).dropna().selectExpr(*CANDLE_KEY, *steps)
+    lags = {f"close_{minutes}": minutes * MINUTE for minutes in range(length + 1)}
+    steps = [f"ln(close_{minutes} / close_{minutes + 1}) as r{minutes}" for minutes in range(length)]
+    return earlier_closes(history, lags).dropna().selectExpr(*CANDLE_KEY, *steps)
 
 
 def similar_patterns(history: DataFrame, length: int = 10, k: int = 5) -> DataFrame:
@@ -95,5 +96,5 @@ def _band(norm: str) -> str:
     return f"floor(log2(least(greatest({norm}, pow(2, {_LOWEST_BAND})), pow(2, {_HIGHEST_BAND}))))"
 
 
-def _sum(terms) -> str:
+def _sum(terms: Iterable[str]) -> str:
     return " + ".join(terms) or "0"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -14,6 +14,7 @@ from tickbars.functions.numbers import finite, is_finite
 from tickbars.functions.times import DAY, MICROS_PER_SECOND, MINUTE, floor_time, parse_utc_text, time_slot
 from tickbars.operators.bars import BAR_KEY, finite_measures, has_finite_measure, keep_latest, series_symbol
 from tickbars.operators.documents import dated_documents
+from tickbars.operators.joins import join_summary
 from tickbars.operators.ordered import Timeline, highest, with_earlier
 from tickbars.schemas import CANDLE_NUMBERS, FLOAT_MEASURES, MEASURES, PRICE_MEASURES
 
@@ -122,18 +123,11 @@ def feed_outages(points: DataFrame, longest_normal_gap_s: int = 5 * MINUTE) -> D
     )
 
 
-def _mark_superseded(rows: DataFrame, key: Iterable[str], id_column: str) -> DataFrame:
-    """Add ``superseded``: a greater id has the same key. Only the repeated keys are joined back."""
-    # Structs compare null fields as equal.
-    keyed = rows.withColumn("_key", F.struct(*key))
-    repeated = (
-        rows.groupBy(*key)
-        .agg(F.max(id_column).alias("_newest"), F.count("*").alias("copies"))
-        .where("copies > 1")
-        .select(F.struct(*key).alias("_key"), "_newest")
-    )
-    superseded = F.expr(f"coalesce({id_column} < _newest, false)")
-    return keyed.join(repeated, "_key", "left").select(*rows.columns, superseded.alias("superseded"))
+def _mark_superseded(rows: DataFrame, key: Sequence[str], id_column: str) -> DataFrame:
+    """Add ``superseded``, true where a greater id has the same key. Only the repeated keys are joined back."""
+    copies = rows.groupBy(*key).agg(F.max(id_column).alias("newest_id"), F.count("*").alias("copies"))
+    marked = join_summary(rows, copies.where("copies > 1").drop("copies"), key, "left")
+    return marked.withColumn("superseded", F.col(id_column) < F.col("newest_id")).drop("newest_id")
 
 
 def _with_faults(marked: DataFrame, faults: dict[str, Column]) -> DataFrame:

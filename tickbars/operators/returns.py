@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickbars.functions.numbers import is_positive, positive, weighted_mean
 from tickbars.functions.times import DAY, HOUR, MICROS_PER_SECOND, MINUTE, floor_time, time_slot, utc_date
+from tickbars.operators.joins import join_summary
 from tickbars.operators.ordered import Timeline, total, with_earlier
 from tickbars.schemas import CANDLE_NUMBERS
 
@@ -27,36 +28,40 @@ def clean_candles(history: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     return usable_candles(history).groupBy(*CANDLE_KEY).agg(*values)
 
 
-def candle_returns(
-    history: DataFrame, horizons_s: Mapping[str, int] = RETURN_HORIZONS, extra: Sequence[str] = ()
-) -> DataFrame:
-    """Clean candles with one log return per named horizon; null unless a candle lies exactly that far back.
+def earlier_closes(history: DataFrame, lags_s: Mapping[str, int], extra: Sequence[str] = ()) -> DataFrame:
+    """Clean candles with one earlier close per named lag; null unless a candle lies exactly that far back.
 
     Each row is offered to its own time and to the times that look back on it. One aggregation then picks
-    the last loaded row for every role, in place of a de-duplication and a self-join per horizon.
+    the last loaded row for every role, in place of a de-duplication and a self-join per lag.
     """
 
-    def loaded_last(name: str, lag_s: int) -> str:
-        return f"max_by({name}, if(lag_s = {lag_s:d}, row_id, null))"
+    def loaded_last(column: str, lag_s: int, name: str) -> Column:
+        return F.expr(f"max_by({column}, if(lag_s = {lag_s:d}, row_id, null)) as {name}")
 
-    returns = [
-        F.expr(f"ln({loaded_last('close_price', 0)} / {loaded_last('close_price', lag_s)}) as {name}")
-        for name, lag_s in horizons_s.items()
-    ]
+    own = [loaded_last(name, 0, name) for name in ("close_price", *extra)]
+    earlier = [loaded_last("close_price", lag_s, name) for name, lag_s in lags_s.items()]
     offered_to = f"timestamp_micros(unix_micros(candle_ts) + lag_s * {MICROS_PER_SECOND}L) as candle_ts"
     return (
         usable_candles(history)
-        .withColumn("lag_s", F.explode(F.lit(sorted({0, *horizons_s.values()}))))
+        .withColumn("lag_s", F.explode(F.lit(sorted({0, *lags_s.values()}))))
         .groupBy("asset_id", F.expr(offered_to))
-        .agg(*(F.expr(f"{loaded_last(name, 0)} as {name}") for name in ("close_price", *extra)), *returns)
+        .agg(*own, *earlier)
         .where(F.isnotnull("close_price"))
     )
 
 
+def candle_returns(
+    history: DataFrame, horizons_s: Mapping[str, int] = RETURN_HORIZONS, extra: Sequence[str] = ()
+) -> DataFrame:
+    """Clean candles with one log return per named horizon. Gaps are never bridged; they give nulls."""
+    returns = {name: F.expr(f"ln(close_price / {name})") for name in horizons_s}
+    return earlier_closes(history, horizons_s, extra).withColumns(returns)
+
+
 def minute_returns(history: DataFrame) -> DataFrame:
     """The ``asset_id``, ``candle_ts`` and ``log_return`` of every candle that has one a minute earlier."""
-    returns = candle_returns(history, {"log_return": MINUTE})
-    return returns.where(F.isnotnull("log_return")).select(*CANDLE_KEY, "log_return")
+    paired = earlier_closes(history, {"before": MINUTE}).where(F.isnotnull("before"))
+    return paired.selectExpr(*CANDLE_KEY, "ln(close_price / before) as log_return")
 
 
 def resample_candles(history: DataFrame, width_s: int = HOUR) -> DataFrame:
@@ -114,7 +119,7 @@ def asset_beta(returns: DataFrame, least_returns: int = 30) -> DataFrame:
     beta = F.when(varies("market_return"), F.regr_slope("log_return", "market_return"))
     r_squared = F.when(varies("log_return"), beta * F.regr_slope("market_return", "log_return"))
     return (
-        returns.join(market, "candle_ts")
+        join_summary(returns, market, ["candle_ts"])
         .groupBy("asset_id")
         .agg(F.count("*").alias("return_count"), beta.alias("beta"), r_squared.alias("r_squared"))
         .where(F.col("return_count") >= least_returns)

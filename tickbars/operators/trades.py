@@ -169,7 +169,7 @@ def _with_medians_by_rank(ticks: DataFrame, group: list[str]) -> DataFrame:
         .groupBy(*group, "tick_count")
         .agg(F.avg("close_price").alias("median_price"))
     )
-    return join_summary(ticks, medians, group, spread_by="tick_id")
+    return join_summary(ticks, medians, group)
 
 
 def _candle_prices(order: Column) -> list[Column]:
