@@ -143,7 +143,7 @@ def test_only_a_side_of_checked_size_is_broadcast(spark):
 
 
 def test_a_hot_key_is_split_when_joined_with_its_own_aggregate(spark):
-    keyed = spark.range(60_000).selectExpr("if(id % 3 = 0, id, null) as key", "id")
+    keyed = spark.range(60_000).selectExpr("if(id % 3 = 0, id, null) as key", "xxhash64(id) as payload")
     eager_to_split = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
@@ -151,8 +151,9 @@ def test_a_hot_key_is_split_when_joined_with_its_own_aggregate(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
     with scoped_settings(spark, eager_to_split):
-        squared = join_summary(keyed, keyed.groupBy("key").count(), ["key"]).groupBy("key").sum("count")
-        assert rows(squared)[0] == (None, 40_000**2)
+        joined = join_summary(keyed, keyed.groupBy("key").count(), ["key"])
+        squared = joined.groupBy("key").agg(F.sum("count"), F.max("payload"))
+        assert rows(squared)[0][:2] == (None, 40_000**2)
     assert "skew=true" in plan_text(squared)
 
 

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from tickbars.functions.columns import ColumnOrName, as_column
 from tickbars.scratch import materialize
 
-# The most rows that one task should have to sort or hold for a single group.
-MAX_GROUP_ROWS = 1_000_000
+# A group with more rows than this is not left to a single task.
+MAX_GROUP_ROWS = 50_000
 
 _SLICE = "_slice"
 # Null in real rows; in inherited rows, their order at the front of the slice.

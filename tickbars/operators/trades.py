@@ -19,7 +19,7 @@ TICK_ORDER = ("event_ts", "tick_id")
 # A single trade worth this much or more is a feed error and adds no turnover.
 IMPLAUSIBLE_TURNOVER = 1e12
 
-_SLICE_S = 10 * MINUTE
+_SLICE_S = 5 * MINUTE
 
 
 def ohlcv_bars(ticks: DataFrame, width_s: int = MINUTE) -> DataFrame:
