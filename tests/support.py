@@ -131,9 +131,9 @@ def run_side_by_side(
     pool.shutdown(cancel_futures=True)
 
 
-def plan_text(result: DataFrame) -> str:
-    """The physical plan."""
-    return result._jdf.queryExecution().executedPlan().toString()
+def plan_text(result: DataFrame, mode: str = "simple") -> str:
+    """What ``explain`` prints."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), mode)
 
 
 def _in_utc(column: pa.ChunkedArray) -> pa.ChunkedArray:

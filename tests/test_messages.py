@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from datetime import UTC, datetime
 
 import pytest
@@ -62,6 +63,13 @@ def test_messages_are_decoded_once_and_shuffled_once(spark, query):
     assert (plan.count("from_json"), plan.count("Exchange")) == (1, 1)
 
 
+@pytest.mark.parametrize("query", [normalize_ticks, fallback_report])
+def test_the_generated_code_is_small_enough_for_the_jvm_to_compile(spark, query):
+    with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        code = plan_text(query(load_table(spark, data_folder("sf0.001"), "topic_messages")), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 7_000
+
+
 def test_asking_for_no_particular_number_ranks_all_messages(spark):
     places = [(partition, offset) for offset in (3, 4, 70_000, 10**12) for partition in (0, 5)]
     messages = frame(spark, "topic_messages", [(*place, None, b"\xff", ARRIVAL) for place in places])

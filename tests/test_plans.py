@@ -54,6 +54,7 @@ STATEMENTS = {
     stores.validate_bar_store: stores.DOCUMENT_FAULTS_SQL,
     stores.validate_candles: stores.CANDLE_FAULTS_SQL,
     stores.reconcile_stores: stores.STORE_DIFFERENCES_SQL,
+    stores.export_missed_points: stores.MISSED_POINTS_SQL,
     stores.feed_outages: stores.FEED_OUTAGES_SQL,
     stores.import_line_protocol: stores.IMPORTED_POINTS_SQL,
     stores.rollup_bars: stores.ROLLUP_BARS_SQL,

@@ -1,7 +1,7 @@
 """Reading a tick's fields from a JSON message whose member names differ from feed to feed.
 
-Each field has an ordered set of candidates, and the first usable one wins. The ``*_candidates`` functions
-name them, so that the value and the report of where it came from cannot drift apart.
+Each field has an ordered set of candidates, and the first usable one wins. The ``resolve_*`` functions give
+its value and the ``winning_*`` functions its name.
 """
 
 from __future__ import annotations
@@ -39,11 +39,6 @@ def time_candidates(members: Column, text: Column) -> dict[str, Column]:
     return {"epoch": _epoch_time(value, text), "iso": _iso_time(value)}
 
 
-def number_candidates(members: Column, keys: Sequence[str]) -> dict[str, Column]:
-    """Each of the named members as a double; null where it is absent or no number."""
-    return {key: _number(F.try_element_at(members, F.lit(key))) for key in keys}
-
-
 def symbol_candidates(members: Column, message_key: Column) -> dict[str, Column]:
     """The names a message may give its instrument. The message ``key`` ranks second."""
     fallbacks = {key: F.try_element_at(members, F.lit(key)) for key in SYMBOL_FALLBACK_KEYS}
@@ -58,12 +53,12 @@ def resolve_event_time(members: Column, text: Column, fallback: Column | None =
 
 def resolve_price(members: Column, keys: Sequence[str] = PRICE_KEYS) -> Column:
     """The first price member that is a number."""
-    return F.coalesce(*number_candidates(members, keys).values())
+    return _first_number(members, keys)
 
 
 def resolve_volume(members: Column, keys: Sequence[str] = VOLUME_KEYS) -> Column:
     """The first volume member that is a number."""
-    return F.coalesce(*number_candidates(members, keys).values())
+    return _first_number(members, keys)
 
 
 def resolve_symbol(members: Column, message_key: Column) -> Column:
@@ -77,13 +72,26 @@ def winning_candidate(candidates: dict[str, Column], default: str = "none") -> C
     return F.coalesce(*names_where(usable), F.lit(default))
 
 
+def winning_number_key(members: Column, keys: Sequence[str], default: str = "none") -> Column:
+    """The first of ``keys`` whose member is a number."""
+    usable = F.filter(F.lit(list(keys)), lambda key: F.isnotnull(_number(members, key)))
+    return F.coalesce(F.get(usable, 0), F.lit(default))
+
+
 def message_digest() -> Column:
     """The message's key and the SHA-256 of its value: a short stand-in for its exact bytes."""
     return F.struct("msg_key", F.unhex(F.sha2("msg_value", 256)).alias("value_hash")).alias("digest")
 
 
-def _number(value: Column) -> Column:
-    return F.when(F.rlike(value, F.lit(_MAY_BE_NUMBER)), value.try_cast("double"))
+def _first_number(members: Column, keys: Sequence[str]) -> Column:
+    # Spelled out key by key, a tick's generated method outgrows the 8,000 bytes that the JVM will compile.
+    nothing = F.lit(None).cast("double")
+    return F.aggregate(F.lit(list(keys)), nothing, lambda found, key: F.coalesce(found, _number(members, key)))
+
+
+def _number(members: Column, key: Column) -> Column:
+    value = F.try_element_at(members, key)
+    return F.when(value.rlike(_MAY_BE_NUMBER), value.try_cast("double"))
 
 
 def _epoch_time(value: Column, text: Column) -> Column:

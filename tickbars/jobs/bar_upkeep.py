@@ -1,17 +1,20 @@
-"""Correcting the keyed table after the stream missed or dropped ticks, and keeping its history."""
+"""Mending the bar stores after the stream missed ticks or an export failed, and keeping the bars' history."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickbars.functions.times import MINUTE, shift_time
-from tickbars.operators.bars import BAR_COLUMNS, bar_documents, price_bars
-from tickbars.operators.documents import bar_revisions
+from tickbars.operators.bars import BAR_COLUMNS, bar_documents, bar_points, price_bars
+from tickbars.operators.documents import bar_revisions, dated_documents
 from tickbars.operators.lateness import repaired_bars
+from tickbars.operators.quality import reconcile_stores
 from tickbars.operators.ticks import normalize_ticks
 from tickbars.schemas import MEASURES_DDL
 from tickbars.scratch import materialize
 from tickbars.sinks.bar_table import BarTable
+from tickbars.sinks.export import FileExport, HttpExport, export_line_protocol
 from tickbars.sinks.mongo import MongoBarTable
 from tickbars.sinks.tables import KeyedTable
 from tickbars.sources.topic import read_message_snapshot
@@ -43,6 +46,18 @@ def repair_late_bars(
     return corrections
 
 
+def export_missed_points(
+    documents: DataFrame, points: DataFrame, target: HttpExport | FileExport, token: str | None = None
+) -> None:
+    """Export again the documents that the time-series store lacks or holds other values for.
+
+    The stream's export is a best effort, and this makes up for what it lost.
+    """
+    stale = reconcile_stores(documents, points).select("doc_id")
+    missed = dated_documents(documents.join(stale, "doc_id", "left_semi"))
+    export_line_protocol(bar_points(missed.withColumn("window_start", F.col("point_ts"))), target, token=token)
+
+
 def write_revision_history(bars: DataFrame, path: str) -> KeyedTable:
     """Store every version of every bar in a log of batches. Run it again when the log has grown."""
     table = KeyedTable(bars.sparkSession, path, _REVISION_DDL, key=("symbol", "window_start", "version_no"))

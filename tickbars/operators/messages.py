@@ -34,14 +34,14 @@ def first_messages(messages: DataFrame, n: int = 10) -> DataFrame:
 
 def published_candles(messages: DataFrame) -> DataFrame:
     """The publisher's messages read back: key, sorted member names, and each member's typed value."""
+    types = {"symbol": "string", **dict.fromkeys(CANDLE_NUMBERS, "double"), "ingest_s": "bigint"}
+    schema = ", ".join(f"{member} {types[column]}" for member, column in ASSET_MEMBERS.items())
     member_of = {column: member for member, column in ASSET_MEMBERS.items()}
-    return decode_messages(messages).selectExpr(
-        "key_text as msg_key",
-        "array_join(sort_array(map_keys(members)), ',') as member_names",
-        "members['Asset_ID'] as asset_id",
-        "members['symbol'] as symbol",
-        *(f"try_cast(members['{member_of[name]}'] as double) as {name}" for name in CANDLE_NUMBERS),
-        f"try_cast(members['{member_of['ingest_s']}'] as bigint) as ingest_s",
+    return messages.withColumn("candle", F.from_json(F.col("msg_value").cast("string"), schema)).selectExpr(
+        "string(msg_key) as msg_key",
+        "array_join(sort_array(json_object_keys(string(msg_value))), ',') as member_names",
+        "candle.Asset_ID as asset_id",
+        *(f"candle.{member_of[column]} as {column}" for column in types),
     )
 
 
@@ -99,8 +99,8 @@ def traced_ticks(messages: DataFrame) -> DataFrame:
     traces = {
         "is_object": F.isnotnull(members),
         "time_source": payload.winning_candidate(times, default="arrival"),
-        "price_source": payload.winning_candidate(payload.number_candidates(members, payload.PRICE_KEYS)),
-        "volume_source": payload.winning_candidate(payload.number_candidates(members, payload.VOLUME_KEYS)),
+        "price_source": payload.winning_number_key(members, payload.PRICE_KEYS),
+        "volume_source": payload.winning_number_key(members, payload.VOLUME_KEYS),
         "symbol_source": payload.winning_candidate(payload.symbol_candidates(members, F.col("key_text"))),
     }
     named = [trace.alias(name) for name, trace in traces.items()]

@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickbars.jobs import bar_upkeep
 from tickbars.jobs.history import sort_out_candles
 from tickbars.jobs.points import RetainedPoints, import_points, write_rollups
 from tickbars.operators import documents, quality
@@ -13,6 +14,7 @@ from tickbars.operators.quality import CANDLE_PRICES, CANDLE_SIZES
 from tickbars.plans import sql_parts as sql
 from tickbars.schemas import FLOAT_MEASURES, MEASURES
 from tickbars.scratch import scratch_folder
+from tickbars.sinks.export import FileExport
 from tickbars.sources.tables import load_table
 
 RETENTION_CUTOFF = datetime(2024, 3, 5, tzinfo=UTC)
@@ -133,6 +135,20 @@ where differing is distinct from ''
 """
 
 
+def export_missed_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export again the bars that the time-series store lacks or has wrong, and return the exported points."""
+    target = FileExport(spark, scratch_folder(spark, "missed"))
+    stored, points = (load_table(spark, data_dir, name) for name in ("stored_bars", "series_points"))
+    bar_upkeep.export_missed_points(stored, points, target)
+    return target.read_points()
+
+
+MISSED_POINTS_SQL = f"""
+select differences.symbol, point_ts, {sql.FINITE_MEASURES}
+from ({STORE_DIFFERENCES_SQL}) differences join stored_bars using (doc_id)
+"""
+
+
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of over five minutes in which a symbol had no bars."""
     return quality.feed_outages(load_table(spark, data_dir, "series_points"))

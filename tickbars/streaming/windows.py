@@ -40,11 +40,14 @@ def deduplicated_bars(messages: DataFrame, width: str = BAR_WIDTH, delay: str =
     """Bars in which messages with the same key, value and event time count once. For append mode.
 
     A message is remembered for exactly as long as its bar is open, so this drops no tick as late that
-    :func:`stream_bars` would keep.
+    :func:`stream_bars` would keep. Copies are merged by an aggregation, because a streaming
+    ``dropDuplicates`` would send a whole storm of retries to one task.
     """
     ticks = bound_lateness(normalize_ticks(messages, keep=[message_digest()]), delay)
-    windowed = ticks.withColumns({"window": F.window("event_ts", width), "event_us": F.unix_micros("event_ts")})
-    return _bars(windowed.drop("event_ts").dropDuplicates(["window", "event_us", "digest"]), F.col("window"))
+    once = ticks.groupBy(F.window("event_ts", width), "symbol", F.unix_micros("event_ts"), "digest").agg(
+        F.max("close_price").alias("close_price"), F.max("volume").alias("volume")
+    )
+    return _bars(once, F.col("window"))
 
 
 def live_bars(ticks: DataFrame, width: str = BAR_WIDTH, delay: str = ALLOWED_DELAY) -> DataFrame:
