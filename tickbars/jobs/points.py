@@ -55,8 +55,9 @@ class RetainedPoints(PartitionedTable):
         super().__init__(spark, path, schema, partition_by=["day"])
 
     def store_days(self, points: DataFrame) -> None:
-        """Store whole days of minute points."""
-        self.replace_partitions(points.withColumns({"width_s": F.lit(MINUTE), "day": utc_date("point_ts")}))
+        """Store whole days of minute points as they lie, which is close to time order."""
+        dated = points.withColumns({"width_s": F.lit(MINUTE), "day": utc_date("point_ts")})
+        self.replace_partitions(dated, regroup=False)
 
     def expire(self, cutoff: datetime, width_s: int = HOUR) -> None:
         """Replace the finer points before ``cutoff`` by one per symbol and ``width_s``.

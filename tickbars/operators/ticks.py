@@ -12,19 +12,22 @@ from tickbars.functions.payload import resolve_event_time, resolve_price, resolv
 
 MESSAGE_ID = ("partition_id", "msg_offset")
 
+_END_MARK = "tickbars:end"
+
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add ``key_text``, ``value_text`` and ``members``, a map of the top-level JSON members as text.
 
     ``members`` is null unless the value is exactly one UTF-8 JSON object. The row stays either way.
     """
-    # from_json ignores whatever follows the first value. Inside an array, such a tail is an error.
-    wrapped = F.concat(F.lit("["), "value_text", F.lit(",null]"))
+    # from_json ignores whatever follows the first value. In an array, the end mark must come right after it.
+    wrapped = F.concat(F.lit("["), "value_text", F.lit(f',{{"{_END_MARK}":null}}]'))
+    is_whole = f"size(parsed) = 2 and map_contains_key(get(parsed, 1), '{_END_MARK}')"
     parsed = F.from_json(wrapped, "array<map<string, string>>", {"allowSingleQuotes": "false"})
     return (
         messages.withColumns({"key_text": _utf8("msg_key"), "value_text": _utf8("msg_value")})
         .withColumn("parsed", parsed)
-        .withColumn("members", F.expr("if(size(parsed) = 2 and get(parsed, 1) is null, parsed[0], null)"))
+        .withColumn("members", F.expr(f"if({is_whole}, parsed[0], null)"))
         .drop("parsed")
     )
 

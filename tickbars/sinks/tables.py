@@ -71,9 +71,13 @@ class PartitionedTable(_ParquetTable):
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str]):
         super().__init__(spark, NumberedCommits(spark, path), schema, partition_by)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of their partitions, in one atomic step."""
-        self._write(rows)
+    def replace_partitions(self, rows: DataFrame, regroup: bool = True) -> None:
+        """Make ``rows`` the whole content of their partitions, in one atomic step.
+
+        Without ``regroup``, every task writes a file for each partition it has rows of. With it, Spark first
+        gathers each partition's rows and divides the large ones among tasks.
+        """
+        self._write(rows.hint("rebalance", *self.partition_by) if regroup else rows)
 
     def read(self) -> DataFrame:
         """The newest version of every partition. Filters on partition columns skip whole folders."""
