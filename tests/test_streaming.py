@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from dataclasses import replace
 from itertools import count
 from pathlib import Path
@@ -194,7 +195,7 @@ def test_every_message_is_archived_or_quarantined_once(feed):
     assert rows(message_quarantine(feed.spark, places["quarantine"]).read()) == [broken]
 
 
-def test_a_watched_file_is_published_once_even_if_its_batch_is_replayed(feed):
+def test_a_watched_file_is_published_once_even_if_it_is_old_or_its_batch_is_replayed(feed):
     places = {name: str(feed.folder / name) for name in ("topic", "quarantine", "report", "checkpoint")}
 
     def catch_up(**changes):
@@ -207,6 +208,7 @@ def test_a_watched_file_is_published_once_even_if_its_batch_is_replayed(feed):
         catch_up(report=f"{feed.watched}/first.csv")
     catch_up()
     Path(feed.watched, "same content.csv").write_text(content)
+    os.utime(Path(feed.watched, "same content.csv"), (ORIGIN_S, ORIGIN_S))
     catch_up()
 
     assert read_message_snapshot(feed.spark, places["topic"]).count() == 4

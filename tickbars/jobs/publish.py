@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tickbars.operators.candles import encode_messages, route_candles, stamp_ingest_time
@@ -11,6 +13,8 @@ from tickbars.sinks.tables import AppendTable
 from tickbars.sources.candle_files import read_candle_lines
 from tickbars.sources.topic import open_topic
 
+logger = logging.getLogger(__name__)
+
 
 def line_quarantine(spark: SparkSession, path: str) -> AppendTable:
     """Rejected CSV lines with their reason. Scanned files are named by path, captured ones by id."""
@@ -41,6 +45,8 @@ def publish_routed(routed: DataFrame, topic: str, quarantine: str, clock: Column
     candles, rejects = split_rejects(routed)
     line_quarantine(routed.sparkSession, quarantine).append(rejects, token)
     publish_messages(stamp_ingest_time(candles, clock), topic, token)
+    if logger.isEnabledFor(logging.INFO):
+        logger.info("this load has %d published and %d quarantined lines", candles.count(), rejects.count())
 
 
 def publish_messages(candles: DataFrame, topic: str, token: str | None = None) -> None:

@@ -1,9 +1,9 @@
 """Exact nearest-neighbour search among stretches of consecutive minute returns.
 
 Patterns are filed into cells by the signs of their returns and the size band of their length. A query first
-searches its own cell, which bounds how far its true neighbours can be, and then only the cells that could
-hold something within that bound. Both steps are equi-joins on the cell. As history grows the bound
-tightens, so a query reads an ever smaller share of it.
+searches the patterns with its own signs, which bounds how far its true neighbours can be, and then only the
+cells that could hold something within that bound. Both steps are equi-joins on the cell. As history grows the
+bound tightens, so a query reads an ever smaller share of it.
 """
 
 from __future__ import annotations
@@ -11,15 +11,16 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbars.functions.times import MINUTE, shift_time
+from tickbars.operators.bars import keep_latest
 from tickbars.operators.returns import CANDLE_KEY, earlier_closes
 from tickbars.scratch import materialize
 
 # Each band is twice as long as the one before; the outer two are open-ended.
-_LOWEST_BAND, _HIGHEST_BAND = -20, 0
+_LOWEST_BAND, _HIGHEST_BAND = -16, 0
 # Signs are added to the cell until about this many patterns share them, up to a limit.
 _PATTERNS_PER_SIGNS = 256
 _MAX_SIGNS = 12
@@ -38,52 +39,63 @@ def similar_patterns(history: DataFrame, length: int = 10, k: int = 5) -> DataFr
     steps = [f"r{i}" for i in range(length)]
     patterns = materialize(price_patterns(history, length), "patterns")
     sign_count = min(length, _MAX_SIGNS, int(math.log2(max(1, patterns.count() / _PATTERNS_PER_SIGNS))))
-    filed = patterns.selectExpr(
-        "*",
-        _sum(f"if(r{i} > 0, {1 << i}, 0)" for i in range(sign_count)) + " as signs",
-        f"sqrt({_sum(f'{step} * {step}' for step in steps)}) as norm",
-    ).withColumn("band", F.expr(_band("norm")))
-
-    latest = patterns.groupBy("asset_id").agg(F.max("candle_ts").alias("candle_ts"))
-    queries = filed.join(latest, list(CANDLE_KEY)).withColumn("ended_by", shift_time("candle_ts", -length * MINUTE))
-    candidates = _earliest_copies(filed, steps, k).selectExpr(
+
+    latest = keep_latest(patterns, ["asset_id"], ["candle_ts"])
+    queries = _filed(latest, steps, sign_count).withColumn("ended_by", shift_time("candle_ts", -length * MINUTE))
+    candidates = _filed(_without_late_copies(patterns, steps, k), steps, sign_count).selectExpr(
         *_CELL, "asset_id as match_asset_id", "candle_ts as match_ts", *(f"{step} as match_{step}" for step in steps)
     )
 
-    at_home = _nearest(queries.withColumn("radius", F.lit(math.inf)), candidates, steps, k)
+    same_signs = queries.withColumn("radius", F.lit(math.inf)).withColumn("band", _bands_in_reach())
+    kth_nearest = _nearest(same_signs, candidates, steps, k).where(F.col("rank_no") == k)
     # The margin keeps floating-point error from excluding the very pattern that set the bound.
-    bounds = at_home.where(F.col("rank_no") == k).selectExpr("asset_id", "distance * (1 + 1e-9) as radius")
+    bounds = kth_nearest.selectExpr("asset_id", "distance * (1 + 1e-9) as radius")
     bounded = queries.join(bounds, "asset_id", "left").fillna({"radius": math.inf})
-    return _nearest(_cells_in_reach(bounded, sign_count), candidates, steps, k)
+    return _nearest(_signs_in_reach(bounded, sign_count).withColumn("band", _bands_in_reach()), candidates, steps, k)
+
 
+def _filed(patterns: DataFrame, steps: list[str], sign_count: int) -> DataFrame:
+    """Add each pattern's ``norm`` and its cell."""
+    signs = _sum(f"if(r{i} > 0, {1 << i}, 0)" for i in range(sign_count))
+    squares = _sum(f"{step} * {step}" for step in steps)
+    measured = patterns.selectExpr("*", f"{signs} as signs", f"sqrt({squares}) as norm")
+    return measured.withColumn("band", F.expr(_band("norm")))
 
-def _earliest_copies(patterns: DataFrame, steps: list[str], k: int) -> DataFrame:
-    """Of identical patterns, such as all flat ones, the earliest ``k``; no query can need a later one."""
-    copies = Window.partitionBy(*steps).orderBy("candle_ts", "asset_id")
-    return patterns.withColumn("copy_no", F.row_number().over(copies)).where(F.col("copy_no") <= k)
 
+def _without_late_copies(patterns: DataFrame, steps: list[str], k: int) -> DataFrame:
+    """Of identical patterns, such as all flat ones, keep the earliest ``k``; no query can need a later one."""
+    printed = patterns.withColumn("fingerprint", F.xxhash64(*steps))
+    frequent = materialize(printed.groupBy("fingerprint").count().where(F.col("count") > k), "copies")
+    if frequent.isEmpty():
+        return patterns
+    copy_no = F.row_number().over(Window.partitionBy(*steps).orderBy("candle_ts", "asset_id"))
+    copies = printed.join(frequent, "fingerprint", "left_semi").withColumn("copy_no", copy_no)
+    earliest = copies.where(F.col("copy_no") <= k).drop("copy_no")
+    return printed.join(frequent, "fingerprint", "left_anti").unionByName(earliest)
 
-def _cells_in_reach(queries: DataFrame, sign_count: int) -> DataFrame:
-    """One row per query and cell that may hold a pattern within the query's ``radius``.
 
-    A pattern of another sign is at least that return away, and a pattern of another length is at least the
-    difference in length away.
-    """
+def _signs_in_reach(queries: DataFrame, sign_count: int) -> DataFrame:
+    """One row per query and ``signs`` within its ``radius``: each other sign is at least that return away."""
     flip_cost = _sum(f"getbit(flips, {i}) * r{i} * r{i}" for i in range(sign_count))
-    bands = f"explode(sequence({_band('norm - radius')}, {_band('norm + radius')}))"
     return (
         queries.withColumn("flips", F.expr(f"explode(sequence(0, {(1 << sign_count) - 1}))"))
         .where(f"sqrt({flip_cost}) <= radius")
         .withColumn("signs", F.expr("signs ^ flips"))
-        .withColumn("band", F.expr(bands))
     )
 
 
+def _bands_in_reach() -> Column:
+    """One row per band within the ``radius``: another length is at least the difference in length away."""
+    return F.expr(f"explode(sequence({_band('norm - radius')}, {_band('norm + radius')}))")
+
+
 def _nearest(probes: DataFrame, candidates: DataFrame, steps: list[str], k: int) -> DataFrame:
     squares = _sum(f"({step} - match_{step}) * ({step} - match_{step})" for step in steps)
     nearest_first = Window.partitionBy("asset_id").orderBy("distance", "match_ts", "match_asset_id")
+    # Both sides grow with the data, and Spark would estimate the probes' size from before their explode.
     return (
-        probes.join(candidates, _CELL)
+        probes.hint("merge")
+        .join(candidates, _CELL)
         .withColumn("distance", F.expr(f"sqrt({squares})"))
         .where("match_ts <= ended_by and distance <= radius")
         .withColumn("rank_no", F.row_number().over(nearest_first))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.functions.cells import has_content
+from tickbars.sources.tables import WATCH_OPTIONS
 
 
 def read_candle_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -25,7 +26,7 @@ def read_candle_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_candle_lines(spark: SparkSession, path: str) -> DataFrame:
     """Like :func:`read_candle_lines`, for files that keep appearing in a watched folder."""
-    return _data_lines(spark.readStream.option("recursiveFileLookup", "true").text(path))
+    return _data_lines(spark.readStream.options(**WATCH_OPTIONS).text(path))
 
 
 def _data_lines(text: DataFrame) -> DataFrame:

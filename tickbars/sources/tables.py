@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tickbars.files import SharedPath
 from tickbars.schemas import TABLES
 
+# By default Spark skips, without a word, a file that is moved in with a modification time over a week old.
+WATCH_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named table."""
@@ -31,7 +34,7 @@ def stream_parquet(
         # The file source takes folders and patterns only, so name the file by a pattern.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(schema).options(**WATCH_OPTIONS)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
