@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import as_pandas, assert_rows, at, data_folder, frame, rows, run_sql
-from tickbars.models import anomalies, clusters, factor, garch, regimes, target, volume
+from tickbars.models import anomalies, clusters, factor, garch, regimes, target, volume, walk_forward
 from tickbars.plans import learning
 from tickbars.plans import sql_parts as sql
 from tickbars.sources.tables import load_table
@@ -162,7 +162,7 @@ def test_walk_forward_copes_with_features_that_say_the_same(spark):
     # Prices alternate, so the returns over one minute and over five are equal.
     up = np.arange(1_500) % 2
     candles = pd.DataFrame({"close_price": 1.0 + up, "target": 0.5 + 0.25 * up})
-    found = rows(target.walk_forward(history_frame(spark, candles)), "train_count", "test_count", "rmse")
+    found = rows(walk_forward.walk_forward(history_frame(spark, candles)), "train_count", "test_count", "rmse")
     assert_rows(found, [(1_420, 60, 0.0)], abs_tol=1e-9)
 
 

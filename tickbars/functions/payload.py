@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickbars.functions.columns import names_where
 
-# The member names that feeds use for each field, in order of preference.
+# The member names that feeds use for each field, best first.
 TIME_KEY = "timestamp"
 PRICE_KEYS = ("close", "Close", "close_price", "ClosePrice")
 VOLUME_KEYS = ("volume", "Volume", "vol", "Volume_(BTC)")

@@ -82,13 +82,13 @@ def outlier_ticks(
 
     if wide.where(F.col("row_count") > max_group_rows).isEmpty():
         whole = Window.partitionBy(group)
-        judged = distinct_priced_ticks(suspects.repartition(*group), "slot").withColumns(
+        compared = distinct_priced_ticks(suspects.repartition(*group), "slot").withColumns(
             {"median_price": F.median("close_price").over(whole), "tick_count": F.count("*").over(whole)}
         )
     else:
-        judged = _with_medians_by_rank(distinct_priced_ticks(suspects, "slot"), group)
+        compared = _with_medians_by_rank(distinct_priced_ticks(suspects, "slot"), group)
     price, median = F.col("close_price"), F.col("median_price")
-    outliers = judged.where((F.col("tick_count") >= least_ticks) & ~price.between(median / factor, median * factor))
+    outliers = compared.where((F.col("tick_count") >= least_ticks) & ~price.between(median / factor, median * factor))
     return outliers.select("tick_id", "symbol", "event_ts", "close_price", "median_price")
 
 

@@ -41,7 +41,7 @@ ROUTED_LINES = f"""(
         select *, case len(cells) when 10 then 'asset' when 7 then 'symbol' end as layout,
                if(len(cells) = 10, cells[3:9], [''] || cells[2:6] || ['']) as numbers
         from split
-    ), judged as (
+    ), checked as (
         select *, case
             when layout is null then 'bad_length'
             when len([n for n in numbers if n != '' and not regexp_full_match(n, '{_NUMBER}')]) > 0
@@ -52,7 +52,7 @@ ROUTED_LINES = f"""(
     select file_id, line_no, read_at, cells, layout, reason,
            if(reason is null, cells[if(layout = 'asset', 2, 7)], null) as symbol,
            {_TYPED_NUMBERS}
-    from judged
+    from checked
 )"""
 
 

@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickbars.models import anomalies, clusters, factor, garch, regimes, target, volume
+from tickbars.models import anomalies, clusters, factor, garch, regimes, target, volume, walk_forward
 from tickbars.operators.returns import minute_returns
 from tickbars.plans import sql_parts as sql
 from tickbars.plans.assets import log_return_over
@@ -24,7 +24,7 @@ def target_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """The out-of-sample error of a small target model that is refitted per asset and day."""
-    return target.walk_forward(_history(spark, data_dir))
+    return walk_forward.walk_forward(_history(spark, data_dir))
 
 
 WALK_FORWARD_SQL = f"""
