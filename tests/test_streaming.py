@@ -26,6 +26,7 @@ from tickbars.streaming.csv_ingest import load_report_table, start_csv_ingest
 from tickbars.streaming.monitor import LagMonitor
 from tickbars.streaming.rollup import hourly_rollup_table, start_hourly_rollup
 from tickbars.streaming.runner import AVAILABLE_NOW, batch_log, start_appending, start_logging, start_upserting
+from tickbars.streaming.views import TICK_VIEWS
 
 
 class Feed:
@@ -169,6 +170,14 @@ def test_live_tables_are_current_after_every_batch_and_late_ticks_do_not_set_the
         assert rows(table.read(), *columns) == [expected]
 
 
+def test_a_small_batch_is_written_as_one_file(feed):
+    feed.add("ticks", [(no, str(no), at(0), 1.0) for no in range(20)])
+    view, ticks = TICK_VIEWS["latest_prices"], feed.stream("ticks")
+    view.start(ticks, feed.output, feed.checkpoint, AVAILABLE_NOW).awaitTermination()
+    board = view.read(ticks, feed.output)
+    assert (board.count(), len(board.inputFiles())) == (20, 1)
+
+
 def test_replaced_bars_leave_no_trace_in_the_hourly_rollup(feed):
     schema = f"batch_id bigint, write_id bigint, {BAR_DDL}"
     places = {"write_log": str(feed.folder / "log"), "rollup": feed.output, "checkpoint": feed.checkpoint}

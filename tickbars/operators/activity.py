@@ -36,7 +36,8 @@ def volume_leaders(points: DataFrame, k: int = 10) -> DataFrame:
         .agg(F.expr("sum(avg_price * sum_volume) as turnover"))
     )
     market = turnover.groupBy("hour_start").agg(F.sum("turnover").alias("market"))
-    largest_first = Window.partitionBy("hour_start").orderBy(F.desc("turnover"), "symbol")
+    # A sum's last digits depend on how its rows were partitioned, and must not decide a tie.
+    largest_first = Window.partitionBy("hour_start").orderBy(F.desc(F.rint(F.log("turnover") * 1e11)), "symbol")
     leaders = turnover.withColumn("rank_no", F.row_number().over(largest_first)).where(F.col("rank_no") <= k)
     return leaders.join(market, "hour_start").selectExpr(
         "hour_start", "rank_no", "symbol", "turnover", "try_divide(turnover, market) as market_share"

@@ -18,6 +18,9 @@ from tickbars.sinks.tables import AppendTable, KeyedTable, plain_ddl
 # "10 seconds", and None starts each micro-batch as soon as the last one ends.
 AVAILABLE_NOW = "available-now"
 
+# A small batch is written by few tasks, or it would leave a tiny file for every state partition.
+_LEAST_ROWS_PER_FILE = 10_000
+
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 _RENAMING_FILE_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
@@ -51,7 +54,8 @@ def each_batch(rows: DataFrame, handle: Callable[[MicroBatch], None], mode: str
         # which Spark 4.1 fails to carry into the cache.
         with cached(batch.coalesce(_ANY_NUMBER_OF_PARTITIONS)) as kept:
             # Counting runs every partition, which stateful operators need even if a sink skips the batch.
-            handle(MicroBatch(kept, kept.count(), query_id, batch_id))
+            row_count = kept.count()
+            handle(MicroBatch(kept.coalesce(row_count // _LEAST_ROWS_PER_FILE + 1), row_count, query_id, batch_id))
 
     return rows.writeStream.outputMode(mode).foreachBatch(run)
 
