@@ -8,7 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickbars.functions.columns import ColumnOrName, as_column
-from tickbars.functions.numbers import finite
 from tickbars.schemas import FLOAT_MEASURES
 
 # The measurement that the dashboard reads, and the tag of a bar without a symbol.
@@ -54,13 +53,16 @@ def are_fields(text: ColumnOrName) -> Column:
 
 
 def parse_fields(fields: ColumnOrName) -> dict[str, Column]:
-    """Each measure's value in a list that passed :func:`are_fields`; null if absent or out of range."""
+    """Each measure's value in a list that passed :func:`are_fields`; null if it is absent.
+
+    Out of range, a float is infinite and the count is null.
+    """
 
     def value(name: str, ends_at: str, data_type: str) -> Column:
         text = F.substring_index(F.substring_index(fields, f"{name}=", -1), ends_at, 1)
         return F.when(F.contains(fields, F.lit(name)), text.try_cast(data_type))
 
-    floats = {name: finite(value(name, ",", "double")) for name in FLOAT_MEASURES}
+    floats = {name: value(name, ",", "double") for name in FLOAT_MEASURES}
     return {**floats, "count_trades": value("count_trades", "i", "bigint")}
 
 

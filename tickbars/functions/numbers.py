@@ -2,34 +2,34 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickbars.functions.columns import ColumnOrName, as_column
 
+# Spark orders NaN above infinity, so one comparison excludes both.
+_FINITE = "abs({0}) < double('inf')"
+_POSITIVE = "{0} > 0 and {0} < double('inf')"
+
 
-def is_finite(value: ColumnOrName) -> Column:
-    """True for ordinary numbers, false for NaN and infinities, null for null."""
-    # Spark orders NaN above infinity, so one comparison excludes both.
-    return F.abs(value) < math.inf
+def is_finite(name: str) -> Column:
+    """True where the named column is an ordinary number, false for NaN and infinities, null for null."""
+    return F.expr(_FINITE.format(name))
 
 
-def finite(value: ColumnOrName) -> Column:
-    """The value if it is finite, else null."""
-    return F.when(is_finite(value), as_column(value))
+def finite(name: str) -> Column:
+    """The named column where it is finite, else null."""
+    return F.expr(f"if({_FINITE.format(name)}, {name}, null)")
 
 
-def is_positive(value: ColumnOrName) -> Column:
-    """True for finite numbers above zero."""
-    value = as_column(value)
-    return (value > 0) & (value < math.inf)
+def is_positive(name: str) -> Column:
+    """True where the named column is finite and above zero."""
+    return F.expr(_POSITIVE.format(name))
 
 
-def positive(value: ColumnOrName) -> Column:
-    """The value if it is finite and above zero, else null."""
-    return F.when(is_positive(value), as_column(value))
+def positive(name: str) -> Column:
+    """The named column where it is finite and above zero, else null."""
+    return F.expr(f"if({_POSITIVE.format(name)}, {name}, null)")
 
 
 def clamp(value: ColumnOrName, low: float | Column, high: float | Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickbars.functions import line_protocol
 from tickbars.functions.line_protocol import MEASUREMENT
 from tickbars.functions.times import floor_div
+from tickbars.operators.bars import finite_measures
 from tickbars.schemas import MEASURES
 
 
@@ -48,7 +49,7 @@ def parse_lines(lines: DataFrame, measurement: str = MEASUREMENT) -> DataFrame:
         .when(F.isnull("fields") | (measure_count != F.size(F.split("fields", ","))), "bad_fields")
     )
     point_ts = F.timestamp_micros(floor_div(F.col("time_ns"), 1000))
-    return typed.withColumns({"point_ts": point_ts, "reason": reason}).drop("tail")
+    return finite_measures(typed).withColumns({"point_ts": point_ts, "reason": reason}).drop("tail")
 
 
 def merge_posted_points(parsed: DataFrame, order: str = "line_id") -> DataFrame:

@@ -141,4 +141,4 @@ def _any(conditions: Iterable[Column]) -> Column:
 
 
 def _any_non_finite(names: Iterable[str]) -> Column:
-    return ~is_finite(F.greatest(*map(F.abs, names)))
+    return _any(~is_finite(name) for name in names)
