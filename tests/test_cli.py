@@ -85,3 +85,5 @@ def test_the_environment_supplies_the_addresses():
     )
     with pytest.raises(SystemExit):
         build_parser({}).parse_args(["stream", "--audit", "hdfs:///audit"])
+    with pytest.raises(SystemExit):
+        build_parser(environment).parse_args(["follow", "alerts", "hdfs:///needs-its-own-checkpoint"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 
-from tests.support import as_pandas, assert_matches_sql, at, frame, rows, run_sql
+from tests.support import as_pandas, assert_matches_sql, assert_rows, at, frame, rows, run_sql
 from tickbars.operators.correlation import return_correlation
 from tickbars.operators.patterns import similar_patterns
 from tickbars.operators.sketches import series_cardinality
@@ -71,6 +71,16 @@ def test_correlations_do_not_depend_on_how_assets_are_dealt_into_blocks(spark, t
     assert_matches_sql(in_small_blocks.toArrow(), tables, assets.RETURN_CORRELATION_SQL)
 
 
+def test_correlations_cover_a_slice_crowded_with_times_off_the_minute(spark):
+    prices = np.exp(np.random.default_rng(4).normal(size=(1_000, 2)).cumsum(axis=1))
+    records = [
+        {"row_id": 2 * second + side, "asset_id": "AB"[side], "candle_ts": at(second), "close_price": price}
+        for (second, side), price in np.ndenumerate(prices)
+    ]
+    expected = np.corrcoef(np.log(prices[60:] / prices[:-60]).T)[0, 1]
+    assert_rows(return_correlation(frame(spark, "candle_history", records)), [("A", "B", 940, expected)])
+
+
 def test_a_steady_climb_counts_as_constant(spark):
     prices = {"doubles": lambda no: 2.0**no, "wobbles": lambda no: 5.0 + no % 3}
     records = [

@@ -12,7 +12,16 @@ from pyspark.sql import functions as F
 from tests.support import as_pandas, assert_matches_sql, assert_rows, at, frame, rows
 from tickbars.operators import indicators
 from tickbars.operators.graph import connected_groups
-from tickbars.operators.ordered import Timeline, highest, latest, total, with_decayed_sums, with_earlier, with_trailing
+from tickbars.operators.ordered import (
+    Timeline,
+    highest,
+    latest,
+    total,
+    uncrowded_width,
+    with_decayed_sums,
+    with_earlier,
+    with_trailing,
+)
 from tickbars.operators.trades import outlier_ticks, turnover_bars
 from tickbars.plans import trades
 from tickbars.session import scoped_settings
@@ -84,6 +93,11 @@ def test_crowded_groups_are_cut_by_count_with_the_same_result(spark, tables, ope
     assert_matches_sql(result, tables, statement)
 
 
+def test_slices_narrow_until_none_is_crowded(spark):
+    dense = spark.range(100_000).selectExpr("'A' as key", "timestamp_seconds(id) as time")
+    assert [uncrowded_width(dense, ["key"], "time", width_s) for width_s in (50_000, 640_000)] == [50_000, 10_000]
+
+
 def test_decayed_sums_remember_a_value_for_as_long_as_a_double_can(spark):
     decays = {"quick": 0.5, "slow": 0.9}
     impulse = spark.range(6_000).selectExpr("id", "if(id = 3, 1d, 0d) as value")

@@ -38,6 +38,15 @@ def test_upserts_replace_by_key_and_an_update_does_not_make_a_bar_newer(spark, t
     assert rows(latest_bars(table.read_with_commits(), 1, INSERTION_ORDER), "symbol") == [("",)]
 
 
+def test_running_a_take_over_and_its_batches_again_leaves_the_same_table(spark, tmp_path):
+    stored = [(doc_id, "A", "2024-01-01T00:00:00", None, 1.0) for doc_id in (7, 9)]
+    table = BarTable(spark, str(tmp_path))
+    for _ in range(2):
+        table.take_over(frame(spark, "stored_bars", stored))
+        upsert_bars(batch(spark, 3, ("A", 0, 2.0)), table, token="batch-3")
+        assert rows(table.read(), "avg_price", "doc_id", "first_batch_id", "last_batch_id") == [(2, 9, None, 3)]
+
+
 def test_a_write_that_fails_midway_leaves_no_trace_and_can_be_repeated(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), "id bigint")
     table.append(spark.range(2), "first")

@@ -151,8 +151,9 @@ def build_parser(environment: Mapping[str, str]) -> ArgumentParser:
     """The command line. Variables in ``environment`` supply the addresses that are not given."""
     parser = ArgumentParser(prog="tickbars", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    options = _options(environment)
     for run, names in COMMANDS.items():
+        # Two jobs must never share a checkpoint, so the variable serves the bar job alone.
+        options = _options(environment, checkpoint_variable="CHECKPOINT_DIR" if run is stream else "")
         command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for name in names:
@@ -174,7 +175,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(args.show, truncate=False)
 
 
-def _options(environment: Mapping[str, str]) -> dict[str, dict]:
+def _options(environment: Mapping[str, str], checkpoint_variable: str) -> dict[str, dict]:
     def place(text: str, variable: str = "", template: str = "{}") -> dict:
         value = environment.get(variable)
         described = f"{text} (or set {variable})" if variable else text
@@ -192,7 +193,7 @@ def _options(environment: Mapping[str, str]) -> dict[str, dict]:
         "--topic": place("the message topic", "KAFKA_BOOTSTRAP", topic),
         "--table": place("the keyed table of bars", "MONGO_URI"),
         "--export": place("the time-series export", "INFLUX_HOST", export),
-        "--checkpoint": place("shared folder for this job's checkpoint", "CHECKPOINT_DIR"),
+        "--checkpoint": place("shared folder for this job's checkpoint", checkpoint_variable),
         "--audit": place("folder for one row per micro-batch"),
         "--quarantine": place("folder for rejected input"),
         "--report": place("folder for one row per loaded file"),

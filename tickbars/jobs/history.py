@@ -24,10 +24,9 @@ class CandleHistory(KeyedTable):
         schema = f"asset_id string, candle_ts timestamp, {CANDLE_NUMBERS_DDL}, target double"
         super().__init__(spark, path, schema, CANDLE_KEY)
 
-    def take_over(self, rows: DataFrame) -> int:
-        """Start from loaded rows that have a key, keeping the greatest ``row_id`` of each. Happens once."""
-        keyed = rows.dropna(subset=list(CANDLE_KEY))
-        return self.upsert(keep_latest(keyed, CANDLE_KEY, ["row_id"]), token="taken-over")
+    def take_over(self, rows: DataFrame) -> None:
+        """Start a new history from the loaded rows that have a key, keeping the greatest ``row_id`` of each."""
+        self.start_from(keep_latest(rows.dropna(subset=list(CANDLE_KEY)), CANDLE_KEY, ["row_id"]))
 
 
 def load_candles(

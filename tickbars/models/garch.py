@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.functions.times import WEEK, time_slot
+from tickbars.operators.ordered import uncrowded_width
 from tickbars.scratch import materialize
 
 MAX_PERSISTENCE = 0.999
@@ -46,13 +47,10 @@ def garch_volatility(returns: DataFrame, least_returns: int = 50, slice_s: int =
     Returns are zero-mean normal and taken in time order, whatever the gaps. The first variance is their
     mean square. Assets with fewer than ``least_returns`` returns, or only zeros, are left out.
     """
-    squares = returns.select(
-        "asset_id",
-        time_slot("candle_ts", slice_s).alias("slice"),
-        F.unix_micros("candle_ts").alias("time"),
-        F.expr("log_return * log_return as square"),
-    )
-    slices = materialize(squares, "squares").groupBy(_SLICE)
+    squares = materialize(returns.selectExpr("asset_id", "candle_ts", "log_return * log_return as square"), "squares")
+    slice_no = time_slot("candle_ts", uncrowded_width(squares, ["asset_id"], "candle_ts", slice_s))
+    timed = squares.select("asset_id", slice_no.alias("slice"), F.unix_micros("candle_ts").alias("time"), "square")
+    slices = timed.groupBy(_SLICE)
 
     effects = slices.applyInPandas(_slice_effect, f"{_SLICE_DDL}, length bigint, total double, effect array<double>")
     start_ddl = f"{_SLICE_DDL}, position bigint, inherited array<double>, return_count bigint, mean_square double"

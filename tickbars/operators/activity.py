@@ -44,35 +44,12 @@ def volume_leaders(points: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def volume_spikes(
-    points: DataFrame, factor: float = 5.0, least_history: int = 10, history_s: int = DAY
-) -> DataFrame:
-    """Points whose volume is over ``factor`` times their symbol's mean in the ``history_s`` before them.
-
-    Time is cut into periods of ``history_s``. A point's history is then the start of its own period plus
-    the end of the one before: two running sums, where a sliding frame would add it all up again per row.
-    """
-    placed = points.where(is_positive("sum_volume")).selectExpr(
-        "symbol",
-        "point_ts",
-        "sum_volume",
-        f"pmod(unix_micros(point_ts), {history_s * MICROS_PER_SECOND:d}) as phase",
-        "explode(array(0, 1)) as periods_ahead",
-    )
-    period = Window.partitionBy("symbol", "period")
-    own = period.orderBy("phase").rowsBetween(Window.unboundedPreceding, -1)
-    before = period.orderBy(F.desc("phase")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    own_volume, earlier_volume = (F.expr(f"if(periods_ahead = {ahead}, sum_volume, null)") for ahead in (0, 1))
-    history = {
-        "history_count": F.count(own_volume).over(own) + F.count(earlier_volume).over(before),
-        "history_volume": F.zeroifnull(F.sum(own_volume).over(own)) + F.zeroifnull(F.sum(earlier_volume).over(before)),
-    }
+def volume_spikes(points: DataFrame, factor: float = 5.0, least_history: int = 10, hours: int = 24) -> DataFrame:
+    """Points whose volume is over ``factor`` times their symbol's mean in the ``hours`` before them."""
     return (
-        placed.withColumn("period", time_slot("point_ts", history_s) + F.col("periods_ahead"))
-        .withColumns(history)
+        _with_volume_history(points.where(is_positive("sum_volume")), hours)
         .withColumn("usual_volume", F.try_divide("history_volume", "history_count"))
-        .where(f"periods_ahead = 0 and history_count >= {least_history:d}")
-        .where(F.col("sum_volume") > F.col("usual_volume") * factor)
+        .where((F.col("history_count") >= least_history) & (F.col("sum_volume") > F.col("usual_volume") * factor))
         .select("symbol", "point_ts", "sum_volume", "usual_volume", "history_count")
     )
 
@@ -107,3 +84,40 @@ def intraday_volume_profile(points: DataFrame) -> DataFrame:
     )
     trading_days = F.sum("days_opened").over(Window.partitionBy("symbol"))
     return shares.select("symbol", "hour_of_day", (F.col("share") / trading_days).alias("mean_share"), "active_days")
+
+
+def _with_volume_history(points: DataFrame, hours: int) -> DataFrame:
+    """Add the ``history_count`` and ``history_volume`` of each point's symbol over the ``hours`` before it.
+
+    That stretch is the end of one clock hour, some whole hours, and the start of the point's own. The two ends
+    are running sums within an hour, where a sliding frame would add up the whole stretch again for every row.
+    """
+    if hours < 2:
+        raise ValueError("the history must span at least two hours")
+    measures = {"history_count": F.count, "history_volume": F.sum}
+    slotted = points.select("symbol", "point_ts", "sum_volume", time_slot("point_ts", HOUR).alias("hour"))
+
+    between = Window.partitionBy("symbol").orderBy("hour").rangeBetween(1 - hours, -1)
+    whole_hours = (
+        slotted.groupBy("symbol", "hour")
+        .agg(*(measure("sum_volume").alias(name) for name, measure in measures.items()))
+        .withColumns({name: F.sum(name).over(between) for name in measures})
+    )
+
+    # Each point also goes to the hour in which it is the far end of others' history.
+    placed = slotted.selectExpr(
+        "symbol",
+        "point_ts",
+        f"pmod(unix_micros(point_ts), {HOUR * MICROS_PER_SECOND}) as phase",
+        f"stack(2, hour, sum_volume, null, hour + {hours:d}, null, sum_volume) as (hour, sum_volume, far_volume)",
+    )
+    same_hour = Window.partitionBy("symbol", "hour")
+    near_end = same_hour.orderBy("phase").rowsBetween(Window.unboundedPreceding, -1)
+    far_end = same_hour.orderBy(F.desc("phase")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def history(name: str) -> Column:
+        far, near = measures[name]("far_volume").over(far_end), measures[name]("sum_volume").over(near_end)
+        return F.zeroifnull(far) + F.zeroifnull(name) + F.zeroifnull(near)
+
+    summed = placed.join(whole_hours, ["symbol", "hour"]).withColumns({name: history(name) for name in measures})
+    return summed.where(F.isnotnull("sum_volume"))

@@ -21,6 +21,8 @@ from tickbars.operators.returns import minute_returns, usable_candles
 
 BLOCK_ASSETS = 512
 SLICE_S = 6 * HOUR
+# A slice of whole minutes fits one dense matrix; times off the minute take further ones.
+_DENSE_ROWS = 384
 
 _SUMS = ("sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab")
 _TILE_DDL = "asset_a string, asset_b string, shared_count bigint, " + ", ".join(f"{s} double" for s in _SUMS)
@@ -85,13 +87,22 @@ def _tile_sums(tile: pa.Table) -> pa.Table:
     """The sums of the pairs with one asset from each of the tile's blocks, which may be the same block."""
     times, assets = tile["time"].unique(), tile["asset_id"].unique().sort()
     row, column = pc.index_in(tile["time"], times).to_numpy(), pc.index_in(tile["asset_id"], assets).to_numpy()
-    values, present = np.zeros((2, len(times), len(assets)))
-    values[row, column], present[row, column] = tile["log_return"], 1.0
     block, partner = np.zeros((2, len(assets)), dtype=np.int32)
     block[column], partner[column] = tile["block"], tile["partner"]
 
-    shared = (present.T @ present).astype(np.int64)
-    sums, squares, products = values.T @ present, (values**2).T @ present, values.T @ values
+    shared, sums, squares, products = _products(row, column, tile["log_return"].to_numpy(), len(assets))
     a, b = np.nonzero(np.triu((shared > 0) & (partner[:, None] == block), k=1))
-    moments = (shared[a, b], sums[a, b], sums[b, a], squares[a, b], squares[b, a], products[a, b])
+    moments = (shared[a, b].astype(np.int64), sums[a, b], sums[b, a], squares[a, b], squares[b, a], products[a, b])
     return pa.table([assets.take(a), assets.take(b), *moments], ["asset_a", "asset_b", "shared_count", *_SUMS])
+
+
+def _products(row: np.ndarray, column: np.ndarray, returns: np.ndarray, asset_count: int) -> np.ndarray:
+    """Per pair of columns, over their shared rows: the count, the first's sum and squares, and the products."""
+    totals = np.zeros((4, asset_count, asset_count))
+    for first in range(0, row.max() + 1, _DENSE_ROWS):
+        inside = (row >= first) & (row < first + _DENSE_ROWS)
+        cells = (row[inside] - first, column[inside])
+        values, present = np.zeros((2, _DENSE_ROWS, asset_count))
+        values[cells], present[cells] = returns[inside], 1.0
+        totals += (present.T @ present, values.T @ present, (values**2).T @ present, values.T @ values)
+    return totals

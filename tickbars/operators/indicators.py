@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickbars.functions.numbers import clamp
-from tickbars.functions.times import DAY, time_slot
+from tickbars.functions.times import HOUR, time_slot
 from tickbars.operators.joins import join_summary
 from tickbars.operators.ordered import (
     Timeline,
@@ -27,8 +27,8 @@ CROSSOVER_TOLERANCE = 1e-9
 
 
 def asset_timeline() -> Timeline:
-    """Each asset's candles in time order, a day to a slice."""
-    return Timeline(["asset_id"], ["candle_ts"], time_slot("candle_ts", DAY))
+    """Each asset's candles in time order, six hours to a slice."""
+    return Timeline(["asset_id"], ["candle_ts"], time_slot("candle_ts", 6 * HOUR))
 
 
 def moving_average_bands(candles: DataFrame, length: int = 20, deviations: float = 2.0) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickbars.functions.columns import ColumnOrName, as_column
+from tickbars.functions.times import time_slot
 from tickbars.scratch import materialize
 
 # A group with more rows than this is not left to a single task.
@@ -46,6 +47,13 @@ def has_crowded_group(rows: DataFrame, group: Sequence[ColumnOrName], max_rows:
     return not rows.groupBy(*group).count().where(F.col("count") > max_rows).isEmpty()
 
 
+def uncrowded_width(rows: DataFrame, keys: Sequence[str], time: str, width_s: int) -> int:
+    """``width_s``, narrowed down to at least a second until no history has too many rows in one time slice."""
+    while width_s > 1 and has_crowded_group(rows, [*keys, time_slot(time, width_s)]):
+        width_s = math.ceil(width_s / 8)
+    return width_s
+
+
 def in_even_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, Timeline]:
     """The rows and a timeline of evenly filled slices, however tightly the rows cluster in ``order``.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from functools import reduce
 from operator import or_
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickbars.functions.columns import names_where
 from tickbars.functions.numbers import finite, is_finite
-from tickbars.functions.times import DAY, MICROS_PER_SECOND, MINUTE, floor_time, parse_utc_text, time_slot
+from tickbars.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, floor_time, parse_utc_text, time_slot
 from tickbars.operators.bars import BAR_KEY, finite_measures, has_finite_measure, keep_latest, series_symbol
 from tickbars.operators.documents import dated_documents
 from tickbars.operators.joins import join_summary
@@ -102,13 +103,10 @@ def feed_outages(points: DataFrame, longest_normal_gap_s: int = 5 * MINUTE) -> D
     ``others_active`` tells a symbol's own outage from one of the whole feed. It is true if the feed's last
     point before the symbol resumed is newer than the symbol's own, so no range join is needed.
     """
-    day = time_slot("point_ts", DAY)
-    own = with_earlier(
-        points.select("symbol", "point_ts"), Timeline(["symbol"], ["point_ts"], day), last_seen=highest("point_ts")
-    )
-    feed = with_earlier(
-        points.select("point_ts").distinct(), Timeline([], ["point_ts"], day), feed_seen=highest("point_ts")
-    )
+    whole_feed = Timeline([], ["point_ts"], time_slot("point_ts", 6 * HOUR))
+    by_symbol = replace(whole_feed, keys=["symbol"])
+    own = with_earlier(points.select("symbol", "point_ts"), by_symbol, last_seen=highest("point_ts"))
+    feed = with_earlier(points.select("point_ts").distinct(), whole_feed, feed_seen=highest("point_ts"))
     return (
         own.withColumn("gap", F.unix_micros("point_ts") - F.unix_micros("last_seen"))
         .where(F.col("gap") > longest_normal_gap_s * MICROS_PER_SECOND)

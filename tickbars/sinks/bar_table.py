@@ -26,9 +26,9 @@ class BarTable(KeyedTable):
         schema = f"{DOCUMENT_DDL}, doc_id bigint, first_batch_id bigint, last_batch_id bigint"
         super().__init__(spark, path, schema, BAR_KEY, insert_only=("doc_id", "first_batch_id"))
 
-    def take_over(self, documents: DataFrame) -> int:
-        """Start from another store's documents, keeping the greatest ``doc_id`` per key. Happens once."""
-        return self.upsert(keep_latest(documents, BAR_KEY, ["doc_id"]), token="taken-over")
+    def take_over(self, documents: DataFrame) -> None:
+        """Start a new table from another store's documents, keeping the greatest ``doc_id`` per key."""
+        self.start_from(keep_latest(documents, BAR_KEY, ["doc_id"]))
 
 
 def open_bar_table(spark: SparkSession, address: str) -> MongoBarTable | BarTable:

@@ -123,6 +123,11 @@ class KeyedTable(_ParquetTable):
         """
         return commit_number(self._write(rows, token))
 
+    def start_from(self, rows: DataFrame) -> None:
+        """Write the table's first rows. Once it has any commit this does nothing, so later writes stay."""
+        if not self.commits.folders():
+            self.upsert(rows)
+
     def read(self) -> DataFrame:
         """The current row of every key."""
         return self.read_with_commits().select(self.columns)
