@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import at, data_folder, rows
+from tests.support import at, data_folder, frame, rows
 from tickbars.cli import build_parser, main
 
 RANGE = "--start 2024-01-01T00:00 --end 2024-01-01T00:01"
@@ -68,6 +68,14 @@ def test_a_later_line_corrects_the_history(spark, run, tmp_path):
     assert rows(spark.read.parquet(f"{tmp_path}/history"), "asset_id", "close_price") == [("A", 20)]
 
 
+def test_points_are_rolled_up_and_expired(spark, run, tmp_path):
+    frame(spark, "series_points", [("A", at(time)) for time in (0, 600, 3_600)]).write.parquet(f"{tmp_path}/points")
+    run("roll-up @points @rollups --output @widths")
+    assert rows(spark.read.parquet(f"{tmp_path}/widths")) == [(300, 3), (3_600, 2), (86_400, 1)]
+    run("expire @retained --new-days @points --cutoff 2024-01-01T01:00 --output @left")
+    assert rows(spark.read.parquet(f"{tmp_path}/left")) == [(60, 1), (3_600, 1)]
+
+
 def test_the_environment_supplies_the_addresses():
     environment = {
         "KAFKA_BOOTSTRAP": "broker:9092",

@@ -38,7 +38,11 @@ class Feed:
         Path(self.watched).mkdir()
 
     def add(self, schema, records):
-        pq.write_table(arrow_table(schema, records), f"{self.watched}/{next(self.numbers)}.parquet")
+        number = next(self.numbers)
+        path = f"{self.watched}/{number}.parquet"
+        pq.write_table(arrow_table(schema, records), path)
+        # Spark reads the oldest file first, and two quick writes could share a modification time.
+        os.utime(path, (ORIGIN_S + number, ORIGIN_S + number))
 
     def add_ticks(self, *ticks):
         self.add("ticks", [(next(self.numbers), "A", at(time), price, 1.0, at(0)) for time, price in ticks])

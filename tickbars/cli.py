@@ -16,6 +16,7 @@ from tickbars.functions.line_protocol import MEASUREMENT
 from tickbars.jobs.bar_upkeep import backfill_bars
 from tickbars.jobs.end_to_end import csv_to_dashboard
 from tickbars.jobs.history import CandleHistory, load_candles
+from tickbars.jobs.points import RetainedPoints, write_rollups
 from tickbars.jobs.publish import publish_csv_folder
 from tickbars.operators.bars import BAR_COLUMNS
 from tickbars.operators.documents import latest_bars
@@ -85,6 +86,21 @@ def load_history(spark: SparkSession, args: Namespace) -> DataFrame:
     return merged.groupBy("outcome").count()
 
 
+def roll_up(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Roll whole days of minute points up into five-minute, hourly and daily bars in a folder."""
+    rollups = write_rollups(spark.read.schema(POINT_DDL).parquet(args.points), args.folder)
+    return rollups.read().groupBy("width_s").count()
+
+
+def expire(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Thin a folder's points before a cutoff to one per hour, after storing any new days given."""
+    table = RetainedPoints(spark, args.folder)
+    if args.new_days:
+        table.store_days(spark.read.schema(POINT_DDL).parquet(args.new_days))
+    table.expire(args.cutoff)
+    return table.read().groupBy("width_s").count()
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Compact a keyed table in a folder, and print the subfolders that it no longer needs."""
     table = BarTable(spark, args.folder)
@@ -138,6 +154,8 @@ COMMANDS: dict[Callable, Sequence[str]] = {
     archive: (*_SUBSCRIPTION, "--archive", "--quarantine"),
     backfill: ("folder", "--topic", *_RESULT),
     load_history: ("csv", "folder", "--quarantine", "--token", *_RESULT),
+    roll_up: ("points", "folder", *_RESULT),
+    expire: ("folder", "--cutoff", "--new-days", *_RESULT),
     compact: ("folder",),
     peek: ("--topic", "--messages", *_RESULT),
     latest: ("folder", "--bars", *_RESULT),
@@ -186,6 +204,7 @@ def _options(environment: Mapping[str, str], checkpoint_variable: str) -> dict[s
     offsets = environment.get("KAFKA_STARTING_OFFSETS", "latest")
     return {
         "csv": {"help": "folder of CSV files"},
+        "points": {"help": "Parquet minute points"},
         "folder": {"help": "the folder to work on"},
         "panel": {"choices": PANELS},
         "view": {"choices": TICK_VIEWS},
@@ -213,6 +232,8 @@ def _options(environment: Mapping[str, str], checkpoint_variable: str) -> dict[s
         "--parquet": {"action": "store_true", "help": "the folder holds Parquet points"},
         "--start": {"type": _instant, "required": True, "help": "ISO time, UTC unless it has an offset"},
         "--end": {"type": _instant, "required": True, "help": "ISO time, included in the range"},
+        "--cutoff": {"type": _instant, "required": True, "help": "ISO time of a whole hour"},
+        "--new-days": {"help": "Parquet minute points that replace the days they cover"},
         "--interval": {"type": int, "default": 60, "help": "bucket width in seconds (default: %(default)s)"},
         "--output": {"help": "write the whole result to this new Parquet folder"},
         "--show": {"type": int, "default": 50, "help": "rows to print otherwise (default: %(default)s)"},

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.functions.numbers import positive
-from tickbars.operators.joins import join_summary
 from tickbars.operators.returns import CANDLE_KEY, clean_candles
 from tickbars.schemas import CANDLE_NUMBERS
 from tickbars.scratch import materialize
@@ -67,7 +66,8 @@ def _standardized(history: DataFrame) -> DataFrame:
     norms = features.groupBy("asset_id").agg(
         *(F.expr(f"struct(avg({name}) as mean, stddev_pop({name}) as spread) as usual_{name}") for name in FEATURES)
     )
-    return join_summary(features, norms, ["asset_id"]).selectExpr(
+    # Stored, the norms serve all three passes, and Spark knows from their size whether to broadcast them.
+    return features.join(materialize(norms, "norms"), "asset_id").selectExpr(
         *CANDLE_KEY,
         *(f"coalesce(try_divide({name} - usual_{name}.mean, usual_{name}.spread), 0d) as {name}" for name in FEATURES),
         " + ".join(f"int({name} is null)" for name in FEATURES) + " as unusable_features",

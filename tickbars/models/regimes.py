@@ -68,7 +68,7 @@ def _features(history: DataFrame, span: int) -> DataFrame:
         )
         .withColumn("usual_volatility", F.try_divide(F.sum("total").over(all_hours), F.sum("count").over(all_hours)))
     )
-    return hourly.join(norms, ["asset_id", "hour_of_day"]).selectExpr(
+    return hourly.join(materialize(norms, "norms"), ["asset_id", "hour_of_day"]).selectExpr(
         *CANDLE_KEY,
         "volatility",
         f"coalesce(ln(try_divide(volatility, usual_volatility) + {_VOLATILITY_FLOOR}d), 0d) as x",
