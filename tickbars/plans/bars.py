@@ -11,7 +11,7 @@ from tickbars.operators.point_lines import parse_lines
 from tickbars.plans import sql_parts as sql
 from tickbars.plans.topic import TOPIC_TICKS
 from tickbars.schemas import MEASURES
-from tickbars.scratch import cached, scratch_folder
+from tickbars.scratch import materialize, scratch_folder
 from tickbars.sinks import bar_table, export
 from tickbars.sinks.bar_table import BarTable
 from tickbars.sinks.fan_out import BarSinks
@@ -111,8 +111,8 @@ def fan_out_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver all batches, without their replays, to both sinks, and return the audit table."""
     folder = scratch_folder(spark, "fan-out")
     sinks = BarSinks.open(spark, f"{folder}/table", f"{folder}/export", f"{folder}/audit")
-    with cached(_writes(spark, data_dir).distinct()) as writes:
-        sinks.deliver(writes, writer="catch-up", write_order=["write_id"])
+    writes = materialize(_writes(spark, data_dir).distinct(), "writes")
+    sinks.deliver(writes, writer="catch-up", write_order=["write_id"])
     return sinks.audit.read().drop("writer", "export_failed", "audited_at")
 
 

@@ -64,7 +64,7 @@ class BarSinks:
     def deliver(self, bars: DataFrame, writer: str, write_order: Sequence[str] = (), token: str | None = None) -> None:
         """Write one or more batches of bars to the table, then the export, then the audit.
 
-        ``bars`` are read three times, so pass them cached. They need a ``write_order`` if keys can repeat.
+        ``bars`` are read three times, so cache or store them first. They need a ``write_order`` if keys can repeat.
         A failed upsert raises, which makes a stream replay the batch. A failed export is logged and marked
         in the audit.
         """
