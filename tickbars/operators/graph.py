@@ -1,4 +1,4 @@
-"""Connected components of a graph of names.
+"""Connected components of a graph of names or numbers.
 
 The method is the alternating large-star and small-star of Kiveris et al., "Connected Components in
 MapReduce and Beyond" (2014), which needs a number of passes that is at most polylogarithmic in the longest
@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,13 +24,30 @@ def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
     ``nodes`` has one text column of distinct names, and ``links`` has two, in any direction.
     """
+    edges = least_connected(links)
+    sizes = edges.groupBy(F.col("lower").alias("group")).agg((F.count("*") + 1).alias("group_size"))
+    members = nodes.toDF("node").join(edges, "node", "left").selectExpr("node", "coalesce(lower, node) as group")
+    return join_summary(members, sizes, ["group"], "left").fillna({"group_size": 1})
+
+
+def least_connected(links: DataFrame) -> DataFrame:
+    """Attach every linked ``node`` to ``lower``, the least node of its group. That node has no row itself."""
     oriented = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) as node", "least(a, b) as lower")
     edges = _settle(oriented)
     while not _is_star_forest(edges):
         edges = _settle(_small_star(_large_star(edges)))
-    sizes = edges.groupBy(F.col("lower").alias("group")).agg((F.count("*") + 1).alias("group_size"))
-    members = nodes.toDF("node").join(edges, "node", "left").selectExpr("node", "coalesce(lower, node) as group")
-    return join_summary(members, sizes, ["group"], "left").fillna({"group_size": 1})
+    return edges
+
+
+def least_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of ``size`` nodes held in one task, the least node that the links from ``left`` to ``right`` reach."""
+    root = np.arange(size)
+    while (apart := root[left] != root[right]).any():
+        left, right = root[left[apart]], root[right[apart]]
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(root[root], root):
+            root = root[root]
+    return root
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
@@ -55,23 +74,13 @@ def _is_star_forest(edges: DataFrame) -> bool:
 
 
 def _settle(edges: DataFrame) -> DataFrame:
-    return materialize(edges.distinct().mapInArrow(_shortcut, "node string, lower string"), "links")
+    return materialize(edges.distinct().mapInArrow(_shortcut, edges.schema), "links")
 
 
 def _shortcut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn the chains that lie within one Arrow batch into stars, which saves passes over the cluster."""
     for batch in batches:
-        parent: dict[str, str] = {}
-        for ends in zip(batch["node"].to_pylist(), batch["lower"].to_pylist()):
-            low, high = sorted(_root(parent, name) for name in ends)
-            if low != high:
-                parent[high] = low
-        attached = list(parent)
-        yield pa.record_batch([attached, [_root(parent, name) for name in attached]], schema=batch.schema)
-
-
-def _root(parent: dict[str, str], name: str) -> str:
-    while name in parent:
-        parent[name] = parent.get(parent[name], parent[name])
-        name = parent[name]
-    return name
+        names = pa.concat_arrays(batch.columns).unique().sort()
+        root = least_reachable(len(names), *(pc.index_in(ends, names).to_numpy() for ends in batch.columns))
+        attached = np.flatnonzero(root != np.arange(len(names)))
+        yield pa.record_batch([names.take(attached), names.take(root[attached])], schema=batch.schema)
