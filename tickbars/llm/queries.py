@@ -11,11 +11,19 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.llm.corpus import read_table
+from tickbars.llm.corpus import in_fold, read_table
 from tickbars.llm.decontamination import find_contamination
+from tickbars.llm.jaccard import jaccard_join
+from tickbars.llm.language_model import score_documents, train_language_model
+from tickbars.llm.licenses import fit_licenses, scan_licenses
 from tickbars.llm.mixing import plan_mix, repeating_weights
+from tickbars.llm.quality import fit_grades, grade_documents
+from tickbars.llm.substrings import remove_repeated_substrings
+from tickbars.llm.subwords import Subwords
+from tickbars.llm.toxicity import tag_toxicity, train_on_document_labels
 from tickbars.llm.url_filter import judge_urls, rule_table
 from tickbars.llm.vector_search import build_index, top_k
+from tickbars.llm.words import WORD_PATTERN
 
 # Rules for whole sites, which outrank the words that mark a host as advertising, gambling, pornography or spam.
 SITE_RULES = (
@@ -32,6 +40,31 @@ MIX_WEIGHTS, MIX_VOLUME, MIX_REPEATS = (3, 1, 2), 1.5, 2
 _LOWER_TEXT = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that are linked by three-word shingles at least 0.9 alike."""
+    return jaccard_join(read_table(spark, data_dir, "documents"), shingle_words=3, threshold=0.9)
+
+
+NEAR_DUPLICATE_GROUPS_SQL = f"""
+with recursive docs as (select doc_id, regexp_extract_all({_LOWER_TEXT}, '{WORD_PATTERN}') w from documents),
+words as (select doc_id, len(w) n, unnest(w) word, unnest(range(len(w))) i from docs),
+shingles as (
+    select distinct doc_id, string_agg(word, ' ') over ahead shingle from words
+    window ahead as (partition by doc_id order by i rows between current row and 2 following)
+    qualify i = 0 or i + 3 <= n),
+sizes as (select doc_id, count(shingle) n_shingles from docs left join shingles using (doc_id) group by doc_id),
+pairs as (
+    select x.doc_id a, y.doc_id b, count(*) shared
+    from shingles x join shingles y on x.shingle = y.shingle and x.doc_id != y.doc_id group by all),
+links as (
+    select a, b from pairs join sizes x on a = x.doc_id join sizes y on b = y.doc_id
+    where 100 * shared >= 90 * (x.n_shingles + y.n_shingles - shared)),
+reach(doc_id, other) as (select doc_id, doc_id from docs union select doc_id, b from reach join links on other = a)
+select doc_id, n_shingles, min(other) component_id, (select count(*) from links where a = doc_id) n_links
+from sizes join reach using (doc_id) group by doc_id, n_shingles
+"""
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in ten-word passages of the benchmark, and of which items."""
     found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
@@ -51,10 +84,10 @@ items as (select item_id, regexp_extract_all({_LOWER_TEXT}, '[^\x00-\x2F\x3A-\x6
 patterns as (
     select item_id, n, unnest([array_to_string(w[i:i + n - 1], ' ') for i in range(1, len(w) - n + 2)]) passage
     from (select *, least(len(w), 10) n from items where len(w) > 0)),
+words as (select doc_id, unnest(w) word, unnest(range(len(w))) i from docs),
 passages as (
-    select doc_id, n, unnest(range(1, len(w) - n + 2)) i,
-        unnest([array_to_string(w[j:j + n - 1], ' ') for j in range(1, len(w) - n + 2)]) passage
-    from docs, (select distinct n from patterns)),
+    select doc_id, n, i, string_agg(word, ' ') over ahead passage from words, (select distinct n from patterns)
+    window ahead as (partition by doc_id, n order by i rows between current row and n - 1 following)),
 hits as (
     select doc_id, item_id::varchar item, unnest(range(i, i + n)) word from passages join patterns using (n, passage))
 select doc_id, any_value(len(w)) n_words, count(distinct word) n_hit, count(distinct item) n_items,
@@ -82,6 +115,25 @@ from scores qualify rank <= 10
 """
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under models that were trained on four fifths of the corpus."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = score_documents(docs, train_language_model(docs.where(~in_fold(1)), Subwords.load()))
+    return scores.select("doc_id", in_fold(1).alias("held_out"), *scores.columns[1:])
+
+
+WORD_FREQUENCY_SCORES_SQL = f"""
+with tokens as (
+    select doc_id, crc32(doc_id::varchar) % 5 = 1 held_out,
+        unnest(regexp_extract_all({_LOWER_TEXT}, '{WORD_PATTERN}') || ['']) token from documents),
+counts as (select token, count(*) c from tokens where not held_out group by token),
+totals as (select coalesce(sum(c), 0)::bigint n, count(*) v from counts)
+select doc_id, held_out, count(*) n_tokens, count(c) n_known, n train_tokens,
+    sum(log10((coalesce(c, 0) + 0.5) / (n + 0.5 * (v + 1)))) base_score
+from tokens left join counts using (token), totals group by doc_id, held_out, n
+"""
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page by a site ``rule``, or failing that by a ``pattern`` of unwanted host words."""
     rules = [*SITE_RULES, *((f"*^{word}^*", "block", 0) for word in UNWANTED_HOST_WORDS)]
@@ -104,8 +156,53 @@ group by page_id, host, path
 """
 
 
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade each document from 0 (junk) over 1 (well written but toxic) to 2, and keep those likely to reach 1."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    grade = F.col("quality") * (2 - F.coalesce("toxic", F.lit(0)))
+    model = fit_grades(docs, labels.where(~in_fold(0)).select("doc_id", grade.alias("grade")))
+    graded = grade_documents(docs, model, min_grade=1)
+    return graded.select("doc_id", in_fold(0).alias("held_out"), "expected_grade", "tail_probability", "keep")
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence families that each document states, and the paragraphs that state them."""
+    docs = read_table(spark, data_dir, "documents")
+    return scan_licenses(docs, fit_licenses(docs)).select("doc_id", "licenses", "license_findings")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of one and a half times the corpus takes from each document."""
     plan = plan_mix(read_table(spark, data_dir, "documents"), repeating_weights(MIX_WEIGHTS), MIX_VOLUME, MIX_REPEATS)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to 50-word passages of earlier ones, and a digest of the words it keeps."""
+    cut = remove_repeated_substrings(read_table(spark, data_dir, "documents").select("doc_id", "text"), min_words=50)
+    kept = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD_PATTERN), 0)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.array_join(kept, " "), 256).alias("kept_sha256"))
+
+
+REPEATED_PASSAGES_SQL = f"""
+with docs as (select doc_id, regexp_extract_all(coalesce(text, ''), '{WORD_PATTERN}') w from documents),
+words as (select doc_id, len(w) n, unnest(w) word, unnest(range(len(w))) i from docs),
+passages as (
+    select *, if(i + 50 <= n, string_agg(word, ' ') over ahead, null) passage from words
+    window ahead as (partition by doc_id order by i rows between current row and 49 following)),
+repeats as (select *, passage is not null and doc_id > min(doc_id) over (partition by passage) seen from passages),
+judged as (
+    select doc_id, i, word, bool_or(seen) over (partition by doc_id order by i rows 49 preceding) removed from repeats)
+select doc_id, count(word) n_words, count(word) filter (removed) n_removed,
+    sha256(coalesce(string_agg(word, ' ' order by i) filter (not removed), '')) kept_sha256
+from docs left join judged using (doc_id) group by doc_id
+"""
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and offending spans, by a tagger that saw the labels of four fifths of the ids."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    tagged = tag_toxicity(docs, train_on_document_labels(docs, labels.where(~in_fold(0))))
+    score, predicted = F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted")
+    return tagged.select("doc_id", in_fold(0).alias("held_out"), score, predicted, "toxic_spans")

@@ -26,6 +26,7 @@ class Words:
     words of ``vocabulary``. ``starts`` and ``stops`` are byte offsets, in which text ``i`` begins at ``origins[i]``.
     """
 
+    texts: Sequence[bytes]
     vocabulary: pa.LargeBinaryArray
     ids: np.ndarray
     bounds: np.ndarray
@@ -53,6 +54,15 @@ class Words:
         """For each position, a 64-bit hash of its word, which is the same in every batch."""
         return hash_words(self.vocabulary.to_pylist()).take(self.ids)
 
+    def character_spans(self, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+        """The starts and the stops, in code points within their texts, of rising ranges of positions."""
+        owners = self.owners_at(firsts)
+        offsets = np.array([self.starts[firsts], self.stops[lasts - 1]]) - self.origins[owners]
+        for owner, first, count in zip(*np.unique(owners, return_index=True, return_counts=True)):
+            continuations = np.flatnonzero(np.frombuffer(self.texts[owner], np.uint8) >> 6 == 0b10)
+            offsets[:, first : first + count] -= np.searchsorted(continuations, offsets[:, first : first + count])
+        return offsets
+
 
 def split_words(texts: Sequence[bytes], separators: bytes = WHITE_SPACE, lower: bool = True) -> Words:
     """Cut texts at the ``separators``, which include the space. ``lower`` folds A-Z and no other letters."""
@@ -65,18 +75,9 @@ def split_words(texts: Sequence[bytes], separators: bytes = WHITE_SPACE, lower:
     encoded = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
     origins = bounds_of([len(text) + 1 for text in texts])
     bounds = np.searchsorted(starts, origins)
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), bounds, starts, stops, origins)
+    return Words(texts, encoded.dictionary, encoded.indices.to_numpy(), bounds, starts, stops, origins)
 
 
 def hash_words(words: Iterable[bytes]) -> np.ndarray:
     """An unsigned 64-bit hash of each word."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)
-
-
-def character_offsets(texts: Sequence[bytes], owners: np.ndarray, byte_offsets: np.ndarray) -> np.ndarray:
-    """Turn byte offsets into counts of code points. Row ``i`` holds offsets into text ``owners[i]``, which rise."""
-    result = byte_offsets.copy()
-    for owner, first, count in zip(*np.unique(owners, return_index=True, return_counts=True)):
-        continuations = np.flatnonzero(np.frombuffer(texts[owner], np.uint8) >> 6 == 0b10)
-        result[first : first + count] -= np.searchsorted(continuations, byte_offsets[first : first + count])
-    return result
