@@ -11,6 +11,7 @@ from tickbars.llm.words import Words, hash_words
 
 _PREFIX_BYTES = (4, 5, 6, 7)
 _SKETCH_SIZE = 8
+_LEAST_TEXTS = 4
 
 
 def spelling_features(words: Words) -> np.ndarray:
@@ -28,26 +29,49 @@ def find_cues(
 
     A cue is ``min_lift`` times as frequent in toxic texts as in clean ones, and too lopsided for chance: among
     all features that as many texts have, fewer than ``false_cues`` are expected to look like it. Copies and near
-    copies count once, or all the rare words of a much-copied toxic text would pass.
+    copies count once, or all the rare words of a much-copied toxic text would pass. The search is repeated on the
+    toxic texts that no cue explains yet, among which the cues of smaller languages and topics stand out.
     """
     seen: set[int] = set()
-    counted = [_texts_per_feature(words, toxic, _first_of_their_kind(words, seen)) for words, toxic in chunks]
-    if not counted:
-        return np.empty(0, np.uint64)
-    listed, listed_toxic, listed_all = map(np.concatenate, zip(*counted))
-    features, numbers = np.unique(listed, return_inverse=True)
-    in_toxic, in_all = np.bincount(numbers, listed_toxic), np.bincount(numbers, listed_all).astype(np.int64)
-    if not 0 < in_toxic.sum() < in_all.sum():
-        return features[:0]
-    chance, in_clean = in_toxic.sum() / in_all.sum(), in_all - in_toxic
-    # The Chernoff bound on the probability of a count this far from its expectation.
-    surprise = _divergence(in_toxic, in_all * chance) + _divergence(in_clean, in_all * (1 - chance))
-    lopsided = np.bincount(in_all)[in_all] * np.exp(-surprise) < false_cues
-    return features[lopsided & (in_toxic / chance >= min_lift * in_clean / (1 - chance))]
-
-
-def _divergence(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
-    return observed * np.log(np.maximum(observed, 1) / expected)
+    parts = [_Occurrences(words, toxic, _first_of_their_kind(words, seen)) for words, toxic in chunks]
+    cues = np.empty(0, np.uint64)
+    if not parts:
+        return cues
+    features, numbers = np.unique(np.concatenate([part.features for part in parts]), return_inverse=True)
+    in_clean = np.bincount(numbers, np.concatenate([part.in_clean for part in parts]))
+    in_toxic = np.bincount(numbers, np.concatenate([part.in_unexplained(cues) for part in parts]))
+    lifted = in_toxic * in_clean.sum() > min_lift * in_clean * in_toxic.sum()
+    while len(found := features[lifted & (_expected_by_chance(in_toxic, in_clean) < false_cues)]):
+        cues = np.append(cues, found)
+        in_toxic = np.bincount(numbers, np.concatenate([part.in_unexplained(cues) for part in parts]))
+    return cues
+
+
+class _Occurrences:
+    """The ``features`` of a chunk, how many clean texts have each, and which toxic texts do."""
+
+    def __init__(self, words: Words, toxic: np.ndarray, counted: np.ndarray):
+        self.features, numbers = np.unique(spelling_features(words), return_inverse=True)
+        owners = words.owners()
+        pairs = np.unique_counts((numbers[words.ids] * len(toxic) + owners[:, None])[counted[owners]]).values
+        held, holders = (part.astype(np.int32) for part in np.divmod(pairs, len(toxic)))
+        self.in_clean = np.bincount(held[~toxic[holders]], minlength=len(self.features))
+        self._held, self._holders = held[toxic[holders]], holders[toxic[holders]]
+
+    def in_unexplained(self, cues: np.ndarray) -> np.ndarray:
+        """For each feature, the number of toxic texts that have it but none of the ``cues``."""
+        explained = np.isin(self._holders, self._holders[np.isin(self.features, cues)[self._held]])
+        return np.bincount(self._held[~explained], minlength=len(self.features))
+
+
+def _expected_by_chance(in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
+    """The Chernoff bound on how many equally common features would fall into toxic texts as often by chance."""
+    in_all = (in_toxic + in_clean).astype(np.int64)
+    surprise = sum(
+        observed * np.log(np.maximum(observed, 1) / np.maximum(in_all * observed.sum() / max(in_all.sum(), 1), 1e-300))
+        for observed in (in_toxic, in_clean)
+    )
+    return np.where(in_toxic >= _LEAST_TEXTS, np.bincount(in_all)[in_all] * np.exp(-surprise), np.inf)
 
 
 def _first_of_their_kind(words: Words, seen: set[int]) -> np.ndarray:
@@ -58,12 +82,3 @@ def _first_of_their_kind(words: Words, seen: set[int]) -> np.ndarray:
         fresh.append(2 * len(sketch & seen) < max(len(sketch), 1))
         seen |= sketch
     return np.array(fresh)
-
-
-def _texts_per_feature(words: Words, toxic: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, ...]:
-    features, numbers = np.unique(spelling_features(words), return_inverse=True)
-    owners = words.owners()
-    pairs = np.unique_counts((numbers[words.ids] * len(toxic) + owners[:, None])[counted[owners]]).values
-    held, holders = np.divmod(pairs, len(toxic))
-    in_toxic, in_all = np.bincount(held, toxic[holders], len(features)), np.bincount(held, minlength=len(features))
-    return features[in_all > 0], in_toxic[in_all > 0], in_all[in_all > 0]

@@ -26,7 +26,7 @@ from tickbars.llm.toxic_cues import find_cues, spelling_features
 from tickbars.llm.words import NON_ALPHANUMERIC, Words, split_words
 
 MAX_DOCUMENTS = 8_000
-MAX_BYTES = 32 << 20
+MAX_BYTES = 16 << 20
 # Training keeps this many words on each side of one that is spelled like a toxic word, and one stretch in so
 # many of the rest, where there is little to learn.
 _CONTEXT_WORDS, _STRETCH_WORDS, _STRETCH_PERIOD = 2, 16, 32
@@ -189,11 +189,17 @@ def _continues(words: Words) -> np.ndarray:
 
 
 def _fit(examples: Sequence[tuple[Words, np.ndarray]], penalty: float = 0.05) -> SpanTagger:
-    """Maximize the conditional likelihood of the words' labels, with weights for the features seen on toxic words."""
+    """Maximize the conditional likelihood of the words' labels.
+
+    There are weights for the features seen on toxic words, and for the clean words that begin as those do.
+    """
     seen = [features for words, toxic in examples for features in _features_of_toxic_words(words, toxic)]
     features = np.unique(np.concatenate([np.empty(0, np.uint64), *seen]))
     if not len(features):
         return SpanTagger(features, np.zeros(1), -20.0, 0.0)
+    spellings = (spelling_features(words) for words, _ in examples)
+    lookalikes = [own[positions_in(features, own[:, 1]) < len(features), 0] for own in spellings]
+    features = np.unique(np.concatenate([features, *lookalikes]))
     chain, toxic = _informative_stretches(examples, features)
     toxic_pairs = np.count_nonzero(toxic[1:] & toxic[:-1] & chain.continues[1:])
 
