@@ -36,11 +36,27 @@ def test_the_factor_is_the_leading_eigenvector(spark, tables):
     assert_rows(learning.market_factor(spark, tables), expected, abs_tol=1e-9)
 
 
-def test_a_market_too_large_to_decompose_directly_gives_the_same_factor(spark):
+def assert_leading_eigenvector(spark, returns: np.ndarray, only_one: bool = True):
+    found = rows(factor.market_factor(returns_frame(spark, {f"{no:04d}": own for no, own in enumerate(returns)})))
+    loadings, matrix = np.array([row[1] for row in found]), np.corrcoef(returns)
+    values, vectors = np.linalg.eigh(matrix)
+    assert (np.linalg.norm(loadings), found[0][2] * len(returns)) == pytest.approx((1, values[-1]), rel=1e-9)
+    np.testing.assert_allclose(matrix @ loadings, values[-1] * loadings, atol=1e-7)
+    if only_one:
+        np.testing.assert_allclose(loadings, vectors[:, -1] * np.sign(vectors[:, -1].sum()), atol=1e-7)
+    return values[-1] / values[-2] - 1
+
+
+def test_the_factor_of_a_large_market_is_found_beside_one_almost_as_strong(spark):
     random = np.random.default_rng(0)
-    market = random.normal(size=100)
-    returns = returns_frame(spark, {str(beta): beta * market + random.normal(0, 0.3, 100) for beta in (1, 2, 3, -2)})
-    assert_rows(factor.market_factor(returns, direct_assets=0), rows(factor.market_factor(returns)), abs_tol=1e-8)
+    _, *waves = np.linalg.qr(np.column_stack([np.ones(90), random.normal(size=(90, 89))]))[0].T
+    noise = random.normal(0, 0.1, (1_601, 87)) @ waves[2:]
+    assert assert_leading_eigenvector(spark, np.array(waves)[np.arange(1_601) % 2] + noise) < 0.005
+
+
+def test_one_of_two_equally_strong_factors_is_returned(spark):
+    turns = np.arange(32) * np.pi / 2
+    assert assert_leading_eigenvector(spark, np.array([np.sin(turns), np.cos(turns)] * 3), only_one=False) < 1e-12
 
 
 def garch_walk(returns, omega, alpha, beta):
@@ -101,6 +117,14 @@ def test_garch_fits_awkward_series_that_span_many_slices(spark):
     assert_good_garch_fits(rows(garch.garch_volatility(returns_frame(spark, series), slice_s=5_000)), series)
 
 
+def test_garch_finds_the_narrow_peak_that_an_early_bad_print_makes(spark):
+    series = {}
+    for seed, place in product(range(3), (10, 15, 20)):
+        returns = series[f"{seed} {place}"] = np.random.default_rng(seed).normal(0, 1e-3, 300)
+        returns[place : place + 2] += np.log([100, 0.01])
+    assert_good_garch_fits(rows(garch.garch_volatility(returns_frame(spark, series))), series)
+
+
 def test_clusters_are_settled_and_near_the_best_possible(spark, tables):
     found = as_pandas(learning.asset_clusters(spark, tables))
     logs = np.log(found[["volatility", "turnover"]].to_numpy())
@@ -212,11 +236,18 @@ def test_a_flat_market_is_calm(spark):
     assert set(rows(regimes.volatility_regimes(history_frame(spark, candles)), "regime")) == {("calm",)}
 
 
-def test_anomaly_scores_single_out_planted_faults(spark):
+def test_a_stale_stretch_does_not_make_steady_trading_look_turbulent(spark):
+    random = np.random.default_rng(3)
+    returns = np.where(np.arange(5_000) // 300 == 7, 0, random.normal(0, 0.001, 5_000))
+    candles = pd.DataFrame({"close_price": np.exp(returns.cumsum()), "volume": random.lognormal(size=5_000)})
+    assert set(rows(regimes.volatility_regimes(history_frame(spark, candles)), "regime")) == {("calm",)}
+
+
+def ordinary_candles() -> pd.DataFrame:
     random = np.random.default_rng(2)
     activity = random.lognormal(0, 0.5, 2_000)
     reach = 0.001 * activity * random.lognormal(0, 0.1, 2_000)
-    candles = pd.DataFrame(
+    return pd.DataFrame(
         {
             "open_price": 1.0,
             "high_price": 1 + reach,
@@ -227,8 +258,24 @@ def test_anomaly_scores_single_out_planted_faults(spark):
             "trade_count": 100 * activity,
         }
     )
+
+
+def test_a_mispriced_candle_is_an_anomaly_and_a_minute_without_trades_is_not(spark):
+    candles = ordinary_candles()
+    candles.loc[700, ["open_price", "high_price", "low_price", "close_price", "vwap"]] *= 100
+    idle = candles["trade_count"].argmin()
+    candles.loc[idle] = 1.0
+    candles.loc[idle, ["volume", "trade_count", "vwap"]] = 0.0
+    scores = as_pandas(anomalies.candle_anomaly_scores(history_frame(spark, candles)))
+    found = scores.sort_values("candle_ts", ignore_index=True)
+    assert list(found.loc[700, ["is_anomaly", "main_feature"]]) == [True, "price_jump"]
+    assert list(found.loc[idle, ["is_anomaly", "unusable_features"]]) == [False, 0]
+
+
+def test_anomaly_scores_single_out_planted_faults(spark):
+    candles = ordinary_candles()
     # The quietest candle gets a volume that is ordinary on its own, but not with so few trades.
-    washed, inverted = int(activity.argmin()), 5
+    washed, inverted = int(candles["trade_count"].argmin()), 5
     candles.loc[washed, "volume"] = 2.0
     candles.loc[inverted, "high_price"] = 0.5
 

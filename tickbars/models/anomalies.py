@@ -2,7 +2,7 @@
 
 Features are standardized per asset and share one covariance matrix. The score is the Mahalanobis distance,
 so heavy volume along with a wide range and many trades is ordinary, while the same volume in a few trades
-at a flat price is not.
+at a flat price is not, and neither is a candle that is priced far from the one before it.
 """
 
 from __future__ import annotations
@@ -12,22 +12,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.functions.numbers import positive
-from tickbars.operators.returns import CANDLE_KEY, clean_candles
+from tickbars.operators.indicators import asset_timeline
+from tickbars.operators.joins import join_summary
+from tickbars.operators.ordered import latest, with_earlier
+from tickbars.operators.returns import CANDLE_KEY, clean_candles, usable_candles
 from tickbars.schemas import CANDLE_NUMBERS
 from tickbars.scratch import materialize
 
 # Each is null where an input is missing or impossible. Square roots and logarithms tame the long tails.
 FEATURES = {
     "price_move": "sqrt(abs(ln(close_price) - ln(open_price)))",
+    "price_jump": "sqrt(abs(ln(close_price) - ln(previous_close)) / sqrt(minutes_passed))",
     "price_range": "if(high_price >= low_price, sqrt(ln(high_price) - ln(low_price)), null)",
     "vwap_gap": "if(vwap < low_price or vwap > high_price, null, sqrt(abs(ln(vwap) - ln(close_price))))",
     "volume": "ln(volume)",
     "trade_count": "ln(trade_count)",
 }
 
-# Five independent normal features pass this distance in about one candle of 7,000.
+# Six independent normal features pass this distance in about one candle of 3,000.
 THRESHOLD = 5.0
 _RIDGE = 0.01
+_SIZES = ("volume", "trade_count")
 
 
 def candle_anomaly_scores(history: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -56,13 +61,29 @@ def candle_anomaly_scores(history: DataFrame, threshold: float = THRESHOLD) -> D
     )
 
 
+def _inputs(history: DataFrame) -> DataFrame:
+    """Clean candles with null for impossible numbers, and the close before each, which for the first is its open.
+
+    A minute without trades is no fault: a size of zero counts as the asset's smallest, and it needs no ``vwap``.
+    """
+    numbers = [name for name in CANDLE_NUMBERS if name != "close_price"]
+    smallest = usable_candles(history).groupBy("asset_id").agg(
+        *(F.coalesce(F.min(positive(name)), F.lit(1.0)).alias(f"least_{name}") for name in _SIZES)
+    )
+    previous = latest(F.struct("candle_ts", "close_price"))
+    candles = with_earlier(clean_candles(history, numbers), asset_timeline(), previous=previous)
+    usable = {name: positive(name) for name in numbers}
+    usable |= {name: F.when(F.col(name) == 0, F.col(f"least_{name}")).otherwise(usable[name]) for name in _SIZES}
+    usable["vwap"] = F.coalesce(usable["vwap"], F.expr("if(volume = 0, close_price, null)"))
+    usable["previous_close"] = F.coalesce("previous.close_price", positive("open_price"), "close_price")
+    usable["minutes_passed"] = F.expr("greatest((unix_seconds(candle_ts) - unix_seconds(previous.candle_ts)) / 60, 1)")
+    return join_summary(candles, smallest, ["asset_id"]).withColumns(usable)
+
+
 def _standardized(history: DataFrame) -> DataFrame:
     """Each feature in standard deviations from its asset's mean, and 0 where it is unusable."""
-    inputs = [name for name in CANDLE_NUMBERS if name != "close_price"]
-    candles = clean_candles(history, inputs).withColumns({name: positive(name) for name in inputs})
-    features = materialize(
-        candles.selectExpr(*CANDLE_KEY, *(f"{formula} as {name}" for name, formula in FEATURES.items())), "features"
-    )
+    formulas = [f"{formula} as {name}" for name, formula in FEATURES.items()]
+    features = materialize(_inputs(history).selectExpr(*CANDLE_KEY, *formulas), "features")
     norms = features.groupBy("asset_id").agg(
         *(F.expr(f"struct(avg({name}) as mean, stddev_pop({name}) as spread) as usual_{name}") for name in FEATURES)
     )

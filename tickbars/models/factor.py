@@ -1,33 +1,37 @@
 """The strongest common factor of asset returns: the leading eigenvector of their correlation matrix.
 
-Spark reduces the returns to the matrix, tile by tile. A matrix of checked, small size is then decomposed
-directly; a larger one stays a table and is multiplied with a vector table until that settles.
+The matrix is never built. With X the scaled returns, it is applied to a few vectors at a time as X'(Xv), which
+takes two joins and two aggregations. The vectors are a table with one row per asset, and they grow into a block
+Krylov basis with thick restarts (Wu and Simon, 2000). Only the basis's small Gram matrix is collected.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.operators.correlation import BLOCK_ASSETS, pair_sums
+from tickbars.operators.joins import join_summary
 from tickbars.scratch import materialize
 
-DIRECT_ASSETS = 1_500
-_TOLERANCE = 1e-9
-_MAX_STEPS = 500
+# Each step adds this many vectors to the basis, and keeps that many of the best so far.
+_BLOCK, _KEPT = 16, 48
+# The search stops at this residual, relative to the eigenvalue, or once the loadings are known to this accuracy.
+_RESIDUAL, _ACCURACY = 1e-11, 1e-10
 
 
-def market_factor(returns: DataFrame, least_returns: int = 30, direct_assets: int = DIRECT_ASSETS) -> DataFrame:
+def market_factor(returns: DataFrame, least_returns: int = 30) -> DataFrame:
     """Each asset's ``loading`` on the first principal component, and the ``explained_share`` of variance.
 
     Assets need ``least_returns`` returns that are not all equal. A missing return counts as the asset's
-    mean. The loadings have unit length and a sum that is not negative.
+    mean. The loadings have unit length and a sum that is not negative. If several factors are equally strong,
+    they are those of one of them.
     """
+    returns = materialize(returns, "returns")
     norms = returns.groupBy("asset_id").agg(
         F.count("*").alias("return_count"),
         F.avg("log_return").alias("mean"),
@@ -39,38 +43,68 @@ def market_factor(returns: DataFrame, least_returns: int = 30, direct_assets: in
     if not asset_count:
         return assets.selectExpr("asset_id", "0d as loading", "0d as explained_share")
 
-    scaled = returns.join(assets, "asset_id").withColumn("log_return", F.expr("(log_return - mean) / length"))
-    entries = pair_sums(scaled, math.ceil(asset_count / BLOCK_ASSETS)).select("asset_a", "asset_b", "sum_ab")
-    solve = _decompose if asset_count <= direct_assets else _iterate
-    loadings, eigenvalue = solve(assets.select("asset_id"), entries)
-    return loadings.withColumn("explained_share", F.lit(eigenvalue / asset_count))
-
-
-def _decompose(assets: DataFrame, entries: DataFrame) -> tuple[DataFrame, float]:
-    names = assets.toArrow()["asset_id"].combine_chunks().sort()
-    upper = entries.toArrow()
-    a, b = (pc.index_in(upper[side], names).to_numpy() for side in ("asset_a", "asset_b"))
-    matrix = np.eye(len(names))
-    matrix[a, b] = matrix[b, a] = upper["sum_ab"].to_numpy()
-    values, vectors = np.linalg.eigh(matrix)
-    loadings = vectors[:, -1] * math.copysign(1, vectors[:, -1].sum())
-    return assets.sparkSession.createDataFrame(pa.table({"asset_id": names, "loading": loadings})), float(values[-1])
-
-
-def _iterate(assets: DataFrame, entries: DataFrame) -> tuple[DataFrame, float]:
-    """Power iteration. The matrix has no negative eigenvalue, so the greatest one dominates."""
-    mirrored = entries.selectExpr("stack(2, asset_a, asset_b, asset_b, asset_a) as (target, asset_id)", "sum_ab")
-    matrix = materialize(mirrored.union(assets.selectExpr("asset_id", "asset_id", "1d")), "matrix")
-    # Near the equal-weighted market, but uneven, so as not to start at a right angle to the answer.
-    vector = assets.selectExpr("asset_id", "1 + xxhash64(asset_id) / 2e19d as loading")
-    for _ in range(_MAX_STEPS):
-        product = matrix.join(vector, "asset_id").groupBy("target").agg(
-            F.expr("sum(sum_ab * loading) as image"), F.expr("max(if(target = asset_id, loading, null)) as before")
-        )
-        product = materialize(product, "vector")
-        length, total = product.selectExpr("sqrt(sum(image * image))", "sum(image)").first()
-        stepped = product.withColumn("loading", F.col("image") / math.copysign(length, total))
-        vector = stepped.selectExpr("target as asset_id", "loading")
-        if stepped.where(F.expr("abs(loading - before)") > _TOLERANCE).isEmpty():
-            return vector, length
-    raise RuntimeError("no single factor stands out: the two greatest eigenvalues are almost equal")
+    scaled = returns.join(assets, "asset_id").selectExpr("asset_id", "candle_ts", "(log_return - mean) / length as x")
+    start = F.array(F.lit(1.0), *(F.xxhash64("asset_id", F.lit(number)) / 2.0**63 for number in range(1, _BLOCK)))
+    nothing = F.array().cast("array<double>")
+    vectors = assets.select("asset_id", nothing.alias("basis"), nothing.alias("images"), start.alias("new"))
+    while True:
+        grown = materialize(_with_new_images(scaled, vectors), "krylov-basis")
+        values, mixes = _ritz_pairs(grown)
+        vectors = _restarted(grown, values, mixes)
+        first, second, total = vectors.selectExpr(
+            "sqrt(sum(new[0] * new[0]))", "sqrt(sum(new[1] * new[1]))", "sum(basis[0])"
+        ).first()
+        gap = values[0] - values[1] - second if len(values) > 1 else 0.0
+        if not first > max(_RESIDUAL * values[0], _ACCURACY * gap):
+            loading = (F.col("basis")[0] * math.copysign(1, total)).alias("loading")
+            return vectors.select("asset_id", loading, F.lit(values[0].item() / asset_count).alias("explained_share"))
+
+
+def _with_new_images(scaled: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Append the ``new`` vectors to the ``basis``, and their products with the matrix to its ``images``."""
+
+    def weighted_sums(name: str) -> Column:
+        return F.expr(f"array({', '.join(f'sum(x * {name}[{number}])' for number in range(_BLOCK))})")
+
+    # Stored, the vectors have a known size, from which Spark decides whether to broadcast them.
+    weighted = scaled.join(materialize(vectors.select("asset_id", "new"), "new-vectors"), "asset_id")
+    by_time = weighted.groupBy("candle_ts").agg(weighted_sums("new").alias("scores"))
+    images = join_summary(scaled, by_time, ["candle_ts"]).groupBy("asset_id").agg(weighted_sums("scores").alias("more"))
+    return vectors.join(images, "asset_id").selectExpr("asset_id", "basis || new as basis", "images || more as images")
+
+
+def _ritz_pairs(grown: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The best estimates of the eigenvalues, falling, and the mixes of the basis that estimate their vectors."""
+
+    def products(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            basis = _matrix(batch["basis"])
+            cells = (basis.T @ np.stack([basis, _matrix(batch["images"])])).ravel()
+            yield pa.record_batch({"cell": np.arange(len(cells)), "product": cells})
+
+    sums = grown.mapInArrow(products, "cell long, product double").groupBy("cell").sum("product").toArrow()
+    size = math.isqrt(len(sums) // 2)
+    gram, projected = sums.sort_by("cell")[1].to_numpy().reshape(2, size, size)
+    lengths = np.sqrt(np.diag(gram)).clip(min=1e-150)
+    spread, directions = np.linalg.eigh(gram / np.outer(lengths, lengths))
+    independent = spread > 1e-6
+    orthonormal = directions[:, independent] / np.sqrt(spread[independent]) / lengths[:, None]
+    values, rotations = np.linalg.eigh(orthonormal.T @ (projected + projected.T) @ orthonormal / 2)
+    return values[::-1][:_KEPT], (orthonormal @ rotations[:, ::-1])[:, :_KEPT]
+
+
+def _restarted(grown: DataFrame, values: np.ndarray, mixes: np.ndarray) -> DataFrame:
+    """The estimated eigenvectors as the ``basis``, with the residuals of the leading ones as the ``new`` vectors."""
+
+    def restart(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            basis, images = _matrix(batch["basis"]) @ mixes, _matrix(batch["images"]) @ mixes
+            residuals = (images - basis * values) @ np.eye(len(values), _BLOCK)
+            lists = {"basis": list(basis), "images": list(images), "new": list(residuals)}
+            yield pa.record_batch({"asset_id": batch["asset_id"], **lists})
+
+    return grown.mapInArrow(restart, "asset_id string, basis array<double>, images array<double>, new array<double>")
+
+
+def _matrix(lists: pa.ListArray) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)

@@ -12,6 +12,9 @@ So the fit takes three passes over slices of the history:
 2. a histogram of ``shocks`` with the squared returns in each bin, which adds up across slices and is all
    that the search for each beta's best ``omega`` and ``alpha`` needs;
 3. the exact likelihood and next variance of those candidates, of which the likeliest wins.
+
+Wherever the likelihood could still peak between two of the betas tried, the passes are repeated for that asset
+on a finer grid there.
 """
 
 from __future__ import annotations
@@ -32,12 +35,16 @@ _BETAS = np.array([0.0, *(1 / (1 + np.exp(-np.linspace(-4.5, 6.3, 38)))), MAX_PE
 # Variances are in units of the asset's mean square. Bins are this wide in their logarithm.
 _BIN_WIDTH = 0.2
 _TINY = 1e-12
-# Where each search starts, as alpha's share of the room that beta leaves it.
-_STARTING_SHARES = np.array([0.1, 0.9])
-_SEARCH_STEPS = 25
+# Where the searches start: alpha's share of the room that beta leaves it, and the level against the mean square.
+# One bad print can put the best level many orders of magnitude below that, in a valley of its own.
+_STARTING_SHARES, _STARTING_LEVELS = np.array([(0.1, 1), (0.9, 1), (0.9, 1e-7), (1e-3, 1e-7), (1e-7, 1e-4)]).T
+# In log-likelihood per return: a step that gains less ends a search, and a gap that could hide more is refined.
+_SETTLED_STEP, _SETTLED_GAP = 2e-6, 1e-3
+_GAP_PARTS, _NARROWEST_GAP = 16, 1e-7
 
 _SLICE = ["asset_id", "slice"]
 _SLICE_DDL = "asset_id string, slice bigint"
+_FIT = ("return_count", "omega", "alpha", "beta")
 _BIN_SUMS = ("return_count", "squares", "shocks", "settled")
 
 
@@ -50,68 +57,96 @@ def garch_volatility(returns: DataFrame, least_returns: int = 50, slice_s: int =
     squares = materialize(returns.selectExpr("asset_id", "candle_ts", "log_return * log_return as square"), "squares")
     slice_no = time_slot("candle_ts", uncrowded_width(squares, ["asset_id"], "candle_ts", slice_s))
     timed = squares.select("asset_id", slice_no.alias("slice"), F.unix_micros("candle_ts").alias("time"), "square")
+    grids = timed.select("asset_id").distinct().withColumn("betas", F.lit(_BETAS.tolist()))
+    fits = materialize(_fits(timed, grids, least_returns), "garch-fits")
+    while True:
+        tried = fits.groupBy("asset_id").applyInPandas(_finer_grid, "asset_id string, betas array<double>")
+        grids = materialize(tried, "garch-grids")
+        if grids.isEmpty():
+            break
+        finer = _fits(timed.join(grids, "asset_id", "left_semi"), grids, least_returns)
+        fits = fits.union(materialize(finer, "garch-fits"))
+    best = fits.groupBy("asset_id").agg(F.max(F.struct("log_likelihood", *_FIT, "next_volatility")).alias("best"))
+    return best.select("asset_id", *(f"best.{name}" for name in (*_FIT, "log_likelihood", "next_volatility")))
+
+
+def _fits(timed: DataFrame, grids: DataFrame, least_returns: int) -> DataFrame:
+    """The best fit for each of the ``betas`` in each asset's grid."""
     slices = timed.groupBy(_SLICE)
-
-    effects = slices.applyInPandas(_slice_effect, f"{_SLICE_DDL}, length bigint, total double, effect array<double>")
-    start_ddl = f"{_SLICE_DDL}, position bigint, inherited array<double>, return_count bigint, mean_square double"
-    starts = effects.groupBy("asset_id").applyInPandas(_chain_slices, start_ddl)
+    wanted = timed.select(_SLICE).distinct().join(grids, "asset_id")
+    effect_ddl = f"{_SLICE_DDL}, betas array<double>, length bigint, total double, effect array<double>"
+    effects = slices.cogroup(materialize(wanted, "slices").groupBy(_SLICE)).applyInPandas(_slice_effect, effect_ddl)
+    start_ddl = "betas array<double>, position bigint, inherited array<double>, return_count bigint, mean_square double"
+    starts = effects.groupBy("asset_id").applyInPandas(_chain_slices, f"{_SLICE_DDL}, {start_ddl}")
     starts = materialize(starts.where(f"return_count >= {least_returns:d} and mean_square > 0"), "starts")
 
-    bin_ddl = "asset_id string, beta_no bigint, bin bigint, " + ", ".join(f"{name} double" for name in _BIN_SUMS)
+    bin_ddl = "asset_id string, beta double, bin bigint, " + ", ".join(f"{name} double" for name in _BIN_SUMS)
     candidates = (
         slices.cogroup(starts.groupBy(_SLICE))
         .applyInPandas(_slice_histogram, bin_ddl)
-        .groupBy("asset_id", "beta_no", "bin")
+        .groupBy("asset_id", "beta", "bin")
         .agg(*(F.expr(f"sum({name}) as {name}") for name in _BIN_SUMS))
         .groupBy("asset_id")
         .applyInPandas(_candidates, "asset_id string, levels array<double>, alphas array<double>")
     )
 
-    fit = ["return_count", "omega", "alpha", "beta"]
     fit_ddl = "return_count bigint, omega double, alpha double, beta double, likelihood double, variance double"
     return (
         slices.cogroup(starts.join(candidates, "asset_id").groupBy(_SLICE))
         .applyInPandas(_slice_likelihoods, f"{_SLICE_DDL}, {fit_ddl}")
-        .groupBy("asset_id", *fit)
+        .groupBy("asset_id", *_FIT)
         .agg(F.expr("sum(likelihood) as log_likelihood"), F.expr("sqrt(max_by(variance, slice)) as next_volatility"))
-        .groupBy("asset_id")
-        .agg(F.max(F.struct("log_likelihood", *fit, "next_volatility")).alias("best"))
-        .select("asset_id", *(f"best.{name}" for name in (*fit, "log_likelihood", "next_volatility")))
     )
 
 
+def _finer_grid(key: tuple, fits: pd.DataFrame) -> pd.DataFrame:
+    """New betas for the gaps that could hide a better fit, if there are any.
+
+    Around a peak the likelihood is concave, so within a gap it stays below the lines through the gaps on either side.
+    """
+    fits = fits.sort_values("beta")
+    betas, likelihood = fits["beta"].to_numpy(), (fits["log_likelihood"] / fits["return_count"]).to_numpy()
+    widths, slopes = np.diff(betas), np.diff(likelihood) / np.diff(betas)
+    inside = widths * np.linspace(0, 1, _GAP_PARTS + 1)[1:-1, None]
+    from_left = likelihood[:-1] + np.append(np.inf, slopes[:-1]) * inside
+    from_right = likelihood[1:] - np.append(slopes[1:], -np.inf) * (widths - inside)
+    hope = np.minimum(from_left, from_right).max(axis=0) - likelihood.max()
+    finer = (betas[:-1] + inside)[:, (hope > _SETTLED_GAP) & (widths > _NARROWEST_GAP)]
+    return pd.DataFrame([(*key, np.sort(finer.ravel()))] if finer.size else [])
+
+
 def _in_time_order(rows: pd.DataFrame) -> np.ndarray:
     return rows["square"].to_numpy()[np.argsort(rows["time"].to_numpy())]
 
 
-def _shocks(squares: np.ndarray, inherited: np.ndarray) -> np.ndarray:
+def _shocks(squares: np.ndarray, betas: np.ndarray, inherited: np.ndarray) -> np.ndarray:
     """The decayed sum before each return and after the last: a row per position and a column per beta."""
-    sums = np.vstack([inherited, np.repeat(squares[:, None], len(_BETAS), axis=1)])
+    sums = np.vstack([inherited, np.repeat(squares[:, None], len(betas), axis=1)])
     reach = 1
     while reach < len(sums):
-        sums[reach:] += sums[:-reach] * _BETAS**reach
+        sums[reach:] += sums[:-reach] * betas**reach
         reach *= 2
     return sums
 
 
-def _fading(position: int, length: int) -> np.ndarray:
+def _fading(betas: np.ndarray, position: int, length: int) -> np.ndarray:
     """The weight that the first variance still has: a row per position and a column per beta."""
-    return _BETAS ** (position + np.arange(length))[:, None]
+    return betas ** (position + np.arange(length))[:, None]
 
 
-def _slice_effect(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    squares = _in_time_order(rows)
-    return pd.DataFrame([(*key, len(squares), squares.sum(), _shocks(squares, 0 * _BETAS)[-1])])
+def _slice_effect(key: tuple, rows: pd.DataFrame, grid: pd.DataFrame) -> pd.DataFrame:
+    squares, betas = _in_time_order(rows), grid["betas"][0]
+    return pd.DataFrame([(*key, betas, len(squares), squares.sum(), _shocks(squares, betas, 0 * betas)[-1])])
 
 
 def _chain_slices(key: tuple, effects: pd.DataFrame) -> pd.DataFrame:
     """What each slice of an asset inherits. This sees one row per slice."""
-    count = effects["length"].sum()
+    betas, count = effects["betas"][0], effects["length"].sum()
     mean_square = effects["total"].sum() / count
-    starts, position, inherited = [], 0, 0 * _BETAS
+    starts, position, inherited = [], 0, 0 * betas
     for piece in effects.sort_values("slice").itertuples():
-        starts.append((*key, piece.slice, position, inherited, count, mean_square))
-        position, inherited = position + piece.length, inherited * _BETAS**piece.length + piece.effect
+        starts.append((*key, piece.slice, betas, position, inherited, count, mean_square))
+        position, inherited = position + piece.length, inherited * betas**piece.length + piece.effect
     return pd.DataFrame(starts)
 
 
@@ -121,18 +156,18 @@ def _slice_histogram(rows: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame()
     start = starts.iloc[0]
     squares = _in_time_order(rows) / start.mean_square
-    shocks = _shocks(squares, start.inherited / start.mean_square)[:-1]
-    fading = _fading(start.position, len(squares))
+    shocks = _shocks(squares, start.betas, start.inherited / start.mean_square)[:-1]
+    fading = _fading(start.betas, start.position, len(squares))
     settled = 1 - fading
 
     shock_bin = np.floor(np.log(shocks + _TINY) / _BIN_WIDTH)
-    fading_bin = np.floor(np.log((fading + 1e-6) / (settled + 1e-6)) / (3 * _BIN_WIDTH))
-    codes = (shock_bin * 1_000 + fading_bin).astype(np.int64) * len(_BETAS) + np.arange(len(_BETAS))
+    fading_bin = np.floor(np.log((fading + _TINY) / (settled + _TINY)) / (3 * _BIN_WIDTH))
+    codes = (shock_bin * 1_000 + fading_bin).astype(np.int64) * len(start.betas) + np.arange(len(start.betas))
     member, distinct = pd.factorize(codes.ravel())
-    weights = (np.ones(codes.size), np.repeat(squares, len(_BETAS)), shocks.ravel(), settled.ravel())
+    weights = (np.ones(codes.size), np.repeat(squares, len(start.betas)), shocks.ravel(), settled.ravel())
     sums = {name: np.bincount(member, weight) for name, weight in zip(_BIN_SUMS, weights)}
-    bins, beta_nos = np.divmod(distinct, len(_BETAS))
-    return pd.DataFrame({"asset_id": start.asset_id, "beta_no": beta_nos, "bin": bins, **sums})
+    bins, beta_nos = np.divmod(distinct, len(start.betas))
+    return pd.DataFrame({"asset_id": start.asset_id, "beta": start.betas[beta_nos], "bin": bins, **sums})
 
 
 def _candidates(key: tuple, bins: pd.DataFrame) -> pd.DataFrame:
@@ -141,9 +176,8 @@ def _candidates(key: tuple, bins: pd.DataFrame) -> pd.DataFrame:
     The multiplicative updates are those of Itakura-Saito factorization (Fevotte and Idier, 2011). They keep
     both parameters positive and need no step size.
     """
-    bins = bins.sort_values(["beta_no", "bin"])
-    beta_no = bins["beta_no"].to_numpy()
-    first_bins = np.flatnonzero(np.diff(beta_no, prepend=-1))
+    bins = bins.sort_values(["beta", "bin"])
+    betas, first_bins, beta_no = np.unique(bins["beta"], return_index=True, return_inverse=True)
     count, squares = bins["return_count"].to_numpy(), bins["squares"].to_numpy()
     shocks, settled = bins["shocks"].to_numpy() / count, bins["settled"].to_numpy() / count
 
@@ -153,17 +187,19 @@ def _candidates(key: tuple, bins: pd.DataFrame) -> pd.DataFrame:
     def variances() -> np.ndarray:
         return level[:, beta_no] * settled + alpha[:, beta_no] * shocks + (1 - settled)
 
-    room = (MAX_PERSISTENCE - _BETAS) * (1 - _TINY)
+    room = (MAX_PERSISTENCE - betas) * (1 - _TINY)
     alpha = _STARTING_SHARES[:, None] * room
-    level = 1 - alpha / (1 - _BETAS)
-    for _ in range(_SEARCH_STEPS):
+    level = _STARTING_LEVELS[:, None] * (1 - alpha / (1 - betas))
+    cost = np.inf
+    while True:
         variance = variances()
+        before, cost = cost, per_beta(count * np.log(variance) + squares / variance) / (2 * per_beta(count[None]))
+        if not (before - cost > _SETTLED_STEP).any():
+            break
         observed, expected = squares / variance**2, count / variance
         level = np.maximum(level * per_beta(settled * observed) / (per_beta(settled * expected) + _TINY), _TINY)
         alpha = np.minimum(alpha * per_beta(shocks * observed) / (per_beta(shocks * expected) + _TINY), room)
-    variance = variances()
-    cost = per_beta(count * np.log(variance) + squares / variance)
-    best_start = (cost.argmin(axis=0), np.arange(len(_BETAS)))
+    best_start = (cost.argmin(axis=0), np.arange(len(betas)))
     return pd.DataFrame([(*key, level[best_start], alpha[best_start])])
 
 
@@ -173,16 +209,16 @@ def _slice_likelihoods(rows: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame
         return pd.DataFrame()
     start = starts.iloc[0]
     squares = _in_time_order(rows)
-    shocks = _shocks(squares, start.inherited)
-    fading = _fading(start.position, len(shocks))
+    shocks = _shocks(squares, start.betas, start.inherited)
+    fading = _fading(start.betas, start.position, len(shocks))
     variance = start.mean_square * (start.levels * (1 - fading) + fading) + start.alphas * shocks
     densities = -0.5 * (np.log(2 * np.pi * variance[:-1]) + squares[:, None] / variance[:-1])
     return pd.DataFrame(
         {
             **start[[*_SLICE, "return_count"]],
-            "omega": start.levels * (1 - _BETAS) * start.mean_square,
+            "omega": start.levels * (1 - start.betas) * start.mean_square,
             "alpha": start.alphas,
-            "beta": _BETAS,
+            "beta": start.betas,
             "likelihood": densities.sum(axis=0),
             "variance": variance[-1],
         }

@@ -23,6 +23,8 @@ from tickbars.scratch import materialize
 
 # A share of the asset's usual volatility that keeps the logarithm of a flat stretch within reach.
 _VOLATILITY_FLOOR = 0.1
+# Regimes closer than this ratio of volatilities, or a calm one rarer than this, are one regime and its tail.
+_LEAST_CONTRAST, _LEAST_CALM_SHARE = 1.4, 0.1
 _RIDGE = 1e-3
 _SETTLED = 1e-4
 _MAX_ITERATIONS = 500
@@ -33,10 +35,12 @@ def volatility_regimes(history: DataFrame, span: int = 15) -> DataFrame:
 
     ``volatility`` is the root mean square return of the last ``span`` candles. It is set against the asset's own
     norm, and their volume against the asset's norm for that hour of the day, so one model serves all assets.
+    Stretches that are mostly flat, as in a stale feed, are left out of the fit, and wholly flat ones are calm.
     """
     features = _features(history, span)
-    (slope_x, slope_y), offset = _fit_log_odds(*density_grid(features.where(F.isnotnull("volatility"))), span)
-    log_odds = F.col("x") * float(slope_x) + F.col("y") * float(slope_y) + offset
+    (slope_x, slope_y), offset = _fit_log_odds(*density_grid(features.where("moving")), span)
+    evidence = F.col("x") * float(slope_x) + F.col("y") * float(slope_y) + offset
+    log_odds = F.when(F.col("volatility") > 0, evidence).otherwise(-math.inf)
     return features.select(
         *CANDLE_KEY,
         F.when(log_odds > 0, "turbulent").otherwise("calm").alias("regime"),
@@ -51,6 +55,7 @@ def _features(history: DataFrame, span: int) -> DataFrame:
         frame = window.rowsBetween(1 - span, 0)
         return {
             "volatility": F.sqrt(F.avg("minute.square").over(frame)),
+            "moving": 2 * F.count_if(F.col("minute.square") > 0).over(frame) >= span,
             "log_volume": F.avg("minute.log_volume").over(frame),
         }
 
@@ -62,8 +67,8 @@ def _features(history: DataFrame, span: int) -> DataFrame:
     norms = (
         hourly.groupBy("asset_id", "hour_of_day")
         .agg(
-            F.sum("volatility").alias("total"),
-            F.count("volatility").alias("count"),
+            F.expr("sum(volatility) filter (where moving) as total"),
+            F.count_if("moving").alias("count"),
             F.avg("log_volume").alias("usual_log_volume"),
         )
         .withColumn("usual_volatility", F.try_divide(F.sum("total").over(all_hours), F.sum("count").over(all_hours)))
@@ -71,6 +76,7 @@ def _features(history: DataFrame, span: int) -> DataFrame:
     return hourly.join(materialize(norms, "norms"), ["asset_id", "hour_of_day"]).selectExpr(
         *CANDLE_KEY,
         "volatility",
+        "moving",
         f"coalesce(ln(try_divide(volatility, usual_volatility) + {_VOLATILITY_FLOOR}d), 0d) as x",
         "coalesce(log_volume - usual_log_volume, 0d) as y",
     )
@@ -96,4 +102,6 @@ def _fit_log_odds(cells: np.ndarray, weights: np.ndarray, span: int) -> tuple[np
         before, turbulent = turbulent, (1 + np.tanh((prior + slopes[0] * (cells[:, 0] - middles[0])) / 2)) / 2
         if np.abs(turbulent - before).max() < _SETTLED:
             break
+    if means[1, 0] - means[0, 0] < math.log(_LEAST_CONTRAST) or shares[0] < _LEAST_CALM_SHARE:
+        return np.zeros(2), -math.inf
     return slopes, float(prior - slopes @ middles)
