@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pytest
 
-from tests.support import as_pandas, assert_matches_sql, assert_rows, at, frame, rows, run_sql
+from tests.support import as_pandas, assert_matches_sql, assert_rows, at, data_folder, frame, rows, run_sql
+from tickbars.operators.boxes import Cells
 from tickbars.operators.correlation import return_correlation
 from tickbars.operators.patterns import similar_patterns
 from tickbars.operators.sketches import series_cardinality
@@ -91,6 +93,40 @@ def test_a_steady_climb_counts_as_constant(spark):
     assert rows(return_correlation(frame(spark, "candle_history", records))) == [("doubles", "wobbles", 499, None)]
 
 
+@pytest.mark.parametrize("wobble", [1e-8, 1e-10])
+def test_returns_that_barely_vary_are_correlated_accurately_over_several_days(spark, wobble):
+    noise = np.random.default_rng(6).normal(size=(3_000, 2)) @ [[1, 0.8], [0, 0.6]]
+    returns = 1e-3 + wobble * noise
+    returns[:50, 0] = noise[:50, 0] / 100
+    prices = np.exp(returns.cumsum(axis=0))
+    records = [
+        {"row_id": 2 * no + side, "asset_id": "AB"[side], "candle_ts": at(60 * no), "close_price": price}
+        for (no, side), price in np.ndenumerate(prices)
+        if no >= 50 * side
+    ]
+    expected = np.corrcoef(np.log(prices[51:] / prices[50:-1]).T)[0, 1]
+    assert_rows(return_correlation(frame(spark, "candle_history", records)), [("A", "B", 2_949, expected)], 1e-9)
+
+
+def test_the_work_of_a_pattern_query_barely_grows_with_the_history():
+    random, compared = np.random.default_rng(0), []
+    for size in (2**15, 2**18):
+        patterns = random.normal(size=(size + 60, 10)) * random.lognormal(0, 0.5, (size + 60, 1))
+        cells, hits = Cells(patterns[60:], np.zeros(size)), 0
+        for query in patterns[:60]:
+            distances = np.linalg.norm(cells.points - query, axis=1)
+            hits += (distances[cells.nearest(query, 0, 5, np.inf)] <= np.partition(distances, 4)[4]).sum()
+        assert hits == 5 * 60
+        compared.append(cells.compared)
+    assert compared[1] < 2 * compared[0]
+
+
+def test_neighbours_in_other_regions_are_found(spark):
+    history = load_table(spark, data_folder("sf0.01"), "candle_history")
+    whole, split = (similar_patterns(history, region_patterns=size) for size in (10**6, 200))
+    assert_rows(split.select("asset_id", "rank_no", "distance"), rows(whole, "asset_id", "rank_no", "distance"))
+
+
 def test_pattern_search_finds_the_true_nearest_neighbours(spark, tables):
     statement = f"""
         select asset_id, candle_ts, list(r) over ten as returns from {sql.MINUTE_RETURNS}

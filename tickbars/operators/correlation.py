@@ -1,13 +1,19 @@
 """How assets' returns move together.
 
-Joining returns on their time would make a row for every pair of assets in every minute. Instead, assets
-are dealt into blocks and time is cut into slices. A task takes one tile, two blocks over one slice, and
-gets the sums for all its pairs from a few matrix products; Spark adds the tiles up.
+Joining returns on their time would make a row for every pair of assets in every minute. Instead, assets are dealt
+into blocks and time is cut into slices. A task takes one tile, two blocks over one slice, and gets the moments of
+all its pairs from a few matrix products. The tiles of a pair of blocks are merged as matrices, and only then does a
+pair of assets become a row, if it is wanted at all.
+
+The moments are means and sums of squared deviations, merged as by Chan, Golub and LeVeque (1979), so returns that
+barely vary lose no accuracy and constant ones have a spread of exactly zero.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,20 +21,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.functions.times import HOUR, time_slot
+from tickbars.functions.times import DAY, time_slot
 from tickbars.operators.graph import connected_groups
 from tickbars.operators.returns import minute_returns, usable_candles
 
-BLOCK_ASSETS = 512
-SLICE_S = 6 * HOUR
+BLOCK_ASSETS = 256
+SLICE_S = DAY
 # A slice of whole minutes fits one dense matrix; times off the minute take further ones.
-_DENSE_ROWS = 384
-
-_SUMS = ("sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab")
-_TILE_DDL = "asset_a string, asset_b string, shared_count bigint, " + ", ".join(f"{s} double" for s in _SUMS)
+_DENSE_ROWS = 1_536
+# A spread this small against the sums it was subtracted from has lost digits, and is computed again directly.
+_CANCELLED = 1e-4
+_DIRECT_PAIRS = 1_024
 
-# A variance this small against the sum of squares is floating-point error, so that side is constant.
-_CONSTANT = 1e-13
+_TILE_DDL = "low int, high int, low_assets array<string>, high_assets array<string>, moments binary"
+_PAIR_DDL = "asset_a string, asset_b string, shared_count bigint, correlation double"
 
 
 def count_blocks(history: DataFrame, block_assets: int = BLOCK_ASSETS) -> int:
@@ -36,73 +42,112 @@ def count_blocks(history: DataFrame, block_assets: int = BLOCK_ASSETS) -> int:
     return max(1, math.ceil(history.agg(F.approx_count_distinct("asset_id", 0.1)).first()[0] / block_assets))
 
 
-def pair_sums(returns: DataFrame, blocks: int, slice_s: int = SLICE_S) -> DataFrame:
-    """For each ``asset_a`` < ``asset_b``: count, sums, squares and products over the times they share."""
-    tiles = returns.select(
+def return_correlation(
+    history: DataFrame, least_shared: int = 30, block_assets: int = BLOCK_ASSETS, at_least: float | None = None
+) -> DataFrame:
+    """The Pearson correlation of each pair's minute returns over their shared times; null if one is constant.
+
+    ``asset_a`` comes before ``asset_b``. With ``at_least``, weaker pairs never become rows.
+    """
+    blocks = count_blocks(history, block_assets)
+    dealt = minute_returns(history).select(
         "asset_id",
         F.unix_micros("candle_ts").alias("time"),
         "log_return",
-        time_slot("candle_ts", slice_s).alias("slice"),
+        time_slot("candle_ts", SLICE_S).alias("slice"),
         F.expr(f"int(pmod(xxhash64(asset_id), {blocks:d})) as block"),
         F.expr(f"explode(sequence(0, {blocks - 1:d})) as partner"),
     )
-    sums = tiles.groupBy(F.least("block", "partner"), F.greatest("block", "partner"), "slice").applyInArrow(
-        _tile_sums, _TILE_DDL
-    )
-    return sums.groupBy("asset_a", "asset_b").agg(
-        *(F.expr(f"sum({name}) as {name}") for name in ("shared_count", *_SUMS))
-    )
+    paired = dealt.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+    tiles = paired.drop("partner").groupBy("low", "high", "slice").applyInArrow(_tile_moments, _TILE_DDL)
 
+    def correlate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _pairs(reduce(_merge_tiles, _unpacked(batches)), max(least_shared, 1), at_least)
 
-def return_correlation(history: DataFrame, least_shared: int = 30, block_assets: int = BLOCK_ASSETS) -> DataFrame:
-    """The Pearson correlation of each pair's minute returns over their shared times; null if one is constant."""
-    sums = pair_sums(minute_returns(history), count_blocks(history, block_assets))
-    return (
-        sums.where(F.col("shared_count") >= least_shared)
-        .selectExpr(
-            "*",
-            "sum_aa - sum_a * sum_a / shared_count as spread_a",
-            "sum_bb - sum_b * sum_b / shared_count as spread_b",
-            "sum_ab - sum_a * sum_b / shared_count as together",
-        )
-        .selectExpr(
-            "asset_a",
-            "asset_b",
-            "shared_count",
-            f"""if(spread_a > {_CONSTANT}d * sum_aa and spread_b > {_CONSTANT}d * sum_bb,
-                   least(1d, greatest(-1d, together / sqrt(spread_a) / sqrt(spread_b))),
-                   null) as correlation""",
-        )
-    )
+    return tiles.groupBy("low", "high").applyInArrow(correlate, _PAIR_DDL)
 
 
 def correlation_groups(history: DataFrame, threshold: float = 0.5, least_shared: int = 30) -> DataFrame:
     """Group the assets that chains of correlations of at least ``threshold`` connect."""
-    links = return_correlation(history, least_shared).where(F.col("correlation") >= threshold)
+    links = return_correlation(history, least_shared, at_least=threshold)
     assets = usable_candles(history).select("asset_id").distinct()
     return connected_groups(assets, links.select("asset_a", "asset_b")).toDF("asset_id", "group_id", "group_size")
 
 
-def _tile_sums(tile: pa.Table) -> pa.Table:
-    """The sums of the pairs with one asset from each of the tile's blocks, which may be the same block."""
-    times, assets = tile["time"].unique(), tile["asset_id"].unique().sort()
-    row, column = pc.index_in(tile["time"], times).to_numpy(), pc.index_in(tile["asset_id"], assets).to_numpy()
-    block, partner = np.zeros((2, len(assets)), dtype=np.int32)
-    block[column], partner[column] = tile["block"], tile["partner"]
-
-    shared, sums, squares, products = _products(row, column, tile["log_return"].to_numpy(), len(assets))
-    a, b = np.nonzero(np.triu((shared > 0) & (partner[:, None] == block), k=1))
-    moments = (shared[a, b].astype(np.int64), sums[a, b], sums[b, a], squares[a, b], squares[b, a], products[a, b])
-    return pa.table([assets.take(a), assets.take(b), *moments], ["asset_a", "asset_b", "shared_count", *_SUMS])
-
-
-def _products(row: np.ndarray, column: np.ndarray, returns: np.ndarray, asset_count: int) -> np.ndarray:
-    """Per pair of columns, over their shared rows: the count, the first's sum and squares, and the products."""
-    totals = np.zeros((4, asset_count, asset_count))
-    for first in range(0, row.max() + 1, _DENSE_ROWS):
-        inside = (row >= first) & (row < first + _DENSE_ROWS)
-        cells = (row[inside] - first, column[inside])
-        values, present = np.zeros((2, _DENSE_ROWS, asset_count))
-        values[cells], present[cells] = returns[inside], 1.0
-        totals += (present.T @ present, values.T @ present, (values**2).T @ present, values.T @ values)
-    return totals
+def _tile_moments(tile: pa.Table) -> pa.Table:
+    """One row: the assets of the tile's two blocks, which may be the same, and the moments of all their pairs."""
+    low, high = tile["low"][0], tile["high"][0]
+    names = [tile["asset_id"].filter(pc.equal(tile["block"], block)).unique() for block in (low, high)]
+    columns = [pc.index_in(tile["asset_id"], assets).fill_null(-1).to_numpy() for assets in names]
+    parts, rows = np.divmod(pc.index_in(tile["time"], tile["time"].unique()).to_numpy(), _DENSE_ROWS)
+    returns = tile["log_return"].to_numpy()
+
+    def dense(side: int, part: int) -> np.ndarray:
+        inside = (parts == part) & (columns[side] >= 0)
+        values = np.full((rows.max() + 1, len(names[side])), np.nan)
+        values[rows[inside], columns[side][inside]] = returns[inside]
+        return values
+
+    moments = reduce(_merge_moments, (_moments(dense(0, part), dense(1, part)) for part in range(parts.max() + 1)))
+    listed = [pa.ListArray.from_arrays([0, len(assets)], assets) for assets in names]
+    fields = ["low", "high", "low_assets", "high_assets", "moments"]
+    return pa.table([[low], [high], *listed, [moments.tobytes()]], fields)
+
+
+def _moments(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each left and right column, over the rows where neither is NaN: count, means, spreads and co-spread."""
+    has_left, has_right = (np.isfinite(side).astype(float) for side in (left, right))
+    left_centre = np.nansum(left, axis=0) / has_left.sum(axis=0).clip(min=1)
+    right_centre = np.nansum(right, axis=0) / has_right.sum(axis=0).clip(min=1)
+    x, y = np.nan_to_num(left - left_centre), np.nan_to_num(right - right_centre)
+    count = has_left.T @ has_right
+    x_shift, y_shift = x.T @ has_right / count.clip(min=1), has_left.T @ y / count.clip(min=1)
+    x_squares, y_squares = (x * x).T @ has_right, has_left.T @ (y * y)
+    spreads = [x_squares - count * x_shift**2, y_squares - count * y_shift**2, x.T @ y - count * x_shift * y_shift]
+    moments = np.array([count, left_centre[:, None] + x_shift, right_centre + y_shift, *spreads])
+    doubtful = np.argwhere((spreads[0] < _CANCELLED * x_squares) | (spreads[1] < _CANCELLED * y_squares))
+    for first in range(0, len(doubtful), _DIRECT_PAIRS):
+        a, b = doubtful[first : first + _DIRECT_PAIRS].T
+        moments[1:, a, b] = _direct_moments(np.array([left[:, a], right[:, b]]))
+    return np.where(count > 0, moments, 0.0)
+
+
+def _direct_moments(pairs: np.ndarray) -> list[np.ndarray]:
+    """Means, spreads and co-spread of matched columns, measured from one of their own values."""
+    shared = np.where(np.isfinite(pairs).all(axis=0), pairs, np.nan)
+    origins = np.nanmin(shared, axis=1, keepdims=True)
+    shifts = np.nanmean(shared - origins, axis=1, keepdims=True)
+    x, y = np.nan_to_num(shared - origins - shifts)
+    return [*(origins + shifts)[:, 0], (x * x).sum(axis=0), (y * y).sum(axis=0), (x * y).sum(axis=0)]
+
+
+def _merge_moments(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    count, (dx, dy) = first[0] + second[0], second[1:3] - first[1:3]
+    share = second[0] / count.clip(min=1)
+    spreads = first[3:] + second[3:] + first[0] * share * np.array([dx * dx, dy * dy, dx * dy])
+    return np.array([count, first[1] + share * dx, first[2] + share * dy, *spreads])
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array, np.ndarray]]:
+    for batch in batches:
+        for low, high, moments in zip(batch["low_assets"], batch["high_assets"], batch["moments"]):
+            yield low.values, high.values, np.frombuffer(moments.as_py()).reshape(6, len(low), len(high))
+
+
+def _merge_tiles(*tiles: tuple[pa.Array, pa.Array, np.ndarray]) -> tuple[pa.Array, pa.Array, np.ndarray]:
+    lows, highs = (pa.concat_arrays([tile[side] for tile in tiles]).unique() for side in (0, 1))
+    aligned = np.zeros((len(tiles), 6, len(lows), len(highs)))
+    for target, (low, high, moments) in zip(aligned, tiles):
+        target[:, pc.index_in(low, lows).to_numpy()[:, None], pc.index_in(high, highs).to_numpy()] = moments
+    return lows, highs, _merge_moments(*aligned)
+
+
+def _pairs(tile: tuple[pa.Array, pa.Array, np.ndarray], least_shared: int, at_least: float | None) -> pa.RecordBatch:
+    lows, highs, (count, _, _, x_spread, y_spread, together) = tile
+    scale = np.sqrt(x_spread) * np.sqrt(y_spread)
+    correlation = np.divide(together, scale, out=np.full(scale.shape, np.nan), where=scale > 0).clip(-1, 1)
+    wanted = (count >= least_shared) & (at_least is None or correlation >= at_least)
+    a, b = np.nonzero(np.triu(wanted, 1) if lows.equals(highs) else wanted)
+    names = [pick(lows.take(a), highs.take(b)) for pick in (pc.min_element_wise, pc.max_element_wise)]
+    values = [count[a, b].astype(np.int64), pa.array(correlation[a, b], from_pandas=True)]
+    return pa.record_batch([*names, *values], ["asset_a", "asset_b", "shared_count", "correlation"])

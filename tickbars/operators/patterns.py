@@ -1,65 +1,84 @@
 """Exact nearest-neighbour search among stretches of consecutive minute returns.
 
-Patterns are filed into cells by the signs of their returns and the size band of their length. A query first
-searches the patterns with its own signs, which bounds how far its true neighbours can be, and then only the
-cells that could hold something within that bound. Both steps are equi-joins on the cell. As history grows the
-bound tightens, so a query reads an ever smaller share of it.
+Patterns are filed in one k-d tree whose depth grows with their number. Its upper levels, fitted on a sample, give
+the regions that Spark deals out to tasks, and each task builds the levels below. A query searches its own region,
+which bounds how far its neighbours can be, and then the other regions within that bound. The cells shrink as
+history grows, so a query compares a few thousand patterns whether there are thirty thousand or a million.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickbars.functions.times import MINUTE, shift_time
+from tickbars.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, shift_time, time_slot
 from tickbars.operators.bars import keep_latest
-from tickbars.operators.returns import CANDLE_KEY, earlier_closes
+from tickbars.operators.boxes import Boxes, Cells
+from tickbars.operators.ordered import Timeline, with_trailing
+from tickbars.operators.returns import CANDLE_KEY, clean_candles
 from tickbars.scratch import materialize
 
-# Each band is twice as long as the one before; the outer two are open-ended.
-_LOWEST_BAND, _HIGHEST_BAND = -16, 0
-# Signs are added to the cell until about this many patterns share them, up to a limit.
-_PATTERNS_PER_SIGNS = 256
-_MAX_SIGNS = 12
-_CELL = ["signs", "band"]
+REGION_PATTERNS = 65_536
+# The upper levels are fitted on this many patterns per region. Beyond their greatest depth, regions are split by hash.
+_SAMPLE_PER_REGION, _MAX_DEPTH = 32, 15
+# Keeps floating-point error from excluding a pattern that lies exactly on a bound.
+_MARGIN = 1 + 1e-9
 
 
 def price_patterns(history: DataFrame, length: int = 10) -> DataFrame:
     """Each run of ``length`` minute returns without a gap, as columns ``r0`` (the last) and up."""
-    lags = {f"close_{minutes}": minutes * MINUTE for minutes in range(length + 1)}
-    steps = [f"ln(close_{minutes} / close_{minutes + 1}) as r{minutes}" for minutes in range(length)]
-    return earlier_closes(history, lags).dropna().selectExpr(*CANDLE_KEY, *steps)
+    minute = MINUTE * MICROS_PER_SECOND
 
+    def earlier(window: WindowSpec) -> dict[str, Column]:
+        return {f"back_{count}": F.lag("back_0", count).over(window) for count in range(1, length + 1)}
 
-def similar_patterns(history: DataFrame, length: int = 10, k: int = 5) -> DataFrame:
+    # Candles off the minute form chains of their own.
+    chains = Timeline(["asset_id", "phase"], ["candle_ts"], time_slot("candle_ts", 6 * HOUR))
+    time = F.unix_micros("candle_ts").alias("time")
+    candles = clean_candles(history).select(
+        *CANDLE_KEY, F.pmod(time, F.lit(minute)).alias("phase"), F.struct(time, "close_price").alias("back_0")
+    )
+    steps = [f"ln(back_{count}.close_price / back_{count + 1}.close_price) as r{count}" for count in range(length)]
+    runs = with_trailing(candles, chains, "back_0", length, earlier)
+    return runs.where(f"back_0.time - back_{length}.time = {length * minute}").selectExpr(*CANDLE_KEY, *steps)
+
+
+def similar_patterns(
+    history: DataFrame, length: int = 10, k: int = 5, region_patterns: int = REGION_PATTERNS
+) -> DataFrame:
     """For each asset's latest pattern, the ``k`` nearest patterns of any asset that ended before it began."""
     steps = [f"r{i}" for i in range(length)]
     patterns = materialize(price_patterns(history, length), "patterns")
-    sign_count = min(length, _MAX_SIGNS, int(math.log2(max(1, patterns.count() / _PATTERNS_PER_SIGNS))))
-
-    latest = keep_latest(patterns, ["asset_id"], ["candle_ts"])
-    queries = _filed(latest, steps, sign_count).withColumn("ended_by", shift_time("candle_ts", -length * MINUTE))
-    candidates = _filed(_without_late_copies(patterns, steps, k), steps, sign_count).selectExpr(
-        *_CELL, "asset_id as match_asset_id", "candle_ts as match_ts", *(f"{step} as match_{step}" for step in steps)
+    distinct = _without_late_copies(patterns, steps, k)
+    count, draw = distinct.count(), F.xxhash64(*CANDLE_KEY)
+    depth = min((count // max(region_patterns, 2)).bit_length(), _MAX_DEPTH)
+    parts = count // (region_patterns << depth) + 1
+    regions = Boxes(_points(distinct.orderBy(draw).limit(_SAMPLE_PER_REGION << depth).select(steps).toArrow()), depth)
+
+    @F.arrow_udf("long")
+    def region_of(*returns: pa.Array) -> pa.Array:
+        return pa.array(regions.locate(_points(returns)))
+
+    @F.arrow_udf("array<long>")
+    def regions_within(*columns: pa.Array) -> pa.Array:
+        pairs = zip(columns[0].to_numpy(), _points(columns[1:]))
+        return pa.array([np.flatnonzero(regions.gaps(point) <= radius) for radius, point in pairs])
+
+    candidates = distinct.select(
+        *CANDLE_KEY, *steps, region_of(*steps).alias("region"), F.pmod(draw, F.lit(parts)).alias("part")
     )
-
-    same_signs = queries.withColumn("radius", F.lit(math.inf)).withColumn("band", _bands_in_reach())
-    kth_nearest = _nearest(same_signs, candidates, steps, k).where(F.col("rank_no") == k)
-    # The margin keeps floating-point error from excluding the very pattern that set the bound.
-    bounds = kth_nearest.selectExpr("asset_id", "distance * (1 + 1e-9) as radius")
+    queries = keep_latest(patterns, ["asset_id"], ["candle_ts"]).withColumn("region", region_of(*steps))
+    queries = materialize(queries.withColumn("candle_ts", shift_time("candle_ts", -length * MINUTE)), "queries")
+    found = _matches(queries.withColumn("radius", F.lit(math.inf)), candidates, steps, k, parts)
+    found = materialize(_ranked(found, k), "matches")
+    bounds = found.where(F.col("rank_no") == k).select("asset_id", (F.col("distance") * _MARGIN).alias("radius"))
     bounded = queries.join(bounds, "asset_id", "left").fillna({"radius": math.inf})
-    return _nearest(_signs_in_reach(bounded, sign_count).withColumn("band", _bands_in_reach()), candidates, steps, k)
-
-
-def _filed(patterns: DataFrame, steps: list[str], sign_count: int) -> DataFrame:
-    """Add each pattern's ``norm`` and its cell."""
-    signs = _sum(f"if(r{i} > 0, {1 << i}, 0)" for i in range(sign_count))
-    squares = _sum(f"{step} * {step}" for step in steps)
-    measured = patterns.selectExpr("*", f"{signs} as signs", f"sqrt({squares}) as norm")
-    return measured.withColumn("band", F.expr(_band("norm")))
+    further = bounded.withColumn("region", F.explode(F.array_remove(regions_within("radius", *steps), F.col("region"))))
+    return _ranked(found.drop("rank_no").union(_matches(further, candidates, steps, k, parts)), k)
 
 
 def _without_late_copies(patterns: DataFrame, steps: list[str], k: int) -> DataFrame:
@@ -74,39 +93,35 @@ def _without_late_copies(patterns: DataFrame, steps: list[str], k: int) -> DataF
     return printed.join(frequent, "fingerprint", "left_anti").unionByName(earliest)
 
 
-def _signs_in_reach(queries: DataFrame, sign_count: int) -> DataFrame:
-    """One row per query and ``signs`` within its ``radius``: each other sign is at least that return away."""
-    flip_cost = _sum(f"getbit(flips, {i}) * r{i} * r{i}" for i in range(sign_count))
-    return (
-        queries.withColumn("flips", F.expr(f"explode(sequence(0, {(1 << sign_count) - 1}))"))
-        .where(f"sqrt({flip_cost}) <= radius")
-        .withColumn("signs", F.expr("signs ^ flips"))
-    )
-
+def _points(returns: pa.Table | tuple[pa.Array, ...]) -> np.ndarray:
+    """Patterns under one fixed rotation, which keeps distances but spreads the many zero returns along every axis."""
+    matrix = np.column_stack([column.to_numpy() for column in returns])
+    rotation, _ = np.linalg.qr(np.random.default_rng(0).normal(size=(matrix.shape[1],) * 2))
+    return matrix @ rotation
 
-def _bands_in_reach() -> Column:
-    """One row per band within the ``radius``: another length is at least the difference in length away."""
-    return F.expr(f"explode(sequence({_band('norm - radius')}, {_band('norm + radius')}))")
 
+def _matches(probes: DataFrame, candidates: DataFrame, steps: list[str], k: int, parts: int) -> DataFrame:
+    """Search each probe's ``region`` for patterns within its ``radius`` that ended by its ``candle_ts``."""
 
-def _nearest(probes: DataFrame, candidates: DataFrame, steps: list[str], k: int) -> DataFrame:
-    squares = _sum(f"({step} - match_{step}) * ({step} - match_{step})" for step in steps)
-    nearest_first = Window.partitionBy("asset_id").orderBy("distance", "match_ts", "match_asset_id")
-    # Both sides grow with the data, and Spark would estimate the probes' size from before their explode.
-    return (
-        probes.hint("merge")
-        .join(candidates, _CELL)
-        .withColumn("distance", F.expr(f"sqrt({squares})"))
-        .where("match_ts <= ended_by and distance <= radius")
-        .withColumn("rank_no", F.row_number().over(nearest_first))
-        .where(F.col("rank_no") <= k)
-        .select("asset_id", "rank_no", "match_asset_id", "match_ts", "distance")
-    )
-
+    def search(asked: pa.Table, held: pa.Table) -> pa.Table:
+        found = [np.empty(0, np.int64)] * len(asked)
+        if len(asked) and len(held):
+            held = held.sort_by([(name, "ascending") for name in CANDLE_KEY])
+            cells = Cells(_points(held.select(steps)), held["candle_ts"].to_numpy())
+            wishes = zip(_points(asked.select(steps)), asked["candle_ts"].to_numpy(), asked["radius"].to_numpy())
+            found = [cells.nearest(point, latest, k, radius) for point, latest, radius in wishes]
+        asked = asked.take(np.repeat(np.arange(len(asked)), np.fromiter(map(len, found), np.int64)))
+        held = held.take(np.concatenate([np.empty(0, np.int64), *found]))
+        distances = np.linalg.norm([asked[step].to_numpy() - held[step].to_numpy() for step in steps], axis=0)
+        columns = [asked["asset_id"], held["asset_id"], held["candle_ts"].cast(pa.timestamp("us", "UTC")), distances]
+        return pa.table(columns, ["asset_id", "match_asset_id", "match_ts", "distance"])
 
-def _band(norm: str) -> str:
-    return f"floor(log2(least(greatest({norm}, pow(2, {_LOWEST_BAND})), pow(2, {_HIGHEST_BAND}))))"
+    to_all_parts = probes.withColumn("part", F.expr(f"explode(sequence(0L, {parts - 1:d}L))"))
+    together = to_all_parts.groupBy("region", "part").cogroup(candidates.groupBy("region", "part"))
+    return together.applyInArrow(search, "asset_id string, match_asset_id string, match_ts timestamp, distance double")
 
 
-def _sum(terms: Iterable[str]) -> str:
-    return " + ".join(terms) or "0"
+def _ranked(matches: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("asset_id").orderBy("distance", "match_ts", "match_asset_id"))
+    ranked = matches.select("asset_id", rank.alias("rank_no"), "match_asset_id", "match_ts", "distance")
+    return ranked.where(F.col("rank_no") <= k)
