@@ -11,7 +11,7 @@ import pytest
 from tests.support import INF, NAN, ORIGIN_S, assert_rows, at, data_folder, frame, plan_text, rows
 from tickbars.operators.bars import price_bars
 from tickbars.operators.messages import fallback_report, field_census, first_messages, partition_audit
-from tickbars.operators.ticks import normalize_ticks
+from tickbars.operators.ticks import message_tick_id, normalize_ticks
 from tickbars.session import scoped_settings
 from tickbars.sources.file_topic import FileTopic
 from tickbars.sources.kafka_topic import KafkaTopic
@@ -32,6 +32,9 @@ TICKS = {
     (None, b'{"timestamp":"2023-12-31T23:00:00.25-0100"}'): (at(0.25), None, None, None),
     (None, b'{"timestamp":1704067205.9,"CLOSE":9,"Asset_ID":2}'): (ARRIVAL, None, None, "2"),
     (None, b'{"timestamp":5.5}'): (ARRIVAL, None, None, None),
+    (None, b'{"timestamp":5.5,"close":"5.5"}'): (ARRIVAL, 5.5, None, None),
+    (None, b'{"book":{"timestamp":"5.5"},"vol":NaN,"timestamp":55e-1,"timestamp":"5.5"}'): (ARRIVAL, None, None, None),
+    (None, b'{"close":5.5,"vol":-Infinity,"timestamp":" 5.5"}'): (at(5 - ORIGIN_S), 5.5, None, None),
     (None, b'{"timestamp":"5.5"}'): (at(5 - ORIGIN_S), None, None, None),
     (None, b'{"timestamp":20240101}'): (datetime(1970, 8, 23, 6, 15, 1, tzinfo=UTC), None, None, None),
     (None, b'{"timestamp":"12:00:00","close":" 2 ","volume":"Infinity"}'): (ARRIVAL, 2.0, INF, None),
@@ -42,6 +45,7 @@ TICKS = {
     (b"K", b'{"close":1'): (ARRIVAL, None, None, "K"),
     (None, b'{"close":1} and more'): (ARRIVAL, None, None, None),
     (None, b'{"close":1},{"close":2}'): (ARRIVAL, None, None, None),
+    (None, b'{"symbol":"X","close":1},{"tickbars:end":1}] junk'): (ARRIVAL, None, None, None),
     (None, b'[{"close":1}]'): (ARRIVAL, None, None, None),
     (None, b'{"close":1,"symbol":"\xff"}'): (ARRIVAL, None, None, None),
     (None, b"{}"): (ARRIVAL, None, None, None),
@@ -70,6 +74,12 @@ def test_the_generated_code_is_small_enough_for_the_jvm_to_compile(spark, query)
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 7_000
 
 
+def test_tick_ids_differ_across_partitions_and_rise_with_the_offset(spark):
+    places = [(partition, offset) for offset in (1, 2, 10**12) for partition in (0, 1, 999)]
+    found = rows(frame(spark, "topic_messages", places).select(message_tick_id(), "partition_id", "msg_offset"))
+    assert [row[1:] for row in found] == places and len({row[0] for row in found}) == len(places)
+
+
 def test_asking_for_no_particular_number_ranks_all_messages(spark):
     places = [(partition, offset) for offset in (3, 4, 70_000, 10**12) for partition in (0, 5)]
     messages = frame(spark, "topic_messages", [(*place, None, b"\xff", ARRIVAL) for place in places])

@@ -28,6 +28,8 @@ _EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
 _MAY_BE_NUMBER = r"\d|(?i:nan|inf)"
 _EPOCH = r"\A[+-]?+\d++(?:\.\d*+)?+\z"
 _ISO = r"\A\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d++)?+)?+(?:Z|[+-]\d\d(?::?\d\d)?+)?+)?+\z"
+_STRING_OR_FRACTION = r'("(?:[^"\\]++|\\.)*+")|(?<=\d)[.eE][-+\deE]*+'
+_BARE_NON_NUMBER = r"NaN|[+-]?(?:Infinity|INF)"
 
 
 def time_candidates(members: Column, text: Column) -> dict[str, Column]:
@@ -97,9 +99,11 @@ def _number(members: Column, key: Column) -> Column:
 def _epoch_time(value: Column, text: Column) -> Column:
     seconds = F.substring_index(value, ".", 1).try_cast("bigint")
     # The decoder prints unquoted decimals from 1e7 up with an exponent, so they fail the pattern.
-    # Smaller ones look like their quoted form and are told apart in the message itself.
+    # Smaller ones look like their quoted form. For those rare messages, the member is looked up again with every
+    # number outside a string cut down to its whole part.
     ambiguous = (F.instr(value, ".") > 0) & seconds.between(-9_999_999, 9_999_999)
-    unquoted = ambiguous & ~F.contains(text, F.concat(F.lit('"'), value, F.lit('"')))
+    whole_numbers = F.regexp_replace(F.regexp_replace(text, _STRING_OR_FRACTION, "$1"), _BARE_NON_NUMBER, "0")
+    unquoted = ambiguous & (F.instr(F.get_json_object(whole_numbers, f"$.{TIME_KEY}"), ".") == 0)
     in_range = F.when(seconds.between(*_EPOCH_RANGE) & ~unquoted, F.timestamp_seconds(seconds))
     return F.when(value.rlike(_EPOCH), in_range)
 

@@ -30,14 +30,15 @@ def top_movers(points: DataFrame, k: int = 5) -> DataFrame:
 
 def volume_leaders(points: DataFrame, k: int = 10) -> DataFrame:
     """Each hour's ``k`` most traded symbols by value, with their share of the whole market's value."""
+    # A sum's last digits depend on the order of its terms, so an hour's minutes are added from the least up.
+    values = F.sort_array(F.collect_list(F.col("avg_price") * F.col("sum_volume")))
     turnover = (
         points.where(is_positive("avg_price") & is_positive("sum_volume"))
         .groupBy(floor_time("point_ts", HOUR).alias("hour_start"), "symbol")
-        .agg(F.expr("sum(avg_price * sum_volume) as turnover"))
+        .agg(F.aggregate(values, F.lit(0.0), lambda total, value: total + value).alias("turnover"))
     )
     market = turnover.groupBy("hour_start").agg(F.sum("turnover").alias("market"))
-    # A sum's last digits depend on how its rows were partitioned, and must not decide a tie.
-    largest_first = Window.partitionBy("hour_start").orderBy(F.desc(F.rint(F.log("turnover") * 1e11)), "symbol")
+    largest_first = Window.partitionBy("hour_start").orderBy(F.desc("turnover"), "symbol")
     leaders = turnover.withColumn("rank_no", F.row_number().over(largest_first)).where(F.col("rank_no") <= k)
     return leaders.join(market, "hour_start").selectExpr(
         "hour_start", "rank_no", "symbol", "turnover", "try_divide(turnover, market) as market_share"

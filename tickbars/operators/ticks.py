@@ -12,7 +12,7 @@ from tickbars.functions.payload import resolve_event_time, resolve_price, resolv
 
 MESSAGE_ID = ("partition_id", "msg_offset")
 
-_END_MARK = "tickbars:end"
+_PARTITION_BITS = 16
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -20,15 +20,17 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
     ``members`` is null unless the value is exactly one UTF-8 JSON object. The row stays either way.
     """
-    # from_json ignores whatever follows the first value. In an array, the end mark must come right after it.
-    wrapped = F.concat(F.lit("["), "value_text", F.lit(f',{{"{_END_MARK}":null}}]'))
-    is_whole = f"size(parsed) = 2 and map_contains_key(get(parsed, 1), '{_END_MARK}')"
+    # from_json ignores whatever follows the first value. In an array, an end mark must come right after it.
+    # The mark is the message's own hash, which it cannot contain.
+    wrapped = F.concat(F.lit("["), "value_text", F.lit(',{"'), "end_mark", F.lit('":null}]'))
+    is_whole = "size(parsed) = 2 and map_contains_key(get(parsed, 1), end_mark)"
     parsed = F.from_json(wrapped, "array<map<string, string>>", {"allowSingleQuotes": "false"})
     return (
         messages.withColumns({"key_text": _utf8("msg_key"), "value_text": _utf8("msg_value")})
+        .withColumn("end_mark", F.md5("msg_value"))
         .withColumn("parsed", parsed)
         .withColumn("members", F.expr(f"if({is_whole}, parsed[0], null)"))
-        .drop("parsed")
+        .drop("parsed", "end_mark")
     )
 
 
@@ -51,6 +53,11 @@ def normalize_ticks(
     )
 
 
+def message_tick_id() -> Column:
+    """A ``tick_id`` that rises with the offset and is unique across a topic of up to 65,536 partitions."""
+    return (F.shiftleft("msg_offset", _PARTITION_BITS) + F.col("partition_id")).alias("tick_id")
+
+
 def priced_ticks(ticks: DataFrame) -> DataFrame:
     """The ticks that have a symbol and a finite positive price."""
     return ticks.where(F.isnotnull("symbol") & is_positive("close_price"))
