@@ -29,7 +29,10 @@ def test_the_stages_work_one_by_one(spark, run, tmp_path, capsys):
 
     for line, shown in [
         ("peek --topic @topic --messages 1", '"close":10.0'),
-        ("backfill @bars --topic @topic", "inserted"),
+        ("resync @bars @points", ""),
+        (f"dashboard @points {RANGE}", "price_range"),
+        ("backfill --topic @topic --table @bars --export @lines --audit @audit --points @points", ""),
+        ("dashboard @points --start 2024-01-01T00:05 --end 2024-01-01T00:05", "15.0"),
         ("compact @bars", "bars/commit=0000000001_"),
         ("latest @bars --bars 1", "2024-01-01T00:05:00"),
         (f"query latest_bars {data_folder('sf0.001')}", "rank_no"),

@@ -142,3 +142,18 @@ def test_a_failed_upsert_fails_the_batch_before_anything_else_is_written(sinks,
     with pytest.raises(Exception, match="table"):
         sinks.deliver(batch, "job")
     assert not sinks.export.commits.folders() and not sinks.audit.commits.folders()
+
+
+def test_the_last_line_of_a_revised_bar_is_the_one_in_the_table(spark, sinks, tmp_path):
+    writes = [(no // 500, no, f"S{no % 7}", at(86_400 * (no % 3)), None, float(no)) for no in range(2_000)]
+    shuffled = frame(spark, f"batch_id bigint, write_id bigint, {BAR_DDL}", writes[::-1]).repartition(5)
+    sinks.deliver(shuffled, "job", write_order=["write_id"])
+    lines = [line.split() for path in sorted(tmp_path.rglob("*.txt")) for line in path.read_text().splitlines()]
+    last_values = {(key, time): float(fields.removeprefix("avg_price=")) for key, fields, time in lines}
+    assert [(value,) for value in sorted(last_values.values())] == rows(sinks.table.read(), "avg_price")
+
+
+def test_lines_of_another_measurement_give_no_points(spark, sinks):
+    for measurement, price in [(sinks.measurement, 1.0), ("weather", 999.0)]:
+        export_line_protocol(frame(spark, "series_points", [("A", at(0), price)]), sinks.export, measurement)
+    assert rows(sinks.export.read_points(), "symbol", "avg_price") == [("A", 1)]

@@ -49,6 +49,9 @@ STATEMENTS = {
     bars.bar_revision_history: bars.REVISION_HISTORY_SQL,
     bars.watermark_loss_sweep: bars.WATERMARK_LOSS_SQL,
     bars.late_bar_repair: bars.REPAIRED_BARS_SQL,
+    bars.correct_both_stores_job: bars.CORRECTED_STORES_SQL,
+    bars.compact_bar_table: bars.UPSERT_BARS_SQL,
+    bars.bars_as_of: bars.BARS_AS_OF_SQL,
     stores.latest_bars: stores.LATEST_BARS_SQL,
     stores.latest_bar_per_symbol: stores.PRICE_BOARD_SQL,
     stores.validate_bar_store: stores.DOCUMENT_FAULTS_SQL,
@@ -91,6 +94,8 @@ STATEMENTS = {
     assets.candle_returns: assets.CANDLE_RETURNS_SQL,
     assets.moving_average_bands: assets.MOVING_AVERAGE_BANDS_SQL,
     assets.moving_average_crossovers: assets.CROSSOVERS_SQL,
+    assets.strategy_backtest_job: assets.BACKTEST_SQL,
+    assets.value_at_risk: assets.VALUE_AT_RISK_SQL,
     assets.max_drawdown: assets.MAX_DRAWDOWN_SQL,
     assets.ema_macd: assets.EMA_MACD_SQL,
     assets.relative_strength: assets.RELATIVE_STRENGTH_SQL,

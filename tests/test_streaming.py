@@ -14,14 +14,17 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support import BAR_DDL, ORIGIN_S, arrow_table, assert_rows, at, rows
+from tickbars.jobs.bar_upkeep import export_missed_points
 from tickbars.jobs.publish import line_quarantine
+from tickbars.operators.quality import reconcile_stores
 from tickbars.schemas import TABLES
+from tickbars.sinks.point_table import PointTable
 from tickbars.sinks.tables import KeyedTable
 from tickbars.sources.tables import stream_parquet
 from tickbars.sources.topic import read_message_snapshot, read_message_stream
-from tickbars.streaming import windows
+from tickbars.streaming import runner, windows
 from tickbars.streaming.archive import message_quarantine, start_tick_archive, tick_archive
-from tickbars.streaming.bar_job import BarJobConfig, start_bar_job
+from tickbars.streaming.bar_job import BarJobConfig, start_bar_job, start_point_feed
 from tickbars.streaming.csv_ingest import load_report_table, start_csv_ingest
 from tickbars.streaming.monitor import LagMonitor
 from tickbars.streaming.rollup import hourly_rollup_table, start_hourly_rollup
@@ -235,8 +238,8 @@ def test_the_monitor_follows_backlog_watermark_state_and_drops_across_a_restart(
 
     def run():
         monitor = LagMonitor(feed.spark, config.source, config.checkpoint, feed.output)
-        monitor.watch(start_bar_job(feed.spark, config))
-        return monitor.table.read()
+        monitor.watch(lambda: start_bar_job(feed.spark, config))
+        return monitor.read()
 
     feed.add_messages(10, 20)
     feed.add_messages(600, 610, 620, partition=1)
@@ -249,3 +252,76 @@ def test_the_monitor_follows_backlog_watermark_state_and_drops_across_a_restart(
     feed.add_messages(30)
     late_batch = run().where("batch_id = 3 and partition_id = 0")
     assert rows(late_batch, "watermark", "state_rows", "dropped_rows", "backlog") == [(at(500), 1, 1, 0)]
+
+
+def test_the_monitor_records_more_batches_than_spark_remembers_and_shows_those_it_missed(feed):
+    feed.spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "3")
+    config = feed.bar_job(batch_limit=1)
+    feed.add_messages(10)
+    start_bar_job(feed.spark, config).awaitTermination()
+    for _ in range(7):
+        feed.add_messages(10)
+    monitor = LagMonitor(feed.spark, config.source, config.checkpoint, feed.output)
+    monitor.watch(lambda: start_bar_job(feed.spark, config))
+    assert rows(config.open_sinks(feed.spark).audit.read(), "batch_id") == [(no,) for no in range(9)]
+    expected = [(no, 2 * (no == 2), 8 - no) for no in range(2, 9)]
+    assert rows(monitor.read(), "batch_id", "missed_batches", "backlog") == expected
+
+
+def test_a_broken_export_is_made_up_for_from_the_jobs_own_table(feed):
+    feed.add_messages(10, 70, 300)
+    (feed.folder / "a file").touch()
+    config = feed.bar_job(points=str(feed.folder / "points"))
+    start_bar_job(feed.spark, replace(config, export=str(feed.folder / "a file"))).awaitTermination()
+    sinks = config.open_sinks(feed.spark)
+    assert rows(reconcile_stores(sinks.table.read(), sinks.points.read())) == []
+    assert rows(reconcile_stores(sinks.table.read(), sinks.export.read_points()), "finding") == [("missing_point",)] * 2
+    export_missed_points(sinks.table.read(), sinks.export.read_points(), sinks.export)
+    assert rows(reconcile_stores(sinks.table.read(), sinks.export.read_points())) == []
+    assert list(Path(config.checkpoint, "state").rglob("*.changelog"))
+
+
+def test_the_point_feed_sets_only_finite_measures_survives_a_replay_and_compacts(feed, monkeypatch):
+    monkeypatch.setattr(runner, "COMPACTION_PERIOD", 2)
+    schema, points = f"batch_id bigint, write_id bigint, {BAR_DDL}", PointTable(feed.spark, feed.output)
+
+    def catch_up():
+        start_point_feed(feed.stream(schema), points, feed.checkpoint, AVAILABLE_NOW).awaitTermination()
+        return rows(points.read(), "symbol", "avg_price", "max_price")
+
+    feed.add(schema, [(1, 2, "", at(0), None, 2.0, None), (1, 1, None, at(0), None, 1.0, 5.0)])
+    assert catch_up() == [("None", 2, 5)]
+    feed.add(schema, [(2, 3, "None", at(0), None, float("nan"), 6.0)])
+    assert catch_up() == [("None", 2, 6)]
+    commits = points.commits.folders()
+    for record_of_last_batch in Path(feed.checkpoint, "commits").glob("*1*"):
+        record_of_last_batch.unlink()
+    assert catch_up() == [("None", 2, 6)]
+    assert points.commits.folders() == commits and len(points.superseded()) == 2
+
+
+def test_the_rollup_reads_no_file_of_an_untouched_hour(feed):
+    schema = f"batch_id bigint, write_id bigint, {BAR_DDL}"
+    places = {"write_log": str(feed.folder / "log"), "rollup": feed.output, "checkpoint": feed.checkpoint}
+    for batch_id, hours in [(1, (0, 1, 2)), (2, (0, 2))]:
+        feed.add(schema, [(batch_id, hour, "A", at(3_600 * hour), None, float(batch_id)) for hour in hours])
+        start_hourly_rollup(feed.stream(schema), **places, trigger=AVAILABLE_NOW).awaitTermination()
+        (logged,) = (feed.folder / "log").glob(f"commit=*/hour_no={ORIGIN_S // 3_600 + 1}/*.parquet")
+        logged.write_text("spoiled on purpose, so that reading it would fail")
+    found = rows(hourly_rollup_table(feed.spark, feed.output).read(), "hour_start", "avg_price")
+    assert found == [(at(0), 2), (at(3_600), 1), (at(7_200), 2)]
+
+
+def test_a_batch_limit_defers_watched_files_and_drops_none(feed):
+    places = {name: str(feed.folder / name) for name in ("topic", "quarantine", "report", "checkpoint")}
+    for number in range(3):
+        Path(feed.watched, f"{number}.csv").write_text("header\n1,1,1,1,1,1,A\n")
+    query = start_csv_ingest(feed.spark, feed.watched, **places, trigger=AVAILABLE_NOW, batch_limit=2)
+    query.awaitTermination()
+    assert (len(query.recentProgress), read_message_snapshot(feed.spark, places["topic"]).count()) == (2, 3)
+
+
+def test_a_tick_lies_in_five_sliding_windows_of_which_only_closed_ones_appear(feed):
+    feed.add_ticks((0, 1.0), (59, 2.0), (60, 6.0), (60, None), (240, 9.0))
+    found = feed.catch_up(windows.sliding_bars(feed.stream("ticks")), "window_start", "avg_price", "count_trades")
+    assert found == [(at(-240), 1.5, 2), (at(-180), 3, 4)]

@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import shutil
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import BAR_DDL, NAN, assert_rows, at, frame, plan_text, rows
-from tickbars.jobs.bar_upkeep import backfill_bars, repair_late_bars, write_revision_history
+from tickbars.files import SharedPath
+from tickbars.jobs.bar_upkeep import backfill_bars, repair_late_bars, replay_batches, write_revision_history
 from tickbars.jobs.points import RetainedPoints, import_points, write_rollups
 from tickbars.operators.documents import bars_as_of, latest_bars
 from tickbars.operators.joins import broadcast_if_small, join_summary
+from tickbars.operators.series import stacked_panels
 from tickbars.scratch import scratch_folder
 from tickbars.session import scoped_settings
 from tickbars.sinks.bar_table import INSERTION_ORDER, BarTable, upsert_bars
+from tickbars.sinks.export import FileExport
+from tickbars.sinks.fan_out import BarSinks
+from tickbars.sinks.point_table import PointTable
 from tickbars.sinks.tables import AppendTable, KeyedTable
 
 
@@ -81,22 +88,79 @@ def test_compaction_changes_no_row_and_makes_earlier_commits_unnecessary(spark,
     assert not any(old in path for old in table.superseded() for path in table.read().inputFiles())
 
 
-def test_a_second_backfill_leaves_the_same_bars(spark, tmp_path):
+def days_of(result):
+    return {path.split("/day=")[1].partition("/")[0] for path in result.inputFiles()}
+
+
+def test_compaction_leaves_untouched_days_alone_and_keeps_malformed_starts(spark, tmp_path, monkeypatch):
+    starts = ["2024-01-01T00:00:00", "2024-01-02T00:00:00", "2024-01-02 00:00:00", "soon/later", ""]
+    table = BarTable(spark, str(tmp_path))
+    table.take_over(frame(spark, "stored_bars", [(no, "A", start) for no, start in enumerate(starts)]))
+    log = frame(spark, f"batch_id bigint, write_id bigint, {BAR_DDL}", [(no, no, "A", at(0)) for no in (3, 9, 70)])
+    replay_batches(log, table)
+    assert len(table.commits.folders()) == 4
+    before, files = rows(table.read()), set(table.read().inputFiles())
+
+    with monkeypatch.context() as interrupted, pytest.raises(ZeroDivisionError):
+        interrupted.setattr(table.commits, "_claim_name", lambda token: 1 / 0)
+        table.compact()
+    assert rows(table.read()) == before
+
+    for _ in range(2):
+        table.compact()
+        for path in table.superseded():
+            shutil.rmtree(path)
+        assert rows(table.read()) == before and len(before) == len(starts)
+        assert files & set(table.read().inputFiles()) == {path for path in files if "day=2024-01-01" not in path}
+        assert len(table.commits.folders()) == 2
+    assert upsert_bars(batch(spark, 71, ("A", 0, 2.0)), table) == 6
+
+
+def test_an_upsert_lists_no_history_and_never_shares_its_number(spark, tmp_path, monkeypatch):
+    table, listed, glob = BarTable(spark, str(tmp_path)), [], SharedPath.glob
+    monkeypatch.setattr(SharedPath, "glob", lambda path, pattern: listed.append(str(path)) or glob(path, pattern))
+    assert [upsert_bars(batch(spark, no, ("A", 0, 1.0)), table, token=f"t{no}") for no in (1, 2, 1)] == [1, 2, 1]
+    assert str(tmp_path) not in listed
+    # A second writer that looked before the first had finished.
+    monkeypatch.setattr(table.commits, "last_number", lambda: 0)
+    assert upsert_bars(batch(spark, 3, ("A", 0, 3.0)), table) == 3
+
+
+@pytest.fixture
+def sinks(spark, tmp_path):
+    table, export, audit, points = (f"{tmp_path}/{name}" for name in ("table", "export", "audit", "points"))
+    return BarSinks.open(spark, table, export, audit, points=points)
+
+
+def test_a_panel_of_one_hour_opens_one_day(spark, sinks):
+    sinks.deliver(batch(spark, 0, *(("A", 86_400 * day, float(day)) for day in range(3))), "job")
+    hour = (at(86_400), at(89_999))
+    for points in (sinks.points.read(*hour), sinks.export.read_points(sinks.measurement, *hour)):
+        assert days_of(points) == {"2024-01-02"}
+        assert rows(stacked_panels(points, *hour, 3_600)) == [("mean_price", hour[0], "A", 1, None, None, None)]
+
+
+def test_a_second_backfill_leaves_the_same_bars_and_completes_a_failed_export(spark, sinks, tmp_path):
     message = (0, 1, b"A", b'{"close": 2}', at(5))
     frame(spark, "topic_messages", [message]).write.parquet(f"{tmp_path}/topic")
-    table = BarTable(spark, f"{tmp_path}/table")
-    upsert_bars(batch(spark, 0, ("B", 0, 9.0)), table)
-    runs = [rows(backfill_bars(f"{tmp_path}/topic", table), "symbol", "avg_price", "outcome") for _ in range(2)]
-    assert runs == [[("A", 2, outcome), ("B", 9, "kept")] for outcome in ("inserted", "replaced")]
+    upsert_bars(batch(spark, 0, ("B", 0, 9.0)), sinks.table)
+    (tmp_path / "file").touch()
+    broken = replace(sinks, export=FileExport(spark, f"{tmp_path}/file"), points=PointTable(spark, f"{tmp_path}/file"))
+    for target, outcome in [(broken, "inserted"), (sinks, "replaced")]:
+        commit, export_failed = backfill_bars(spark, f"{tmp_path}/topic", target)
+        found = rows(sinks.table.read_with_outcome(commit), "symbol", "avg_price", "outcome")
+        assert (found, export_failed) == ([("A", 2, outcome), ("B", 9, "kept")], target is broken)
+    assert rows(sinks.points.read()) == rows(sinks.export.read_points()) == [("A", at(0), 2, 2, 2, None, 1)]
 
 
-def test_repaired_bars_replace_the_damaged_ones(spark, tmp_path):
+def test_repaired_bars_replace_the_damaged_ones_in_both_stores(spark, sinks):
     times = [(10, 10, 1.0), (180, 180, 5.0), (20, 185, 2.0), (30, 190, 6.0), (70, 190, 9.0)]
     ticks = [(no, "A", at(event), price, 1.0, at(arrival)) for no, (event, arrival, price) in enumerate(times)]
-    table = BarTable(spark, str(tmp_path))
-    upsert_bars(batch(spark, 0, ("A", 0, 1.5)), table)
-    assert rows(repair_late_bars(frame(spark, "ticks", ticks), table)) == [("A", at(0), 3, 6, 1, 3, 3, 1)]
-    assert rows(table.read(), "window_end", "avg_price") == [("2024-01-01T00:01:00", 3)]
+    sinks.deliver(batch(spark, 0, ("A", 0, 1.5)), "job")
+    corrections, _ = repair_late_bars(frame(spark, "ticks", ticks), sinks)
+    assert rows(corrections) == [("A", at(0), 3, 6, 1, 3, 3, 1)]
+    assert rows(sinks.table.read(), "window_end", "avg_price") == [("2024-01-01T00:01:00", 3)]
+    assert rows(sinks.points.read()) == [("A", at(0), 3, 6, 1, 3, 3)]
 
 
 def test_the_history_shows_the_table_as_it_stood_after_any_batch(spark, tmp_path):

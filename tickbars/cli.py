@@ -8,26 +8,32 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.functions.line_protocol import MEASUREMENT
-from tickbars.jobs.bar_upkeep import backfill_bars
+from tickbars.jobs.backtest import backtest
+from tickbars.jobs.bar_upkeep import backfill_bars, export_missed_points, repair_late_bars, revision_history_table
 from tickbars.jobs.end_to_end import csv_to_dashboard
 from tickbars.jobs.history import CandleHistory, load_candles
 from tickbars.jobs.points import RetainedPoints, write_rollups
 from tickbars.jobs.publish import publish_csv_folder
 from tickbars.operators.bars import BAR_COLUMNS
-from tickbars.operators.documents import latest_bars
+from tickbars.operators.documents import bars_as_of, latest_bars
+from tickbars.operators.indicators import moving_average_crossovers
 from tickbars.operators.messages import first_messages
-from tickbars.operators.series import PANELS, answer_panel
-from tickbars.operators.ticks import normalize_ticks
+from tickbars.operators.returns import clean_candles
+from tickbars.operators.series import PANELS, answer_panel, stacked_panels
+from tickbars.operators.ticks import message_tick_id, normalize_ticks
 from tickbars.plans import all_plans
-from tickbars.schemas import POINT_DDL
+from tickbars.schemas import POINT_DDL, TABLES
 from tickbars.session import get_session
 from tickbars.sinks.bar_table import INSERTION_ORDER, BarTable
 from tickbars.sinks.export import DEFAULT_DATABASE, FileExport
+from tickbars.sinks.fan_out import BarSinks, Delivery
+from tickbars.sinks.point_table import PointTable
 from tickbars.sources.candle_files import read_candle_lines
 from tickbars.sources.kafka_topic import DEFAULT_TOPIC
 from tickbars.sources.topic import read_message_snapshot, read_message_stream
@@ -54,17 +60,17 @@ def watch(spark: SparkSession, args: Namespace) -> None:
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Stream the topic into bars, the keyed table and the time-series export."""
     settings = _pick(args, *(field.name for field in fields(BarJobConfig) if field.name != "source"))
-    query = start_bar_job(spark, BarJobConfig(source=args.topic, **settings))
+    start = partial(start_bar_job, spark, BarJobConfig(source=args.topic, **settings))
     if args.lag_table:
-        LagMonitor(spark, args.topic, args.checkpoint, args.lag_table).watch(query)
+        LagMonitor(spark, args.topic, args.checkpoint, args.lag_table).watch(start)
     else:
-        query.awaitTermination()
+        start().awaitTermination()
 
 
 def follow(spark: SparkSession, args: Namespace) -> None:
     """Keep a live view of the topic's ticks in a folder."""
     messages = read_message_stream(spark, args.topic, args.checkpoint, args.starting_offsets, args.batch_limit)
-    ticks = normalize_ticks(messages, keep=[F.col("msg_offset").alias("tick_id")])
+    ticks = normalize_ticks(messages, keep=[message_tick_id()])
     TICK_VIEWS[args.view].start(ticks, args.folder, args.checkpoint, args.trigger).awaitTermination()
 
 
@@ -74,9 +80,32 @@ def archive(spark: SparkSession, args: Namespace) -> None:
     start_tick_archive(messages, **_pick(args, "archive", "quarantine", "checkpoint", "trigger")).awaitTermination()
 
 
-def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Rebuild bars from the whole topic and merge them into a keyed table in a folder."""
-    return backfill_bars(args.topic, BarTable(spark, args.folder)).groupBy("outcome").count()
+def backfill(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild bars from the whole topic, and deliver them to the keyed table and the time series."""
+    _exit_if_incomplete(backfill_bars(spark, args.topic, _sinks(spark, args), args.token))
+
+
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Recompute the bars that lost late ticks, and deliver them to the keyed table and the time series."""
+    ticks = spark.read.schema(TABLES["ticks"]).parquet(args.ticks)
+    _exit_if_incomplete(repair_late_bars(ticks, _sinks(spark, args), token=args.token)[1])
+
+
+def resync(spark: SparkSession, args: Namespace) -> None:
+    """Write to a point table the bars of a keyed table in a folder that it lacks or has wrong."""
+    points = PointTable(spark, args.point_table)
+    export_missed_points(BarTable(spark, args.folder).read(), points.read(), points)
+
+
+def as_of(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the bars as they stood after a batch, from a revision history in a folder."""
+    return bars_as_of(revision_history_table(spark, args.folder).read(), args.batch)
+
+
+def backtest_crossovers(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Backtest trading on moving-average crossovers, and write the trades to a ledger in a folder."""
+    candles = clean_candles(spark.read.schema(TABLES["candle_history"]).parquet(args.history))
+    return backtest(candles, moving_average_crossovers(candles), args.folder, args.fee, args.token)
 
 
 def load_history(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -124,11 +153,17 @@ def panel(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.parquet:
         points = spark.read.schema(POINT_DDL).parquet(args.folder)
     else:
-        points = FileExport(spark, args.folder).read_points(args.measurement)
+        points = FileExport(spark, args.folder).read_points(args.measurement, args.start, args.end)
     answer = answer_panel(points, args.panel, args.start, args.end, args.interval)
     return answer.orderBy(*PANELS[args.panel].keys, "bucket")
 
 
+def dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Answer the three panels from a point table, reading only the days in range."""
+    points = PointTable(spark, args.point_table).read(args.start, args.end)
+    return stacked_panels(points, args.start, args.end, args.interval).orderBy("panel", "symbol", "bucket")
+
+
 def end_to_end(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run the whole flow inside one folder, from CSV files to the three panels."""
     lines = read_candle_lines(spark, args.csv)
@@ -144,7 +179,8 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
 _RANGE = ("--start", "--end", "--interval")
 _RESULT = ("--output", "--show")
 _SUBSCRIPTION = ("--topic", "--checkpoint", "--trigger", "--batch-limit")
-_BAR_JOB = ("--table", "--export", "--audit", "--width", "--delay", "--measurement", "--deduplicate")
+_SINKS = ("--table", "--export", "--audit", "--measurement", "--points")
+_BAR_JOB = (*_SINKS, "--width", "--delay", "--deduplicate")
 
 COMMANDS: dict[Callable, Sequence[str]] = {
     publish: ("csv", "--topic", "--quarantine", "--clock", "--token"),
@@ -152,7 +188,11 @@ COMMANDS: dict[Callable, Sequence[str]] = {
     stream: (*_SUBSCRIPTION, "--starting-offsets", *_BAR_JOB, "--lag-table"),
     follow: ("view", "folder", *_SUBSCRIPTION, "--starting-offsets"),
     archive: (*_SUBSCRIPTION, "--archive", "--quarantine"),
-    backfill: ("folder", "--topic", *_RESULT),
+    backfill: ("--topic", *_SINKS, "--token"),
+    repair: ("ticks", *_SINKS, "--token"),
+    resync: ("folder", "point_table"),
+    as_of: ("folder", "--batch", *_RESULT),
+    backtest_crossovers: ("history", "folder", "--fee", "--token", *_RESULT),
     load_history: ("csv", "folder", "--quarantine", "--token", *_RESULT),
     roll_up: ("points", "folder", *_RESULT),
     expire: ("folder", "--cutoff", "--new-days", *_RESULT),
@@ -160,6 +200,7 @@ COMMANDS: dict[Callable, Sequence[str]] = {
     peek: ("--topic", "--messages", *_RESULT),
     latest: ("folder", "--bars", *_RESULT),
     panel: ("panel", "folder", "--parquet", "--measurement", *_RANGE, *_RESULT),
+    dashboard: ("point_table", *_RANGE, *_RESULT),
     end_to_end: ("csv", "folder", "--clock", "--token", *_RANGE, *_RESULT),
     query: ("name", "folder", *_RESULT),
 }
@@ -205,6 +246,9 @@ def _options(environment: Mapping[str, str], checkpoint_variable: str) -> dict[s
     return {
         "csv": {"help": "folder of CSV files"},
         "points": {"help": "Parquet minute points"},
+        "ticks": {"help": "Parquet ticks"},
+        "history": {"help": "Parquet candle history"},
+        "point_table": {"help": "folder of the dashboard's point table"},
         "folder": {"help": "the folder to work on"},
         "panel": {"choices": PANELS},
         "view": {"choices": TICK_VIEWS},
@@ -217,6 +261,9 @@ def _options(environment: Mapping[str, str], checkpoint_variable: str) -> dict[s
         "--quarantine": place("folder for rejected input"),
         "--report": place("folder for one row per loaded file"),
         "--archive": place("folder for the archived ticks"),
+        "--points": {"help": "folder in which to keep the dashboard's point table"},
+        "--batch": {"type": int, "required": True, "help": "the last batch to include"},
+        "--fee": {"type": float, "default": 0.001, "help": "share of the account per trade (default: %(default)s)"},
         "--lag-table": {"help": "folder in which to record rates, backlog and state size"},
         "--starting-offsets": {"default": offsets, "help": "earliest, latest or JSON (default: %(default)s)"},
         "--width": {"default": BAR_WIDTH, "help": "length of a bar (default: %(default)s)"},
@@ -249,5 +296,14 @@ def _clock(args: Namespace) -> Column | None:
     return None if args.clock is None else F.lit(args.clock)
 
 
+def _sinks(spark: SparkSession, args: Namespace) -> BarSinks:
+    return BarSinks.open(spark, **_pick(args, "table", "export", "audit", "measurement", "points"))
+
+
+def _exit_if_incomplete(delivery: Delivery) -> None:
+    if delivery.export_failed:
+        raise SystemExit("the keyed table is corrected, but the export failed; run the command again to complete it")
+
+
 def _pick(args: Namespace, *names: str) -> dict:
     return {name: getattr(args, name) for name in names}

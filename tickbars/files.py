@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from py4j.java_gateway import JavaClass
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -33,10 +34,6 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files below this folder."""
-        return self._fs.getContentSummary(self._path).getLength()
-
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -63,6 +60,21 @@ class SharedPath:
         finally:
             stream.close()
 
+    def create_empty(self) -> bool:
+        """Create an empty file. Of several processes that try, only one gets true."""
+        if self.scheme == "file":
+            # Hadoop's local file system looks first and creates afterwards, which is not atomic.
+            local = self._java("java.io.File")(self._fs.makeQualified(self._path).toUri().getPath())
+            local.getParentFile().mkdirs()
+            return local.createNewFile()
+        try:
+            self._fs.create(self._path, False).close()
+        except Py4JJavaError:
+            if not self.exists():
+                raise
+            return False
+        return True
+
     def create_text(self, text: str) -> None:
         """Create a small file that appears whole or not at all."""
         draft = SharedPath(self._spark, f"{self._path.getParent().toString()}/.draft-{uuid.uuid4().hex}")

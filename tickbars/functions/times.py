@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import UTC, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,6 +48,13 @@ def utc_date(time: ColumnOrName) -> Column:
     return F.date_from_unix_date(time_slot(time, DAY))
 
 
+def days_between(folders: Sequence[str], start: datetime | None, end: datetime | None) -> list[str]:
+    """Of folders that end in ``day=<UTC date>``, those that a range touches. A missing bound leaves it open."""
+    first, last = (bound and bound.astimezone(UTC).date().isoformat() for bound in (start, end))
+    days = (folder.rpartition("day=")[2] for folder in folders)
+    return [folder for folder, day in zip(folders, days) if (first or day) <= day <= (last or day)]
+
+
 def utc_hour_of_day(time: ColumnOrName) -> Column:
     """The UTC hour of an instant, from 0 to 23."""
     return F.pmod(time_slot(time, HOUR), F.lit(24)).cast("int")

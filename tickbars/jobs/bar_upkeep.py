@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import pairwise
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickbars.functions.line_protocol import MEASUREMENT
 from tickbars.functions.times import MINUTE, shift_time
-from tickbars.operators.bars import BAR_COLUMNS, bar_documents, bar_points, price_bars
-from tickbars.operators.documents import bar_revisions, dated_documents
+from tickbars.operators.bars import POINT_KEY, price_bars
+from tickbars.operators.documents import bar_revisions
 from tickbars.operators.lateness import repaired_bars
-from tickbars.operators.quality import reconcile_stores
+from tickbars.operators.quality import store_disagreements
 from tickbars.operators.ticks import normalize_ticks
 from tickbars.schemas import MEASURES_DDL
 from tickbars.scratch import materialize
-from tickbars.sinks.bar_table import BarTable
+from tickbars.sinks.bar_table import BarTable, upsert_bars
 from tickbars.sinks.export import FileExport, HttpExport, export_line_protocol
-from tickbars.sinks.mongo import MongoBarTable
+from tickbars.sinks.fan_out import BarSinks, Delivery
+from tickbars.sinks.point_table import PointTable
 from tickbars.sinks.tables import KeyedTable
 from tickbars.sources.topic import read_message_snapshot
 
@@ -25,41 +29,67 @@ _REVISION_DDL = (
 )
 
 
-def backfill_bars(source: str, table: BarTable) -> DataFrame:
-    """Rebuild complete bars from all that the topic retains, and merge them into the table.
+def backfill_bars(spark: SparkSession, source: str, sinks: BarSinks, token: str | None = None) -> Delivery:
+    """Rebuild complete bars from all that the topic retains, and deliver them to the table and the time series.
 
     There is no watermark and no checkpoint, so late ticks count and a running stream is not disturbed.
-    Returns the table with each bar's ``outcome``.
+    Running it again leaves the same bars and points, and completes an export that failed.
     """
-    ticks = normalize_ticks(read_message_snapshot(table.spark, source, spread=True))
-    commit = table.upsert(bar_documents(price_bars(ticks)))
-    return table.read_with_outcome(commit).select(*BAR_COLUMNS, "outcome")
+    bars = price_bars(normalize_ticks(read_message_snapshot(spark, source, spread=True)))
+    return _correct(materialize(bars, "corrections"), sinks, "backfill", token)
 
 
 def repair_late_bars(
-    ticks: DataFrame, table: MongoBarTable | BarTable, delay_s: int = 2 * MINUTE, batch_s: int = 10
-) -> DataFrame:
-    """Upsert complete versions of the bars that lost late ticks under a watermark, and return them."""
+    ticks: DataFrame, sinks: BarSinks, delay_s: int = 2 * MINUTE, batch_s: int = 10, token: str | None = None
+) -> tuple[DataFrame, Delivery]:
+    """Deliver complete versions of the bars that lost late ticks under a watermark, as a backfill does."""
     corrections = materialize(repaired_bars(ticks, delay_s, batch_s), "corrections")
     bounded = corrections.withColumn("window_end", shift_time("window_start", MINUTE))
-    table.upsert(bar_documents(bounded))
-    return corrections
+    return corrections, _correct(bounded, sinks, "repair", token)
 
 
 def export_missed_points(
-    documents: DataFrame, points: DataFrame, target: HttpExport | FileExport, token: str | None = None
+    documents: DataFrame,
+    points: DataFrame,
+    target: HttpExport | FileExport | PointTable,
+    token: str | None = None,
+    measurement: str = MEASUREMENT,
 ) -> None:
     """Export again the documents that the time-series store lacks or holds other values for.
 
     The stream's export is a best effort, and this makes up for what it lost.
     """
-    stale = reconcile_stores(documents, points).select("doc_id")
-    missed = dated_documents(documents.join(stale, "doc_id", "left_semi"))
-    export_line_protocol(bar_points(missed.withColumn("window_start", F.col("point_ts"))), target, token=token)
+    missed = store_disagreements(documents, points).where(F.isnotnull("document")).select(*POINT_KEY, "document.*")
+    if isinstance(target, PointTable):
+        target.upsert(missed, token)
+    else:
+        export_line_protocol(missed, target, measurement, token)
+
+
+def replay_batches(bars: DataFrame, table: BarTable, steps: int = 8, name: str = "replay") -> None:
+    """Apply a log of batches as ``steps`` upserts of about as many batches each, or one per batch if there are fewer.
+
+    Started again under the same ``name``, an interrupted replay skips the steps that it has finished.
+    """
+    shares = [step / steps for step in range(1, steps + 1)]
+    ends = bars.select("batch_id").distinct().agg(F.percentile_approx("batch_id", shares)).first()[0]
+    for before, end in pairwise([None, *sorted(set(ends or []))]):
+        step = bars.where((F.col("batch_id") <= end) & (before is None or F.col("batch_id") > before))
+        upsert_bars(step, table, ["write_id"], f"{name}-{before}-{end}")
+
+
+def revision_history_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Every version of every bar, with the batches between which it was current."""
+    return KeyedTable(spark, path, _REVISION_DDL, ("symbol", "window_start", "version_no"), dated_by="window_start")
 
 
 def write_revision_history(bars: DataFrame, path: str) -> KeyedTable:
     """Store every version of every bar in a log of batches. Run it again when the log has grown."""
-    table = KeyedTable(bars.sparkSession, path, _REVISION_DDL, key=("symbol", "window_start", "version_no"))
+    table = revision_history_table(bars.sparkSession, path)
     table.upsert(bar_revisions(bars))
     return table
+
+
+def _correct(bars: DataFrame, sinks: BarSinks, writer: str, token: str | None) -> Delivery:
+    """A correction belongs to no micro-batch."""
+    return sinks.deliver(bars.withColumn("batch_id", F.lit(None).cast("bigint")), writer, token=token)

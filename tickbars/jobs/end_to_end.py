@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 
 from tickbars.jobs.publish import publish_lines
-from tickbars.operators.series import answer_all_panels
+from tickbars.operators.series import answer_all_panels, time_range
 from tickbars.scratch import materialize
 from tickbars.sinks.export import FileExport
 from tickbars.streaming.bar_job import BarJobConfig, start_bar_job
@@ -32,6 +32,6 @@ def csv_to_dashboard(
     config = BarJobConfig.in_folder(folder, f"{folder}/topic", starting_offsets="earliest", trigger=AVAILABLE_NOW)
     publish_lines(lines, config.source, f"{folder}/quarantine", clock, token)
     start_bar_job(spark, config).awaitTermination()
-    # Typed once, the points can be filtered by each panel without parsing their text again.
-    points = materialize(FileExport(spark, config.export).read_points(), "points")
-    return answer_all_panels(points, start, end, interval_s)
+    # Only the days in range are read. Typed once, their points serve all panels.
+    points = time_range(FileExport(spark, config.export).read_points(start=start, end=end), start, end)
+    return answer_all_panels(materialize(points, "points"), start, end, interval_s)

@@ -22,7 +22,7 @@ class CandleHistory(KeyedTable):
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"asset_id string, candle_ts timestamp, {CANDLE_NUMBERS_DDL}, target double"
-        super().__init__(spark, path, schema, CANDLE_KEY)
+        super().__init__(spark, path, schema, CANDLE_KEY, dated_by="candle_ts")
 
     def take_over(self, rows: DataFrame) -> None:
         """Start a new history from the loaded rows that have a key, keeping the greatest ``row_id`` of each."""

@@ -24,16 +24,12 @@ def import_points(lines: DataFrame, path: str, quarantine: str, token: str | Non
     import. Invalid lines are quarantined whole.
     """
     spark = lines.sparkSession
-    table = KeyedTable(spark, path, f"{POINT_DDL}, time_ns bigint", key=("symbol", "point_ts", "time_ns"))
+    key = ("symbol", "point_ts", "time_ns")
+    table = KeyedTable(spark, path, f"{POINT_DDL}, time_ns bigint", key, patched=MEASURES, dated_by="point_ts")
     with cached(without_accepted_text(parse_lines(lines)).drop("series_key", "fields")) as parsed:
         valid, invalid = split_rejects(parsed)
         AppendTable(spark, quarantine, "line_id bigint, line_text string, reason string").append(invalid, token)
-        points = merge_posted_points(valid)
-        if table.commits.folders():
-            stored = table.read().select(*table.key, F.struct(*MEASURES).alias("stored"))
-            completed = {name: F.coalesce(name, f"stored.{name}") for name in MEASURES}
-            points = points.join(stored, table.key, "left").withColumns(completed)
-        table.upsert(points, token)
+        table.upsert(merge_posted_points(valid), token)
     return table
 
 

@@ -14,6 +14,7 @@ from tickbars.schemas import FLOAT_MEASURES, MEASURES
 
 BAR_KEY = ("symbol", "window_start")
 BAR_COLUMNS = (*BAR_KEY, "window_end", *MEASURES)
+POINT_KEY = ("symbol", "point_ts")
 
 
 def bar_measures() -> list[Column]:
@@ -58,8 +59,14 @@ def bar_points(bars: DataFrame) -> DataFrame:
 
     Bars without a start, or with no measure left, give no point.
     """
+    return ordered_points(bars).drop("turn")
+
+
+def ordered_points(bars: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`bar_points`, with each point's ``turn``: the ``order`` columns, then the bar's own symbol."""
     dated = finite_measures(bars.where(F.isnotnull("window_start") & has_finite_measure()))
-    return dated.select(series_symbol().alias("symbol"), F.col("window_start").alias("point_ts"), *MEASURES)
+    turn = F.struct(*order, "symbol").alias("turn")
+    return dated.select(series_symbol().alias("symbol"), F.col("window_start").alias("point_ts"), *MEASURES, turn)
 
 
 def series_symbol() -> Column:

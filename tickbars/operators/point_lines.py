@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from tickbars.functions import line_protocol
 from tickbars.functions.line_protocol import MEASUREMENT
-from tickbars.functions.times import floor_div
+from tickbars.functions.times import floor_div, utc_date
 from tickbars.operators.bars import finite_measures
 from tickbars.schemas import MEASURES
 
 
 def render_lines(points: DataFrame, measurement: str = MEASUREMENT) -> DataFrame:
-    """One ``line_text`` per point. Points whose time overflows 64 bits of nanoseconds are skipped."""
+    """Each point's ``line_text`` and UTC ``day``. Those whose time overflows 64 bits of nanoseconds are skipped."""
     time_ns = line_protocol.epoch_nanos("point_ts")
     series_key = F.concat(F.lit(line_protocol.series_prefix(measurement)), line_protocol.escape_tag("symbol"))
     line = F.concat_ws(" ", series_key, line_protocol.format_fields(), time_ns.cast("string"))
-    return points.where(F.isnotnull(time_ns)).select(line.alias("line_text"))
+    return points.where(F.isnotnull(time_ns)).select(line.alias("line_text"), utc_date("point_ts").alias("day"))
 
 
 def parse_lines(lines: DataFrame, measurement: str = MEASUREMENT) -> DataFrame:

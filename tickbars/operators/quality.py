@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickbars.functions.columns import names_where
 from tickbars.functions.numbers import finite, is_finite
 from tickbars.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, floor_time, parse_utc_text, time_slot
-from tickbars.operators.bars import BAR_KEY, finite_measures, has_finite_measure, keep_latest, series_symbol
+from tickbars.operators.bars import BAR_KEY, POINT_KEY, finite_measures, has_finite_measure, keep_latest, series_symbol
 from tickbars.operators.documents import dated_documents
 from tickbars.operators.joins import join_summary
 from tickbars.operators.ordered import Timeline, highest, with_earlier
@@ -71,30 +71,36 @@ def reconcile_stores(documents: DataFrame, points: DataFrame) -> DataFrame:
 
     Documents are compared as the export would have written them.
     """
-    key = ["symbol", "point_ts"]
-
-    def comparable(rows: DataFrame, side: str, *extra: str) -> DataFrame:
-        measured = finite_measures(rows.where(has_finite_measure()))
-        return measured.select(*key, *extra, F.struct(*MEASURES).alias(side))
-
-    named = dated_documents(documents).select(series_symbol().alias("symbol"), "point_ts", "doc_id", *MEASURES)
-    expected = comparable(keep_latest(named, key, ["doc_id"]), "document", "doc_id")
     finding = (
         F.when(F.isnull("point"), "missing_point")
         .when(F.isnull("document"), "missing_document")
         .otherwise("different")
     )
     differing = names_where({name: F.expr(f"document.{name} is distinct from point.{name}") for name in MEASURES})
-    return (
-        expected.join(comparable(points, "point"), key, "full")
-        .where("document is distinct from point")
-        .select(
-            *key,
-            finding.alias("finding"),
-            F.when(finding == "different", F.concat_ws(",", *differing)).alias("differing"),
-            "doc_id",
-        )
+    return store_disagreements(documents, points).select(
+        *POINT_KEY,
+        finding.alias("finding"),
+        F.when(finding == "different", F.concat_ws(",", *differing)).alias("differing"),
+        "doc_id",
+    )
+
+
+def store_disagreements(documents: DataFrame, points: DataFrame) -> DataFrame:
+    """The measures of the ``document`` and of the ``point`` wherever they differ; a missing side is null.
+
+    Of documents that share a point, the greatest ``doc_id`` counts. Streamed bars have none, and rank as their
+    export does, by symbol.
+    """
+
+    def comparable(rows: DataFrame, side: str, *extra: str) -> DataFrame:
+        measured = finite_measures(rows.where(has_finite_measure()))
+        return measured.select(*POINT_KEY, *extra, F.struct(*MEASURES).alias(side))
+
+    named = dated_documents(documents).select(
+        series_symbol().alias("symbol"), "point_ts", "doc_id", F.col("symbol").alias("own_symbol"), *MEASURES
     )
+    expected = comparable(keep_latest(named, POINT_KEY, ["doc_id", "own_symbol"]), "document", "doc_id")
+    return expected.join(comparable(points, "point"), list(POINT_KEY), "full").where("document is distinct from point")
 
 
 def feed_outages(points: DataFrame, longest_normal_gap_s: int = 5 * MINUTE) -> DataFrame:

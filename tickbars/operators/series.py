@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial, reduce
 from math import gcd
 from typing import NamedTuple
 
@@ -64,6 +65,13 @@ def answer_panel(points: DataFrame, name: str, start: datetime, end: datetime, i
     return fill_time_gaps(series, start, end, interval_s, panel.keys)
 
 
+def stacked_panels(points: DataFrame, start: datetime, end: datetime, interval_s: int) -> DataFrame:
+    """The three panels one below the other, each named in ``panel`` and null in the columns of the others."""
+    answers = {name: answer_panel(points, name, start, end, interval_s) for name in PANELS}
+    named = [answer.select(F.lit(name).alias("panel"), "*") for name, answer in answers.items()]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+
+
 def answer_all_panels(points: DataFrame, start: datetime, end: datetime, interval_s: int) -> DataFrame:
     """The three panels side by side: per bucket and symbol, its price and volume and the market's range."""
     in_range = finite_measures(time_range(points, start, end))

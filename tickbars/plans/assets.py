@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickbars.operators import correlation, indicators, patterns, returns
+from tickbars.jobs.backtest import backtest
+from tickbars.operators import correlation, indicators, patterns, returns, risk
 from tickbars.plans import sql_parts as sql
 from tickbars.schemas import CANDLE_NUMBERS
+from tickbars.scratch import materialize, scratch_folder
 from tickbars.sources.tables import load_table
 
 _IN_TIME_ORDER = "window history as (partition by asset_id order by candle_ts)"
@@ -87,6 +89,58 @@ select * from sided {_IN_TIME_ORDER} qualify direction != lag(direction) over hi
 """
 
 
+def strategy_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each asset's daily results from trading its crossovers at a fee of 0.1%, against buying and holding."""
+    candles = materialize(_candles(spark, data_dir), "candles")
+    signals = materialize(indicators.moving_average_crossovers(candles), "signals")
+    return backtest(candles, signals, scratch_folder(spark, "ledger"), fee=0.001)
+
+
+BACKTEST_SQL = f"""
+with recursive steps as materialized (
+    select asset_id, candle_ts, close_price, n, lag(direction) over history as due
+    from {_NUMBERED} left join ({CROSSOVERS_SQL}) using (asset_id, candle_ts) {_IN_TIME_ORDER}
+), walk as (
+    select distinct asset_id, 0::bigint as n, false as filled, false as holding, 1::double as balance from steps
+    union all
+    select s.asset_id, s.n, coalesce((due = 'up') != w.holding, false) as trades, w.holding != trades,
+           case when not trades then balance when w.holding then 0.999::double * balance * close_price
+                else 0.999::double * balance / close_price end
+    from walk w join steps s on s.asset_id = w.asset_id and s.n = w.n + 1
+)
+select asset_id, candle_ts::date as trade_date, count(*) filter (filled) as fill_count, arg_max(holding, n) as holding,
+       arg_max(if(walk.holding, balance * close_price, balance), n) as equity,
+       arg_max(close_price, n) / any_value(first_close) as buy_hold_equity
+from steps join walk using (asset_id, n)
+join (select asset_id, close_price as first_close from steps where n = 1) using (asset_id)
+group by asset_id, trade_date
+"""
+
+
+def value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each asset's and the market's daily one-minute value at risk at 95%, its shortfall and its breaches."""
+    return risk.value_at_risk(returns.minute_returns(_history(spark, data_dir)))
+
+
+VALUE_AT_RISK_SQL = f"""
+with returns as materialized {sql.MINUTE_RETURNS}, losses as materialized (
+    select asset_id, candle_ts::date as trade_date, -r as loss from returns
+    union all
+    select null, candle_ts::date, -avg(r) from returns group by candle_ts
+), histories as (
+    select d.asset_id, d.trade_date, count(*) as history_count,
+           list(loss order by loss desc)[:(count(*) + 19) // 20] as worst
+    from (select distinct asset_id, trade_date from losses) d
+    join losses l on l.asset_id is not distinct from d.asset_id and l.trade_date < d.trade_date
+    group by d.asset_id, d.trade_date having count(*) >= 20
+)
+select h.asset_id, h.trade_date, history_count, worst[-1] as value_at_risk, list_avg(worst) as expected_shortfall,
+       count(*) as return_count, count(*) filter (loss - worst[-1] > 1e-12) as breach_count
+from histories h join losses l on l.asset_id is not distinct from h.asset_id and l.trade_date = h.trade_date
+group by all
+"""
+
+
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's deepest fall from a peak, and when it recovered."""
     return indicators.max_drawdown(_candles(spark, data_dir))

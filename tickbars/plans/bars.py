@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.jobs.bar_upkeep import backfill_bars, repair_late_bars, write_revision_history
+from tickbars.jobs.bar_upkeep import backfill_bars, repair_late_bars, replay_batches, write_revision_history
 from tickbars.operators import bars, documents, lateness
 from tickbars.operators.point_lines import parse_lines
 from tickbars.plans import sql_parts as sql
@@ -17,6 +17,8 @@ from tickbars.sinks.bar_table import BarTable
 from tickbars.sinks.fan_out import BarSinks
 from tickbars.sources.tables import load_table, table_path
 
+AS_OF_BATCH = 600
+
 _STORED = """(
     select * from stored_bars
     qualify row_number() over (partition by symbol, window_start order by doc_id desc) = 1
@@ -80,6 +82,14 @@ qualify row_number() over (same_key order by batch_id desc nulls last, write_id
 """
 
 
+def compact_bar_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same table as :func:`upsert_bars`, built by eight separate upserts and then compacted."""
+    table = _stored_table(spark, data_dir)
+    replay_batches(_writes(spark, data_dir), table, steps=8)
+    table.compact()
+    return table.read()
+
+
 def export_line_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every written bar as line protocol, and return the files' lines taken apart again."""
     target = export.FileExport(spark, scratch_folder(spark, "export"))
@@ -109,8 +119,7 @@ BATCH_AUDIT_SQL = _audit_of(sql.WRITES)
 
 def fan_out_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver all batches, without their replays, to both sinks, and return the audit table."""
-    folder = scratch_folder(spark, "fan-out")
-    sinks = BarSinks.open(spark, f"{folder}/table", f"{folder}/export", f"{folder}/audit")
+    sinks = _fresh_sinks(spark)
     writes = materialize(_writes(spark, data_dir).distinct(), "writes")
     sinks.deliver(writes, writer="catch-up", write_order=["write_id"])
     return sinks.audit.read().drop("writer", "export_failed", "audited_at")
@@ -121,7 +130,10 @@ FAN_OUT_AUDIT_SQL = _audit_of(f"(select distinct * from {sql.WRITES})")
 
 def topic_backfill_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table after merging in bars rebuilt from the whole topic."""
-    return backfill_bars(table_path(data_dir, "topic_messages"), _stored_table(spark, data_dir))
+    sinks = _fresh_sinks(spark)
+    sinks.table.take_over(load_table(spark, data_dir, "stored_bars"))
+    delivery = backfill_bars(spark, table_path(data_dir, "topic_messages"), sinks)
+    return sinks.table.read_with_outcome(delivery.commit).select(*bars.BAR_COLUMNS, "outcome")
 
 
 BACKFILL_BARS_SQL = f"""
@@ -159,6 +171,17 @@ from changes window versions as (partition by symbol, window_start order by batc
 """
 
 
+def bars_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars as they stood after batch 600, read from the stored history of all batches."""
+    return documents.bars_as_of(bar_revision_history(spark, data_dir), AS_OF_BATCH).drop("to_batch_id")
+
+
+BARS_AS_OF_SQL = f"""
+select * exclude (to_batch_id) from ({REVISION_HISTORY_SQL}) where from_batch_id <= {AS_OF_BATCH}
+qualify version_no = max(version_no) over (partition by symbol, window_start)
+"""
+
+
 def watermark_loss_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticks and bars that each candidate lateness allowance would lose."""
     return lateness.watermark_loss_sweep(load_table(spark, data_dir, "ticks"))
@@ -178,9 +201,9 @@ from bars group by all
 
 
 def late_bar_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert and return complete versions of the bars that lost late ticks."""
-    table = BarTable(spark, scratch_folder(spark, "repaired"))
-    return repair_late_bars(load_table(spark, data_dir, "ticks"), table)
+    """Deliver and return complete versions of the bars that lost late ticks."""
+    corrections, _ = repair_late_bars(load_table(spark, data_dir, "ticks"), _fresh_sinks(spark))
+    return corrections
 
 
 REPAIRED_BARS_SQL = f"""
@@ -190,6 +213,46 @@ from {_TICKS_WITH_NEWEST_EARLIER_EVENT} group by symbol, window_start having lat
 """
 
 
+def correct_both_stores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyed table and the time series, after the late-tick repair and the backfill have reached both."""
+    sinks = _fresh_sinks(spark, with_points=True)
+    sinks.table.take_over(load_table(spark, data_dir, "stored_bars"))
+    sinks.points.start_from(load_table(spark, data_dir, "series_points"))
+    repair_late_bars(load_table(spark, data_dir, "ticks"), sinks)
+    backfill_bars(spark, table_path(data_dir, "topic_messages"), sinks)
+    table, points = (
+        store.read_with_commits().selectExpr("*", f"'{name}' as store", "last_commit > 1 as corrected")
+        for name, store in (("table", sinks.table), ("points", sinks.points))
+    )
+    both = table.unionByName(points, allowMissingColumns=True)
+    return both.select("store", "symbol", "window_start", "point_ts", *MEASURES, "corrected")
+
+
+CORRECTED_STORES_SQL = f"""
+with corrections as materialized (
+    select symbol, window_start, {sql.MEASURE_NAMES}, 1 as delivery from ({REPAIRED_BARS_SQL})
+    union all
+    select symbol, window_start, {sql.MEASURE_NAMES}, 2 from {sql.minute_bars(TOPIC_TICKS)}
+), documents as (
+    select symbol, window_start, {sql.MEASURE_NAMES}, 0 as delivery from {_STORED}
+    union all
+    select * replace ({sql.utc_text("window_start")} as window_start) from corrections
+)
+select 'table' as store, symbol, window_start, null::timestamp as point_ts, {sql.MEASURE_NAMES},
+       delivery > 0 as corrected
+from documents qualify delivery = max(delivery) over (partition by symbol, window_start)
+union all
+select 'points', symbol, null, point_ts, {sql.MEASURE_NAMES}, written
+from {sql.points_after("corrections", "delivery, symbol nulls first")}
+"""
+
+
+def _fresh_sinks(spark: SparkSession, with_points: bool = False) -> BarSinks:
+    folder = scratch_folder(spark, "sinks")
+    points = f"{folder}/points" if with_points else None
+    return BarSinks.open(spark, f"{folder}/table", f"{folder}/export", f"{folder}/audit", points=points)
+
+
 def _writes(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.flatten_window(load_table(spark, data_dir, "bar_batches"), "bar_window")
 

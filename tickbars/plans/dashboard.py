@@ -113,9 +113,9 @@ def dashboard_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.answer_requests(_points(spark, data_dir), load_table(spark, data_dir, "panel_requests"))
 
 
-REQUEST_ANSWERS_SQL = f"""
+ANSWERS_SQL_TEMPLATE = f"""
 with requests as materialized (
-    select * from {sql.REQUESTS}
+    select * from {{requests}}
     where panel in ('mean_price', 'volume', 'price_range') and range_start <= range_end and interval_s > 0
 ), sparse as (
     select request_id, {sql.bucket("point_ts", "interval_s")} as bucket,
@@ -124,7 +124,7 @@ with requests as materialized (
            sum({sql.finite("sum_volume")}) filter (panel = 'volume') as sum_volume,
            min({sql.finite("min_price")}) filter (panel = 'price_range') as min_price,
            max({sql.finite("max_price")}) filter (panel = 'price_range') as max_price
-    from requests join {sql.POINTS} on point_ts between range_start and range_end
+    from requests join {{points}} on point_ts between range_start and range_end
     group by all
 ), shown as (
     select distinct request_id, symbol from sparse
@@ -140,6 +140,7 @@ select grid.*, mean_price, sum_volume, min_price, max_price
 from grid left join sparse on sparse.request_id = grid.request_id and sparse.bucket = grid.bucket
     and sparse.symbol is not distinct from grid.symbol
 """
+REQUEST_ANSWERS_SQL = ANSWERS_SQL_TEMPLATE.format(requests=sql.REQUESTS, points=sql.POINTS)
 
 
 def forward_fill_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,3 +107,18 @@ def as_documents(bars: str) -> str:
         select * replace ({utc_text("window_start")} as window_start, {utc_text("window_end")} as window_end)
         from {bars}
     )"""
+
+
+def points_after(bars: str, order: str) -> str:
+    """The stored points once ``bars`` have set their finite measures in ``order``, and which were ``written``."""
+    return f"""(
+        select symbol, point_ts, {", ".join(f"arg_max({name}, turn) as {name}" for name in MEASURES)},
+               max(turn) > 0 as written
+        from (
+            select *, 0 as turn from {POINTS}
+            union all by name
+            select coalesce(nullif(symbol, ''), 'None') as symbol, window_start as point_ts, {FINITE_MEASURES}, turn
+            from (select *, row_number() over (order by {order}) as turn from {bars})
+            where abs(epoch_us(window_start)) <= {2**63 // 1000} and {HAS_FINITE_MEASURE}
+        ) group by symbol, point_ts
+    )"""

@@ -24,7 +24,8 @@ class BarTable(KeyedTable):
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{DOCUMENT_DDL}, doc_id bigint, first_batch_id bigint, last_batch_id bigint"
-        super().__init__(spark, path, schema, BAR_KEY, insert_only=("doc_id", "first_batch_id"))
+        insert_only = ("doc_id", "first_batch_id")
+        super().__init__(spark, path, schema, BAR_KEY, insert_only, dated_by="window_start")
 
     def take_over(self, documents: DataFrame) -> None:
         """Start a new table from another store's documents, keeping the greatest ``doc_id`` per key."""
@@ -40,14 +41,15 @@ def open_bar_table(spark: SparkSession, address: str) -> MongoBarTable | BarTabl
 
 def upsert_bars(
     bars: DataFrame, table: MongoBarTable | BarTable, write_order: Sequence[str] = (), token: str | None = None
-) -> None:
+) -> int | None:
     """Apply bars with a ``batch_id`` as one write. Each inserts its key or replaces its end and measures.
 
     If keys can repeat, ``write_order`` names the columns that order the writes within a batch, and the last
     one wins. Without it keys must be distinct, as in one micro-batch of an aggregate, and nothing is shuffled.
+    A table in a folder returns the number of its commit.
     """
     if write_order:
         documents = net_writes(bars, write_order)
     else:
         documents = bar_documents(bars).selectExpr("*", "batch_id as first_batch_id", "batch_id as last_batch_id")
-    table.upsert(documents, token)
+    return table.upsert(documents, token)

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import SparkSession
 
@@ -41,29 +43,42 @@ class Commits:
                 return earlier[0]
         staged = self.root / f"_staging/{attempt}"
         write(str(staged))
-        folder = self._name(token or attempt)
+        folder = self._claim_name(token or attempt)
         staged.rename(self.root / folder)
         return folder
 
     def _find(self, token: str) -> list[str]:
-        return self.root.glob(self._name(token))
+        return self.root.glob(f"commit={token}")
 
-    def _name(self, token: str) -> str:
+    def _claim_name(self, token: str) -> str:
         return f"commit={token}"
 
 
 class NumberedCommits(Commits):
-    """Commits named ``commit=<number>_<token>``, numbered from 1 in the order in which they finish."""
+    """Commits named ``commit=<number>_<token>``, numbered from 1 in the order in which they finish.
+
+    A writer claims its number by creating an empty file in ``_numbers``, so no two writers get the same one, and
+    notes it in ``_tokens``. Adding a commit therefore never lists the others.
+    """
 
     def last_number(self) -> int:
-        """The number of the newest commit, or 0 if there is none."""
-        return max(map(commit_number, self.folders()), default=0)
+        """The greatest number claimed, or 0. Claims leave no holes, so bisection finds it."""
+        beyond = 1
+        while self._claim(beyond).exists():
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: not self._claim(n).exists()) - 1
 
     def _find(self, token: str) -> list[str]:
-        return self.root.glob(f"commit={'?' * NUMBER_DIGITS}_{token}")
+        return [folder for folder in (self.root / f"_tokens/{token}").glob("*") if (self.root / folder).exists()]
+
+    def _claim_name(self, token: str) -> str:
+        number = next(n for n in count(self.last_number() + 1) if self._claim(n).create_empty())
+        folder = f"commit={number:0{NUMBER_DIGITS}d}_{token}"
+        (self.root / f"_tokens/{token}/{folder}").create_empty()
+        return folder
 
-    def _name(self, token: str) -> str:
-        return f"commit={self.last_number() + 1:0{NUMBER_DIGITS}d}_{token}"
+    def _claim(self, number: int) -> SharedPath:
+        return self.root / f"_numbers/{number}"
 
 
 def commit_number(folder: str) -> int:

@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from itertools import islice
 from urllib.parse import parse_qs, urlencode
 from urllib.request import Request, urlopen
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from tickbars.functions.line_protocol import MEASUREMENT
+from tickbars.functions.times import days_between
+from tickbars.operators.bars import POINT_KEY, ordered_points
+from tickbars.operators.filters import split_rejects
 from tickbars.operators.point_lines import parse_lines, render_lines
 from tickbars.schemas import MEASURES
-from tickbars.sinks.commits import Commits
+from tickbars.sinks.commits import NumberedCommits
 
 logger = logging.getLogger(__name__)
 
@@ -37,26 +42,42 @@ def export_line_protocol(
     target.write(render_lines(points, measurement), token)
 
 
+def export_bars(
+    bars: DataFrame,
+    target: HttpExport | FileExport,
+    order: Sequence[str] = (),
+    measurement: str = MEASUREMENT,
+    token: str | None = None,
+) -> None:
+    """Export bars of which several may write one point. The last line counts, so they are sent in ``order``."""
+    in_turn = ordered_points(bars, order).repartition(*POINT_KEY).sortWithinPartitions("turn")
+    export_line_protocol(in_turn, target, measurement, token)
+
+
 class FileExport:
-    """Newline-separated UTF-8 text files."""
+    """Newline-separated UTF-8 text files, in one folder per write and UTC day."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.commits = Commits(spark, path)
+        self.commits = NumberedCommits(spark, path)
 
     def write(self, lines: DataFrame, token: str | None = None) -> None:
-        """Add ``lines``, once per token."""
-        self.commits.add(lines.write.text, token)
-
-    def read(self) -> DataFrame:
-        """Every exported ``line_text``."""
-        if not self.commits.root.exists():
-            return self.spark.range(0).selectExpr("string(null) as line_text")
-        return self.spark.read.text(str(self.commits.root), recursiveFileLookup=True).toDF("line_text")
-
-    def read_points(self, measurement: str = MEASUREMENT) -> DataFrame:
-        """The exported points, typed for the dashboard. Points that share a name and a time all stay."""
-        return parse_lines(self.read(), measurement).select("symbol", "point_ts", *MEASURES)
+        """Add ``lines`` in the order in which each task has them, once per token."""
+        by_day = lines.withColumn("turn", F.monotonically_increasing_id()).sortWithinPartitions("day", "turn")
+        self.commits.add(by_day.drop("turn").write.partitionBy("day").text, token)
+
+    def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+        """Every exported ``line_text``; given a range, only from the days that it touches."""
+        folders = days_between(self.commits.root.glob("commit=*/day=*"), start, end)
+        paths = [str(self.commits.root / folder) for folder in folders]
+        return self.spark.read.text(paths, recursiveFileLookup=True).toDF("line_text")
+
+    def read_points(
+        self, measurement: str = MEASUREMENT, start: datetime | None = None, end: datetime | None = None
+    ) -> DataFrame:
+        """The valid lines of ``measurement``, typed for the dashboard. Points that share a name and a time all stay."""
+        valid, _ = split_rejects(parse_lines(self.read(start, end), measurement))
+        return valid.select(*POINT_KEY, *MEASURES)
 
 
 def http_post(url: str, body: bytes) -> None:

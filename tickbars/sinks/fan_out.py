@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.functions.line_protocol import MEASUREMENT
-from tickbars.operators.bars import bar_points, keep_latest
+from tickbars.operators.bars import keep_latest
 from tickbars.operators.documents import batch_audit
 from tickbars.sinks.bar_table import BarTable, open_bar_table, upsert_bars
-from tickbars.sinks.export import FileExport, HttpExport, export_line_protocol, open_export
+from tickbars.sinks.export import FileExport, HttpExport, export_bars, open_export
 from tickbars.sinks.mongo import MongoBarTable
-from tickbars.sinks.tables import AppendTable
+from tickbars.sinks.point_table import PointTable
+from tickbars.sinks.tables import AppendTable, KeyedTable
 
 logger = logging.getLogger(__name__)
 
@@ -47,32 +49,65 @@ class AuditTable(AppendTable):
         return keep_latest(super().read(), ["writer", "batch_id"], ["audited_at"])
 
 
+class Delivery(NamedTuple):
+    """The number of the table's commit, if it is a table in a folder, and whether any export failed."""
+
+    commit: int | None
+    export_failed: bool
+
+
 @dataclass(frozen=True)
 class BarSinks:
-    """Where bars go. The table is the record and must succeed; the export is a best effort."""
+    """Where bars go. The table is the record and must succeed; the export and the ``points`` are a best effort."""
 
     table: MongoBarTable | BarTable
     export: HttpExport | FileExport
     audit: AuditTable
     measurement: str = MEASUREMENT
+    points: PointTable | None = None
 
     @classmethod
-    def open(cls, spark: SparkSession, table: str, export: str, audit: str, measurement: str = MEASUREMENT) -> BarSinks:
-        """The sinks at three addresses."""
-        return cls(open_bar_table(spark, table), open_export(spark, export), AuditTable(spark, audit), measurement)
-
-    def deliver(self, bars: DataFrame, writer: str, write_order: Sequence[str] = (), token: str | None = None) -> None:
-        """Write one or more batches of bars to the table, then the export, then the audit.
-
-        ``bars`` are read three times, so cache or store them first. They need a ``write_order`` if keys can repeat.
+    def open(
+        cls,
+        spark: SparkSession,
+        table: str,
+        export: str,
+        audit: str,
+        measurement: str = MEASUREMENT,
+        points: str | None = None,
+    ) -> BarSinks:
+        """The sinks at these addresses. Without ``points``, no table is kept for the dashboard."""
+        stores = open_bar_table(spark, table), open_export(spark, export), AuditTable(spark, audit)
+        return cls(*stores, measurement, PointTable(spark, points) if points else None)
+
+    def deliver(
+        self, bars: DataFrame, writer: str, write_order: Sequence[str] = (), token: str | None = None
+    ) -> Delivery:
+        """Write one or more batches of bars to the table, then the export and the points, then the audit.
+
+        ``bars`` are read for each, so cache or store them first. They need a ``write_order`` if keys can repeat.
         A failed upsert raises, which makes a stream replay the batch. A failed export is logged and marked
-        in the audit.
+        in the audit, and delivering the bars again completes it.
         """
-        upsert_bars(bars, self.table, write_order, token)
-        export_failed = False
-        try:
-            export_line_protocol(bar_points(bars), self.export, self.measurement, token)
-        except Exception:
-            logger.exception("the time-series export failed; the bars are in the keyed table")
-            export_failed = True
-        self.audit.record(batch_audit(bars, write_order or ("window_start", "symbol")), writer, export_failed, token)
+        commit = upsert_bars(bars, self.table, write_order, token)
+        order = ["batch_id", *write_order]
+        failures = [_fails(lambda: export_bars(bars, self.export, order, self.measurement, token))]
+        if self.points:
+            failures.append(_fails(lambda: self.points.write_bars(bars, order, token)))
+        self.audit.record(batch_audit(bars, write_order or ("window_start", "symbol")), writer, any(failures), token)
+        return Delivery(commit, any(failures))
+
+    def compact(self) -> None:
+        """Compact those of the sinks that are keyed tables in folders."""
+        for table in (self.table, self.points):
+            if isinstance(table, KeyedTable):
+                table.compact()
+
+
+def _fails(export: Callable[[], None]) -> bool:
+    try:
+        export()
+    except Exception:
+        logger.exception("the time-series export failed; the bars are in the keyed table")
+        return True
+    return False

@@ -6,17 +6,21 @@ reads no longer need, for the owner's clean-up policy.
 
 from __future__ import annotations
 
-import re
+from collections import Counter
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickbars.files import SharedPath
+from tickbars.functions.times import days_between, utc_date
 from tickbars.sinks.commits import NUMBER_DIGITS, Commits, NumberedCommits, commit_number
 
-# The token of a compaction; the number of the last commit that it absorbed follows.
-_COMPACTION = "compacted-to-"
+# The token of a compaction begins with the first, and its folder lists what it absorbed in the second.
+_COMPACTION, _ABSORBED = "compacted-to-", "_absorbed"
+_NO_DAY = "undated"
 
 
 def plain_ddl(rows: DataFrame) -> str:
@@ -39,7 +43,7 @@ class _ParquetTable:
         known = rows.select([name for name in self.columns if name in given])
         return self.commits.add(known.write.partitionBy(self.partition_by).parquet, token)
 
-    def _scan(self, folders: Sequence[str], *extra_columns: str) -> DataFrame:
+    def _scan(self, folders: Sequence[str] | set[str], *extra_columns: str) -> DataFrame:
         schema = ", ".join([self.schema, *extra_columns, "commit string"])
         if not folders:
             return self.spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>")))
@@ -64,6 +68,12 @@ class AppendTable(_ParquetTable):
         """All committed rows."""
         return self._scan(self.commits.folders()).select(self.columns)
 
+    def read_partitions(self, values: Sequence[int]) -> DataFrame:
+        """The rows with one of these values in the first partition column. No other partition's files are listed."""
+        wanted = {f"{self.partition_by[0]}={value}" for value in values}
+        folders = self.commits.root.glob(f"commit=*/{self.partition_by[0]}=*")
+        return self._scan([folder for folder in folders if _partition_of(folder) in wanted]).select(self.columns)
+
 
 class PartitionedTable(_ParquetTable):
     """A table in which a write replaces the partitions it has rows for and leaves the others alone."""
@@ -93,48 +103,61 @@ class PartitionedTable(_ParquetTable):
 
     @staticmethod
     def _newest(folders: Sequence[str]) -> list[str]:
-        return list({folder.partition("/")[2]: folder for folder in sorted(folders)}.values())
+        return list({_partition_of(folder): folder for folder in sorted(folders)}.values())
 
 
 class KeyedTable(_ParquetTable):
     """A table with one row per key, where null keys match each other.
 
-    An upsert writes only its own rows, so its cost does not depend on the table's size. Reads pick each
-    key's newest row with one aggregation, and :meth:`compact` stores that result. The ``insert_only``
-    columns keep the values of the key's first write.
+    An upsert writes only its own rows, so its cost does not depend on the table's size. They go into one folder per
+    UTC day of the key column ``dated_by``, an instant or ISO text; keys without a day share a folder. A read merges
+    only the days that have been written more than once, and :meth:`compact` stores that result.
+
+    The ``insert_only`` columns keep the values of the key's first write, and in the ``patched`` columns a null
+    leaves the earlier value. In all others the newest write counts, nulls included.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], insert_only: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        insert_only: Sequence[str] = (),
+        patched: Sequence[str] = (),
+        dated_by: str | None = None,
     ):
         super().__init__(spark, NumberedCommits(spark, path), schema)
-        self.key = list(key)
-        self.insert_only = list(insert_only)
+        self.key, self.insert_only, self.patched = list(key), list(insert_only), list(patched)
+        self.dated_by = dated_by
 
     @staticmethod
     def shaped_like(rows: DataFrame, path: str, key: Sequence[str]) -> KeyedTable:
-        """The table at ``path`` with the columns of ``rows``, which may be a stream."""
-        return KeyedTable(rows.sparkSession, path, plain_ddl(rows), key)
+        """The table at ``path`` with the columns of ``rows``, which may be a stream, dated by its key's instant."""
+        dated_by = next((name for name, data_type in rows.dtypes if name in key and data_type == "timestamp"), None)
+        return KeyedTable(rows.sparkSession, path, plain_ddl(rows), key, dated_by=dated_by)
 
     def upsert(self, rows: DataFrame, token: str | None = None) -> int:
-        """Insert or replace ``rows``, which must hold each key at most once, and return the commit's number.
-
-        Nulls overwrite values.
-        """
-        return commit_number(self._write(rows, token))
+        """Insert or replace ``rows``, which must hold each key at most once, and return the commit's number."""
+        given = dict(rows.dtypes)
+        dated = rows.select(*(name for name in self.columns if name in given), self._day(given).alias("day"))
+        return commit_number(self.commits.add(dated.write.partitionBy("day").parquet, token))
 
     def start_from(self, rows: DataFrame) -> None:
         """Write the table's first rows. Once it has any commit this does nothing, so later writes stay."""
         if not self.commits.folders():
             self.upsert(rows)
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self.read_with_commits().select(self.columns)
+    def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+        """The current row of every key; given a range, only from the UTC days that it touches."""
+        return self.read_with_commits(start, end).select(self.columns)
 
-    def read_with_commits(self) -> DataFrame:
+    def read_with_commits(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """Like :meth:`read`, with the numbers of the ``first_commit`` and ``last_commit`` of each key."""
-        return self._resolve(self._needed(self.commits.folders()))
+        needed = days_between(self._needed(self._day_folders()), start, end)
+        rewritten = _of_days_written_again(needed)
+        settled = self._versions(set(needed) - set(rewritten))
+        return (settled.unionByName(self._merged(rewritten)) if rewritten else settled).drop("day")
 
     def read_with_outcome(self, commit: int) -> DataFrame:
         """Like :meth:`read`, with what that commit did to each key: ``inserted``, ``replaced`` or ``kept``."""
@@ -142,33 +165,72 @@ class KeyedTable(_ParquetTable):
         return self.read_with_commits().select(*self.columns, F.expr(outcome).alias("outcome"))
 
     def compact(self) -> None:
-        """Store the current rows as one commit, so that reads can skip everything before it."""
-        needed = self._needed(self.commits.folders())
-        if len(needed) > 1:
-            self.commits.add(self._resolve(needed).write.parquet, f"{_COMPACTION}{commit_number(needed[-1])}")
+        """Store each day that has several writes as one, in a single commit. Other days are left alone."""
+        rewritten = _of_days_written_again(self._needed(self._day_folders()))
+
+        def write(path: str) -> None:
+            self._merged(rewritten).write.partitionBy("day").parquet(path)
+            (SharedPath(self.spark, path) / _ABSORBED).create_text("\n".join(rewritten))
+
+        if rewritten:
+            self.commits.add(write, f"{_COMPACTION}{commit_number(rewritten[-1])}")
 
     def superseded(self) -> list[str]:
-        """The paths of the commits that a compaction has absorbed."""
-        folders = self.commits.folders()
-        return self._paths(set(folders) - set(self._needed(folders)))
+        """The paths that compactions have absorbed, oldest first, which is the order in which they may be removed.
 
-    @staticmethod
-    def _needed(folders: Sequence[str]) -> list[str]:
-        absorbed = max(map(int, re.findall(rf"_{_COMPACTION}(\d+)", " ".join(folders))), default=0)
-        return [folder for folder in folders if commit_number(folder) > absorbed]
-
-    def _resolve(self, folders: Sequence[str]) -> DataFrame:
-        def stored_or_own(name: str) -> Column:
-            # Only compacted rows store their commit numbers; the others take them from their folder.
-            return F.expr(f"coalesce({name}, bigint(left(commit, {NUMBER_DIGITS}))) as {name}")
-
-        files = self._scan(folders, "first_commit bigint", "last_commit bigint")
-        versions = files.select(*self.columns, stored_or_own("first_commit"), stored_or_own("last_commit"))
-        if len(folders) < 2:
-            return versions
-        replaced = [name for name in self.columns if name not in self.key + self.insert_only]
-        resolved = versions.groupBy(self.key).agg(
-            F.min_by(F.struct("first_commit", *self.insert_only), "first_commit").alias("oldest"),
-            F.max_by(F.struct("last_commit", *replaced), "last_commit").alias("newest"),
-        )
-        return resolved.select(*self.key, "oldest.*", "newest.*").select(versions.columns)
+        A commit is listed whole once none of its days is needed.
+        """
+        folders = self._day_folders()
+        needed = set(self._needed(folders))
+        live = set(map(_commit_of, needed))
+        return self._paths({old if _commit_of(old) in live else _commit_of(old) for old in set(folders) - needed})
+
+    def _day(self, types: dict[str, str]) -> Column:
+        if self.dated_by is None:
+            return F.lit(_NO_DAY)
+        if types[self.dated_by] == "string":
+            day = F.nullif(F.regexp_extract(self.dated_by, r"\A\d{4}-\d\d-\d\d", 0), F.lit(""))
+        else:
+            day = utc_date(self.dated_by).cast("string")
+        return F.coalesce(day, F.lit(_NO_DAY))
+
+    def _day_folders(self) -> list[str]:
+        return self.commits.root.glob("commit=*/day=*")
+
+    def _needed(self, folders: Sequence[str]) -> list[str]:
+        compactions = {_commit_of(folder) for folder in folders if f"_{_COMPACTION}" in folder}
+        lists = ((self.commits.root / f"{commit}/{_ABSORBED}").read_text() for commit in compactions)
+        absorbed = {folder for listed in lists for folder in listed.split("\n")}
+        return [folder for folder in folders if folder not in absorbed]
+
+    def _versions(self, folders: Sequence[str] | set[str]) -> DataFrame:
+        # Only compacted rows store their commit numbers; the others take them from their folder.
+        own = f"bigint(left(commit, {NUMBER_DIGITS}))"
+        numbers = [f"coalesce({name}, {own}) as {name}" for name in ("first_commit", "last_commit")]
+        files = self._scan(folders, "first_commit bigint", "last_commit bigint", "day string")
+        return files.selectExpr(*self.columns, *numbers, "day")
+
+    def _merged(self, folders: Sequence[str]) -> DataFrame:
+        replaced = [name for name in self.columns if name not in self.key + self.insert_only + self.patched]
+        picks = {
+            "first_commit": "min(first_commit)",
+            "last_commit": "max(last_commit)",
+            **{name: f"min_by({name}, first_commit)" for name in self.insert_only},
+            **{name: f"max_by({name}, last_commit)" for name in replaced},
+            **{name: f"max_by({name}, if({name} is null, null, last_commit))" for name in self.patched},
+        }
+        versions = self._versions(folders).groupBy(*self.key, "day")
+        return versions.agg(*(F.expr(f"{pick} as {name}") for name, pick in picks.items()))
+
+
+def _commit_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
+def _partition_of(folder: str) -> str:
+    return folder.partition("/")[2]
+
+
+def _of_days_written_again(folders: Sequence[str]) -> list[str]:
+    writes = Counter(map(_partition_of, folders))
+    return [folder for folder in folders if writes[_partition_of(folder)] > 1]

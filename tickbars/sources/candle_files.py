@@ -24,9 +24,10 @@ def read_candle_lines(spark: SparkSession, path: str) -> DataFrame:
     return _data_lines(spark.read.option("recursiveFileLookup", "true").text(path))
 
 
-def stream_candle_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Like :func:`read_candle_lines`, for files that keep appearing in a watched folder."""
-    return _data_lines(spark.readStream.options(**WATCH_OPTIONS).text(path))
+def stream_candle_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Like :func:`read_candle_lines`, for files that keep appearing. Any beyond ``files_per_batch`` wait."""
+    limit = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+    return _data_lines(spark.readStream.options(**WATCH_OPTIONS, **limit).text(path))
 
 
 def _data_lines(text: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tickbars.files import SharedPath
 from tickbars.schemas import MESSAGE_DDL
-from tickbars.session import runs_on_one_machine
 from tickbars.sinks.commits import NumberedCommits
 from tickbars.sources.offsets import LATEST, StartingOffsets
 from tickbars.sources.tables import stream_parquet
@@ -21,10 +20,6 @@ _PINNED_OFFSETS = "starting_offsets.json"
 # monotonically_increasing_id keeps a task's row counter in this many low bits.
 _ROW_BITS = 33
 
-# Spark cuts no split smaller than the first, but decoding the second is already worth a task.
-_SPLIT_BYTES = 4 << 20
-_TASK_BYTES = 256 << 10
-
 
 class FileTopic:
     """The messages in one Parquet file, or in all files below a folder."""
@@ -34,9 +29,8 @@ class FileTopic:
         self.location = SharedPath(spark, path)
 
     def snapshot(self, spread: bool = False) -> DataFrame:
-        """All retained messages."""
-        messages = self.spark.read.schema(MESSAGE_DDL).parquet(str(self.location), recursiveFileLookup=True)
-        return self._spread(messages) if spread else messages
+        """All retained messages. Spark splits files among tasks by itself, so ``spread`` changes nothing here."""
+        return self.spark.read.schema(MESSAGE_DDL).parquet(str(self.location), recursiveFileLookup=True)
 
     def stream(self, start: StartingOffsets, checkpoint: str, batch_limit: int | None, spread: bool) -> DataFrame:
         """The messages from ``start`` on, which is pinned in the checkpoint. Unnamed partitions are read whole."""
@@ -46,8 +40,7 @@ class FileTopic:
         if not pinned.exists():
             pinned.create_text(json.dumps(self._first_offsets(start)))
         files = stream_parquet(self.spark, str(self.location), MESSAGE_DDL, batch_limit)
-        messages = self._subscribed(files, checkpoint)
-        return self._spread(messages) if spread else messages
+        return self._subscribed(files, checkpoint)
 
     def publish(self, messages: DataFrame, token: str | None = None) -> None:
         """Append ``msg_key`` and ``msg_value`` atomically, once per token.
@@ -68,10 +61,12 @@ class FileTopic:
 
     def backlog(self, reports: Sequence[dict], checkpoint: str) -> DataFrame:
         """Per progress report and partition, the messages that were there but unread when that batch ended."""
+        # The file source numbers only the batches that brought files, so its log is not keyed by the query's ids.
+        reached = [(report["sources"][0]["endOffset"] or {}).get("logOffset", -1) for report in reports]
         log = self.spark.read.json(f"{checkpoint}/sources/0", "path string, timestamp bigint, batchId bigint")
         read = log.groupBy(_without_scheme("path")).agg(F.min("batchId").alias("read_in"))
         # Files are read oldest first, so the ones older than an earlier batch's need not be opened.
-        done_until = log.where(F.col("batchId") < reports[0]["batchId"]).agg(F.max("timestamp")).first()[0] or 0
+        done_until = log.where(F.col("batchId") < reached[0]).agg(F.max("timestamp")).first()[0] or 0
         messages = self.snapshot().select(
             "*", _without_scheme("_metadata.file_path"), F.col("_metadata.file_modification_time").alias("written_at")
         )
@@ -81,12 +76,12 @@ class FileTopic:
             .groupBy("file", "written_at", "partition_id")
             .agg(F.count("*").alias("size"), F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last"))
         )
-        batch_ends = ", ".join(f"{report['batchId']}L, {_end_millis(report)}L" for report in reports)
+        ends = [f"struct({r['batchId']}L, {_end_millis(r)}L, {offset}L)" for r, offset in zip(reports, reached)]
         return (
             files.join(read, "file", "left")
-            .selectExpr("*", f"explode(map({batch_ends})) as (batch_id, ended_at)")
+            .selectExpr("*", f"inline(array({', '.join(ends)})) as (batch_id, ended_at, reached)")
             .where("unix_millis(written_at) <= ended_at")
-            .withColumn("waiting", F.expr("read_in is null or read_in > batch_id"))
+            .withColumn("waiting", F.expr("read_in is null or read_in > reached"))
             .groupBy("batch_id", "partition_id")
             .agg(
                 F.expr("coalesce(min(first) filter (where waiting), max(last) + 1) as next_offset"),
@@ -94,14 +89,6 @@ class FileTopic:
             )
         )
 
-    def _spread(self, messages: DataFrame) -> DataFrame:
-        """Shuffle a topic that is too small to give each of one machine's cores a split; leave any other alone."""
-        if not runs_on_one_machine(self.spark):
-            return messages
-        size, cores = self.location.size(), self.spark.sparkContext.defaultParallelism
-        tasks = min(cores, size // _TASK_BYTES)
-        return messages.repartition(tasks, "msg_offset") if tasks >= 2 * (size // _SPLIT_BYTES + 1) else messages
-
     def _subscribed(self, messages: DataFrame, checkpoint: str) -> DataFrame:
         """The messages from the offsets on that the checkpoint's query first started with."""
         pinned = json.loads((SharedPath(self.spark, checkpoint) / _PINNED_OFFSETS).read_text())

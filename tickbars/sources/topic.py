@@ -24,7 +24,7 @@ def open_topic(spark: SparkSession, address: str) -> KafkaTopic | FileTopic:
 def read_message_snapshot(spark: SparkSession, source: str, spread: bool = False) -> DataFrame:
     """Everything the topic retains, as a batch. No consumer position is read or committed.
 
-    ``spread`` gives every core a share even of a small topic, which pays off before decoding its JSON.
+    ``spread`` gives every core a share of a Kafka topic with few partitions, which pays off before decoding its JSON.
     """
     return open_topic(spark, source).snapshot(spread)
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tickbars.functions.line_protocol import MEASUREMENT
 from tickbars.operators.ticks import normalize_ticks
 from tickbars.sinks.fan_out import BarSinks
+from tickbars.sinks.point_table import PointTable
 from tickbars.sources.topic import read_message_stream
 from tickbars.streaming.runner import MicroBatch, each_batch, start_checkpointed
 from tickbars.streaming.windows import ALLOWED_DELAY, BAR_WIDTH, deduplicated_bars, stream_bars
@@ -28,6 +29,7 @@ class BarJobConfig:
         table: the keyed table, as a MongoDB URI or a folder.
         export: the time-series store, as ``http://host:8086?db=name`` or a folder.
         audit: folder for one row per micro-batch.
+        points: folder for the dashboard's table of points, if one is to be kept.
         starting_offsets: where the first start begins; a restart follows the checkpoint.
         deduplicate: count resent messages once, at the cost of remembering those of the open bars.
         trigger: see :mod:`tickbars.streaming.runner`.
@@ -39,6 +41,7 @@ class BarJobConfig:
     table: str
     export: str
     audit: str
+    points: str | None = None
     starting_offsets: str = "latest"
     width: str = BAR_WIDTH
     delay: str = ALLOWED_DELAY
@@ -55,7 +58,7 @@ class BarJobConfig:
 
     def open_sinks(self, spark: SparkSession) -> BarSinks:
         """The job's targets, for writing or for reading back."""
-        return BarSinks.open(spark, self.table, self.export, self.audit, self.measurement)
+        return BarSinks.open(spark, self.table, self.export, self.audit, self.measurement, self.points)
 
 
 def start_bar_job(spark: SparkSession, config: BarJobConfig) -> StreamingQuery:
@@ -79,5 +82,21 @@ def fan_out_bars(bars: DataFrame, sinks: BarSinks) -> DataStreamWriter:
         else:
             sinks.audit.record_empty(batch.batch_id, batch.query_id, batch.token)
         logger.info("batch %d closed %d bars", batch.batch_id, batch.row_count)
+        if batch.compaction_due:
+            sinks.compact()
 
     return each_batch(bars, deliver)
+
+
+def start_point_feed(
+    bars: DataFrame, points: PointTable, checkpoint: str, trigger: str | None = None
+) -> StreamingQuery:
+    """Keep the dashboard's table current from bars that arrive in order of ``batch_id`` and ``write_id``."""
+
+    def update(batch: MicroBatch) -> None:
+        if batch.row_count:
+            points.write_bars(batch.rows, ["batch_id", "write_id"], batch.token)
+        if batch.compaction_due:
+            points.compact()
+
+    return start_checkpointed(bars.sparkSession, each_batch(bars, update), checkpoint, trigger)

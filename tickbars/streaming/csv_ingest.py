@@ -29,10 +29,12 @@ def start_csv_ingest(
     checkpoint: str,
     clock: Column | None = None,
     trigger: str | None = None,
+    batch_limit: int | None = None,
 ) -> StreamingQuery:
     """Publish every file that appears in ``watched``, quarantine its rejects and add it to the report.
 
     Files must appear whole, so write them elsewhere and move them in. A restart publishes no file twice.
+    ``batch_limit`` is the most files per micro-batch; the rest follow in later ones.
     """
     reports = load_report_table(spark, report)
 
@@ -41,5 +43,5 @@ def start_csv_ingest(
             publish_routed(batch.rows, topic, quarantine, clock, batch.token)
             reports.append(load_report(batch.rows, "file_path"), batch.token)
 
-    routed = without_accepted_text(route_candles(stream_candle_lines(spark, watched)))
+    routed = without_accepted_text(route_candles(stream_candle_lines(spark, watched, batch_limit)))
     return start_checkpointed(spark, each_batch(routed, load), checkpoint, trigger)

@@ -3,24 +3,35 @@
 from __future__ import annotations
 
 import json
+import logging
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from queue import Empty, SimpleQueue
 
 import pyarrow as pa
-from pyspark.sql import SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import QueryProgressEvent, QueryStartedEvent, QueryTerminatedEvent
 
+from tickbars.operators.ordered import Timeline, highest, with_earlier
 from tickbars.sinks.tables import KeyedTable
 from tickbars.sources.topic import open_topic
 
+logger = logging.getLogger(__name__)
+
 _BATCH_DDL = (
     "batch_id bigint, started_at timestamp, duration_ms bigint, input_rows bigint, input_rate double, "
     "processing_rate double, watermark timestamp, state_rows bigint, state_bytes bigint, dropped_rows bigint"
 )
-_PARTITION_DDL = "partition_id bigint, next_offset bigint, backlog bigint"
+_PARTITION_DDL = "batch_id bigint, partition_id bigint, next_offset bigint, backlog bigint"
+# How long to wait for the last events of a query that has ended, should Spark have dropped them.
+_PATIENCE_S = 30
 
 
 class LagMonitor:
-    """Writes a query's progress reports to a table, together with each partition's backlog.
+    """Writes a query's progress reports to one table, and each partition's backlog to another.
 
     ``backlog`` is what still waited in the partition after the batch, from ``next_offset`` on. Rates are
     rows per second. ``dropped_rows`` is Spark's count of late rows, taken after partial aggregation, so one
@@ -31,28 +42,78 @@ class LagMonitor:
         self._spark = spark
         self._topic = open_topic(spark, source)
         self._checkpoint = checkpoint
-        self._recorded = -1
-        self.table = KeyedTable(spark, path, f"{_BATCH_DDL}, {_PARTITION_DDL}", key=("batch_id", "partition_id"))
+        self._batches = KeyedTable(spark, f"{path}/batches", _BATCH_DDL, key=["batch_id"])
+        self._backlogs = KeyedTable(spark, f"{path}/backlogs", _PARTITION_DDL, key=["batch_id", "partition_id"])
+
+    def watch(self, start: Callable[[], StreamingQuery]) -> None:
+        """Start a query and record every one of its micro-batches until it ends.
 
-    def watch(self, query: StreamingQuery, poll_s: int = 20) -> None:
-        """Record until the query ends. Spark keeps the last 100 reports, so poll within that many batches."""
+        A listener queues each report, and it is stored at once. Backlogs may need a scan of the topic, so they
+        follow from a thread of their own and never hold a report up.
+        """
+        listener, unscanned = _Reports(), SimpleQueue()
+        self._spark.streams.addListener(listener)
         try:
-            while not query.awaitTermination(poll_s):
-                self.record(query)
+            query = start()
+            with ThreadPoolExecutor(1) as scanner:
+                while reports := listener.take(query):
+                    figures = pa.Table.from_pylist(list(map(_figures, reports)))
+                    self._batches.upsert(self._spark.createDataFrame(figures, _BATCH_DDL).coalesce(1))
+                    unscanned.put(reports)
+                    scanner.submit(self._record_backlogs, unscanned)
         finally:
-            self.record(query)
-
-    def record(self, query: StreamingQuery) -> None:
-        """Record the micro-batches that have finished since the last call."""
-        recent = [json.loads(progress.json) for progress in query.recentProgress]
-        # An idle query also reports, but without having run a batch.
-        ran = [report for report in recent if "addBatch" in report["durationMs"]]
-        reports = [report for report in ran if report["batchId"] > self._recorded]
-        if not reports:
-            return
-        batches = self._spark.createDataFrame(pa.Table.from_pylist(list(map(_figures, reports))), _BATCH_DDL)
-        self.table.upsert(batches.join(self._topic.backlog(reports, self._checkpoint), "batch_id", "left"))
-        self._recorded = reports[-1]["batchId"]
+            self._spark.streams.removeListener(listener)
+        query.awaitTermination()
+
+    def read(self) -> DataFrame:
+        """One row per batch and partition. ``missed_batches`` counts the ids just before it that have no report.
+
+        There are such gaps only if the process died, or if the query ran unwatched for a while.
+        """
+        by_id = Timeline([], ["batch_id"], F.expr("batch_id div 50000"))
+        batches = with_earlier(self._batches.read(), by_id, missed_batches=highest("batch_id"))
+        missed = F.expr("batch_id - coalesce(missed_batches, -1) - 1")
+        return batches.withColumn("missed_batches", missed).join(self._backlogs.read(), "batch_id", "left")
+
+    def _record_backlogs(self, unscanned: SimpleQueue) -> None:
+        if reports := [report for _ in range(unscanned.qsize()) for report in unscanned.get()]:
+            try:
+                self._backlogs.upsert(self._topic.backlog(reports, self._checkpoint))
+            except Exception:
+                logger.exception("the backlog from batch %d on could not be measured", reports[0]["batchId"])
+
+
+class _Reports(StreamingQueryListener):
+    """Queues pairs of a run's id and its progress report, and None for the report once the run has ended."""
+
+    def __init__(self) -> None:
+        self._events: SimpleQueue[tuple[str, dict | None]] = SimpleQueue()
+        self._ended = False
+
+    def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        """A start has no figures."""
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        self._events.put((str(event.progress.runId), json.loads(event.progress.json)))
+
+    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
+        self._events.put((str(event.runId), None))
+
+    def take(self, query: StreamingQuery) -> list[dict]:
+        """Wait for the query's next reports. There are none only once it has ended."""
+        reports = []
+        while not self._ended and not (reports and self._events.empty()):
+            was_active = query.isActive
+            try:
+                run_id, report = self._events.get(timeout=_PATIENCE_S)
+            except Empty:
+                self._ended = not was_active
+                continue
+            if run_id == str(query.runId):
+                self._ended = report is None
+                # An idle query also reports, but without having run a batch.
+                reports += [report] if report and "addBatch" in report["durationMs"] else []
+        return reports
 
 
 def _figures(report: dict) -> dict:

@@ -1,7 +1,7 @@
 """An hourly roll-up that stays right while minute bars keep arriving and being replaced.
 
 A replaced value cannot be taken back out of a maximum, so the roll-up is not kept as streaming state. The
-writes are logged by day, and each micro-batch computes again just the hours of the symbols it touches.
+writes are logged by hour, and each micro-batch reads and computes again just the hours that it touches.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickbars.functions.times import HOUR, floor_time, utc_date
+from tickbars.functions.times import HOUR, floor_time, time_slot
 from tickbars.operators.bars import BAR_KEY, keep_latest
 from tickbars.operators.series import coarser_measures
 from tickbars.schemas import MEASURES_DDL
@@ -18,13 +18,13 @@ from tickbars.sinks.tables import AppendTable, KeyedTable
 from tickbars.streaming.runner import MicroBatch, each_batch, start_checkpointed
 
 _WRITE_ORDER = ("batch_id", "write_id")
-_LOG_DDL = f"symbol string, window_start timestamp, batch_id bigint, write_id bigint, {MEASURES_DDL}, day date"
+_LOG_DDL = f"symbol string, window_start timestamp, batch_id bigint, write_id bigint, {MEASURES_DDL}, hour_no bigint"
 
 
 def hourly_rollup_table(spark: SparkSession, path: str) -> KeyedTable:
     """One row per symbol and hour."""
     schema = f"symbol string, hour_start timestamp, {MEASURES_DDL}, bar_count bigint"
-    return KeyedTable(spark, path, schema, key=("symbol", "hour_start"))
+    return KeyedTable(spark, path, schema, key=("symbol", "hour_start"), dated_by="hour_start")
 
 
 def start_hourly_rollup(
@@ -32,20 +32,21 @@ def start_hourly_rollup(
 ) -> StreamingQuery:
     """Keep ``rollup`` current. A bar's value is its write with the greatest ``batch_id``, then ``write_id``."""
     spark = bars.sparkSession
-    log = AppendTable(spark, write_log, _LOG_DDL, partition_by=["day"])
+    log = AppendTable(spark, write_log, _LOG_DDL, partition_by=["hour_no"])
     table = hourly_rollup_table(spark, rollup)
     hour = F.struct("symbol", floor_time("window_start", HOUR).alias("hour_start")).alias("hour")
     aggregates = [*coarser_measures(), F.count("*").alias("bar_count")]
 
     def refresh(batch: MicroBatch) -> None:
-        if not batch.row_count:
-            return
-        log.append(keep_latest(batch.rows, BAR_KEY, _WRITE_ORDER), batch.token)
-        first_day, last_day = batch.rows.agg(F.min(F.unix_date("day")), F.max(F.unix_date("day"))).first()
-        writes = log.read().where(F.unix_date("day").between(first_day, last_day)).select("*", hour)
-        touched = writes.join(batch.rows.select(hour).distinct(), "hour", "left_semi")
-        current = keep_latest(touched, BAR_KEY, _WRITE_ORDER)
-        table.upsert(current.groupBy("hour").agg(*aggregates).select("hour.*", "*"), batch.token)
-
-    dated = bars.where(F.isnotnull("window_start")).withColumn("day", utc_date("window_start"))
+        if batch.row_count:
+            log.append(keep_latest(batch.rows, BAR_KEY, _WRITE_ORDER).hint("rebalance", "hour_no"), batch.token)
+            hour_nos = [row.hour_no for row in batch.rows.select("hour_no").distinct().collect()]
+            writes = log.read_partitions(hour_nos).select("*", hour)
+            touched = writes.join(batch.rows.select(hour).distinct(), "hour", "left_semi")
+            current = keep_latest(touched, BAR_KEY, _WRITE_ORDER)
+            table.upsert(current.groupBy("hour").agg(*aggregates).select("hour.*", "*"), batch.token)
+        if batch.compaction_due:
+            table.compact()
+
+    dated = bars.where(F.isnotnull("window_start")).withColumn("hour_no", time_slot("window_start", HOUR))
     return start_checkpointed(spark, each_batch(dated, refresh), checkpoint, trigger)

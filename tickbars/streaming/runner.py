@@ -20,10 +20,19 @@ AVAILABLE_NOW = "available-now"
 
 # A small batch is written by few tasks, or it would leave a tiny file for every state partition.
 _LEAST_ROWS_PER_FILE = 10_000
+COMPACTION_PERIOD = 100
 
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 _RENAMING_FILE_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
+# Unless the session says otherwise, state lives off the heap and each batch checkpoints only its changes.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -39,6 +48,11 @@ class MicroBatch:
         """The same when the batch is replayed, and different for every other batch and checkpoint."""
         return f"{self.query_id}-{self.batch_id}"
 
+    @property
+    def compaction_due(self) -> bool:
+        """True for the batches after which a job folds its keyed tables' small writes together."""
+        return (self.batch_id + 1) % COMPACTION_PERIOD == 0
+
     @property
     def numbered_rows(self) -> DataFrame:
         """The rows with a ``batch_id`` column."""
@@ -100,6 +114,8 @@ def start_upserting(rows: DataFrame, table: KeyedTable, checkpoint: str, trigger
     def upsert(batch: MicroBatch) -> None:
         if batch.row_count:
             table.upsert(batch.rows, batch.token)
+        if batch.compaction_due:
+            table.compact()
 
     return start_checkpointed(rows.sparkSession, each_batch(rows, upsert, "update"), checkpoint, trigger)
 
@@ -107,6 +123,7 @@ def start_upserting(rows: DataFrame, table: KeyedTable, checkpoint: str, trigger
 def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
     # Without this, a session window sends every tick of a symbol to one task.
     settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    settings |= {name: value for name, value in _STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
     if runs_on_one_machine(spark):
         # State partitions are never coalesced, so more of them than cores only add files to every batch.
         partitions = "spark.sql.shuffle.partitions"
