@@ -16,7 +16,7 @@ from tickbars.jobs.points import RetainedPoints, import_points, write_rollups
 from tickbars.operators.documents import bars_as_of, latest_bars
 from tickbars.operators.joins import broadcast_if_small, join_summary
 from tickbars.operators.series import stacked_panels
-from tickbars.scratch import scratch_folder
+from tickbars.scratch import materialize, scratch_folder, tidied
 from tickbars.session import scoped_settings
 from tickbars.sinks.bar_table import INSERTION_ORDER, BarTable, upsert_bars
 from tickbars.sinks.export import FileExport
@@ -230,6 +230,18 @@ def test_a_hot_key_is_split_when_joined_with_its_own_aggregate(spark):
     assert "skew=true" in plan_text(squared)
 
 
+def test_a_tidied_call_removes_its_own_steps_and_nothing_else(spark):
+    given, steps = materialize(spark.range(3), "given"), []
+
+    @tidied
+    def doubled(numbers, times):
+        steps.append(doubled(numbers, times - 1) if times > 1 else materialize(numbers, "step"))
+        return steps[-1].selectExpr("2 * id as id")
+
+    assert (rows(doubled(given, 2)), given.count()) == ([(0,), (4,), (8,)], 3)
+    assert not any(SharedPath(spark, step.inputFiles()[0]).exists() for step in steps)
+
+
 def test_scratch_space_on_a_cluster_must_be_a_named_shared_folder():
     def cluster(settings):
         return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=str))

@@ -4,13 +4,21 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickbars.session import runs_on_one_machine
 
+Arguments = ParamSpec("Arguments")
+
+# The tables that :func:`materialize` has written during the innermost running :func:`tidied` call.
+_written: ContextVar[list[str]] = ContextVar("written")
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path that nobody has used yet, below ``spark.checkpoint.dir``."""
@@ -26,9 +34,30 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
     rows.write.parquet(path)
+    _written.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def tidied(build: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make a function store its result, and then remove the scratch tables that this very call wrote on the way."""
+
+    @wraps(build)
+    def run(*arguments: Arguments.args, **options: Arguments.kwargs) -> DataFrame:
+        steps: list[str] = []
+        outer = _written.set(steps)
+        try:
+            result = materialize(build(*arguments, **options), build.__name__.strip("_"))
+        finally:
+            _written.reset(outer)
+        _written.get([]).append(steps.pop())
+        spark = result.sparkSession
+        for step in map(spark._jvm.org.apache.hadoop.fs.Path, steps):
+            step.getFileSystem(spark._jsc.hadoopConfiguration()).delete(step, True)
+        return result
+
+    return run
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` at hand while a ``with`` block writes them to several places.
