@@ -2,9 +2,9 @@
 
 The comparing is the metric-space join of :mod:`tickbars.llm.voronoi`. Unrelated texts all lie at a distance of
 about 1 from each other, so pivots drawn blindly from the corpus would put every text into every window. The first
-regions are therefore found through an index: two similar sets must share one of their rarest shingles (Chaudhuri,
-Ganti and Kaushik, 2006), and each such shingle sends its holders to the region of the first document that has it.
-No link is lost by that, and a document that shares no rare shingle is never moved.
+regions are therefore found through an index: two similar sets must share several of their rarest shingles (Wang, Li
+and Feng, 2012), and each such shingle sends its holders to the region of the first document that has it. No link
+is lost by that, and a document that shares too few rare shingles is never moved.
 """
 
 from __future__ import annotations
@@ -27,9 +27,12 @@ from tickbars.llm.voronoi import join_regions
 from tickbars.llm.words import split_words
 from tickbars.operators.graph import least_connected
 from tickbars.operators.joins import broadcast_if_small, join_summary
-from tickbars.scratch import materialize
+from tickbars.scratch import materialize, tidied
 
+_SURPLUS_DIVISOR = 4
 
+
+@tidied
 def jaccard_join(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, max_load: int = 1024, cell_bits: int = 20
 ) -> DataFrame:
@@ -69,7 +72,7 @@ def jaccard_join(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep the document with the least id of each group of :func:`jaccard_join`, with all its columns."""
     groups = jaccard_join(docs, shingle_words, threshold)
-    surplus = materialize(groups.where("doc_id != component_id").select("doc_id"), "near-duplicates")
+    surplus = groups.where("doc_id != component_id").select("doc_id")
     return distinct_documents(docs).join(broadcast_if_small(surplus), "doc_id", "anti").select(columns_of(docs))
 
 
@@ -128,7 +131,10 @@ def _shingle_sets(hashes: np.ndarray, bounds: np.ndarray, shingle_words: int) ->
 
 
 def _profiles(texts: DataFrame, shingle_words: int, threshold: Fraction, cell_bits: int) -> DataFrame:
-    """Per document, the size and a digest of its set, and enough ``rarest`` shingles that a partner shares one."""
+    """Per document, the size and a digest of its set, and its ``rarest`` shingles.
+
+    They number one more than a partner may lack, and a surplus on top, so a partner has more than that surplus.
+    """
     rarity = share(texts.sparkSession, _Rarity.count(texts, shingle_words, 1 << cell_bits))
     spare, whole = (1 - threshold).as_integer_ratio()
 
@@ -142,25 +148,33 @@ def _profiles(texts: DataFrame, shingle_words: int, threshold: Fraction, cell_bi
             # An empty set equals no other.
             digests.append(xxhash.xxh3_128_digest(shingles) if len(shingles) else doc_id.tobytes())
             ranked = shingles if positions is None else np.sort(keys[positions])
-            rarest.append(ranked[: len(shingles) * spare // whole + 1])
+            lacking = len(shingles) * spare // whole
+            rarest.append(ranked[: lacking + lacking // _SURPLUS_DIVISOR + 1])
         return {"doc_id": rows["doc_id"], "n_shingles": sizes, "digest": digests, "rarest": rarest}
 
     return map_texts(texts, profile, "doc_id long, n_shingles long, digest binary, rarest array<long>")
 
 
 def _first_regions(profiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of ``doc_id`` and ``region`` such that any two linked documents have a region in common."""
-    held = profiles.select("doc_id", "n_shingles", F.explode("rarest").alias("shingle"))
-    alike_in_size = F.min("n_shingles") * threshold.denominator >= F.max("n_shingles") * threshold.numerator
-    promising = (F.count("*") > 2) | ((F.count("*") == 2) & alike_in_size)
-    firsts = held.groupBy("shingle").agg(F.min("doc_id").alias("region"), promising.alias("promising"))
-    firsts = materialize(firsts.where("promising").drop("promising"), "shared-shingles")
-    places = held.drop("n_shingles").join(firsts, "shingle").groupBy("doc_id").agg(F.collect_set("region").alias("all"))
+    """Pairs of ``doc_id`` and ``region`` such that any two linked documents have a region in common.
+
+    Of its shared shingles, a document passes over as many as the surplus of its smallest possible partner, the most
+    widely held first. Two partners still both keep the least widely held one that they share.
+    """
+    least, whole = threshold.as_integer_ratio()
+    smallest_partner = f"(n_shingles * {least} + {whole - 1}) div {whole}"
+    surplus = F.expr(f"int({smallest_partner} * {whole - least} div {whole} div {_SURPLUS_DIVISOR}) as surplus")
+    held = profiles.select("doc_id", F.explode("rarest").alias("shingle"))
+    firsts = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id").alias("region"))
+    shared = held.join(materialize(firsts.where("holders > 1"), "shared-shingles"), "shingle")
+    widest_first = F.sort_array(F.collect_list(F.struct("holders", "region")), asc=False)["region"].alias("all")
+    listed = shared.groupBy("doc_id").agg(widest_first).join(profiles.select("doc_id", surplus), "doc_id")
+    places = listed.withColumn("all", F.array_distinct(F.slice("all", F.col("surplus") + 1, F.size("all"))))
     places = places.select("doc_id", F.array_min("all").alias("least"), F.explode("all").alias("region"))
     places = materialize(places, "places")
-    # A region is needless if all its members also meet in one lesser region.
+    # A region is needless if it has one member, or if all its members also meet in one lesser region.
     needed = (F.min("least") < F.max("least")) | (F.min("least") == F.col("region"))
-    regions = places.groupBy("region").agg(needed.alias("needed")).where("needed")
+    regions = places.groupBy("region").agg((needed & (F.count("*") > 1)).alias("needed")).where("needed")
     return join_summary(places, regions, ["region"]).select("doc_id", "region")
 
 
