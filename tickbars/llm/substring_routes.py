@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbars.llm.arrays import gram_hashes, ranges, sliding_minimum
@@ -21,16 +21,17 @@ from tickbars.llm.corpus import attach_lists
 from tickbars.llm.tasks import Columns, map_texts
 from tickbars.llm.words import split_words
 from tickbars.operators.joins import join_summary
-from tickbars.scratch import materialize
+from tickbars.scratch import materialize, tidied
 
 
+@tidied
 def find_routes(texts: DataFrame, min_words: int, piece_words: int) -> DataFrame:
     """Rows of ``doc_id``, ``piece`` and a ``reference``, which is the ``doc_id`` and ``piece`` of an earlier text.
 
     Piece ``p`` holds the windows of ``min_words`` that start from word ``p * piece_words`` on. If one of them
     also occurs in a document with a smaller id, it occurs in one of the piece's references.
     """
-    ddl = "doc_id long, start int, windows int, anchor long, fingerprint long"
+    ddl = "doc_id long, start int, stop int, anchor long, fingerprint long"
     segments = materialize(map_texts(texts, partial(_segments, min_words, piece_words), ddl), "segments")
     anchors = segments.groupBy("anchor").agg(
         (F.min("doc_id") < F.max("doc_id")).alias("shared"),
@@ -38,7 +39,7 @@ def find_routes(texts: DataFrame, min_words: int, piece_words: int) -> DataFrame
     )
     shared = segments.join(materialize(anchors.where("shared").drop("shared"), "anchors"), "anchor").drop("anchor")
     shared = materialize(_with_first_holder(shared, piece_words), "shared-segments")
-    unsettled = shared.where("varied and doc_id = reference.doc_id").select("doc_id", "start", "windows")
+    unsettled = materialize(merged_spans(shared.where("varied and doc_id = reference.doc_id")), "unsettled")
     ddl = "doc_id long, start int, fingerprint long"
     windows = map_texts(attach_lists(texts, unsettled, "segments"), partial(_windows, min_words), ddl)
     windows = _with_first_holder(materialize(windows, "windows"), piece_words)
@@ -46,6 +47,15 @@ def find_routes(texts: DataFrame, min_words: int, piece_words: int) -> DataFrame
     return routes.select("doc_id", "piece", "reference").distinct()
 
 
+def merged_spans(spans: DataFrame) -> DataFrame:
+    """Each ``doc_id``'s spans from ``start`` to ``stop``, with those that touch or overlap made one."""
+    in_order = Window.partitionBy("doc_id").orderBy("start", "stop")
+    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opening = spans.select("doc_id", "start", "stop", (F.col("start") > reached).alias("opens"))
+    runs = opening.withColumn("run", F.count_if("opens").over(in_order)).groupBy("doc_id", "run")
+    return runs.agg(F.min("start").alias("start"), F.max("stop").alias("stop")).drop("run")
+
+
 def _with_first_holder(rows: DataFrame, piece_words: int) -> DataFrame:
     pieces = rows.withColumn("piece", F.expr(f"start div {piece_words}"))
     firsts = pieces.groupBy("fingerprint").agg(F.min(F.struct("doc_id", "piece")).alias("reference"))
@@ -63,7 +73,7 @@ def _segments(min_words: int, piece_words: int, texts: list[bytes], rows: pa.Rec
     return {
         "doc_id": rows["doc_id"].take(words.owners_at(positions[firsts])),
         "start": starts[firsts],
-        "windows": np.diff(firsts, append=len(starts)),
+        "stop": starts[firsts] + np.diff(firsts, append=len(starts)),
         "anchor": anchors[firsts].view(np.int64),
         "fingerprint": np.add.reduceat(gram_hashes(hashes, min_words)[positions], firsts).view(np.int64),
     }
@@ -72,7 +82,7 @@ def _segments(min_words: int, piece_words: int, texts: list[bytes], rows: pa.Rec
 def _windows(min_words: int, texts: list[bytes], rows: pa.RecordBatch) -> Columns:
     """A fingerprint of each window of the rows' ``segments``."""
     words, segments = split_words(texts, lower=False), rows["segments"].flatten()
-    counts = segments.field("windows").to_numpy()
+    counts = segments.field("stop").to_numpy() - segments.field("start").to_numpy()
     owners = np.repeat(np.repeat(np.arange(len(rows)), rows["segments"].value_lengths()), counts)
     starts = ranges(segments.field("start").to_numpy(), counts)
     fingerprints = gram_hashes(words.hashes(), min_words)[words.bounds[owners] + starts]

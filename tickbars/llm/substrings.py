@@ -19,14 +19,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.llm.arrays import list_array, runs_of, struct_array
 from tickbars.llm.corpus import attach_lists, columns_of, distinct_documents
-from tickbars.llm.substring_routes import find_routes
+from tickbars.llm.substring_routes import find_routes, merged_spans
 from tickbars.llm.suffix_automaton import SuffixAutomaton
 from tickbars.llm.tasks import Columns, annotate, map_groups, map_texts, share, unused_name
 from tickbars.llm.words import split_words
 from tickbars.operators.joins import join_summary
-from tickbars.scratch import materialize
+from tickbars.scratch import materialize, tidied
 
 _SPANS = "doc_id long, start long, stop long"
 _PIECES = "doc_id long, start long, shard long, is_reference boolean, words binary"
@@ -50,7 +49,20 @@ def remove_repeated_substrings(
     """
     docs = distinct_documents(docs)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    routes = materialize(find_routes(texts, min_words, piece_words), "routes")
+    spans = _repeated_spans(texts, min_words, piece_words, shard_pieces, broadcast_pieces)
+    found, rest = unused_name(docs, "found"), unused_name(docs, "rest")
+    marked = attach_lists(docs, spans, found, "left")
+    marked = marked.select(*columns_of(docs), F.coalesce(F.sort_array(found), F.array()).alias(found))
+    cut = annotate(marked, partial(_cut, rest), f"{rest} binary, n_words long, n_removed long", F.col(found))
+    outcome = {"text": F.coalesce(F.col(rest).cast("string"), "text"), "removed_spans": F.col(found)}
+    return cut.withColumns(outcome).drop(found, rest)
+
+
+@tidied
+def _repeated_spans(
+    texts: DataFrame, min_words: int, piece_words: int, shard_pieces: int, broadcast_pieces: int
+) -> DataFrame:
+    routes = find_routes(texts, min_words, piece_words)
     demand = materialize(routes.groupBy("reference").count(), "references")
     popular = demand.orderBy(F.desc("count"), "reference").limit(broadcast_pieces)
     popular = materialize(popular.select("reference", _shard_of(broadcast_pieces // shard_pieces + 1)), "popular")
@@ -58,13 +70,7 @@ def remove_repeated_substrings(
     nearby = _match_broadcast(texts, routes.join(F.broadcast(popular), "reference"), cut_pieces, min_words)
     others = routes.join(F.broadcast(popular), "reference", "anti")
     others = others.select("*", _shard_of(demand.count() // shard_pieces + 1))
-    spans = materialize(nearby.union(_match_shuffled(texts, others, cut_pieces, min_words)), "repeated-spans")
-
-    found, rest = unused_name(docs, "found"), unused_name(docs, "rest")
-    ddl = f"{rest} binary, n_words long, n_removed long, removed_spans array<struct<start: long, stop: long>>"
-    marked = attach_lists(docs, spans, found, "left").select(*columns_of(docs), found)
-    cut = annotate(marked, partial(_cut, rest), ddl, F.col(found))
-    return cut.withColumn("text", F.coalesce(F.col(rest).cast("string"), "text")).drop(found, rest)
+    return merged_spans(nearby.union(_match_shuffled(texts, others, cut_pieces, min_words)))
 
 
 def _shard_of(count: int) -> Column:
@@ -135,26 +141,15 @@ def _spans(visits: Iterable[tuple[SuffixAutomaton, int, int, bytes]], min_words:
 
 
 def _cut(rest_name: str, texts: list[bytes], found: pa.ListArray) -> Columns:
-    """Merge each text's overlapping spans, and give what is left of the texts that have any."""
-    words, spans = split_words(texts, lower=False), found.flatten()
-    origins, size = np.repeat(words.bounds[:-1], found.value_lengths().fill_null(0)), len(words.ids) + 1
-    opened, closed = (np.bincount(origins + spans.field(end).to_numpy(), minlength=size) for end in ("start", "stop"))
-    firsts, lasts = runs_of(np.cumsum(opened - closed)[:-1] > 0, words.bounds)
-    owners = words.owners_at(firsts)
-    # A cut takes the white space after it along; at the end of a text, it takes the white space before it.
-    at_end = lasts == words.bounds[owners + 1]
-    cut_from = words.starts[firsts] - words.origins[owners]
-    cut_to = words.starts.take(lasts, mode="clip") - words.origins[owners]
-    rests: list[bytearray | None] = [None] * len(texts)
-    for owner, start, stop, last in reversed(list(zip(owners, cut_from, cut_to, at_end))):
-        if rests[owner] is None:
-            rests[owner] = bytearray(texts[owner][:start].rstrip() if last else texts[owner])
-        if not last:
-            del rests[owner][start:stop]
-    removed = struct_array(start=firsts - words.bounds[owners], stop=lasts - words.bounds[owners])
-    return {
-        rest_name: rests,
-        "n_words": words.counts(),
-        "n_removed": np.bincount(owners, lasts - firsts, len(texts)).astype(np.int64),
-        "removed_spans": list_array(removed, owners, len(texts)),
-    }
+    """What is left of the texts with spans. A cut takes along the white space after it, or at the end before it."""
+    words, spans_by_text, rests = split_words(texts, lower=False), found.to_pylist(), []
+    for text, spans, first, last, origin in zip(texts, spans_by_text, words.bounds, words.bounds[1:], words.origins):
+        if not spans:
+            rests.append(None)
+            continue
+        offsets = np.append(words.starts[first:last] - origin, len(text))
+        edges = [0, *offsets[[span[end] for span in spans for end in ("start", "stop")]], len(text)]
+        rest = b"".join(text[start:stop] for start, stop in zip(edges[::2], edges[1::2]))
+        rests.append(rest.rstrip() if spans[-1]["stop"] == last - first else rest)
+    removed = [sum(span["stop"] - span["start"] for span in spans) for spans in spans_by_text]
+    return {rest_name: rests, "n_words": words.counts(), "n_removed": removed}
