@@ -14,8 +14,8 @@ from tickbars.llm.arrays import bounds_of, ranges
 from tickbars.llm.words import Words
 
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-# Each worker remembers how up to this many words are spelled, and then starts afresh.
-_REMEMBERED_WORDS = 600_000
+# A word with the space before it. Merging is quadratic in its length, so a very long word is merged in stretches.
+_STRETCH = " [^ ]{0,127}|[^ ]{1,128}"
 
 
 class Subwords:
@@ -23,7 +23,6 @@ class Subwords:
 
     def __init__(self, pieces: list[bytes]):
         self.pieces, self.end = pieces, len(pieces)
-        self._spellings: dict[bytes, bytes] = {}
 
     def __reduce__(self) -> tuple:
         return Subwords, (self.pieces,)
@@ -35,20 +34,19 @@ class Subwords:
         ranked = sorted((int(rank), piece) for piece, rank in map(bytes.split, lines))
         return cls([base64.b64decode(piece) for _, piece in ranked])
 
+    @cached_property
     def opens_word(self) -> np.ndarray:
         """For each id, whether it starts a word or ends the text."""
         return np.array([piece.startswith(b" ") for piece in self.pieces] + [True])
 
     def spell(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``words``, each taken with a space before it, and how many ids each word has."""
-        if len(self._spellings) > _REMEMBERED_WORDS:
-            self._spellings.clear()
-        spelled = [known or self._learn(word) for word, known in zip(words, map(self._spellings.get, words))]
-        return np.frombuffer(b"".join(spelled), np.int32), np.fromiter(map(len, spelled), np.int64, len(words)) // 4
+        ids = self._encoding.encode_to_numpy(b" ".join([b"", *words]).decode(errors="replace")).view(np.int32)
+        return ids, np.diff(np.flatnonzero(self.opens_word[ids]), append=len(ids))
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each closed by the end id, and the bounds between the texts."""
-        ids, lengths = self.spell(words.vocabulary.to_pylist())
+        ids, lengths = self.spell(words.spellings())
         ids, lengths = np.append(ids, np.int32(self.end)), np.append(lengths, 1)
         closed = np.insert(words.ids, words.bounds[1:], len(lengths) - 1)
         sizes = lengths.take(closed)
@@ -57,11 +55,6 @@ class Subwords:
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
-        # Merging is quadratic in the length of a piece, so a very long word is merged in stretches.
         ranks = {piece: rank for rank, piece in enumerate(self.pieces)}
-        return tiktoken.Encoding("words", pat_str=r"(?s).{1,128}", mergeable_ranks=ranks, special_tokens={})
-
-    def _learn(self, word: bytes) -> bytes:
-        ids = self._encoding.encode_ordinary(" " + word.decode(errors="replace"))
-        spelling = self._spellings[word] = np.array(ids, np.int32).tobytes()
-        return spelling
+        # The library needs a special token to search for. No word holds this one.
+        return tiktoken.Encoding("words", pat_str=_STRETCH, mergeable_ranks=ranks, special_tokens={"\n": self.end})

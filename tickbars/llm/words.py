@@ -50,9 +50,13 @@ class Words:
         """For each position, the number of words from there to the end of its text."""
         return np.repeat(self.bounds[1:], self.counts()) - np.arange(len(self.ids))
 
+    def spellings(self) -> list[bytes]:
+        """The distinct words. Going through numpy spares an Arrow scalar for each."""
+        return self.vocabulary.to_numpy(zero_copy_only=False).tolist()
+
     def hashes(self) -> np.ndarray:
         """For each position, a 64-bit hash of its word, which is the same in every batch."""
-        return hash_words(self.vocabulary.to_pylist()).take(self.ids)
+        return hash_words(self.spellings()).take(self.ids)
 
     def character_spans(self, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
         """The starts and the stops, in code points within their texts, of rising ranges of positions."""
