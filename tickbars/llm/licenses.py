@@ -104,7 +104,7 @@ def fit_licenses(
     for family, texts in enumerate(wordings):
         examples += [(_varied(chance.choice(texts), prose, chance), family) for _ in range(_VARIANTS_PER_FAMILY)]
     # One word of a notice, alone or amid prose, states no licence.
-    examples += [(_varied(word, prose, chance), 0) for word in known.vocabulary.to_pylist() for _ in range(3)]
+    examples += [(_varied(word, prose, chance), 0) for word in known.spellings() for _ in range(3)]
     chance.shuffle(examples)
     held_out = len(examples) // 5
     weights = _regress(*_labelled(examples[held_out:], grams, len(templates)))
@@ -135,7 +135,7 @@ class _Design:
     """A sparse matrix of paragraphs by features: which known grams each has, how many other words, and a constant."""
 
     def __init__(self, words: Words, bounds: np.ndarray, grams: np.ndarray):
-        hashes, paragraphs = hash_words(words.vocabulary.to_pylist()), owners_of(bounds)
+        hashes, paragraphs = hash_words(words.spellings()), owners_of(bounds)
         singles = positions_in(grams, hashes).take(words.ids)
         known = singles < len(grams)
         paired = np.flatnonzero(known[:-1] & known[1:] & (paragraphs[:-1] == paragraphs[1:]))

@@ -111,7 +111,7 @@ def text_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     owners, counts = words.owners(), words.counts()
     shapes, ids = _shapes(words.vocabulary).take(words.ids), words.ids
     pairs = (shapes[:-1] << 9 | shapes[1:] << 1 | (ids[:-1] == ids[1:])).astype(np.uint64)
-    word_keys = owners << CELL_BITS | _cells(hash_words(map(bytes.lower, words.vocabulary.to_pylist()))).take(ids)
+    word_keys = owners << CELL_BITS | _cells(hash_words(map(bytes.lower, words.spellings()))).take(ids)
     pair_keys = (owners[1:] << CELL_BITS | _cells(combine(pairs, 1)))[owners[1:] == owners[:-1]]
     keys, occurrences = np.unique_counts(np.concatenate([word_keys, pair_keys]))
     rows, length_cells = keys >> CELL_BITS, _cells(combine(np.log2(counts + 1).astype(np.uint64), 2))
