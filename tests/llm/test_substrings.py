@@ -30,7 +30,8 @@ def test_matching_statistics_are_the_longest_matches_in_earlier_documents(passag
         return not run or any(run in text for doc_id, text in passages if doc_id < before)
 
     expected = [max(n for n in range(end + 1) if occurs(query[end - n : end])) for end in range(1, len(query) + 1)]
-    assert SuffixAutomaton(passages).matching_statistics(query, before) == expected
+    automaton = SuffixAutomaton((doc_id, text.encode()) for doc_id, text in passages)
+    assert automaton.matching_statistics(query.encode(), before) == expected
 
 
 @pytest.mark.parametrize(("length", "piece_words", "broadcast_pieces"), [(50, 1024, 256), (6, 16, 0), (9, 40, 5)])

@@ -2,40 +2,52 @@
 
 from __future__ import annotations
 
+from array import array
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
+from itertools import chain
 
 import numpy as np
 
+from tickbars.llm.arrays import bounds_of, owners_of
+
+# Closes each passage in place of a word, so that no match runs from one passage into the next.
+_SEPARATOR = -(2**63)
+
 
 class SuffixAutomaton:
     """Accepts every run of words within one of its passages, and knows the least document that holds it.
 
-    All runs that lead to one state end at the same places, so that document is a property of the state. With the
-    passages added in rising order of their documents, it is the one during which the state first appeared.
+    Words are 64-bit numbers. All runs that lead to one state end at the same places, so that document is a property
+    of the state. With the passages added in rising order of their documents, it is the one during which the state
+    first appeared. The finished automaton is a few flat arrays, of about 50 bytes per word.
     """
 
     def __init__(self, passages: Iterable[tuple[int, Sequence[int]]]):
-        self.moves: list[dict] = [{}]
-        self.links, self.lengths, self.owners = [-1], [0], [0]
-        state = 0
-        for doc_id, words in sorted(passages, key=lambda passage: passage[0]):
-            # None is no word, so no match can run from one passage into the next.
-            state = self._extend(state, doc_id, [*words, None])
+        moves, links, lengths, owners = _build(sorted(passages, key=lambda passage: passage[0]))
+        self.links, self.lengths, self.owners = array("i", links), array("i", lengths), array("q", owners)
+        bounds = bounds_of(list(map(len, moves)))
+        labels = np.fromiter(chain.from_iterable(moves), np.int64)
+        targets = np.fromiter(chain.from_iterable(map(dict.values, moves)), np.int32)
+        order = np.lexsort((labels, owners_of(bounds)))
+        self.bounds = array("i", bounds.astype(np.int32).tobytes())
+        self.labels, self.targets = array("q", labels[order].tobytes()), array("i", targets[order].tobytes())
 
     def matching_statistics(self, words: Sequence[int], before: int) -> list[int]:
         """For each word, the length of the longest run that ends there and occurs in a document below ``before``."""
-        moves, links, lengths, owners = self.moves, self.links, self.lengths, self.owners
+        bounds, labels, targets, owners = self.bounds, self.labels, self.targets, self.owners
         state, matched, statistics = 0, 0, []
         for word in words:
             while True:
-                target = moves[state].get(word)
-                if target is not None and owners[target] < before:
-                    state, matched = target, matched + 1
+                stop = bounds[state + 1]
+                move = bisect_left(labels, word, bounds[state], stop)
+                if move < stop and labels[move] == word and owners[targets[move]] < before:
+                    state, matched = targets[move], matched + 1
                     break
                 if not state:
                     break
-                state = links[state]
-                matched = lengths[state]
+                state = self.links[state]
+                matched = self.lengths[state]
             statistics.append(matched)
         return statistics
 
@@ -45,9 +57,12 @@ class SuffixAutomaton:
         lasts = np.flatnonzero((matched[:-1] >= min_words) & (matched[1:] <= matched[:-1]))
         return lasts + 1 - matched[lasts], lasts + 1
 
-    def _extend(self, last: int, doc_id: int, words: Sequence[int | None]) -> int:
-        moves, links, lengths, owners = self.moves, self.links, self.lengths, self.owners
-        for word in words:
+
+def _build(passages: Iterable[tuple[int, Sequence[int]]]) -> tuple[list, ...]:
+    """For each state: its moves, its suffix link, the length of its longest run, and its first document."""
+    moves, links, lengths, owners, last = [{}], [-1], [0], [0], 0
+    for doc_id, words in passages:
+        for word in [*words, _SEPARATOR]:
             suffix, last = last, len(moves)
             moves.append({})
             links.append(0)
@@ -69,4 +84,4 @@ class SuffixAutomaton:
             while suffix >= 0 and moves[suffix][word] == target:
                 moves[suffix][word] = shorter
                 suffix = links[suffix]
-        return last
+    return moves, links, lengths, owners
