@@ -1,4 +1,8 @@
-"""Running numpy code inside Spark tasks, on a bounded amount of data at a time."""
+"""Running numpy code inside Spark tasks, on a bounded amount of data at a time.
+
+Spark's own bound on an Arrow batch is meant for narrow rows. Unless the session has set one, these helpers set a
+smaller one in it, since batches of whole texts are held several times over, outside the heap.
+"""
 
 from __future__ import annotations
 
@@ -20,6 +24,7 @@ from tickbars.llm.arrays import bounds_of
 
 # Texts are worked on in chunks of about this many bytes. A longer text is never cut for it.
 CHUNK_BYTES = 2 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, ArrayLike]
 
@@ -50,7 +55,7 @@ def map_texts(rows: DataFrame, function: Callable[[list[bytes], pa.RecordBatch],
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_as_batch(function(*chunk), schema) for chunk in text_chunks(batches))
 
-    return rows.withColumn("text", text_bytes()).mapInArrow(run, ddl)
+    return _in_small_batches(rows).withColumn("text", text_bytes()).mapInArrow(run, ddl)
 
 
 def annotate(rows: DataFrame, function: Callable[..., Columns], ddl: str, *arguments: Column) -> DataFrame:
@@ -69,7 +74,8 @@ def annotate(rows: DataFrame, function: Callable[..., Columns], ddl: str, *argum
     # Declared deterministic, the function would run a second time for a filter on its result.
     computed = F.arrow_udf(run, ddl).asNondeterministic()(text_bytes(), *arguments)
     holder = unused_name(rows, "computed")
-    return rows.withColumn(holder, computed).withColumns({n: F.col(holder)[n] for n in schema.names}).drop(holder)
+    extended = _in_small_batches(rows).withColumn(holder, computed)
+    return extended.withColumns({n: F.col(holder)[n] for n in schema.names}).drop(holder)
 
 
 def map_groups(
@@ -93,7 +99,7 @@ def map_groups(
 
     # With a stated count, adaptive execution does not merge partitions that are small but costly.
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, key).sortWithinPartitions(key, *order).mapInArrow(run, ddl)
+    return _in_small_batches(rows).repartition(partitions, key).sortWithinPartitions(key, *order).mapInArrow(run, ddl)
 
 
 def sum_over_tasks(
@@ -141,6 +147,12 @@ class _Pickled:
         return pickle.loads, (self.payload,)
 
 
+def _in_small_batches(rows: DataFrame) -> DataFrame:
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, CHUNK_BYTES)
+    return rows
+
+
 def _arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
