@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from tickbars.llm.arrays import combine, gram_hashes
+from tickbars.llm.arrays import combine, gram_hashes, positions_in
 from tickbars.llm.words import Words, hash_words
 
 _PREFIX_BYTES = (4, 5, 6, 7)
@@ -16,7 +16,7 @@ _LEAST_TEXTS = 4
 
 def spelling_features(words: Words) -> np.ndarray:
     """One row per distinct word: the hashes of the word itself and of its first four to seven bytes."""
-    spellings = words.vocabulary.to_pylist()
+    spellings = words.spellings()
     heads = np.array(spellings, "S8").view("<u8")
     prefixes = [combine(heads & np.uint64((1 << 8 * size) - 1), size) for size in _PREFIX_BYTES]
     return np.column_stack([hash_words(spellings), *prefixes])
@@ -33,45 +33,44 @@ def find_cues(
     toxic texts that no cue explains yet, among which the cues of smaller languages and topics stand out.
     """
     seen: set[int] = set()
-    parts = [_Occurrences(words, toxic, _first_of_their_kind(words, seen)) for words, toxic in chunks]
-    cues = np.empty(0, np.uint64)
-    if not parts:
-        return cues
-    features, numbers = np.unique(np.concatenate([part.features for part in parts]), return_inverse=True)
-    in_clean = np.bincount(numbers, np.concatenate([part.in_clean for part in parts]))
-    in_toxic = np.bincount(numbers, np.concatenate([part.in_unexplained(cues) for part in parts]))
-    lifted = in_toxic * in_clean.sum() > min_lift * in_clean * in_toxic.sum()
-    while len(found := features[lifted & (_expected_by_chance(in_toxic, in_clean) < false_cues)]):
-        cues = np.append(cues, found)
-        in_toxic = np.bincount(numbers, np.concatenate([part.in_unexplained(cues) for part in parts]))
+    features = cues = np.empty(0, np.uint64)
+    for words, _ in chunks:
+        features = np.unique_counts(np.append(features, spelling_features(words))).values
+    in_clean, toxic_texts = np.zeros(len(features), np.int32), []
+    for words, toxic in chunks:
+        numbers = np.searchsorted(features, spelling_features(words)).astype(np.int32)
+        for text in np.flatnonzero(_first_of_their_kind(words, seen)):
+            held = np.unique_counts(numbers[words.ids[words.bounds[text] : words.bounds[text + 1]]]).values
+            if toxic[text]:
+                toxic_texts.append(held)
+            else:
+                in_clean[held] += 1
+
+    in_toxic = _holders(toxic_texts, len(features))
+    candidates = np.flatnonzero(in_toxic >= _LEAST_TEXTS)
+    candidates = candidates[in_toxic[candidates] * in_clean.sum() > min_lift * in_clean[candidates] * in_toxic.sum()]
+    while len(found := candidates[_expected_by_chance(in_toxic, in_clean, candidates) < false_cues]):
+        cues = np.append(cues, features[found])
+        toxic_texts = [held for held in toxic_texts if (positions_in(found, held) == len(found)).all()]
+        in_toxic = _holders(toxic_texts, len(features))
     return cues
 
 
-class _Occurrences:
-    """The ``features`` of a chunk, how many clean texts have each, and which toxic texts do."""
+def _holders(texts: list[np.ndarray], size: int) -> np.ndarray:
+    counts = np.zeros(size, np.int32)
+    for held in texts:
+        counts[held] += 1
+    return counts
 
-    def __init__(self, words: Words, toxic: np.ndarray, counted: np.ndarray):
-        self.features, numbers = np.unique(spelling_features(words), return_inverse=True)
-        owners = words.owners()
-        pairs = np.unique_counts((numbers[words.ids] * len(toxic) + owners[:, None])[counted[owners]]).values
-        held, holders = (part.astype(np.int32) for part in np.divmod(pairs, len(toxic)))
-        self.in_clean = np.bincount(held[~toxic[holders]], minlength=len(self.features))
-        self._held, self._holders = held[toxic[holders]], holders[toxic[holders]]
 
-    def in_unexplained(self, cues: np.ndarray) -> np.ndarray:
-        """For each feature, the number of toxic texts that have it but none of the ``cues``."""
-        explained = np.isin(self._holders, self._holders[np.isin(self.features, cues)[self._held]])
-        return np.bincount(self._held[~explained], minlength=len(self.features))
-
-
-def _expected_by_chance(in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
+def _expected_by_chance(in_toxic: np.ndarray, in_clean: np.ndarray, candidates: np.ndarray) -> np.ndarray:
     """The Chernoff bound on how many equally common features would fall into toxic texts as often by chance."""
-    in_all = (in_toxic + in_clean).astype(np.int64)
-    surprise = sum(
-        observed * np.log(np.maximum(observed, 1) / np.maximum(in_all * observed.sum() / max(in_all.sum(), 1), 1e-300))
-        for observed in (in_toxic, in_clean)
-    )
-    return np.where(in_toxic >= _LEAST_TEXTS, np.bincount(in_all)[in_all] * np.exp(-surprise), np.inf)
+    in_all, surprise = in_toxic + in_clean, 0.0
+    for counts in (in_toxic, in_clean):
+        expected = in_all[candidates] * (counts.sum() / max(in_all.sum(), 1))
+        surprise += counts[candidates] * np.log(counts[candidates].clip(min=1) / expected.clip(min=1e-300))
+    alike = np.bincount(in_all)[in_all[candidates]]
+    return np.where(in_toxic[candidates] >= _LEAST_TEXTS, alike * np.exp(-surprise), np.inf)
 
 
 def _first_of_their_kind(words: Words, seen: set[int]) -> np.ndarray:
