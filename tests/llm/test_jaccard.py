@@ -62,11 +62,20 @@ def test_cells_within_a_task_find_each_link_once_with_fewer_comparisons(monkeypa
     assert sum(sizes) < len(sets) ** 2
 
 
-def test_regions_too_large_for_a_task_are_split_without_losing_or_doubling_a_link(spark):
-    sets = drifting_sets(150)
+def joined_as_one_region(spark, sets):
     records = [(1, no, 1, [], np.array(sorted(own)).tobytes()) for no, own in enumerate(sets)]
     members = frame(spark, "region long, node long, copies long, marks array<long>, elements binary", records)
-    cells = rows(voronoi.join_regions(members, Fraction(9, 10), max_load=25))
+    return rows(voronoi.join_regions(members, Fraction(9, 10), max_load=25))
+
+
+def test_thousands_of_near_copies_are_linked_with_one_row_each(spark):
+    sets = [set(range(100)) - {no % 100} | {1_000 + no} for no in range(3_000)]
+    assert joined_as_one_region(spark, sets) == [(no, 0, 2_999) for no in range(3_000)]
+
+
+def test_regions_too_large_for_a_task_are_split_without_losing_or_doubling_a_link(spark):
+    sets = drifting_sets(150)
+    cells = joined_as_one_region(spark, sets)
     counts = np.bincount([node for node, _, _ in cells], [links for _, _, links in cells])
     assert counts.tolist() == np.bincount(np.ravel(all_links(sets, Fraction(9, 10)))).tolist()
     assert len({root for _, root, _ in cells}) > 5

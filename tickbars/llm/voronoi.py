@@ -6,8 +6,9 @@ own. So x is also sent, as a guest, to every later cell within that window, and
 (Jacox and Samet, "Metric Space Similarity Joins", 2008). Cells are split again: by Spark while they are too large
 for a task, and then inside the task.
 
-Where nearly everything falls into the windows, as among thousands of near copies, no pivots can help. Such a
-region is cut into strips, and each pair of strips becomes a task.
+Where nearly everything falls into the windows, as among thousands of near copies, no pivots can help. But there the
+triangle inequality works the other way: all members within r/2 of the region's centre are linked, so this clique
+is counted without comparing anything. The fringe around it is compared in tiles, each a task of two strips.
 
 Members carry ``marks``. Two that share a mark are compared somewhere else, so every link is counted once.
 """
@@ -21,13 +22,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.llm.arrays import bounds_of, owners_of
 from tickbars.llm.tasks import Columns, map_groups
 from tickbars.operators.graph import least_reachable
-from tickbars.operators.joins import broadcast_if_small
+from tickbars.operators.joins import broadcast_if_small, join_summary
 from tickbars.scratch import materialize
 
 PIVOTS = 8
@@ -38,6 +39,9 @@ _WORTHWHILE = 0.75
 _LEAF_MEMBERS = 32
 _BLOCK_COLUMNS = 2048
 
+_MEMBER = ["region", "node", "copies", "marks", "elements"]
+_LINKS = "node long, root long, links long"
+
 
 class Member(NamedTuple):
     """One set within a task: its number in the region, its elements and its marks."""
@@ -54,23 +58,26 @@ def join_regions(members: DataFrame, threshold: Fraction, max_load: int) -> Data
     distinct 64-bit numbers. Each result row says that in some cell ``node`` was connected to ``root`` and had
     ``links`` partners, counted with their copies. No task holds much more than ``max_load``.
     """
-    finished = []
-    while True:
-        crowded = materialize(_loads(members, "region").where(F.col("load") > max_load), "crowded-regions")
-        if crowded.isEmpty():
-            break
-        crowded = broadcast_if_small(crowded)
+    finished, cliques = [], None
+    while not (crowded := _crowded_regions(members, max_load)).isEmpty():
         finished.append(members.join(crowded, "region", "anti"))
         placed = materialize(_with_cells(members.join(crowded, "region"), threshold, max_load), "voronoi-cells")
-        cell_loads = _loads(placed.withColumn("cell", F.explode("cells")), "region", "cell")
+        visits = placed.withColumn("cell", F.explode("cells"))
+        cell_loads = visits.groupBy("region", "cell").agg(F.sum(_load()).alias("load"))
         remaining = cell_loads.groupBy("region").agg(F.sum(F.pow("load", 2)).alias("comparisons"))
-        verdicts = materialize(remaining.join(crowded, "region"), "splits")
-        placed = placed.join(broadcast_if_small(verdicts), "region")
+        placed = placed.join(broadcast_if_small(materialize(remaining.join(crowded, "region"), "splits")), "region")
         helps = F.col("comparisons") <= _WORTHWHILE * F.pow("load", 2)
-        finished.append(_into_tiles(placed.where(~helps), max_load).select(members.columns))
-        members = _into_cells(placed.where(helps)).select(members.columns)
+        cliques = _with_new_cliques(cliques, placed.where(~helps))
+        finished.append(_into_tiles(placed.where(~helps).join(cliques, "node", "left"), max_load))
+        members = _into_cells(placed.where(helps))
     regions = reduce(DataFrame.unionByName, finished, members)
-    return map_groups(regions, "region", ["node"], partial(_join_region, threshold), "node long, root long, links long")
+    compare = partial(map_groups, key="region", order=["node"], function=partial(_join_region, threshold), ddl=_LINKS)
+    if cliques is None:
+        return compare(regions)
+    marks = F.array_compact(F.array_append("marks", F.col("clique")))
+    compared = compare(regions.join(cliques, "node", "left").withColumn("marks", marks).select(_MEMBER))
+    totals = cliques.groupBy("clique").agg(F.min("node").alias("root"), F.sum("weight").alias("total"))
+    return compared.union(join_summary(cliques, totals, ["clique"]).selectExpr("node", "root", "total - weight"))
 
 
 def linked_pairs(members: Sequence[Member], threshold: Fraction, depth: int = 0) -> Iterator[np.ndarray]:
@@ -103,6 +110,15 @@ def voronoi_cells(pivots: list[np.ndarray], sets: list[np.ndarray], threshold: F
     return homes, in_window & (np.arange(count) >= homes[:, None])
 
 
+def _near_centre(pivots: list[np.ndarray], sets: list[np.ndarray], threshold: Fraction) -> np.ndarray:
+    """Whether each set lies within half the join radius of the elements that most pivots have."""
+    elements, holders = np.unique_counts(np.concatenate(pivots))
+    centre = elements[2 * holders > len(pivots)]
+    shared = _overlaps([centre, *sets], 1)[0, 1:]
+    united = len(centre) + np.array(list(map(len, sets)), np.int64) - shared
+    return 2 * shared * threshold.denominator >= united * (threshold.numerator + threshold.denominator)
+
+
 def _overlaps(sets: list[np.ndarray], rows: int) -> np.ndarray:
     """The number of elements that each of the first ``rows`` sets shares with each other set."""
     elements, owners = np.concatenate(sets), owners_of(bounds_of(list(map(len, sets))))
@@ -135,14 +151,22 @@ def _join_region(threshold: Fraction, group: Iterator[pa.RecordBatch]) -> Iterat
         yield {"node": nodes[links > 0], "root": roots[links > 0], "links": links[links > 0].astype(np.int64)}
 
 
-def _loads(members: DataFrame, *key: str) -> DataFrame:
-    load = F.greatest(F.lit(1.0), F.length("elements") / (8 * LOAD_ELEMENTS))
+def _load() -> Column:
+    return F.greatest(F.lit(1.0), F.length("elements") / (8 * LOAD_ELEMENTS))
+
+
+def _crowded_regions(members: DataFrame, max_load: int) -> DataFrame:
+    loads = members.groupBy("region").agg(F.sum(_load()).alias("load"), F.count("*").alias("size"))
     # Two members cannot be split any further, however large they are.
-    return members.groupBy(*key).agg(F.when(F.count("*") > 2, F.sum(load)).otherwise(1.0).alias("load"))
+    crowded = loads.where((F.col("load") > max_load) & (F.col("size") > 2)).drop("size")
+    return broadcast_if_small(materialize(crowded, "crowded-regions"))
 
 
 def _with_cells(members: DataFrame, threshold: Fraction, max_load: int) -> DataFrame:
-    """Add each member's ``cells``, its home first. A region is spread over lanes, and each lane gets the pivots."""
+    """Add each member's ``cells``, its home first, and whether it is ``central``.
+
+    A region is spread over lanes, and each lane gets the pivots.
+    """
     lanes, draw = F.ceil(F.col("load") / max_load), F.xxhash64("region", "node")
     slots = members.groupBy("region", "load", F.pmod(draw, F.lit(PIVOTS)).alias("pivot"))
     pivots = slots.agg(F.min_by("elements", draw).alias("elements"))
@@ -154,11 +178,12 @@ def _with_cells(members: DataFrame, threshold: Fraction, max_load: int) -> DataF
         for batch in group:
             first_member = len(batch) - batch["pivot"].null_count
             pivot_sets += _sets_of(batch[:first_member])
-            rows = batch[first_member:]
-            _, visits = voronoi_cells(pivot_sets, _sets_of(rows), threshold)
-            yield {**dict(zip(rows.column_names, rows.columns)), "cells": list(map(np.flatnonzero, visits))}
+            rows, sets = batch[first_member:], _sets_of(batch[first_member:])
+            cells = list(map(np.flatnonzero, voronoi_cells(pivot_sets, sets, threshold)[1]))
+            central = _near_centre(pivot_sets, sets, threshold)
+            yield {**{name: rows[name] for name in _MEMBER}, "cells": cells, "central": central}
 
-    ddl = "region long, node long, copies long, marks array<long>, elements binary, cells array<long>"
+    ddl = "region long, node long, copies long, marks array<long>, elements binary, cells array<long>, central boolean"
     both = both.withColumn("lane", F.xxhash64("region", "lane"))
     return map_groups(both, "lane", [F.asc_nulls_last("pivot")], place, ddl)
 
@@ -167,14 +192,31 @@ def _into_cells(placed: DataFrame) -> DataFrame:
     """Guests mark the cell, since two of them meet in the home of one."""
     cell = F.xxhash64("region", "cell")
     marks = F.when(F.col("visit") == 0, F.col("marks")).otherwise(F.array_append("marks", cell))
-    return placed.select("*", F.posexplode("cells").alias("visit", "cell")).withColumns({"region": cell, "marks": marks})
+    visits = placed.select("*", F.posexplode("cells").alias("visit", "cell"))
+    return visits.withColumns({"region": cell, "marks": marks}).select(_MEMBER)
+
+
+def _with_new_cliques(known: DataFrame | None, placed: DataFrame) -> DataFrame:
+    """Each central ``node``, its copies as ``weight``, and its one ``clique``: that of its first and largest region."""
+    clique = F.max_by(F.xxhash64("region"), F.struct("load", "region")).alias("clique")
+    found = placed.where("central").groupBy("node", F.col("copies").alias("weight")).agg(clique)
+    return materialize(found if known is None else known.union(found.join(known, "node", "anti")), "cliques")
 
 
 def _into_tiles(members: DataFrame, max_load: int) -> DataFrame:
-    """In the tile of two strips each marks its own members, since those meet in the strip's tile with itself."""
-    strips = F.ceil(2 * F.col("load") / max_load)
-    own, other = F.pmod(F.xxhash64("node", "region"), strips), F.col("other")
-    tile = F.xxhash64("region", F.least(own, other), F.greatest(own, other))
-    marks = F.when(own == other, F.col("marks")).otherwise(F.array_append("marks", F.xxhash64(tile, own)))
-    paired = members.withColumn("other", F.explode(F.sequence(F.lit(0), strips - 1)))
-    return paired.withColumns({"region": tile, "marks": marks})
+    """Pair every strip of the fringe with every strip; those of the region's largest clique need not meet.
+
+    In the tile of two strips each marks its own members, since those meet elsewhere.
+    """
+    loads = members.groupBy("region", "clique").agg(F.sum(_load()).alias("part"))
+    largest = F.max(F.when(F.col("clique").isNotNull(), F.struct("part", "clique"))).alias("core")
+    sized = members.join(broadcast_if_small(materialize(loads.groupBy("region").agg(largest), "cores")), "region")
+    core_load = F.coalesce("core.part", F.lit(0.0))
+    core, fringe = (F.ceil(2 * load / max_load) for load in (core_load, F.col("load") - core_load))
+    in_core, draw = F.col("clique") == F.col("core.clique"), F.xxhash64("node", "region")
+    own = F.when(in_core, fringe + F.pmod(draw, core)).otherwise(F.pmod(draw, fringe))
+    partners = F.when(in_core, fringe).otherwise(fringe + core)
+    paired = sized.withColumn("other", F.explode(F.when(partners > 0, F.sequence(F.lit(0), partners - 1))))
+    tile = F.xxhash64("region", F.least(own, "other"), F.greatest(own, "other"))
+    marks = F.when(own == F.col("other"), F.col("marks")).otherwise(F.array_append("marks", F.xxhash64(tile, own)))
+    return paired.withColumns({"region": tile, "marks": marks}).select(_MEMBER)
