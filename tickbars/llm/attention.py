@@ -33,8 +33,8 @@ class Shape:
             "key": square,
             "value": square,
             "distance": (2 * self.block,),
-            "expand": (self.width, hidden),
-            "contract": (hidden, self.width),
+            "widen": (self.width, hidden),
+            "narrow": (hidden, self.width),
             "output": (self.width, self.classes),
             "prior": (self.classes,),
         }
@@ -65,30 +65,30 @@ class Network:
         parts = np.split(flat, np.cumsum([np.prod(dimensions) for dimensions in shapes.values()]))
         return {name: part.reshape(dimensions) for (name, dimensions), part in zip(shapes.items(), parts)}
 
-    def log_probabilities(self, windows: np.ndarray, targets: np.ndarray, batch: int = 128) -> np.ndarray:
+    def log_probabilities(self, windows: np.ndarray, targets: np.ndarray, batch: int = 60) -> np.ndarray:
         """The natural logarithm of the probability of each target class, given its window up to its own place."""
-        tensors, result = self.tensors(self.parameters), np.empty(targets.shape, self.parameters.dtype)
+        tensors, result = self._prepared(), np.empty(targets.shape, self.parameters.dtype)
+        row_starts = np.arange(batch * self.shape.block).reshape(batch, -1) * self.shape.classes
         for start in range(0, len(windows), batch):
-            odds = self._forward(tensors, windows[start : start + batch])["odds"]
-            wanted = targets[start : start + batch]
-            chosen = odds.ravel().take(np.arange(0, odds.size, odds.shape[1]) + wanted.ravel())
-            result[start : start + batch] = np.log(chosen / _row_sums(odds)).reshape(wanted.shape)
-        return result
+            lifts, wanted = self._forward(tensors, windows[start : start + batch])["lifts"], targets[start:][:batch]
+            totals = (lifts @ tensors["prior_odds"]).reshape(wanted.shape)
+            result[start : start + batch] = lifts.take(row_starts[: len(wanted)] + wanted) / totals
+        return np.log(result) + tensors["prior"].take(targets)
 
     def gradient(self, windows: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log probability of the ``counted`` targets."""
         flat, block, width = np.zeros_like(self.parameters), self.shape.block, self.shape.width
-        tensors, gradients = self.tensors(self.parameters), self.tensors(flat)
+        tensors, gradients = self._prepared(), self.tensors(flat)
         seen = self._forward(tensors, windows)
-        by_logit = seen["odds"] / _row_sums(seen["odds"])[:, None]
+        by_logit = seen["lifts"] * tensors["prior_odds"] / (seen["lifts"] @ tensors["prior_odds"])[:, None]
         by_logit[np.arange(len(by_logit)), targets.ravel()] -= 1
         by_logit *= (counted.reshape(-1, 1) / max(counted.sum(), 1)).astype(flat.dtype)
         gradients["prior"][:], gradients["output"][:] = by_logit.sum(axis=0), seen["final"].T @ by_logit
 
         by_final = by_logit @ tensors["output"].T
-        by_hidden = (by_final @ tensors["contract"].T) * (seen["hidden"] > 0)
-        gradients["contract"][:], gradients["expand"][:] = seen["hidden"].T @ by_final, seen["mixed"].T @ by_hidden
-        by_mixed = by_final + by_hidden @ tensors["expand"].T
+        by_hidden = (by_final @ tensors["narrow"].T) * (seen["hidden"] > 0)
+        gradients["narrow"][:], gradients["widen"][:] = seen["hidden"].T @ by_final, seen["mixed"].T @ by_hidden
+        by_mixed = by_final + by_hidden @ tensors["widen"].T
         gradients["value"][:] = seen["read"].T @ by_mixed
 
         tokens, attention = seen["tokens"], seen["weights"] / seen["totals"].reshape(-1, block, 1)
@@ -102,7 +102,7 @@ class Network:
         gradients["query"][:], gradients["key"][:] = by_affinity @ tensors["key"], by_affinity.T @ tensors["query"]
 
         by_token = attention.mT @ by_read + by_score.mT @ seen["probes"]
-        by_token[:, block:] += (by_mixed + by_probe @ seen["affinity"].T).reshape(-1, block, width)
+        by_token[:, block:] += (by_mixed + by_probe @ tensors["affinity"].T).reshape(-1, block, width)
         cells = (windows[:, :, None].astype(np.int64) * width + np.arange(width)).ravel()
         gradients["embedding"].ravel()[:] = np.bincount(cells, by_token.ravel(), gradients["embedding"].size)
         return flat
@@ -119,28 +119,34 @@ class Network:
             network.parameters -= rate * (1 - 0.99**steps) ** 0.5 / (1 - 0.9**steps) * mean / (np.sqrt(square) + 1e-6)
         return network, steps
 
+    def _prepared(self) -> dict[str, np.ndarray]:
+        """The tensors, and what follows from them alone. With one head, the key matrix folds into the query matrix."""
+        tensors = self.tensors(self.parameters)
+        return tensors | {
+            "affinity": tensors["query"] @ tensors["key"].T / self.shape.width**0.5,
+            "mask": np.exp(tensors["distance"])[self._lags] * self._visible,
+            "prior_odds": np.exp(tensors["prior"]),
+        }
+
     def _forward(self, tensors: dict[str, np.ndarray], windows: np.ndarray) -> dict[str, np.ndarray]:
-        """With one head, the key matrix folds into the queries and the value matrix applies after the averaging."""
+        """Every state on the way to the ``lifts``, the factors by which the context changes each class's odds."""
         block, width = self.shape.block, self.shape.width
         tokens = tensors["embedding"].take(windows, axis=0)
         current = tokens[:, block:].reshape(-1, width)
-        affinity = tensors["query"] @ tensors["key"].T / width**0.5
-        probes = (current @ affinity).reshape(-1, block, width)
-        weights = _capped_exp(probes @ tokens.mT, tensors["distance"][self._lags])
-        weights *= self._visible
+        probes = (current @ tensors["affinity"]).reshape(-1, block, width)
+        weights = _capped_exp(probes @ np.ascontiguousarray(tokens.mT))
+        weights *= tensors["mask"]
         totals = _row_sums(weights.reshape(-1, 2 * block))
         read = (weights @ tokens).reshape(-1, width) / totals[:, None]
         mixed = current + read @ tensors["value"]
-        hidden = np.maximum(mixed @ tensors["expand"], 0)
-        final = mixed + hidden @ tensors["contract"]
-        odds = _capped_exp(final @ tensors["output"], tensors["prior"])
-        attended = {"tokens": tokens, "affinity": affinity, "probes": probes, "weights": weights, "totals": totals}
+        hidden = (mixed @ tensors["widen"]).clip(0, np.inf)
+        final = mixed + hidden @ tensors["narrow"]
+        attended = {"tokens": tokens, "probes": probes, "weights": weights, "totals": totals}
         states = {"current": current, "read": read, "mixed": mixed, "hidden": hidden, "final": final}
-        return {**attended, **states, "odds": odds}
+        return {**attended, **states, "lifts": _capped_exp(final @ tensors["output"])}
 
 
-def _capped_exp(logits: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    logits += bias
+def _capped_exp(logits: np.ndarray) -> np.ndarray:
     return np.exp(logits.clip(-_LOGIT_CAP, _LOGIT_CAP, out=logits), out=logits)
 
 
