@@ -48,7 +48,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     rank = F.struct("priority", F.length("pattern"), F.col("action") == "block", "pattern", "action")
     winners = fitting.groupBy("page").agg(F.max(rank).alias("rule"))
     verdict = F.coalesce("rule.action", F.lit(default)).alias("verdict")
-    return urls.join(winners, "page", "left").select("page_id", "host", "path", "rule.pattern", "rule.priority", verdict)
+    judged = urls.join(winners, "page", "left")
+    return judged.select("page_id", "host", "path", "rule.pattern", "rule.priority", verdict)
 
 
 def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
@@ -60,7 +61,9 @@ def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     usable = rules.dropna(subset=["pattern", "action"]).select("pattern", "action", "priority").fillna({"priority": 0})
     host = _lower_ascii(F.substring_index("pattern", "/", 1))
     path = F.regexp_extract("pattern", "(?s)/.*", 0)
-    regex = F.concat(F.lit(r"(?s)\A(?:[^/]*\.)?"), _as_regex(host, "[^/]*"), F.lit("(?![^/])"), _as_regex(path, ".*"))
+    # A leading wildcard already covers the subdomains, and two in a row would backtrack against each other.
+    opening = F.when(host.startswith("*"), r"(?s)\A").otherwise(r"(?s)\A(?:[^/]*\.)?")
+    regex = F.concat(opening, _as_regex(host, "[^/]*"), F.lit("(?![^/])"), _as_regex(path, ".*"))
     closed = F.concat(host, F.when(path == "", "/").otherwise(path))
     choices = usable.withColumn("regex", regex).withColumn("token", _token_hashes(closed, _WHOLE_TOKEN))
     wanted = broadcast_if_small(choices.select("token").distinct())
