@@ -11,6 +11,8 @@ table into an empty table. Null and empty texts pass the four cleaning stages, a
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from tickbars.llm.queries import MIX_REPEATS, MIX_VOLUME, MIX_WEIGHTS
 from tickbars.llm.substrings import remove_repeated_substrings
 from tickbars.llm.toxicity import tag_toxicity, train_on_document_labels
 from tickbars.scratch import materialize
+from tickbars.session import get_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,3 +80,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description="Clean, de-duplicate, decontaminate and mix a corpus.")
+    parser.add_argument("folder", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new Parquet folder for the mix")
+    args = parser.parse_args()
+    run(get_session("corpus-pipeline"), args.folder).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
