@@ -18,6 +18,7 @@ from pyspark.sql.streaming.listener import QueryProgressEvent, QueryStartedEvent
 from tickbars.operators.ordered import Timeline, highest, with_earlier
 from tickbars.sinks.tables import KeyedTable
 from tickbars.sources.topic import open_topic
+from tickbars.streaming.runner import COMPACTION_PERIOD
 
 logger = logging.getLogger(__name__)
 
@@ -58,7 +59,7 @@ class LagMonitor:
             with ThreadPoolExecutor(1) as scanner:
                 while reports := listener.take(query):
                     figures = pa.Table.from_pylist(list(map(_figures, reports)))
-                    self._batches.upsert(self._spark.createDataFrame(figures, _BATCH_DDL).coalesce(1))
+                    _record(self._batches, self._spark.createDataFrame(figures, _BATCH_DDL).coalesce(1))
                     unscanned.put(reports)
                     scanner.submit(self._record_backlogs, unscanned)
         finally:
@@ -78,7 +79,7 @@ class LagMonitor:
     def _record_backlogs(self, unscanned: SimpleQueue) -> None:
         if reports := [report for _ in range(unscanned.qsize()) for report in unscanned.get()]:
             try:
-                self._backlogs.upsert(self._topic.backlog(reports, self._checkpoint))
+                _record(self._backlogs, self._topic.backlog(reports, self._checkpoint))
             except Exception:
                 logger.exception("the backlog from batch %d on could not be measured", reports[0]["batchId"])
 
@@ -116,6 +117,11 @@ class _Reports(StreamingQueryListener):
         return reports
 
 
+def _record(table: KeyedTable, rows: DataFrame) -> None:
+    if table.upsert(rows) % COMPACTION_PERIOD == 0:
+        table.compact()
+
+
 def _figures(report: dict) -> dict:
     watermark = report.get("eventTime", {}).get("watermark")
     states = report["stateOperators"]
