@@ -58,7 +58,8 @@ def test_a_tick_is_late_only_against_earlier_batches(spark):
 
 
 def test_equal_turnovers_tie_however_they_were_added_up(spark):
-    traded = points(spark, ("A", 0, 1.0, 0.3), ("B", 0, 1.0, 0.1), ("B", 60, 1.0, 0.2), ("C", 0, 1.0, 0.15))
+    volumes = {"A": (0.3, 0.2, 0.1), "B": (0.1, 0.2, 0.3), "C": (0.3,)}
+    traded = points(spark, *((name, 60 * no, 1.0, v) for name, own in volumes.items() for no, v in enumerate(own)))
     leaders = activity.volume_leaders(traded, k=2)
     assert_rows(rows(leaders, "rank_no", "symbol", "market_share"), [(1, "A", 0.4), (2, "B", 0.4)])
 

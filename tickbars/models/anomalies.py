@@ -64,16 +64,19 @@ def candle_anomaly_scores(history: DataFrame, threshold: float = THRESHOLD) -> D
 def _inputs(history: DataFrame) -> DataFrame:
     """Clean candles with null for impossible numbers, and the close before each, which for the first is its open.
 
-    A minute without trades is no fault: a size of zero counts as the asset's smallest, and it needs no ``vwap``.
+    A minute without trades is no fault: its zero sizes and range count as the asset's smallest, and it needs no vwap.
     """
     numbers = [name for name in CANDLE_NUMBERS if name != "close_price"]
+    span = positive("high_price") / positive("low_price")
     smallest = usable_candles(history).groupBy("asset_id").agg(
-        *(F.coalesce(F.min(positive(name)), F.lit(1.0)).alias(f"least_{name}") for name in _SIZES)
+        *(F.coalesce(F.min(positive(name)), F.lit(1.0)).alias(f"least_{name}") for name in _SIZES),
+        F.coalesce(F.min(F.when(span > 1, span)), F.lit(1.0)).alias("least_span"),
     )
     previous = latest(F.struct("candle_ts", "close_price"))
     candles = with_earlier(clean_candles(history, numbers), asset_timeline(), previous=previous)
     usable = {name: positive(name) for name in numbers}
     usable |= {name: F.when(F.col(name) == 0, F.col(f"least_{name}")).otherwise(usable[name]) for name in _SIZES}
+    usable["high_price"] *= F.expr("if(volume = 0 and high_price = low_price, least_span, 1)")
     usable["vwap"] = F.coalesce(usable["vwap"], F.expr("if(volume = 0, close_price, null)"))
     usable["previous_close"] = F.coalesce("previous.close_price", positive("open_price"), "close_price")
     usable["minutes_passed"] = F.expr("greatest((unix_seconds(candle_ts) - unix_seconds(previous.candle_ts)) / 60, 1)")

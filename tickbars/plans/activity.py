@@ -37,12 +37,12 @@ def volume_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 VOLUME_LEADERS_SQL = f"""
 with hourly as (
-    select date_trunc('hour', point_ts) as hour_start, symbol, sum(avg_price * sum_volume) as turnover
+    select date_trunc('hour', point_ts) as hour_start, symbol,
+           list_reduce(list_sort(list(avg_price * sum_volume)), lambda total, value: total + value) as turnover
     from {_TRADED} where isfinite(avg_price) and avg_price > 0 group by all
 )
 select hour_start,
-       (row_number() over (partition by hour_start order by (ln(turnover) * 1e11)::bigint desc, symbol))::int
-           as rank_no,
+       (row_number() over (partition by hour_start order by turnover desc, symbol))::int as rank_no,
        symbol, turnover, turnover / sum(turnover) over (partition by hour_start) as market_share
 from hourly qualify rank_no <= 10
 """
