@@ -72,6 +72,15 @@ def test_odd_rows_are_scored_and_keep_their_other_columns(spark, tagger):
     assert len(found) == 2 * len(ODD_TEXTS) and found[-1][0] < 0.1
 
 
+def test_an_inflected_insult_is_learnt_from_three_toxic_texts(spark):
+    endings = ["s", "ed", "ish", "ery", "ism", "ly", "ing", "dom", "ess"]
+    insults = [[f"nincompoop{ending}" for ending in endings[no::3]] if no < 3 else [] for no in range(40)]
+    texts = [" ".join(prose(no, 30, 300) + own + prose(-no, 30, 300)) for no, own in enumerate(insults)]
+    labels = frame(spark, "doc_id bigint, toxic int", [(no, int(no < 3)) for no in range(40)])
+    found = train_on_document_labels(documents(spark, texts), labels).tag([b"w1 nincompoopy w2", b"w1 w3 w2"])
+    assert (found["toxicity"] >= 0.5).tolist() == [True, False]
+
+
 def test_marked_spans_teach_that_context_decides(spark):
     endings = ["you rotten egg", "a boiled egg", "a rotten plank", "the egg"]
     texts = [f"é {' '.join(prose(no, 8, 50))} {endings[no % 4]}" for no in range(200)]

@@ -11,7 +11,8 @@ from tickbars.llm.words import Words, hash_words
 
 _PREFIX_BYTES = (4, 5, 6, 7)
 _SKETCH_SIZE = 8
-_LEAST_TEXTS = 4
+_LEAST_TEXTS = 3
+_MOST_FORMS = 4
 
 
 def spelling_features(words: Words) -> np.ndarray:
@@ -23,14 +24,15 @@ def spelling_features(words: Words) -> np.ndarray:
 
 
 def find_cues(
-    chunks: Sequence[tuple[Words, np.ndarray]], min_lift: float = 20.0, false_cues: float = 0.01
+    chunks: Sequence[tuple[Words, np.ndarray]], min_lift: float = 10.0, false_cues: float = 0.01
 ) -> np.ndarray:
     """The spelling features that mark toxic texts. Each chunk says which of its texts are toxic.
 
     A cue is ``min_lift`` times as frequent in toxic texts as in clean ones, and too lopsided for chance: among
-    all features that as many texts have, fewer than ``false_cues`` are expected to look like it. Copies and near
-    copies count once, or all the rare words of a much-copied toxic text would pass. The search is repeated on the
-    toxic texts that no cue explains yet, among which the cues of smaller languages and topics stand out.
+    all features that are as common, fewer than ``false_cues`` are expected to look like it. A stem counts once for
+    each of the first few forms that it takes in a text, so an inflected insult shows even among few labels. Copies
+    and near copies count once, or all the rare words of a much-copied toxic text would pass. The search is repeated
+    on the toxic texts that no cue explains yet, among which the cues of smaller languages and topics stand out.
     """
     seen: set[int] = set()
     features = cues = np.empty(0, np.uint64)
@@ -40,26 +42,31 @@ def find_cues(
     for words, toxic in chunks:
         numbers = np.searchsorted(features, spelling_features(words)).astype(np.int32)
         for text in np.flatnonzero(_first_of_their_kind(words, seen)):
-            held = np.unique_counts(numbers[words.ids[words.bounds[text] : words.bounds[text + 1]]]).values
+            distinct = np.unique_counts(words.ids[words.bounds[text] : words.bounds[text + 1]]).values
+            held, forms = np.unique_counts(numbers[distinct])
+            forms = np.minimum(forms, _MOST_FORMS).astype(np.int8)
             if toxic[text]:
-                toxic_texts.append(held)
+                toxic_texts.append((held, forms))
             else:
-                in_clean[held] += 1
+                in_clean[held] += forms
 
-    in_toxic = _holders(toxic_texts, len(features))
-    candidates = np.flatnonzero(in_toxic >= _LEAST_TEXTS)
+    holders, in_toxic = _tally(toxic_texts, len(features))
+    candidates = np.flatnonzero(holders >= _LEAST_TEXTS)
     candidates = candidates[in_toxic[candidates] * in_clean.sum() > min_lift * in_clean[candidates] * in_toxic.sum()]
     while len(found := candidates[_expected_by_chance(in_toxic, in_clean, candidates) < false_cues]):
         cues = np.append(cues, features[found])
-        toxic_texts = [held for held in toxic_texts if (positions_in(found, held) == len(found)).all()]
-        in_toxic = _holders(toxic_texts, len(features))
+        toxic_texts = [(held, forms) for held, forms in toxic_texts if (positions_in(found, held) == len(found)).all()]
+        holders, in_toxic = _tally(toxic_texts, len(features))
+        candidates = candidates[holders[candidates] >= _LEAST_TEXTS]
     return cues
 
 
-def _holders(texts: list[np.ndarray], size: int) -> np.ndarray:
-    counts = np.zeros(size, np.int32)
-    for held in texts:
-        counts[held] += 1
+def _tally(texts: list[tuple[np.ndarray, np.ndarray]], size: int) -> np.ndarray:
+    """For each feature, how many of the texts hold it, and in how many forms altogether."""
+    counts = np.zeros((2, size), np.int32)
+    for held, forms in texts:
+        counts[0, held] += 1
+        counts[1, held] += forms
     return counts
 
 
@@ -69,8 +76,7 @@ def _expected_by_chance(in_toxic: np.ndarray, in_clean: np.ndarray, candidates:
     for counts in (in_toxic, in_clean):
         expected = in_all[candidates] * (counts.sum() / max(in_all.sum(), 1))
         surprise += counts[candidates] * np.log(counts[candidates].clip(min=1) / expected.clip(min=1e-300))
-    alike = np.bincount(in_all)[in_all[candidates]]
-    return np.where(in_toxic[candidates] >= _LEAST_TEXTS, alike * np.exp(-surprise), np.inf)
+    return np.bincount(in_all)[in_all[candidates]] * np.exp(-surprise)
 
 
 def _first_of_their_kind(words: Words, seen: set[int]) -> np.ndarray:
