@@ -92,6 +92,11 @@ def test_toxicity_is_recognized_in_held_out_documents(spark):
     assert caught > 0.85 * found["toxic"].sum() and caught > 0.9 * found["predicted"].sum()
 
 
+def test_the_language_model_spells_held_out_text_about_as_cheaply_as_word_counts_name_it(spark):
+    found = as_pandas(queries.language_model_scores(spark, data_folder("sf0.01")).where("held_out"))
+    assert found["score"].sum() > 1.05 * found["base_score"].sum()
+
+
 def test_junk_is_recognized_in_held_out_documents(spark):
     found = held_out(spark, queries.quality_grades)
     assert (found["keep"] == found["quality"]).mean() > 0.98
