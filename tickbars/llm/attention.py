@@ -7,13 +7,21 @@ windows that advance by one block predict every token once, each from at least a
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 import numpy as np
 
-# Logits are capped here, which keeps the exponentials finite without a slow search for each row's maximum.
-_LOGIT_CAP = 30.0
+# Logits up to this size have harmless exponentials, which spares the slow search for each row's maximum.
+_SAFE_LOGIT = 30.0
+# So many windows go through the network together, which keeps its states within the processor's cache.
+_CACHED_WINDOWS = 48
+# After about so many steps the learning rate falls with their square root, so long runs stay close enough to average.
+_STEADY_STEPS = 500
+
+Tensors = dict[str, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -46,12 +54,13 @@ class Network:
     def __init__(self, shape: Shape, parameters: np.ndarray):
         self.shape, self.parameters = shape, parameters
         lags = shape.block + np.arange(shape.block)[:, None] - np.arange(2 * shape.block)
-        self._visible, self._lags = (lags >= 0).astype(parameters.dtype), np.maximum(lags, 0)
+        self._visible, self._lags = lags >= 0, np.maximum(lags, 0)
+        self._embedding_cells = np.arange(shape.inputs * shape.width).reshape(shape.inputs, -1)
 
     @classmethod
     def untrained(cls, shape: Shape, class_shares: np.ndarray, seed: int) -> Network:
         """A network that starts out predicting each class by its share."""
-        size = sum(int(np.prod(dimensions)) for dimensions in shape.tensors().values())
+        size = sum(map(math.prod, shape.tensors().values()))
         network = cls(shape, np.random.default_rng(seed).normal(0, 0.6 / shape.width**0.5, size).astype(np.float32))
         tensors = network.tensors(network.parameters)
         tensors["distance"][:] = -np.log1p(np.abs(np.arange(2 * shape.block) - 1))
@@ -59,13 +68,13 @@ class Network:
         tensors["prior"][:] = np.log(class_shares + 1e-12)
         return network
 
-    def tensors(self, flat: np.ndarray) -> dict[str, np.ndarray]:
+    def tensors(self, flat: np.ndarray) -> Tensors:
         """The named parts of a vector that is laid out like the parameters."""
         shapes = self.shape.tensors()
-        parts = np.split(flat, np.cumsum([np.prod(dimensions) for dimensions in shapes.values()]))
-        return {name: part.reshape(dimensions) for (name, dimensions), part in zip(shapes.items(), parts)}
+        bounds = pairwise(accumulate(map(math.prod, shapes.values()), initial=0))
+        return {name: flat[start:stop].reshape(shapes[name]) for name, (start, stop) in zip(shapes, bounds)}
 
-    def log_probabilities(self, windows: np.ndarray, targets: np.ndarray, batch: int = 60) -> np.ndarray:
+    def log_probabilities(self, windows: np.ndarray, targets: np.ndarray, batch: int = _CACHED_WINDOWS) -> np.ndarray:
         """The natural logarithm of the probability of each target class, given its window up to its own place."""
         tensors, result = self._prepared(), np.empty(targets.shape, self.parameters.dtype)
         row_starts = np.arange(batch * self.shape.block).reshape(batch, -1) * self.shape.classes
@@ -77,34 +86,18 @@ class Network:
 
     def gradient(self, windows: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log probability of the ``counted`` targets."""
-        flat, block, width = np.zeros_like(self.parameters), self.shape.block, self.shape.width
-        tensors, gradients = self._prepared(), self.tensors(flat)
-        seen = self._forward(tensors, windows)
-        by_logit = seen["lifts"] * tensors["prior_odds"] / (seen["lifts"] @ tensors["prior_odds"])[:, None]
-        by_logit[np.arange(len(by_logit)), targets.ravel()] -= 1
-        by_logit *= (counted.reshape(-1, 1) / max(counted.sum(), 1)).astype(flat.dtype)
-        gradients["prior"][:], gradients["output"][:] = by_logit.sum(axis=0), seen["final"].T @ by_logit
-
-        by_final = by_logit @ tensors["output"].T
-        by_hidden = (by_final @ tensors["narrow"].T) * (seen["hidden"] > 0)
-        gradients["narrow"][:], gradients["widen"][:] = seen["hidden"].T @ by_final, seen["mixed"].T @ by_hidden
-        by_mixed = by_final + by_hidden @ tensors["widen"].T
-        gradients["value"][:] = seen["read"].T @ by_mixed
-
-        tokens, attention = seen["tokens"], seen["weights"] / seen["totals"].reshape(-1, block, 1)
-        by_read = by_mixed @ tensors["value"].T
-        expected = _row_sums(by_read * seen["read"]).reshape(-1, block, 1)
-        by_read = by_read.reshape(-1, block, width)
-        by_score = attention * (by_read @ tokens.mT - expected)
-        gradients["distance"][:] = np.bincount(self._lags.ravel(), by_score.sum(axis=0).ravel())
-        by_probe = (by_score @ tokens).reshape(-1, width)
-        by_affinity = seen["current"].T @ by_probe / width**0.5
-        gradients["query"][:], gradients["key"][:] = by_affinity @ tensors["key"], by_affinity.T @ tensors["query"]
-
-        by_token = attention.mT @ by_read + by_score.mT @ seen["probes"]
-        by_token[:, block:] += (by_mixed + by_probe @ tensors["affinity"].T).reshape(-1, block, width)
-        cells = (windows[:, :, None].astype(np.int64) * width + np.arange(width)).ravel()
-        gradients["embedding"].ravel()[:] = np.bincount(cells, by_token.ravel(), gradients["embedding"].size)
+        tensors, flat = self._prepared(), np.zeros_like(self.parameters)
+        gradients, shares = self.tensors(flat), (counted / max(counted.sum(), 1)).astype(flat.dtype)
+        # Products with small matrices are far faster if those are transposed beforehand.
+        back = {name: tensors[name].T.copy() for name in ("affinity", "value", "widen", "narrow")}
+        back["output"] = (tensors["output"] * tensors["prior_odds"]).T.copy()
+        for start in range(0, len(windows), _CACHED_WINDOWS):
+            part = slice(start, start + _CACHED_WINDOWS)
+            seen = self._forward(tensors, windows[part])
+            by_mixed = self._back_from_classes(tensors | seen, back, gradients, targets[part], shares[part])
+            by_token = self._back_through_attention(tensors | seen, back, gradients, by_mixed)
+            cells = self._embedding_cells.take(windows[part], axis=0)
+            np.add.at(gradients["embedding"].ravel(), cells.ravel(), by_token.ravel())
         return flat
 
     def trained(self, batches: Iterable[tuple[np.ndarray, ...]], rate: float) -> tuple[Network, int]:
@@ -116,10 +109,11 @@ class Network:
             gradient = network.gradient(*batch) + 1e-15
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient * gradient - square)
-            network.parameters -= rate * (1 - 0.99**steps) ** 0.5 / (1 - 0.9**steps) * mean / (np.sqrt(square) + 1e-6)
+            stride = rate * ((1 - 0.99**steps) * min(1, _STEADY_STEPS / steps)) ** 0.5 / (1 - 0.9**steps)
+            network.parameters -= stride * mean / (np.sqrt(square) + 1e-6)
         return network, steps
 
-    def _prepared(self) -> dict[str, np.ndarray]:
+    def _prepared(self) -> Tensors:
         """The tensors, and what follows from them alone. With one head, the key matrix folds into the query matrix."""
         tensors = self.tensors(self.parameters)
         return tensors | {
@@ -128,26 +122,74 @@ class Network:
             "prior_odds": np.exp(tensors["prior"]),
         }
 
-    def _forward(self, tensors: dict[str, np.ndarray], windows: np.ndarray) -> dict[str, np.ndarray]:
+    def _forward(self, tensors: Tensors, windows: np.ndarray) -> Tensors:
         """Every state on the way to the ``lifts``, the factors by which the context changes each class's odds."""
         block, width = self.shape.block, self.shape.width
         tokens = tensors["embedding"].take(windows, axis=0)
         current = tokens[:, block:].reshape(-1, width)
         probes = (current @ tensors["affinity"]).reshape(-1, block, width)
-        weights = _capped_exp(probes @ np.ascontiguousarray(tokens.mT))
+        keys = np.ascontiguousarray(tokens.mT)
+        weights = _odds(probes @ keys, self._visible)
         weights *= tensors["mask"]
         totals = _row_sums(weights.reshape(-1, 2 * block))
         read = (weights @ tokens).reshape(-1, width) / totals[:, None]
         mixed = current + read @ tensors["value"]
         hidden = (mixed @ tensors["widen"]).clip(0, np.inf)
         final = mixed + hidden @ tensors["narrow"]
-        attended = {"tokens": tokens, "probes": probes, "weights": weights, "totals": totals}
+        attended = {"tokens": tokens, "keys": keys, "probes": probes, "weights": weights, "totals": totals}
         states = {"current": current, "read": read, "mixed": mixed, "hidden": hidden, "final": final}
-        return {**attended, **states, "lifts": _capped_exp(final @ tensors["output"])}
-
-
-def _capped_exp(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-_LOGIT_CAP, _LOGIT_CAP, out=logits), out=logits)
+        return {**attended, **states, "lifts": _odds(final @ tensors["output"])}
+
+    @staticmethod
+    def _back_from_classes(
+        seen: Tensors, back: Tensors, gradients: Tensors, targets: np.ndarray, shares: np.ndarray
+    ) -> np.ndarray:
+        """Add the gradients of the output and feed-forward layers, and return that of their input.
+
+        The gradient of the logits is ``errors`` times a factor per token and one per class, which are cheaper to apply
+        to the narrower matrices around it.
+        """
+        errors, odds, targets = seen["lifts"], seen["prior_odds"], targets.ravel()
+        totals = errors @ odds
+        errors.ravel()[np.arange(0, errors.size, len(odds)) + targets] -= totals / odds.take(targets)
+        scales = shares.ravel() / totals
+        gradients["prior"] += scales @ errors * odds
+        gradients["output"] += (seen["final"] * scales[:, None]).T @ errors * odds
+        by_final = errors @ back["output"] * scales[:, None]
+        by_hidden = by_final @ back["narrow"]
+        by_hidden *= seen["hidden"] > 0
+        gradients["narrow"] += seen["hidden"].T @ by_final
+        gradients["widen"] += seen["mixed"].T @ by_hidden
+        return by_final + by_hidden @ back["widen"]
+
+    def _back_through_attention(
+        self, seen: Tensors, back: Tensors, gradients: Tensors, by_mixed: np.ndarray
+    ) -> np.ndarray:
+        """Add the gradients of the attention layer, and return that of each window's embeddings."""
+        block, width = self.shape.block, self.shape.width
+        gradients["value"] += seen["read"].T @ by_mixed
+        by_sum = by_mixed @ back["value"] / seen["totals"][:, None]
+        expected, by_sum = _row_sums(by_sum * seen["read"]), by_sum.reshape(-1, block, width)
+        by_score = by_sum @ seen["keys"]
+        by_score -= expected.reshape(-1, block, 1)
+        by_score *= seen["weights"]
+        np.add.at(gradients["distance"], self._lags.ravel(), by_score.sum(axis=0).ravel())
+        by_probe = (by_score @ seen["tokens"]).reshape(-1, width)
+        by_affinity = seen["current"].T @ by_probe / width**0.5
+        gradients["query"] += by_affinity @ seen["key"]
+        gradients["key"] += by_affinity.T @ seen["query"]
+        by_token = seen["weights"].mT @ by_sum
+        by_token += by_score.mT @ seen["probes"]
+        by_token[:, block:] += (by_mixed + by_probe @ back["affinity"]).reshape(-1, block, width)
+        return by_token
+
+
+def _odds(logits: np.ndarray, visible: np.ndarray | bool = True) -> np.ndarray:
+    """The exponentials of the ``visible`` logits, up to a factor for each row."""
+    if max(logits.max(), -logits.min()) > _SAFE_LOGIT:
+        logits -= np.where(visible, logits, -np.inf).max(axis=-1, keepdims=True)
+        logits.clip(-2 * _SAFE_LOGIT, 0, out=logits)
+    return np.exp(logits, out=logits)
 
 
 def _row_sums(matrix: np.ndarray) -> np.ndarray:
