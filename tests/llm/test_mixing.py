@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from itertools import cycle
 
 import pytest
 
@@ -12,6 +13,7 @@ from tickbars.llm.mixing import apply_mix, named_weights, plan_mix, repeating_we
 from tickbars.session import scoped_settings
 
 SOURCED = "doc_id bigint, text string, source string"
+IN_MANY_SLICES = {"spark.sql.shuffle.partitions": "13", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def reshared_targets(sizes, weights, volume, repeats):
@@ -44,12 +46,21 @@ def test_sources_reach_their_targets_however_the_rows_are_partitioned(spark):
         assert abs(own["copies"].sum() - rate * len(own)) < 1
         assert abs((own["copies"] * own["size"]).sum() - targets[source]) <= own["size"].max()
 
-    in_many_slices = {"spark.sql.shuffle.partitions": "13", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with scoped_settings(spark, in_many_slices):
+    with scoped_settings(spark, IN_MANY_SLICES):
         assert rows(plan_mix(docs.repartition(5), repeating_weights([3, 1, 2]), 1.5, 2)) == rows(plan)
     assert rows(plan_mix(docs, repeating_weights([3, 1, 2]), 1.5, 2, seed=1)) != rows(plan)
 
 
+@pytest.mark.parametrize("volume", [0.5, 1.99, 2.5])
+def test_every_document_may_be_a_source_of_its_own(spark, volume):
+    chance = random.Random(1)
+    sizes = {f"site{no:04}": chance.choice([1, 2, 7, 60, 400]) for no in range(2_000)}
+    docs = frame(spark, SOURCED, [(no, "w " * size, source) for no, (source, size) in enumerate(sizes.items())])
+    with scoped_settings(spark, IN_MANY_SLICES):
+        found = dict(rows(plan_mix(docs, repeating_weights([3, 0.1, 2]), volume, 2), "source", "target"))
+    assert found == pytest.approx(reshared_targets(sizes, dict(zip(sizes, cycle([3, 0.1, 2]))), volume, 2))
+
+
 def test_the_mix_repeats_whole_rows_and_leaves_out_sources_without_weight_or_words(spark):
     records = [(1, "a b", None), (1, "a b", None), (2, None, None), (3, "c d", "unnamed"), (4, "", "empty")]
     docs = frame(spark, f"{SOURCED}, copies string, copy string", [(*row, "own", "old") for row in records])

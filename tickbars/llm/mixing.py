@@ -21,8 +21,8 @@ from tickbars.scratch import materialize
 # Gives each row of a table of distinct sources its ``weight``.
 Weighting = Callable[[DataFrame], DataFrame]
 
-# Expected copies are added as decimals, so the sums do not depend on how the rows are partitioned.
-_COPIES = "decimal(24, 12)"
+# Expected copies and weights are added as decimals, so the sums do not depend on how the rows are partitioned.
+_COPIES, _SUM, _WEIGHT = "decimal(24, 12)", "decimal(32, 12)", "decimal(38, 20)"
 
 
 def named_weights(weights: Mapping[str | None, float]) -> Weighting:
@@ -33,8 +33,13 @@ def named_weights(weights: Mapping[str | None, float]) -> Weighting:
 
 def repeating_weights(weights: Sequence[float]) -> Weighting:
     """Deal ``weights`` out in turn to the sources, sorted by code point with null last."""
-    turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(weights)
-    return lambda sources: sources.withColumn("weight", F.lit([float(weight) for weight in weights])[turn])
+
+    def deal(sources: DataFrame) -> DataFrame:
+        ranked = _with_sum_before(sources, F.lit(1), [], [F.asc_nulls_last("source")])
+        turn = F.col("before").cast("long") % len(weights)
+        return ranked.select(*sources.columns, F.lit([float(weight) for weight in weights])[turn].alias("weight"))
+
+    return deal
 
 
 def plan_mix(
@@ -53,11 +58,11 @@ def plan_mix(
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size")
     sizes = distinct_documents(docs.select("doc_id", "text", "source")).select("doc_id", "source", size)
     sizes = materialize(sizes, "sizes")
-    sources = weighting(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
+    sources = materialize(weighting(sizes.groupBy("source").agg(F.sum("size").alias("source_size"))), "sources")
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)).cast(_COPIES)
     targets = _with_targets(sources, volume, max_repeats).select("source", "source_size", "target", rate.alias("rate"))
     rated = join_summary(sizes, materialize(targets, "targets"), ["source"])
-    placed = _with_sum_before(rated, ["size", F.xxhash64("doc_id", F.lit(seed)), "doc_id"])
+    placed = _with_sum_before(rated, F.col("rate"), ["source"], ["size", F.xxhash64("doc_id", F.lit(seed)), "doc_id"])
     start = F.col("before") + _uniform(F.xxhash64("source", F.lit(seed)))
     copies = (F.floor(start + F.col("rate")) - F.floor(start)).cast("long")
     return placed.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
@@ -75,33 +80,31 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def _with_targets(sources: DataFrame, volume: float, max_repeats: float) -> DataFrame:
-    """Share the budget out in one step, on one row per source.
+    """Raise the words per unit of weight until the sources that are not full take the rest of the budget.
 
-    Sources fill up in the order of their size per weight. Supposing that the first few are full gives a number
-    of words per unit of weight for the rest, and the greatest of these numbers is the true one.
+    Each step is one aggregate, so sources may be as many as documents. It is Newton's method on a concave function,
+    which never overshoots and ends exactly, mostly within a few steps.
     """
-    everything = Window.partitionBy()
-    filling = Window.orderBy(F.try_divide("source_size", "weight").asc_nulls_last(), "source")
-    room = F.col("source_size") * float(max_repeats)
-    full = F.coalesce(F.sum(room).over(filling.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
-    emptying = Window.orderBy(F.try_divide("source_size", "weight").desc_nulls_first(), F.desc("source"))
-    open_weight = F.sum("weight").over(emptying.rowsBetween(Window.unboundedPreceding, 0))
-    level = F.try_divide(F.sum("source_size").over(everything) * float(volume) - full, open_weight)
-    share = F.coalesce(F.max("level").over(everything), F.lit(0.0)) * F.col("weight")
-    return sources.withColumn("level", level).withColumn("target", F.least(room, share))
-
-
-def _with_sum_before(rated: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add ``before``, the sum of ``rate`` over the source's earlier rows. A large source spans many slices."""
-    ranged = rated.repartitionByRange("source", *order).withColumn("slice", F.spark_partition_id())
-    sliced = materialize(ranged, "slices")
-    earlier_slices = Window.partitionBy("source").orderBy("slice")
-    totals = sliced.groupBy("source", "slice").agg(F.sum("rate").alias("total"))
-    carried = F.sum("total").over(earlier_slices).cast("decimal(32, 12)") - F.col("total")
-    carries = totals.select("source", "slice", carried.cast("decimal(32, 12)").alias("carried"))
-    within = Window.partitionBy("source", "slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    summed = sliced.withColumn("within", (F.sum("rate").over(within) - F.col("rate")).cast("decimal(32, 12)"))
-    return join_summary(summed, carries, ["source", "slice"]).withColumn("before", F.col("carried") + F.col("within"))
+    room, weight = F.col("source_size") * float(max_repeats), F.col("weight")
+    budget, level = F.sum("source_size") * float(volume), 0.0
+    while True:
+        full = room < weight * level
+        left = budget - F.sum(F.when(full, F.col("source_size")).otherwise(0)) * float(max_repeats)
+        raised = sources.agg(F.try_divide(left, F.sum(F.when(~full, weight.cast(_WEIGHT))))).first()[0]
+        if raised is None or raised <= level:
+            return sources.withColumn("target", F.least(room, weight * level))
+        level = raised
+
+
+def _with_sum_before(rows: DataFrame, value: Column, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add ``before``, the sum of ``value`` over the earlier rows of the same ``key``. A large key spans many slices."""
+    sliced = materialize(rows.repartitionByRange(*key, *order).withColumn("slice", F.spark_partition_id()), "slices")
+    totals = sliced.groupBy(*key, "slice").agg(F.sum(value).alias("total"))
+    carried = F.sum("total").over(Window.partitionBy(*key).orderBy("slice")).cast(_SUM) - F.col("total")
+    carries = totals.select(*key, "slice", carried.cast(_SUM).alias("carried"))
+    within = Window.partitionBy(*key, "slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = sliced.withColumn("within", (F.sum(value).over(within) - value).cast(_SUM))
+    return join_summary(summed, carries, [*key, "slice"]).withColumn("before", F.col("carried") + F.col("within"))
 
 
 def _uniform(hashed: Column) -> Column:
