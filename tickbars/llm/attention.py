@@ -14,8 +14,8 @@ from itertools import accumulate, pairwise
 
 import numpy as np
 
-# Logits up to this size have harmless exponentials, which spares the slow search for each row's maximum.
-_SAFE_LOGIT = 30.0
+# Logits of up to so many bits have harmless powers, which spares the slow search for each row's maximum.
+_SAFE_LOGIT = 40.0
 # So many windows go through the network together, which keeps its states within the processor's cache.
 _CACHED_WINDOWS = 48
 # After about so many steps the learning rate falls with their square root, so long runs stay close enough to average.
@@ -55,7 +55,10 @@ class Network:
         self.shape, self.parameters = shape, parameters
         lags = shape.block + np.arange(shape.block)[:, None] - np.arange(2 * shape.block)
         self._visible, self._lags = lags >= 0, np.maximum(lags, 0)
-        self._embedding_cells = np.arange(shape.inputs * shape.width).reshape(shape.inputs, -1)
+        # Scattering costs by the element, so neighbouring numbers of an embedding go as one complex number.
+        together = 2 - shape.width % 2
+        self._cell_type = np.result_type(parameters, 1j) if together == 2 else parameters.dtype
+        self._cells = np.arange(shape.inputs * shape.width // together).reshape(shape.inputs, -1)
 
     @classmethod
     def untrained(cls, shape: Shape, class_shares: np.ndarray, seed: int) -> Network:
@@ -91,33 +94,43 @@ class Network:
         # Products with small matrices are far faster if those are transposed beforehand.
         back = {name: tensors[name].T.copy() for name in ("affinity", "value", "widen", "narrow")}
         back["output"] = (tensors["output"] * tensors["prior_odds"]).T.copy()
+        by_cell = gradients["embedding"].ravel().view(self._cell_type)
         for start in range(0, len(windows), _CACHED_WINDOWS):
             part = slice(start, start + _CACHED_WINDOWS)
             seen = self._forward(tensors, windows[part])
             by_mixed = self._back_from_classes(tensors | seen, back, gradients, targets[part], shares[part])
             by_token = self._back_through_attention(tensors | seen, back, gradients, by_mixed)
-            cells = self._embedding_cells.take(windows[part], axis=0)
-            np.add.at(gradients["embedding"].ravel(), cells.ravel(), by_token.ravel())
+            np.add.at(by_cell, self._cells.take(windows[part], axis=0).ravel(), by_token.ravel().view(self._cell_type))
         return flat
 
     def trained(self, batches: Iterable[tuple[np.ndarray, ...]], rate: float) -> tuple[Network, int]:
         """A copy that has taken one step of Adam for each batch of :meth:`gradient` arguments, and the step count."""
         network, steps = Network(self.shape, self.parameters.copy()), 0
-        mean, square = np.zeros((2, len(self.parameters)), self.parameters.dtype)
+        # The fading sums are ten and a hundred times Adam's two averages, which cancels in the step.
+        summed, squared = np.zeros((2, len(self.parameters)), self.parameters.dtype)
         for steps, batch in enumerate(batches, 1):
-            # The tiny term keeps the averages of unused embeddings clear of slow subnormal numbers.
-            gradient = network.gradient(*batch) + 1e-15
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient * gradient - square)
-            stride = rate * ((1 - 0.99**steps) * min(1, _STEADY_STEPS / steps)) ** 0.5 / (1 - 0.9**steps)
-            network.parameters -= stride * mean / (np.sqrt(square) + 1e-6)
+            change = network.gradient(*batch)
+            # The tiny terms keep the sums of unused embeddings clear of zero and of slow subnormal numbers.
+            change += 1e-15
+            summed *= 0.9
+            summed += change
+            squared *= 0.99
+            squared += np.square(change, out=change)
+            np.sqrt(squared, out=change)
+            change += 1e-5
+            np.divide(summed, change, out=change)
+            change *= rate * ((1 - 0.99**steps) * min(1, _STEADY_STEPS / steps)) ** 0.5 / (1 - 0.9**steps)
+            network.parameters -= change
         return network, steps
 
     def _prepared(self) -> Tensors:
         """The tensors, and what follows from them alone. With one head, the key matrix folds into the query matrix."""
         tensors = self.tensors(self.parameters)
+        affinity = tensors["query"] @ tensors["key"].T / self.shape.width**0.5
         return tensors | {
-            "affinity": tensors["query"] @ tensors["key"].T / self.shape.width**0.5,
+            "affinity": affinity,
+            "affinity_bits": affinity / math.log(2),
+            "output_bits": tensors["output"] / math.log(2),
             "mask": np.exp(tensors["distance"])[self._lags] * self._visible,
             "prior_odds": np.exp(tensors["prior"]),
         }
@@ -127,18 +140,19 @@ class Network:
         block, width = self.shape.block, self.shape.width
         tokens = tensors["embedding"].take(windows, axis=0)
         current = tokens[:, block:].reshape(-1, width)
-        probes = (current @ tensors["affinity"]).reshape(-1, block, width)
+        probes = (current @ tensors["affinity_bits"]).reshape(-1, block, width)
         keys = np.ascontiguousarray(tokens.mT)
         weights = _odds(probes @ keys, self._visible)
         weights *= tensors["mask"]
         totals = _row_sums(weights.reshape(-1, 2 * block))
         read = (weights @ tokens).reshape(-1, width) / totals[:, None]
         mixed = current + read @ tensors["value"]
-        hidden = (mixed @ tensors["widen"]).clip(0, np.inf)
+        hidden = mixed @ tensors["widen"]
+        np.maximum(hidden, np.zeros(hidden.shape, hidden.dtype), out=hidden)
         final = mixed + hidden @ tensors["narrow"]
         attended = {"tokens": tokens, "keys": keys, "probes": probes, "weights": weights, "totals": totals}
         states = {"current": current, "read": read, "mixed": mixed, "hidden": hidden, "final": final}
-        return {**attended, **states, "lifts": _odds(final @ tensors["output"])}
+        return {**attended, **states, "lifts": _odds(final @ tensors["output_bits"])}
 
     @staticmethod
     def _back_from_classes(
@@ -179,17 +193,17 @@ class Network:
         gradients["query"] += by_affinity @ seen["key"]
         gradients["key"] += by_affinity.T @ seen["query"]
         by_token = seen["weights"].mT @ by_sum
-        by_token += by_score.mT @ seen["probes"]
+        by_token += by_score.mT @ (seen["probes"] * math.log(2))
         by_token[:, block:] += (by_mixed + by_probe @ back["affinity"]).reshape(-1, block, width)
         return by_token
 
 
 def _odds(logits: np.ndarray, visible: np.ndarray | bool = True) -> np.ndarray:
-    """The exponentials of the ``visible`` logits, up to a factor for each row."""
+    """Two to the power of the ``visible`` logits, up to a factor for each row."""
     if max(logits.max(), -logits.min()) > _SAFE_LOGIT:
         logits -= np.where(visible, logits, -np.inf).max(axis=-1, keepdims=True)
         logits.clip(-2 * _SAFE_LOGIT, 0, out=logits)
-    return np.exp(logits, out=logits)
+    return np.exp2(logits, out=logits)
 
 
 def _row_sums(matrix: np.ndarray) -> np.ndarray:
