@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,7 @@ from tickbars.operators.ordered import (
     Timeline,
     highest,
     latest,
+    split_crowded,
     total,
     uncrowded_width,
     with_decayed_sums,
@@ -59,6 +61,21 @@ def test_folds_over_earlier_rows_do_not_depend_on_the_slices(spark, slice_steps)
     assert_rows(result, expected)
 
 
+@pytest.mark.parametrize("slice_steps", [1, 16, 10_000])
+def test_partitioned_rows_are_folded_to_the_same_result(spark, slice_steps):
+    steps, timeline = sliced(spark, slice_steps)
+    dealt = steps.fillna({"key": "sparse"}).repartition("key", timeline.slice)
+    folds = {"a": total("value"), "b": highest("value"), "c": latest("value")}
+    in_place = with_earlier(dealt, replace(timeline, partitioned=True), **folds)
+    assert rows(in_place) == rows(with_earlier(dealt, timeline, **folds))
+
+
+def test_crowded_groups_are_split_off_whole_even_under_a_null_key(spark):
+    calm, crowded = split_crowded(sliced(spark, 1)[0], ["key"], max_rows=1)
+    assert rows(calm.groupBy("key").count()) == [("single", 1)]
+    assert rows(crowded.groupBy("key").count()) == [(None, 40), ("dense", 150)]
+
+
 @pytest.mark.parametrize("slice_steps", [1, 16])
 def test_trailing_windows_reach_back_over_any_number_of_slices(spark, slice_steps):
     def lags(window):

turnover_bars: shuffle the ticks once instead of twice

Symptom: On 0.04 GB of ticks, turnover_bars wrote 144 MB of shuffle and read 194 MB.
Evidence: Every tick was shuffled to drop repeats (51 MB, read twice) and again in the union with its slice's carried total (69 MB); the scattered slice totals took 11 MB more.
Fix: Partition once by symbol and time slice, into half-size partitions, drop repeats in the sort that the running total needs anyway, and merge-join the slice totals in place. Only the ticks of a burst are still cut into ranges.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 382 -> 357 s, shuffle 1.54 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 271 -> 168 MB; at 6 GB of input CPU 1193 -> 1005 s, shuffle 10.19 -> 4.43 GB, spill 0.00 -> 0.00 GB, read 5.21 -> 5.01 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 505 -> 403 MB; with hot keys, at 1 GB of input CPU 364 -> 348 s, shuffle 1.51 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 271 -> 168 MB.

@@ -22,6 +22,7 @@ from tickbars.scratch import materialize
 
 # A group with more rows than this is not left to a single task.
 MAX_GROUP_ROWS = 50_000
+_CROWD_BUCKETS = 65_536
 
 _SLICE = "_slice"
 # Null in real rows; in inherited rows, their order at the front of the slice.
@@ -35,16 +36,32 @@ _MAX_BLOCK_ROWS = 65_536
 
 @dataclass(frozen=True)
 class Timeline:
-    """Histories identified by ``keys``, in a total ``order``, cut by a ``slice`` that never falls with it."""
+    """Histories identified by ``keys``, in a total ``order``, cut by a ``slice`` that never falls with it.
+
+    ``partitioned`` promises that the rows come partitioned by keys and slice, and that none of those is null.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
     slice: Column
+    partitioned: bool = False
 
 
 def has_crowded_group(rows: DataFrame, group: Sequence[ColumnOrName], max_rows: int = MAX_GROUP_ROWS) -> bool:
     """True if any group has more than ``max_rows`` rows. This scans just the group's columns."""
-    return not rows.groupBy(*group).count().where(F.col("count") > max_rows).isEmpty()
+    return not _crowded_groups(rows, group, max_rows).isEmpty()
+
+
+def split_crowded(rows: DataFrame, group: Sequence[str], max_rows: int = MAX_GROUP_ROWS) -> tuple[DataFrame, DataFrame]:
+    """The rows in two parts, each of whole groups. Every group of more than ``max_rows`` rows is in the second.
+
+    Groups are told apart by a fixed number of hash buckets, so the broadcast stays small at any size. A small
+    group that shares its bucket with a crowded one goes along with it.
+    """
+    bucket = F.pmod(F.xxhash64(*group), F.lit(_CROWD_BUCKETS))
+    buckets = _crowded_groups(rows, group, max_rows).select(bucket.alias("_bucket")).distinct()
+    crowded, matches = F.broadcast(materialize(buckets, "crowded-buckets")), bucket == F.col("_bucket")
+    return rows.join(crowded, matches, "left_anti"), rows.join(crowded, matches, "left_semi")
 
 
 def uncrowded_width(rows: DataFrame, keys: Sequence[str], time: str, width_s: int) -> int:
@@ -66,26 +83,28 @@ def in_even_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 @dataclass(frozen=True)
 class Fold:
-    """An associative aggregate of ``value`` that skips nulls."""
+    """An associative aggregate of ``value`` that skips nulls. ``merge`` combines an earlier and a later result."""
 
     value: Column
     aggregate: Callable[[str], Column]
+    merge: Callable[[Column, Column], Column]
     depends_on_order: bool = False
 
 
 def total(value: ColumnOrName) -> Fold:
     """The sum."""
-    return Fold(as_column(value), F.sum)
+    return Fold(as_column(value), F.sum, lambda earlier, later: F.coalesce(earlier + later, earlier, later))
 
 
 def highest(value: ColumnOrName) -> Fold:
     """The greatest value."""
-    return Fold(as_column(value), F.max)
+    return Fold(as_column(value), F.max, F.greatest)
 
 
 def latest(value: ColumnOrName) -> Fold:
     """The last non-null value."""
-    return Fold(as_column(value), partial(F.last, ignorenulls=True), depends_on_order=True)
+    last = partial(F.last, ignorenulls=True)
+    return Fold(as_column(value), last, lambda earlier, later: F.coalesce(later, earlier), depends_on_order=True)
 
 
 def with_earlier(rows: DataFrame, timeline: Timeline, **folds: Fold) -> DataFrame:
@@ -104,6 +123,8 @@ def with_earlier(rows: DataFrame, timeline: Timeline, **folds: Fold) -> DataFram
     inherited = summaries.withColumns(
         {_INHERITED: F.lit(0), **{name: fold.aggregate(name).over(earlier_slices) for name, fold in folds.items()}}
     )
+    if timeline.partitioned:
+        return _fold_in_place(inputs, inherited, timeline, folds)
     earlier_rows = _within_slice(timeline).rowsBetween(Window.unboundedPreceding, -1)
     results = {name: fold.aggregate(name).over(earlier_rows) for name, fold in folds.items()}
     return _evaluate(inputs, inherited, results)
@@ -174,6 +195,21 @@ def with_decayed_sums(
     return _evaluate(inputs, inherited, {name: F.sum(name).over(so_far) * kept(name) for name in sums})
 
 
+def _crowded_groups(rows: DataFrame, group: Sequence[ColumnOrName], max_rows: int) -> DataFrame:
+    return rows.groupBy(*group).count().where(F.col("count") > max_rows)
+
+
+def _fold_in_place(inputs: DataFrame, inherited: DataFrame, timeline: Timeline, folds: Mapping[str, Fold]) -> DataFrame:
+    """Fold each slice where it lies, then join its inheritance. A union of the two would shuffle every row again."""
+    group = [*timeline.keys, _SLICE]
+    earlier_rows = Window.partitionBy(*group).orderBy(*timeline.order).rowsBetween(Window.unboundedPreceding, -1)
+    own = inputs.withColumns({name: fold.aggregate(name).over(earlier_rows) for name, fold in folds.items()})
+    carried = inherited.select(*group, *(F.col(name).alias(_INHERITED + name) for name in folds))
+    merged = {name: fold.merge(F.col(_INHERITED + name), F.col(name)) for name, fold in folds.items()}
+    # The number of slices grows with the input, so they are never broadcast.
+    return own.join(carried.hint("merge"), group).withColumns(merged).select(inputs.columns).drop(_SLICE)
+
+
 def _position(timeline: Timeline) -> Column:
     # A plain column keeps the aggregation on the hash path, which a struct would leave.
     return F.col(timeline.order[0]) if len(timeline.order) == 1 else F.struct(*timeline.order)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbars.functions.numbers import is_positive
@@ -63,9 +63,18 @@ def priced_ticks(ticks: DataFrame) -> DataFrame:
     return ticks.where(F.isnotnull("symbol") & is_positive("close_price"))
 
 
-def distinct_priced_ticks(ticks: DataFrame, *extra: str) -> DataFrame:
-    """Priced ticks with repeated rows counted once: id, symbol, time, price and the ``extra`` columns."""
-    return priced_ticks(ticks).select("tick_id", "symbol", "event_ts", "close_price", *extra).distinct()
+def distinct_priced_ticks(ticks: DataFrame, *extra: str, period: str | None = None) -> DataFrame:
+    """Priced ticks with repeated rows counted once: id, symbol, time, price and the ``extra`` columns.
+
+    If the ticks are partitioned by symbol and a ``period`` column, name it, and it is kept too. Repeats are then
+    dropped by a sort, which later windows and aggregates on symbol and period share.
+    """
+    columns = ["tick_id", "symbol", "event_ts", "close_price", *extra]
+    if period is None:
+        return priced_ticks(ticks).select(columns).distinct()
+    copies = Window.partitionBy("symbol", period, "event_ts", "tick_id", "close_price", *extra).orderBy(F.lit(0))
+    numbered = priced_ticks(ticks).withColumn("_copy", F.row_number().over(copies))
+    return numbered.where("_copy = 1").select(*columns, period)
 
 
 def tick_position() -> Column:

@@ -10,9 +10,18 @@ from tickbars.functions.numbers import positive, weighted_mean
 from tickbars.functions.times import MICROS_PER_SECOND, MINUTE, floor_time, time_slot
 from tickbars.operators.filters import filter_in_place
 from tickbars.operators.joins import join_summary
-from tickbars.operators.ordered import MAX_GROUP_ROWS, Timeline, has_crowded_group, in_even_slices, total, with_earlier
+from tickbars.operators.ordered import (
+    MAX_GROUP_ROWS,
+    Timeline,
+    has_crowded_group,
+    in_even_slices,
+    split_crowded,
+    total,
+    with_earlier,
+)
 from tickbars.operators.ticks import distinct_priced_ticks, priced_ticks, tick_position
 from tickbars.scratch import materialize
+from tickbars.session import shuffle_partitions
 
 TICK_ORDER = ("event_ts", "tick_id")
 
@@ -20,6 +29,8 @@ TICK_ORDER = ("event_ts", "tick_id")
 IMPLAUSIBLE_TURNOVER = 1e12
 
 _SLICE_S = 5 * MINUTE
+# Ticks without a time come before all others.
+_UNDATED_SLOT = -(2**63)
 
 
 def ohlcv_bars(ticks: DataFrame, width_s: int = MINUTE) -> DataFrame:
@@ -40,16 +51,21 @@ def ohlcv_bars(ticks: DataFrame, width_s: int = MINUTE) -> DataFrame:
 def turnover_bars(ticks: DataFrame, bar_size: int = 10_000, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Bars of equal traded value. A tick's bar is its symbol's earlier turnover divided by ``bar_size``.
 
-    A symbol's ticks are divided among tasks by time, or by count if a burst would crowd a slice of time.
+    A symbol's ticks are divided among tasks by time, and by count where a burst crowds a slice of time.
+    That one shuffle serves to drop repeats, to total the slices and to run through each of them.
     """
     value = "close_price * volume"
     turnover = F.expr(f"if({value} > 0 and {value} < {IMPLAUSIBLE_TURNOVER}d, floor({value}), 0)")
-    valued = distinct_priced_ticks(ticks.withColumn("turnover", turnover), "turnover")
-    timeline = Timeline(["symbol"], TICK_ORDER, time_slot("event_ts", _SLICE_S))
-    if has_crowded_group(ticks, ["symbol", timeline.slice], max_group_rows):
-        valued, timeline = in_even_slices(valued, ["symbol"], TICK_ORDER)
+    valued = ticks.withColumn("turnover", turnover)
+    period = F.coalesce(time_slot("event_ts", _SLICE_S), F.lit(_UNDATED_SLOT))
+    if has_crowded_group(ticks, ["symbol", period], max_group_rows):
+        valued, period = _cut_bursts(valued, period, max_group_rows)
+    # A task holds its slices' totals as well as their ticks, so it gets half the usual share of each.
+    dealt = valued.repartition(2 * shuffle_partitions(ticks.sparkSession), "symbol", period)
+    used = distinct_priced_ticks(dealt.withColumn("period", period), "turnover", period="period")
+    timeline = Timeline(["symbol"], TICK_ORDER, F.col("period"), partitioned=True)
     return (
-        with_earlier(valued, timeline, traded=total("turnover"), position=total(F.lit(1)))
+        with_earlier(used, timeline, traded=total("turnover"), position=total(F.lit(1)))
         .groupBy("symbol", F.expr(f"coalesce(traded, 0) div {bar_size:d} as bar_no"))
         .agg(
             F.min("event_ts").alias("first_ts"),
@@ -157,6 +173,14 @@ def chart_points(ticks: DataFrame, bucket_s: int = 15 * MINUTE) -> DataFrame:
     )
 
 
+def _cut_bursts(valued: DataFrame, slot: Column, max_group_rows: int) -> tuple[DataFrame, Column]:
+    """The ticks with their turnover, and a period that follows ``slot`` but cuts crowded slots into even ranges."""
+    calm, bursts = split_crowded(valued.withColumn("slot", slot), ["symbol", "slot"], max_group_rows)
+    bursts, ranges = in_even_slices(distinct_priced_ticks(bursts, "turnover", "slot"), ["symbol"], TICK_ORDER)
+    together = calm.unionByName(bursts, allowMissingColumns=True)
+    return together.withColumn("period", F.struct("slot", ranges.slice)), F.col("period")
+
+
 def _with_medians_by_rank(ticks: DataFrame, group: list[str]) -> DataFrame:
     """Add each group's ``tick_count`` and exact ``median_price``, for groups of any size."""
     ticks, by_price = in_even_slices(ticks, group, ["close_price", "tick_id"])
