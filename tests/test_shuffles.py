@@ -6,9 +6,10 @@ All ticks and candles here are made up for the tests.
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import INF, NAN, assert_rows, at, frame, plan_text, rows, shuffled_rows
-from tickbars.operators.trades import turnover_bars
+from tickbars.operators.trades import ohlcv_bars, turnover_bars
 from tickbars.scratch import materialize
 
 ODD_TICKS = [
@@ -71,3 +72,41 @@ def test_turnover_bars_of_odd_ticks(spark, max_group_rows):
     ]
     assert_rows(turnover_bars(frame(spark, "ticks", ODD_TICKS), max_group_rows=max_group_rows), expected)
     assert rows(turnover_bars(frame(spark, "ticks", []), max_group_rows=max_group_rows)) == []
+
+
+def test_ohlcv_bars_shuffle_the_ticks_once_and_no_partial_bars(ticks):
+    bars = ohlcv_bars(ticks)
+    assert shuffled_rows(bars) == 12_000
+    assert rows(bars, "volume", "trade_count") == [(300, 30)] * 400
+
+
+def test_ohlcv_bars_keep_only_one_sort_in_memory(ticks):
+    plan = plan_text(ohlcv_bars(ticks))
+    assert [plan.count(operator) for operator in ("Sort [", "HashAggregate", "Broadcast")] == [1, 0, 0]
+
+
+@pytest.mark.parametrize("width_s", [7, 60, 600])
+def test_ohlcv_bars_stay_whole_around_a_burst_and_its_copies(ticks, width_s):
+    bursting = with_burst(ticks)
+    spread = ohlcv_bars(bursting.union(bursting), width_s, max_group_rows=700)
+    assert rows(spread) == rows(ohlcv_bars(bursting, width_s))
+
+
+@pytest.mark.parametrize("operator", [ohlcv_bars, turnover_bars])
+def test_a_flood_of_one_tick_is_thinned_before_it_is_shuffled(ticks, operator):
+    flood = ticks.where("tick_id = 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(20_000)))).drop("copy")
+    bars = operator(ticks.union(flood), max_group_rows=1_000)
+    assert shuffled_rows(bars) < 13_000
+    assert rows(bars) == rows(operator(ticks))
+
+
+@pytest.mark.parametrize("limit", [{}, {"max_group_rows": 1}, {"max_group_rows": 5}])
+def test_ohlcv_bars_of_odd_ticks(spark, limit):
+    expected = [
+        ("", at(-60), 1, 1, 1, 1, 5, 1, 1),
+        ("A", None, None, 5, 5, None, 1_000, 5, 1),
+        ("A", at(0), 2, 7, 2, 3, 3_001, 6_007 / 3_001, 5),
+        ("A", at(360), 4, 4, 4, 4, 2_000.25, 4, 2),
+    ]
+    assert_rows(ohlcv_bars(frame(spark, "ticks", ODD_TICKS), **limit), expected)
+    assert rows(ohlcv_bars(frame(spark, "ticks", []), **limit)) == []

ohlcv_bars: drop repeats and build the candles on one shuffle

Symptom: On 0.04 GB of ticks, ohlcv_bars wrote and read 136 MB of shuffle.
Evidence: Dropping repeats (53 MB) scattered each minute over all tasks, so 1.08 million partial candles (82 MB) were shuffled to make 382,313 candles.
Fix: Partition once by symbol and bar, then drop repeats and aggregate over one sort. A count of symbol and time comes first, and only bars that a burst crowds are still spread over all tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 226 -> 220 s, shuffle 1.40 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.41 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 403 -> 201 MB; at 6 GB of input CPU 721 -> 688 s, shuffle 9.68 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 2.94 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 503 -> 268 MB; with hot keys, at 1 GB of input CPU 203 -> 216 s, shuffle 1.29 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.41 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 369 -> 201 MB.

@@ -77,11 +77,14 @@ def distinct_priced_ticks(ticks: DataFrame, *extra: str, period: str | None = No
     return numbered.where("_copy = 1").select(*columns, period)
 
 
-def tick_position() -> Column:
-    """One number that orders ticks by ``event_ts`` and then ``tick_id``.
+def tick_position(presorted: bool = False) -> Column:
+    """One value that orders ticks by ``event_ts`` and then ``tick_id``; null if either is.
 
-    An aggregate that picks by a struct of the two must sort its input; one that picks by this does not.
+    An aggregate that picks by a struct of the two must sort its input, so by default this is a number. Ticks that
+    are ``presorted`` by group get the struct, with which the aggregate holds one group at a time instead of all.
     """
+    if presorted:
+        return F.expr("if(event_ts is null or tick_id is null, null, struct(event_ts, tick_id))")
     return F.expr(f"cast(unix_micros(event_ts) as decimal(18, 0)) * {2**64} + tick_id")
 
 

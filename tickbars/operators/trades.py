@@ -33,19 +33,33 @@ _SLICE_S = 5 * MINUTE
 _UNDATED_SLOT = -(2**63)
 
 
-def ohlcv_bars(ticks: DataFrame, width_s: int = MINUTE) -> DataFrame:
-    """True candles: open, high, low, close, volume, volume-weighted price and number of trades."""
-    return (
-        distinct_priced_ticks(ticks, "volume")
-        .withColumn("volume", positive("volume"))
-        .groupBy("symbol", floor_time("event_ts", width_s).alias("window_start"))
-        .agg(
-            *_candle_prices(tick_position()),
-            F.coalesce(F.sum("volume"), F.lit(0.0)).alias("volume"),
-            weighted_mean(F.col("close_price"), F.col("volume")).alias("vwap"),
+def ohlcv_bars(ticks: DataFrame, width_s: int = MINUTE, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+    """True candles: open, high, low, close, volume, volume-weighted price and number of trades.
+
+    One shuffle brings a bar's ticks together, both to drop repeats and to sum them up. Bars that a burst crowds
+    are spread over all tasks instead, and put together from their parts.
+    """
+    bar, start = ["symbol", "window_start"], floor_time("event_ts", width_s)
+
+    def candles(used: DataFrame, position: Column) -> DataFrame:
+        return used.groupBy(bar).agg(
+            *_candle_prices(position),
+            F.coalesce(F.sum(positive("volume")), F.lit(0.0)).alias("volume"),
+            weighted_mean(F.col("close_price"), positive("volume")).alias("vwap"),
             F.count("*").alias("trade_count"),
         )
-    )
+
+    def whole_candles(calm: DataFrame) -> DataFrame:
+        dealt = calm.repartition("symbol", start).withColumn("window_start", start)
+        return candles(distinct_priced_ticks(dealt, "volume", period="window_start"), tick_position(presorted=True))
+
+    # Slices of several whole bars are cheaper to count, and no bar is fuller than its slice.
+    slice_s = width_s * max(1, _SLICE_S // width_s)
+    if not has_crowded_group(ticks, ["symbol", time_slot("event_ts", slice_s)], max_group_rows):
+        return whole_candles(ticks)
+    calm, bursts = split_crowded(ticks.withColumn("window_start", start), bar, max_group_rows)
+    spread = distinct_priced_ticks(bursts, "volume", "window_start")
+    return whole_candles(calm).unionByName(candles(spread, tick_position()))
 
 
 def turnover_bars(ticks: DataFrame, bar_size: int = 10_000, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
