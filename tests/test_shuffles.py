@@ -5,12 +5,16 @@ All ticks and candles here are made up for the tests.
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import INF, NAN, assert_rows, at, frame, plan_text, rows, shuffled_rows
+from tests.support import INF, NAN, ORIGIN_S, assert_rows, at, frame, plan_text, rows, shuffled_rows
+from tickbars.operators.correlation import count_blocks, return_correlation
+from tickbars.operators.returns import RETURN_HORIZONS, earlier_closes
 from tickbars.operators.trades import ohlcv_bars, turnover_bars
 from tickbars.scratch import materialize
+from tickbars.sources.tables import load_table
 
 ODD_TICKS = [
     (1, "A", at(0), 2.0, 3_000.0, at(1)),
@@ -40,6 +44,18 @@ def ticks(spark):
     return materialize(steady, "ticks")
 
 
+@pytest.fixture(scope="module")
+def candles(spark):
+    """12,000 candles: six assets over 2,000 minutes."""
+    minutely = spark.range(12_000).selectExpr(
+        "id as row_id",
+        "string(id % 6) as asset_id",
+        "timestamp_seconds(id div 6 * 60) as candle_ts",
+        "10d + pmod(hash(id), 100) as close_price",
+    )
+    return materialize(minutely, "candles")
+
+
 def with_burst(ticks):
     """Ticks 3,000 to 3,999 fall on one instant, and prices vary."""
     return ticks.selectExpr(
@@ -110,3 +126,55 @@ def test_ohlcv_bars_of_odd_ticks(spark, limit):
     ]
     assert_rows(ohlcv_bars(frame(spark, "ticks", ODD_TICKS), **limit), expected)
     assert rows(ohlcv_bars(frame(spark, "ticks", []), **limit)) == []
+
+
+@pytest.mark.parametrize(("block_assets", "blocks", "shuffles"), [(6, 1, 1), (3, 2, 1), (2, 3, 3)])
+def test_correlations_shuffle_each_candle_once_and_no_return_for_its_own_block(candles, block_assets, blocks, shuffles):
+    assert count_blocks(candles, block_assets) == blocks
+    pairs = return_correlation(candles, block_assets=block_assets)
+    assert shuffled_rows(pairs) == pytest.approx(12_000 * shuffles, abs=50)
+    assert "Broadcast" not in plan_text(pairs)
+    assert rows(pairs, "shared_count") == [(1_999,)] * 15
+
+
+def test_a_candle_loaded_many_times_is_thinned_before_it_is_shuffled(candles):
+    superseded = candles.where("row_id = 600").withColumns(
+        {"row_id": F.explode(F.sequence(F.lit(-20_000), F.lit(-1))), "close_price": F.lit(1.0)}
+    )
+    pairs = return_correlation(candles.union(superseded))
+    assert shuffled_rows(pairs) < 14_000
+    assert_rows(pairs, rows(return_correlation(candles)))
+
+
+@pytest.mark.parametrize("block_assets", [1, 256])
+@pytest.mark.parametrize("midnight_s", [0, 30, -ORIGIN_S])
+def test_correlations_of_odd_candles_around_midnight(spark, block_assets, midnight_s):
+    def candle(row_id, asset, minute, price):
+        time = None if minute is None else at(midnight_s + 60 * (minute - 20))
+        return {"row_id": row_id, "asset_id": asset, "candle_ts": time, "close_price": price}
+
+    prices = np.exp(np.random.default_rng(7).normal(size=(40, 2)))
+    clean = [candle(minute, ["", "B"][side], minute, price) for (minute, side), price in np.ndenumerate(prices)]
+    ignored = [
+        *clean[30:50],
+        candle(-1, "B", 19, 99.0),
+        *(candle(None, asset, minute, 99.0) for asset in ("", "B") for minute in (5, 40)),
+        *(candle(100, "B", 20, price) for price in (None, NAN, INF, 0.0, -1.0)),
+        *(candle(100, None, minute, 1.0 + minute) for minute in range(40)),
+        candle(100, "B", None, 99.0),
+        candle(100, "B", 19.75, 99.0),
+        candle(100, "lone", 20, 99.0),
+    ]
+    expected = np.corrcoef(np.log(prices[1:] / prices[:-1]).T)[0, 1]
+    found = return_correlation(frame(spark, "candle_history", clean + ignored), block_assets=block_assets)
+    assert_rows(found, [("", "B", 39, expected)])
+
+
+def test_no_candles_give_no_correlations(spark):
+    assert rows(return_correlation(frame(spark, "candle_history", []))) == []
+
+
+def test_closes_looked_up_within_one_long_period_are_the_usual_ones(spark, tables):
+    history = load_table(spark, tables, "candle_history").withColumn("era", F.lit(0))
+    within = earlier_closes(history, RETURN_HORIZONS, ["volume"], period="era")
+    assert_rows(within.drop("era"), rows(earlier_closes(history, RETURN_HORIZONS, ["volume"])))

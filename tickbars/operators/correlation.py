return_correlation: send each candle to as few tasks as its pairs need

Symptom: On 0.03 GB of candles, of which it reads four columns, return_correlation wrote and read 25 MB of shuffle.
Evidence: Candles were shuffled as wide partial aggregates to find their returns (16 MB), and the returns again to their tiles (8 MB), once per block of assets including their own.
Fix: Find the returns by one sort within each day, and work out a block's own pairs in a tile that holds it anyway. Up to two blocks a day is then a single tile, and its candles go straight there. Heavily reloaded days shed their superseded rows first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 176 -> 183 s, shuffle 0.65 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.11 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 168 -> 134 MB; at 6 GB of input CPU 2029 -> 1804 s, shuffle 20.52 -> 12.25 GB, spill 0.40 -> 0.18 GB, read 0.60 -> 0.64 GB, longest task 27 -> 23 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 183 -> 208 s, shuffle 0.65 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.11 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 168 -> 134 MB.

@@ -2,8 +2,9 @@
 
 Joining returns on their time would make a row for every pair of assets in every minute. Instead, assets are dealt
 into blocks and time is cut into slices. A task takes one tile, two blocks over one slice, and gets the moments of
-all its pairs from a few matrix products. The tiles of a pair of blocks are merged as matrices, and only then does a
-pair of assets become a row, if it is wanted at all.
+all its pairs from a few matrix products. The pairs within a block are worked out in one of the tiles that hold it
+anyway. The tiles of a pair of blocks are merged as matrices, and only then does a pair of assets become a row, if it
+is wanted at all.
 
 The moments are means and sums of squared deviations, merged as by Chan, Golub and LeVeque (1979), so returns that
 barely vary lose no accuracy and constant ones have a spread of exactly zero.
@@ -18,15 +19,19 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tickbars.functions.times import DAY, time_slot
+from tickbars.functions.times import DAY, MINUTE, shift_time, time_slot
 from tickbars.operators.graph import connected_groups
-from tickbars.operators.returns import minute_returns, usable_candles
+from tickbars.operators.ordered import has_crowded_group, split_crowded
+from tickbars.operators.returns import CANDLE_KEY, clean_candles, minute_returns, usable_candles
+from tickbars.session import shuffle_partitions
 
 BLOCK_ASSETS = 256
 SLICE_S = DAY
+# Beyond two rows a minute, an asset's slice sheds its superseded rows before it goes to one task.
+_CROWDED_ROWS = 2 * SLICE_S // MINUTE
 # A slice of whole minutes fits one dense matrix; times off the minute take further ones.
 _DENSE_ROWS = 1_536
 # A spread this small against the sums it was subtracted from has lost digits, and is computed again directly.
@@ -49,17 +54,8 @@ def return_correlation(
 
     ``asset_a`` comes before ``asset_b``. With ``at_least``, weaker pairs never become rows.
     """
-    blocks = count_blocks(history, block_assets)
-    dealt = minute_returns(history).select(
-        "asset_id",
-        F.unix_micros("candle_ts").alias("time"),
-        "log_return",
-        time_slot("candle_ts", SLICE_S).alias("slice"),
-        F.expr(f"int(pmod(xxhash64(asset_id), {blocks:d})) as block"),
-        F.expr(f"explode(sequence(0, {blocks - 1:d})) as partner"),
-    )
-    paired = dealt.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    tiles = paired.drop("partner").groupBy("low", "high", "slice").applyInArrow(_tile_moments, _TILE_DDL)
+    blocks = max(2, count_blocks(history, block_assets))
+    tiles = _tiled_returns(_in_slices(history), blocks).applyInArrow(_tile_moments, _TILE_DDL)
 
     def correlate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _pairs(reduce(_merge_tiles, _unpacked(batches)), max(least_shared, 1), at_least)
@@ -74,9 +70,54 @@ def correlation_groups(history: DataFrame, threshold: float = 0.5, least_shared:
     return connected_groups(assets, links.select("asset_a", "asset_b")).toDF("asset_id", "group_id", "group_size")
 
 
-def _tile_moments(tile: pa.Table) -> pa.Table:
-    """One row: the assets of the tile's two blocks, which may be the same, and the moments of all their pairs."""
+def _in_slices(history: DataFrame) -> DataFrame:
+    """The candles with their ``slice``. Its last minute comes again in the next slice, which looks back on it."""
+    group = ["asset_id", "slice"]
+    candles = history.dropna(subset=CANDLE_KEY).withColumn("slice", time_slot("candle_ts", SLICE_S))
+    if has_crowded_group(candles, group, _CROWDED_ROWS):
+        calm, crowded = split_crowded(candles, group, _CROWDED_ROWS)
+        thinned = clean_candles(crowded, ["row_id"])
+        candles = calm.select(thinned.columns).unionByName(thinned)
+    slices = F.array(time_slot("candle_ts", SLICE_S), time_slot(shift_time("candle_ts", MINUTE), SLICE_S))
+    return candles.withColumn("slice", F.explode(F.array_distinct(slices)))
+
+
+def _tiled_returns(sliced: DataFrame, blocks: int) -> GroupedData:
+    """The minute returns, grouped by slice and by pair of different blocks."""
+
+    def dealt(candles: DataFrame) -> DataFrame:
+        return minute_returns(candles, period="slice").select(
+            "asset_id",
+            "log_return",
+            F.unix_micros("candle_ts").alias("time"),
+            "slice",
+            F.expr(f"int(pmod(xxhash64(asset_id), {blocks:d})) as block"),
+        )
+
+    if blocks == 2:
+        # A slice is a single tile, so its candles go straight there and the returns need no shuffle.
+        # Slices are few and large, so they are dealt to the tasks in turn; a hash would pile several on one.
+        numbered = sliced.withColumn("slice", F.col("slice").cast("int"))
+        in_turn = numbered.repartitionById(shuffle_partitions(sliced.sparkSession), "slice")
+        return dealt(in_turn).withColumns({"low": F.lit(0), "high": F.lit(1)}).groupBy("slice")
+    offered = dealt(sliced).withColumn("partner", F.expr(f"explode(array_remove(sequence(0, {blocks - 1:d}), block))"))
+    paired = offered.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+    return paired.drop("partner").groupBy("low", "high", "slice")
+
+
+def _tile_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The moments between the tile's blocks. A block's own come with the block before it, and block 0's with 1."""
+    tile = pa.Table.from_batches(batches)
     low, high = tile["low"][0], tile["high"][0]
+    yield _block_moments(tile, low, high)
+    if high.as_py() == low.as_py() + 1:
+        yield _block_moments(tile, high, high)
+    if high.as_py() == 1:
+        yield _block_moments(tile, low, low)
+
+
+def _block_moments(tile: pa.Table, low: pa.Scalar, high: pa.Scalar) -> pa.RecordBatch:
+    """One row: the assets of two of the tile's blocks, which may be the same, and the moments of all their pairs."""
     names = [tile["asset_id"].filter(pc.equal(tile["block"], block)).unique() for block in (low, high)]
     columns = [pc.index_in(tile["asset_id"], assets).fill_null(-1).to_numpy() for assets in names]
     parts, rows = np.divmod(pc.index_in(tile["time"], tile["time"].unique()).to_numpy(), _DENSE_ROWS)
@@ -91,7 +132,7 @@ def _tile_moments(tile: pa.Table) -> pa.Table:
     moments = reduce(_merge_moments, (_moments(dense(0, part), dense(1, part)) for part in range(parts.max() + 1)))
     listed = [pa.ListArray.from_arrays([0, len(assets)], assets) for assets in names]
     fields = ["low", "high", "low_assets", "high_assets", "moments"]
-    return pa.table([[low], [high], *listed, [moments.tobytes()]], fields)
+    return pa.record_batch([[low], [high], *listed, [moments.tobytes()]], fields)
 
 
 def _moments(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbars.functions.numbers import is_positive, positive, weighted_mean
@@ -28,12 +28,19 @@ def clean_candles(history: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     return usable_candles(history).groupBy(*CANDLE_KEY).agg(*values)
 
 
-def earlier_closes(history: DataFrame, lags_s: Mapping[str, int], extra: Sequence[str] = ()) -> DataFrame:
+def earlier_closes(
+    history: DataFrame, lags_s: Mapping[str, int], extra: Sequence[str] = (), period: str | None = None
+) -> DataFrame:
     """Clean candles with one earlier close per named lag; null unless a candle lies exactly that far back.
 
     Each row is offered to its own time and to the times that look back on it. One aggregation then picks
     the last loaded row for every role, in place of a de-duplication and a self-join per lag.
+
+    If a ``period`` column is named, it is kept, and a candle looks back only on the rows of its own period. One
+    sort by period, asset and time then does the work, and the result stays partitioned as that sort was.
     """
+    if period is not None:
+        return _earlier_closes_within(usable_candles(history), lags_s, extra, period)
 
     def loaded_last(column: str, lag_s: int, name: str) -> Column:
         return F.expr(f"max_by({column}, if(lag_s = {lag_s:d}, row_id, null)) as {name}")
@@ -58,10 +65,13 @@ def candle_returns(
     return earlier_closes(history, horizons_s, extra).withColumns(returns)
 
 
-def minute_returns(history: DataFrame) -> DataFrame:
-    """The ``asset_id``, ``candle_ts`` and ``log_return`` of every candle that has one a minute earlier."""
-    paired = earlier_closes(history, {"before": MINUTE}).where(F.isnotnull("before"))
-    return paired.selectExpr(*CANDLE_KEY, "ln(close_price / before) as log_return")
+def minute_returns(history: DataFrame, period: str | None = None) -> DataFrame:
+    """The ``asset_id``, ``candle_ts`` and ``log_return`` of every candle that has one a minute earlier.
+
+    ``period`` is as in :func:`earlier_closes`.
+    """
+    paired = earlier_closes(history, {"before": MINUTE}, period=period).where(F.isnotnull("before"))
+    return paired.withColumn("log_return", F.expr("ln(close_price / before)")).drop("close_price", "before")
 
 
 def resample_candles(history: DataFrame, width_s: int = HOUR) -> DataFrame:
@@ -124,3 +134,22 @@ def asset_beta(returns: DataFrame, least_returns: int = 30) -> DataFrame:
         .agg(F.count("*").alias("return_count"), beta.alias("beta"), r_squared.alias("r_squared"))
         .where(F.col("return_count") >= least_returns)
     )
+
+
+def _earlier_closes_within(
+    candles: DataFrame, lags_s: Mapping[str, int], extra: Sequence[str], period: str
+) -> DataFrame:
+    series = Window.partitionBy(period, "asset_id")
+
+    def close_before(lag_s: int) -> Column:
+        offset = -lag_s * MICROS_PER_SECOND
+        return F.max("close_price").over(series.orderBy("micros").rangeBetween(offset, offset))
+
+    return (
+        candles.where(F.isnotnull("row_id"))
+        .withColumn("micros", F.unix_micros("candle_ts"))
+        .withColumn("next_micros", F.lead("micros").over(series.orderBy("micros", "row_id")))
+        .where("next_micros is distinct from micros")
+        .withColumns({name: close_before(lag_s) for name, lag_s in lags_s.items()})
+        .select("asset_id", F.timestamp_micros("micros").alias("candle_ts"), "close_price", *extra, *lags_s, period)
+    )
